@@ -32,6 +32,12 @@ def workday_number(day: Column) -> Column:
     return weeks * 5 + F.least(F.weekday(day), F.lit(5))
 
 
+def workdays_between(start: Column, end: Column) -> Column:
+    """The workdays from start through end as an array; null if the end lies before the start."""
+    # Unguarded, sequence would count backwards.
+    return F.when(start <= end, F.filter(F.sequence(start, end), is_workday))
+
+
 def date_array(days: Iterable[date]) -> Column:
     """The dates as one sorted array literal."""
     return F.expr(f"CAST(array({_literals(days)}) AS ARRAY<DATE>)")

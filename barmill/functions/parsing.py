@@ -1,5 +1,7 @@
 """Text to typed values. Text that does not parse gives null, never an error."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ def parse_date(text: Column) -> Column:
 def parse_price(text: Column) -> Column:
     """A finite decimal number, with or without spaces around it."""
     number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
+    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < math.inf), number)
 
 
 def parse_volume(text: Column) -> Column:

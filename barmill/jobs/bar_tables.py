@@ -44,7 +44,7 @@ def ingest_files(
     lacking = F.array_join("lacking", ",")
     reason = (
         F.when(lacking != "", F.concat(F.lit("header lacks "), lacking))
-        .when(F.isnotnull("malformed"), F.concat(F.lit("malformed "), "malformed"))
+        .when(F.col("malformed") != "", F.concat(F.lit("malformed "), "malformed"))
         .when(missing != "", F.concat(F.lit("missing "), missing))
     )
     schema = {**values, "object_key": "string", "file_date": "date", "line": "string"}

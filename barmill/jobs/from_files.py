@@ -68,8 +68,10 @@ def answer_requests(requests: DataFrame, settings: JobSettings, export_path: str
     return with_report_summary(resolved, target.store.read(cached | written))
 
 
-def run_close_to_close(spark: SparkSession, settings: JobSettings, end: date) -> DataFrame:
-    """Store and return the close-to-close report from the settings' date on.
+def run_close_to_close(
+    spark: SparkSession, settings: JobSettings, start: date, end: date
+) -> DataFrame:
+    """Store and return the close-to-close report from ``start`` on.
 
     It reads the workdays' files through ``end``, always tolerantly, and has no use for tickers, so
     a bar without one counts. The dates are replaced on every run and no ledger is kept: give this
@@ -78,7 +80,6 @@ def run_close_to_close(spark: SparkSession, settings: JobSettings, end: date) ->
     columns = settings.source.columns
     selected = tuple(name for name in columns.selected if name != FEED_HEADERS["mnemonic"])
     tolerant = replace(settings.source, strict=False, columns=replace(columns, selected=selected))
-    start = settings.report_date
     days = workdays.workdays_between(workdays.previous_workday(start), end)
     target = Target(spark, settings.target)
     written = target.write(close_to_close_report(SourceFolder(spark, tolerant).bars(days), start))

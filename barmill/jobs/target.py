@@ -1,5 +1,6 @@
 """Where reports are published: the report store and its ledger."""
 
+import logging
 from collections.abc import Collection
 from datetime import date, datetime
 
@@ -11,6 +12,8 @@ from barmill.sources.ledger import Ledger, stamp
 from barmill.sources.partitioned import distinct_values
 from barmill.sources.report_store import ReportStore
 
+_log = logging.getLogger(__name__)
+
 
 class Target:
     """A report store with the ledger that says which of its dates are done."""
@@ -21,7 +24,9 @@ class Target:
 
     def finished(self, among: Collection[date]) -> set[date]:
         """Those of the dates that are both recorded and stored, and so need no computing."""
-        return self.store.stored(self.ledger.recorded(among))
+        days = self.store.stored(self.ledger.recorded(among))
+        _log.info("%d of %d dates are recorded and stored", len(days), len(among))
+        return days
 
     def write(self, report: DataFrame) -> set[date]:
         """Store the reports without recording them, and return their dates.
@@ -32,6 +37,7 @@ class Target:
         days = distinct_values(report, "date")
         if days:
             self.store.write(report)
+        _log.info("stored the reports of %d dates under %s", len(days), self.store.settings.root)
         return days
 
     def publish(self, report: DataFrame, processing_time: datetime | None = None) -> set[date]:

@@ -1,12 +1,12 @@
-"""What the ledger and the listings of the store and the source folder say about each date."""
+"""What the ledger and a listing of the report store say about each date."""
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmill.functions import keys
-from barmill.functions.calendar import is_workday, previous_workday
+from barmill.functions.calendar import previous_workday, workdays_between
 from barmill.operators.bars import complete_bars
 
 
@@ -69,7 +69,7 @@ def workday_calendar(ledger: DataFrame, end: date) -> DataFrame:
     recorded = F.broadcast(ledger.select("date", F.lit(True).alias("recorded")).distinct())
     day = F.col("date")
     return (
-        _workdays(span, F.col("start"), F.lit(end))
+        span.select(F.explode(workdays_between(F.col("start"), F.lit(end))).alias("date"))
         .join(recorded, "date", "left")
         .select(
             day,
@@ -79,57 +79,3 @@ def workday_calendar(ledger: DataFrame, end: date) -> DataFrame:
             F.isnotnull("recorded").alias("recorded"),
         )
     )
-
-
-def file_record_counts(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """From an inventory of files and their raw lines: the input of ``day_completeness``."""
-    counts = (
-        lines.where(F.trim("line_text") != "")
-        .groupBy("object_key")
-        .agg(F.count("*").alias("records"))
-    )
-    return files.join(counts, "object_key", "left").select(
-        "object_key",
-        "last_modified",
-        F.isnull("header_line").alias("zero_bytes"),
-        F.zeroifnull("records").alias("records"),
-    )
-
-
-def day_completeness(files: DataFrame) -> DataFrame:
-    """For each workday in the span of the hourly files: which of its 24 hours have landed.
-
-    ``files`` has ``object_key``, ``last_modified``, ``zero_bytes`` and ``records``. A zero-byte
-    file does not make its hour present.
-    """
-    key = F.col("object_key")
-    days = (
-        files.withColumns({"date": keys.source_key_date(key), "hour": keys.source_key_hour(key)})
-        .dropna(subset=["date", "hour"])
-        .groupBy("date")
-        .agg(
-            F.collect_set(F.when(~F.col("zero_bytes"), F.col("hour"))).alias("hours"),
-            F.sum("records").alias("records"),
-            F.max("last_modified").alias("last_landed"),
-        )
-    )
-    span = days.agg(F.min("date").alias("start"), F.max("date").alias("end"))
-    present = F.coalesce("hours", F.array())
-    missing = F.array_except(F.lit([f"{hour:02}" for hour in range(24)]), present)
-    return (
-        _workdays(span, F.col("start"), F.col("end"))
-        .join(days, "date", "left")
-        .select(
-            "date",
-            F.size(present).alias("hours_present"),
-            F.array_join(missing, ",").alias("missing_hours"),
-            F.zeroifnull("records").alias("records"),
-            "last_landed",
-        )
-    )
-
-
-def _workdays(span: DataFrame, start: Column, end: Column) -> DataFrame:
-    # Unguarded, sequence would count backwards over an empty range.
-    days = F.when(start <= end, F.sequence(start, end))
-    return span.select(F.explode(days).alias("date")).where(is_workday(F.col("date")))

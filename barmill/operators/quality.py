@@ -1,5 +1,7 @@
 """Checks on the bar history: what would distort a report, and by how much."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from barmill.operators.skew import join_groups, value_at_rank, with_running_tota
 from barmill.schemas import CORE_BAR
 from barmill.session import materialize
 
+# Candidate times for the daily run: that evening, at midnight, next morning, and days later.
+RUN_HOURS = (18, 24, 30, 72, 168)
+
 _SECURITY_DAY = ["isin", "trade_date"]
 _PRICES = ["start_price", "end_price", "min_price", "max_price"]
 
@@ -100,6 +105,36 @@ def delivery_lag(bars: DataFrame) -> DataFrame:
     )
 
 
+def run_time_coverage(bars: DataFrame, hours: Sequence[int] = RUN_HOURS) -> DataFrame:
+    """For each date and each hour after its midnight: how much a run at that hour would have had.
+
+    ``arrived_bars`` had come by then, and ``settled_securities`` had all of that date's bars in.
+    """
+    midnight = F.col("trade_date").cast("timestamp_ntz")
+    in_time = (F.col("arrived_at") <= F.timestamp_add("HOUR", F.lit(at), midnight) for at in hours)
+    arrived = F.col("arrived")
+    return (
+        complete_bars(bars)
+        .groupBy(*_SECURITY_DAY, "arrived_at")
+        .count()
+        .groupBy(*_SECURITY_DAY)
+        .agg(
+            F.sum("count").alias("bars"),
+            F.array(*(F.sum(ok.cast("int") * F.col("count")) for ok in in_time)).alias("by_hour"),
+        )
+        .select(
+            "*", F.explode(F.map_from_arrays(F.lit(list(hours)), "by_hour")).alias("hour", "arrived")
+        )
+        .groupBy(F.col("trade_date").alias("date"), F.col("hour").alias("run_hour"))
+        .agg(
+            F.sum("bars").alias("bars"),
+            F.sum(arrived).alias("arrived_bars"),
+            F.count("*").alias("securities"),
+            F.count_if(arrived == F.col("bars")).alias("settled_securities"),
+        )
+    )
+
+
 def price_outliers(bars: DataFrame, factor: float = 2.0, min_bars: int = 3) -> DataFrame:
     """The bars whose start price is more than ``factor`` times above or below the day's median.
 

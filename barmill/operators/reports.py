@@ -92,13 +92,13 @@ def report_as_published(bars: DataFrame, ledger: DataFrame) -> DataFrame:
     return _report_from_parts(roll_up(seen, ["isin", "date", "trade_date"]))
 
 
-def close_to_close_report(bars: DataFrame, start: date) -> DataFrame:
+def close_to_close_report(bars: DataFrame, start: date | None = None) -> DataFrame:
     """An unrounded report from ``start`` on, with ``pct`` against the last earlier close."""
     previous_close = F.lag("closing_price").over(Window.partitionBy("isin").orderBy("date"))
     return (
         daily_ohlcv(bars)
         .withColumn("pct", pct_change(F.col("closing_price"), previous_close))
-        .where(F.col("date") >= start)
+        .where(F.lit(True) if start is None else F.col("date") >= start)
         .select(*REPORT)
     )
 

@@ -24,16 +24,18 @@ def join_groups(
 ) -> DataFrame:
     """Inner-join rows to a table with one narrow row per group, whose ``size`` counts its rows.
 
-    The largest ``max_broadcast`` groups are broadcast, so their rows never move. Any others are
-    joined by a shuffle, in which no key has more than a ``max_broadcast``-th of the rows.
+    Up to ``max_broadcast`` groups are simply broadcast. Of more, only the hot ones are: those with
+    over a ``max_broadcast``-th of the rows, of which there must be fewer than that. Their rows
+    never move, and the shuffle that joins the others has no large key.
     """
     keys = list(keys)
     groups = materialize(groups)
-    if groups.count() <= max_broadcast:
+    group_count, row_count = groups.agg(F.count("*"), F.sum(size)).first()
+    if group_count <= max_broadcast:
         return rows.join(F.broadcast(groups), keys)
-    largest = F.broadcast(groups.orderBy(F.desc(size), *keys).limit(max_broadcast))
-    others = rows.join(largest, keys, "left_anti").join(groups, keys)
-    return rows.join(largest, keys).unionByName(others)
+    hot = F.broadcast(groups.where(F.col(size) > row_count // max_broadcast))
+    others = rows.join(hot, keys, "left_anti").join(groups.hint("merge"), keys)
+    return rows.join(hot, keys).unionByName(others)
 
 
 def with_group_aggregates(

@@ -6,3 +6,23 @@ an ``output`` folder, and use a fresh one under ``spark.checkpoint.dir`` if none
 Where a result can be stated exactly, a ``..._SQL`` constant beside the query states it in DuckDB's
 SQL, as plainly as possible and without regard to cost. The tests hold each query to it.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+
+def catalog() -> dict[str, Callable[..., DataFrame]]:
+    """Every query of this package by its name."""
+    modules = (import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and "data_dir" in inspect.signature(function).parameters
+    }

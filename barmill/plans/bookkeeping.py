@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from barmill.jobs.target import Target
-from barmill.operators import bookkeeping
+from barmill.operators import bookkeeping, deliveries
 from barmill.plans.definitions import COMPLETE_BARS_SQL, previous_workday_sql
 from barmill.session import scratch_folder
 from barmill.settings import TargetSettings
@@ -80,7 +80,7 @@ FROM days WHERE isodow(date) <= 5"""
 def source_day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each workday has all of its 24 hourly files, to check before a run."""
     files, lines = tables.source_files(spark, data_dir), tables.source_lines(spark, data_dir)
-    return bookkeeping.day_completeness(bookkeeping.file_record_counts(files, lines))
+    return deliveries.day_completeness(deliveries.file_record_counts(files, lines))
 
 
 SOURCE_DAY_COMPLETENESS_SQL = r"""
@@ -106,3 +106,22 @@ SELECT date, (count(*) FILTER (present))::INT AS hours_present,
     coalesce(string_agg(hh, ',' ORDER BY hh) FILTER (NOT present), '') AS missing_hours,
     coalesce(sum(records), 0)::BIGINT AS records, max(last_landed) AS last_landed
 FROM landed GROUP BY date"""
+
+
+def resent_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source files that repeat an earlier file's records, and so inflate reported volumes."""
+    files, lines = tables.source_files(spark, data_dir), tables.source_lines(spark, data_dir)
+    return deliveries.resent_files(files, lines)
+
+
+RESENT_SOURCE_FILES_SQL = r"""
+WITH held AS (
+    SELECT object_key, count(*) OVER (PARTITION BY object_key) AS records,
+        first_value(object_key) OVER (PARTITION BY line_text ORDER BY last_modified, object_key)
+            AS original_key
+    FROM source_lines JOIN source_files USING (object_key)
+    WHERE header_line IS NOT NULL AND trim(line_text, ' ') <> ''
+        AND try_cast(regexp_extract(object_key, '^\d{4}-\d\d-\d\d') AS DATE) IS NOT NULL
+)
+SELECT object_key, original_key, records, count(*) AS repeated_records, count(*) / records AS share
+FROM held WHERE original_key <> object_key GROUP BY object_key, original_key, records"""

@@ -65,6 +65,20 @@ SELECT date, bars, lags[(bars + 1) // 2] AS median_lag, lags[(99 * bars + 99) //
 FROM days"""
 
 
+def run_time_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each date's report would be if the job ran at one of several hours."""
+    return quality.run_time_coverage(minute_bars(spark, data_dir))
+
+
+RUN_TIME_COVERAGE_SQL = f"""
+WITH runs AS (SELECT *, unnest({list(quality.RUN_HOURS)}) AS run_hour FROM {COMPLETE_BARS_SQL}),
+judged AS (SELECT *, arrived_at > trade_date + to_hours(run_hour) AS late FROM runs)
+SELECT trade_date AS date, run_hour, count(*) AS bars, count(*) FILTER (NOT late) AS arrived_bars,
+    count(DISTINCT isin) AS securities,
+    securities - count(DISTINCT isin) FILTER (late) AS settled_securities
+FROM judged GROUP BY trade_date, run_hour"""
+
+
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad prints: bars priced above twice or below half of their security-day's median."""
     return quality.price_outliers(minute_bars(spark, data_dir))

@@ -45,6 +45,19 @@ FROM days today LEFT JOIN days base
     ON base.isin = today.isin AND base.date = {previous_workday_sql("today.date")}"""
 
 
+def close_to_close_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unrounded report of the whole history, with the change against the last earlier close."""
+    return reports.close_to_close_report(minute_bars(spark, data_dir))
+
+
+CLOSE_TO_CLOSE_REPORT_SQL = f"""
+WITH days AS ({DAILY_OHLCV_SQL})
+SELECT today.* EXCLUDE (bar_count, first_time, last_time),
+    {pct_sql("today.closing_price", "earlier.closing_price")} AS pct
+FROM days today
+ASOF LEFT JOIN days earlier ON earlier.isin = today.isin AND today.date > earlier.date"""
+
+
 def bars_with_open_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete bar beside its day's opening and closing price."""
     bars = minute_bars(spark, data_dir).select(*CORE_BAR)

@@ -141,33 +141,30 @@ class HeadedCsv:
     def _parse(self, lines: DataFrame, strict: bool) -> DataFrame:
         slots = [f"field_{i}" for i in range(self._width)]
         by_position = ", ".join(f"{slot} string" for slot in slots)
-        texts = {
-            name: unless_missing(F.get("fields", F.col("places")[i] - 1))
-            for i, name in enumerate(self._names)
-        }
-        split = (
+        # The lambda keeps this step out of whole-stage code generation. Fused with the steps after
+        # it, the parse would outgrow what the JVM compiles and run several times slower.
+        texts = F.transform("places", lambda place: unless_missing(F.get("fields", place - 1)))
+        text = {name: F.col("texts")[i] for i, name in enumerate(self._names)}
+        types = {name: DESCRIBED_BAR.get(name, "string") for name in self._names}
+        typed = (
             lines.withColumn("row", F.from_csv("line", by_position, {"escape": '"'}))
             .withColumn("fields", F.array(*(f"row.{slot}" for slot in slots)))
-            .withColumns({f"{name}_text": text for name, text in texts.items()})
-        )
-        typed = split.withColumns(
-            {
-                name: parse_as(F.col(f"{name}_text"), DESCRIBED_BAR.get(name, "string"))
-                for name in self._names
-            }
+            .withColumn("texts", texts)
+            .withColumns({name: parse_as(text[name], types[name]) for name in self._names})
         )
         faults = (
-            F.when(F.isnull(name) & F.isnotnull(f"{name}_text"), header_name)
+            F.when(F.isnull(name) & text[name].isNotNull(), header_name)
             for name, header_name in self._names.items()
+            if types[name] != "string"
         )
-        malformed = F.nullif(F.concat_ws(",", *faults), F.lit(""))
-        values = F.struct(*self._names, malformed.alias("malformed"))
+        malformed = F.concat_ws(",", *faults)
         if strict:
-            message = F.format_string("%s has a malformed %s: %s", "object_key", malformed, "line")
-            values = F.when(malformed.isNull(), values).otherwise(F.raise_error(message))
+            message = F.format_string("%s has a malformed value: %s", "object_key", "line")
+            malformed = F.when(malformed == "", "").otherwise(F.raise_error(message))
         # No filter is pushed below a generator. Without one, the optimizer would copy the whole
         # parse into each later condition on a value.
-        return typed.select("object_key", "file_date", "line", "lacking", F.inline(F.array(values)))
+        values = F.inline(F.array(F.struct(*self._names, malformed.alias("malformed"))))
+        return typed.select("object_key", "file_date", "line", "lacking", values)
 
 
 def _charset(encoding: str) -> str:

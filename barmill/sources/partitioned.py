@@ -1,5 +1,6 @@
 """A table kept as one folder per partition, and changed a whole partition at a time."""
 
+import logging
 import uuid
 from collections.abc import Callable, Collection
 from urllib.parse import quote
@@ -22,6 +23,8 @@ CSV_OPTIONS = {
 
 CHANGED = "changed"
 
+_log = logging.getLogger(__name__)
+
 
 def distinct_values(rows: DataFrame, column: str) -> set:
     """The values of a column that has few: dates, which the calendar bounds, or bucket numbers."""
@@ -99,6 +102,7 @@ class PartitionedTable:
         name = "merge-" + quote(merge_id or uuid.uuid4().hex, safe="")
         self._complete_interrupted_merge()
         if filesystem.exists(self.spark, self._applied_marker(name)):
+            _log.info("%s of %s was applied before", name, self.path)
             return
         touched = distinct_values(changes, self._partition_by[0])
         if not touched:
@@ -124,6 +128,7 @@ class PartitionedTable:
             name = folder.rpartition(".")[0]
             ready = filesystem.exists(self.spark, f"{staged}/{folder}/_READY")
             if ready and not filesystem.exists(self.spark, self._applied_marker(name)):
+                _log.warning("completing the interrupted %s of %s", name, self.path)
                 self._apply(self.spark.read.parquet(f"{staged}/{folder}"), name)
 
     def _apply(self, staged: DataFrame, name: str) -> None:

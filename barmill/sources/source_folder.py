@@ -5,7 +5,7 @@ The date is a plain text prefix, so ``2021-09-14/bars_07.csv``, ``2021-09-14/res
 without files, or a file that vanishes after the listing, gives no rows and no error.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from contextlib import suppress
 from datetime import date
 
@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.functions.keys import source_key_date
+from barmill.operators.deliveries import day_completeness
 from barmill.schemas import DESCRIBED_BAR, FEED_HEADERS
 from barmill.settings import SourceSettings
 from barmill.sources import filesystem
 from barmill.sources.headed_csv import FILE_LINES, HeadedCsv, file_lines, text_options
 from barmill.sources.listing import list_files
+from barmill.sources.partitioned import distinct_values
 
 _ANY_DATE = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]*"
 _VISIBLE = "[!_.]*"
@@ -71,6 +73,19 @@ class SourceFolder:
             .select("object_key", *DESCRIBED_BAR)
         )
 
+    def scan(self, days: Collection[date], columns: Sequence[str] | None = None) -> DataFrame:
+        """Any columns of the dates' files under their header names, or all that a header names.
+
+        The feed's own columns are typed, and others are text.
+        """
+        lines = self._dated_lines(days)
+        if columns is None:
+            named = self.parse(lines).headers().select(F.explode("header_names").alias("name"))
+            columns = sorted(distinct_values(named, "name") - {""}) or list(FEED_HEADERS.values())
+        known = {header: name for name, header in FEED_HEADERS.items()}
+        names = {known.get(header, f"column_{i}"): header for i, header in enumerate(columns)}
+        return self.parse(lines, names).records().select(*names).toDF(*names.values())
+
     def audit(self) -> DataFrame:
         """For every file, dated or not: whether a strict read accepts it, and its record counts.
 
@@ -79,7 +94,7 @@ class SourceFolder:
         """
         files = self.parse(self._lines(_VISIBLE))
         judged = F.size("lacking") == 0
-        malformed = F.isnotnull("malformed")
+        malformed = F.col("malformed") != ""
         values = self.settings.columns.input_names()
         incomplete = ~malformed & F.greatest(*(F.isnull(name) for name in values))
         counts = {
@@ -107,6 +122,10 @@ class SourceFolder:
             .select("object_key", status.alias("status"), *counts, "size_bytes", "last_modified")
         )
 
+    def completeness(self) -> DataFrame:
+        """Which of each workday's 24 hourly files have landed; see ``day_completeness``."""
+        return day_completeness(self.audit().withColumn("zero_bytes", F.col("size_bytes") == 0))
+
     def line_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The lines of newly landed files as a stream; ``parse`` reads each of its batches."""
         reader = self.spark.readStream.options(**self._options)

@@ -6,7 +6,7 @@ batch is checked against the job's own output instead, on just the trade dates t
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -73,17 +73,18 @@ class DistinctBarStream(StreamJob):
 class MoveAlertStream(StreamJob):
     """Stores one alert per security-day: the first bar to arrive that is far from its base.
 
-    The base is the previous workday's open, looked up in ``opens``: any table with one row of
-    ``isin``, ``date`` and ``opening_price`` per security-day. Without a positive one, no alert.
+    The base is the previous workday's open; without a positive one there is no alert. It comes
+    from the Parquet table at ``opens_path``, which has one row of ``isin``, ``date`` and
+    ``opening_price`` per security-day. Every batch reads it anew, so it can grow meanwhile.
     """
 
-    def __init__(self, opens: DataFrame, folder: str, threshold_pct: float = 5.0) -> None:
-        super().__init__(opens.sparkSession, folder)
-        self._bases = opens.where(F.col("opening_price") > 0).select(
-            "isin", F.col("date").alias("base_date"), F.col("opening_price").alias("base_price")
-        )
+    def __init__(
+        self, spark: SparkSession, folder: str, opens_path: str, threshold_pct: float = 5.0
+    ) -> None:
+        super().__init__(spark, folder)
+        self._opens_path = opens_path
         self._threshold_pct = threshold_pct
-        self._log = _SightingLog(self.spark, f"{folder}/alerts", MOVE_ALERT, _SECURITY_DAY)
+        self._log = _SightingLog(spark, f"{folder}/alerts", MOVE_ALERT, _SECURITY_DAY)
 
     def writers(self, bars: DataFrame) -> dict[str, DataStreamWriter]:
         prints = complete_bars(bars).select(*_SECURITY_DAY, "bar_time", "start_price", "arrived_at")
@@ -93,11 +94,16 @@ class MoveAlertStream(StreamJob):
         return self._log.read()
 
     def _store(self, prints: DataFrame, batch: int) -> None:
-        def is_far(price: str):
+        def is_far(price: str) -> Column:
             return F.abs(pct_change(F.col(price), F.col("base_price"))) >= self._threshold_pct
 
         days = distinct_values(prints, "trade_date")
-        bases = self._bases.where(on_dates("base_date", workdays.with_baselines(days)))
+        bases = (
+            self.spark.read.schema("isin string, opening_price double, date date")
+            .parquet(self._opens_path)
+            .where(on_dates("date", workdays.with_baselines(days)) & (F.col("opening_price") > 0))
+            .withColumnsRenamed({"date": "base_date", "opening_price": "base_price"})
+        )
         # A day's extremes tell whether any of its bars qualifies, which few days' bars do.
         moved_days = (
             prints.groupBy(*_SECURITY_DAY)
