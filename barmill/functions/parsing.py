@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 # The spellings of a missing value in a CSV field.
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
 
+_FIELD = r'"(?:[^"]++|"")*+"|[^,]*+'
+# Spark's CSV parser fails on a line with more fields than this.
+_MAX_FIELDS = 20_000
+
 _ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _DECIMAL = r"^ *[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *\z"
 _INTEGER = r"^ *[+-]?[0-9]++ *\z"
@@ -23,6 +27,24 @@ _REQUEST_FORMS = (
 )
 
 
+def header_fields(header: Column) -> Column:
+    """The names in a CSV header, unquoted and without a leading byte-order mark."""
+
+    def unquote(field: Column) -> Column:
+        inside = F.regexp_replace(field, r'^"(.*)"\z', "$1")
+        return F.replace(inside, F.lit('""'), F.lit('"'))
+
+    after_commas = F.regexp_replace(header, "^\ufeff?", ",")
+    return F.transform(F.regexp_extract_all(after_commas, F.lit(f",({_FIELD})")), unquote)
+
+
+def csv_fields(line: Column, count: int) -> Column:
+    """A struct of a CSV record's first ``count`` fields as text, with null for those it lacks."""
+    without_surplus = F.regexp_extract(line, f"^(?:(?:{_FIELD}),?){{{count}}}", 0)
+    line = F.when(F.octet_length(line) < _MAX_FIELDS, line).otherwise(without_surplus)
+    return F.from_csv(line, ", ".join(f"field_{i} string" for i in range(count)), {"escape": '"'})
+
+
 def unless_missing(text: Column) -> Column:
     """The text, or null if it spells a missing value."""
     return F.when(~text.isin(*MISSING_TOKENS), text)
@@ -45,10 +67,14 @@ def parse_volume(text: Column) -> Column:
 
 
 def parse_as(text: Column, sql_type: str) -> Column:
-    """The text as a ``string``, ``date``, ``double`` or ``bigint``."""
-    if sql_type == "string":
-        return text
-    return {"date": parse_date, "double": parse_price, "bigint": parse_volume}[sql_type](text)
+    """A CSV field as a ``string``, ``date``, ``double`` or ``bigint``; null if it is missing."""
+    parsers = {
+        "string": unless_missing,
+        "date": parse_date,
+        "double": parse_price,
+        "bigint": parse_volume,
+    }
+    return parsers[sql_type](text)
 
 
 def parse_requested_date(text: Column) -> Column:

@@ -79,7 +79,8 @@ def run_close_to_close(
     """
     columns = settings.source.columns
     selected = tuple(name for name in columns.selected if name != FEED_HEADERS["mnemonic"])
-    tolerant = replace(settings.source, strict=False, columns=replace(columns, selected=selected))
+    columns = replace(columns, selected=selected)
+    tolerant = replace(settings.source, strict=False, skip_unreadable=True, columns=columns)
     days = workdays.workdays_between(workdays.previous_workday(start), end)
     target = Target(spark, settings.target)
     written = target.write(close_to_close_report(SourceFolder(spark, tolerant).bars(days), start))

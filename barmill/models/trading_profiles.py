@@ -38,9 +38,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, restarts: int = 3)
     The best of several seeded starts is kept, since one start can settle in a poor optimum.
     """
     profiles = materialize(profiles)
-    count = profiles.count()
-    if count < 2:
-        return profiles.select("isin", "bars", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
+    count, distinct = profiles.agg(F.count("*"), F.count_distinct(*_SHARES)).first()
+    if distinct < 2:
+        return profiles.selectExpr("isin", "bars", "0 AS cluster", "0D AS distance")
     # The random starts depend on the layout of the rows, so make that depend on the rows alone.
     points = materialize(
         profiles.repartition(1 + math.ceil(count / _PROFILES_PER_TASK), "isin")

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from barmill.functions.clock import is_valid_time, second_of_day
 from barmill.functions.prices import pct_change
-from barmill.operators.bars import complete_bars
 from barmill.operators.reports import previous_workday_open
-from barmill.operators.rollup import roll_up
+from barmill.operators.rollup import daily_ohlcv
 from barmill.session import materialize
 
 MEASURES = ("change", "range", "volume", "timing")
@@ -34,17 +33,17 @@ def day_measures(bars: DataFrame) -> DataFrame:
     """Per security-day: the report's ``change`` in percent, the ``range`` relative to the price
     and the ``volume`` on log scales, and as ``timing`` the mean hour of its bars."""
     time = F.col("bar_time")
-    hour = F.when(is_valid_time(time), second_of_day(time) / 3600)
+    timed = is_valid_time(time)
+    days = daily_ohlcv(bars, timed=timed.cast("int"), seconds=F.when(timed, second_of_day(time)))
     low, high = F.col("min_price"), F.col("max_price")
     range_pct = F.try_divide(high - low, F.greatest(F.abs(high), F.abs(low))) * 100
-    keys = ["isin", F.col("trade_date").alias("date")]
-    return roll_up(complete_bars(bars), keys, F.avg(hour).alias("timing")).select(
+    return days.select(
         "isin",
         "date",
         pct_change(F.col("opening_price"), previous_workday_open()).alias("change"),
         F.asinh(range_pct).alias("range"),
         (F.signum("traded_volume") * F.log1p(F.abs("traded_volume"))).alias("volume"),
-        "timing",
+        (F.try_divide("seconds", "timed") / 3600).alias("timing"),
     )
 
 

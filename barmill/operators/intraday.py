@@ -13,11 +13,9 @@ from pyspark.sql import functions as F
 
 from barmill.functions.clock import epoch_second_of, floor_to, moment
 from barmill.operators.bars import timed_bars
-from barmill.operators.rollup import merge_rollups, roll_up
+from barmill.operators.rollup import SECURITY_DAY, intraday_rollups, merge_rollups
 from barmill.schemas import OHLCV
 
-_SECURITY_DAY = ("isin", "trade_date")
-
 
 def resample(bars: DataFrame, widths: Sequence[int] = (5, 15, 60)) -> DataFrame:
     """Roll-ups over buckets of each width in minutes, counted from midnight.
@@ -27,11 +25,11 @@ def resample(bars: DataFrame, widths: Sequence[int] = (5, 15, 60)) -> DataFrame:
     finest = floor_to(F.col("second"), math.gcd(*widths) * 60).alias("start")
     bucket = floor_to(F.col("start"), F.col("width_minutes") * 60).alias("start")
     parts = (
-        roll_up(timed_bars(bars), [*_SECURITY_DAY, finest], time="second")
-        .repartition(*_SECURITY_DAY)
+        intraday_rollups(timed_bars(bars), [*SECURITY_DAY, finest])
+        .repartition(*SECURITY_DAY)
         .withColumn("width_minutes", F.explode(F.lit(sorted(set(widths)))))
     )
-    return merge_rollups(parts, [*_SECURITY_DAY, "width_minutes", bucket]).select(
+    return merge_rollups(parts, [*SECURITY_DAY, "width_minutes", bucket]).select(
         "isin",
         "width_minutes",
         moment(F.col("trade_date"), F.col("start")).alias("bucket_start"),
@@ -47,11 +45,11 @@ def vwap_twap(bars: DataFrame) -> DataFrame:
     """
     price = F.col("start_price")
     volume = F.when(F.col("traded_volume") > 0, F.col("traded_volume"))
-    until = F.lead("second").over(Window.partitionBy(*_SECURITY_DAY).orderBy("second"))
+    until = F.lead("second").over(Window.partitionBy(*SECURITY_DAY).orderBy("second"))
     return (
         timed_bars(bars)
         .where(price > 0)
-        .groupBy(*_SECURITY_DAY, "second")
+        .groupBy(*SECURITY_DAY, "second")
         .agg(
             F.max(price).alias("price"),
             F.sum(price * volume).alias("turnover"),
@@ -84,7 +82,7 @@ def price_grid(
     tick = F.struct(epoch_second_of(day, F.col("second")).alias("at"), "start_price")
     ticks = (
         timed_bars(bars)
-        .groupBy(*_SECURITY_DAY, known_from.alias("known_from"))
+        .groupBy(*SECURITY_DAY, known_from.alias("known_from"))
         .agg(F.max(tick).alias("tick"))
     )
 
@@ -115,14 +113,14 @@ def price_grid(
 def running_day_totals(bars: DataFrame) -> DataFrame:
     """At each moment a security traded: its day's low, high and volume so far, and the volume of
     the last 30 minutes."""
-    by_time = Window.partitionBy(*_SECURITY_DAY).orderBy("second")
+    by_time = Window.partitionBy(*SECURITY_DAY).orderBy("second")
     so_far = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Spark sums a sliding frame anew for every row; the difference of two growing ones is linear.
     before_half_hour = by_time.rangeBetween(Window.unboundedPreceding, -30 * 60)
     volume = F.sum("volume")
     return (
         timed_bars(bars)
-        .groupBy(*_SECURITY_DAY, "second")
+        .groupBy(*SECURITY_DAY, "second")
         .agg(
             F.min("min_price").alias("low"),
             F.max("max_price").alias("high"),
@@ -166,10 +164,10 @@ def realized_volatility(bars: DataFrame, bucket_minutes: int = 5) -> DataFrame:
     """Each security-day's root sum of squared log returns between its non-empty buckets."""
     bucket = floor_to(F.col("second"), bucket_minutes * 60).alias("bucket")
     priced = timed_bars(bars).where(F.col("start_price") > 0)
-    previous = F.lag("closing_price").over(Window.partitionBy(*_SECURITY_DAY).orderBy("bucket"))
+    previous = F.lag("closing_price").over(Window.partitionBy(*SECURITY_DAY).orderBy("bucket"))
     move = F.col("move")
     return (
-        roll_up(priced, [*_SECURITY_DAY, bucket], time="second")
+        intraday_rollups(priced, [*SECURITY_DAY, bucket])
         .withColumn("move", F.log(F.col("closing_price") / previous))
         .where(move.isNotNull())
         .groupBy("isin", F.col("trade_date").alias("date"))

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from barmill import workdays
 from barmill.functions.calendar import is_workday, on_dates, previous_workday, workday_number
 from barmill.functions.prices import pct_change, round_cents
-from barmill.operators.bars import complete_bars
-from barmill.operators.rollup import daily_ohlcv, merge_rollups, roll_up
+from barmill.functions.ticks import tick
+from barmill.operators.rollup import SECURITY_DAY, daily_ohlcv, merge_rollups, partial_rollups
 from barmill.schemas import OHLCV, REPORT
 
 _ROUNDED = [name for name, sql_type in REPORT.items() if sql_type == "double"]
@@ -39,7 +39,7 @@ def with_rounded_pct(rollups: DataFrame, base: Column) -> DataFrame:
 
 def daily_report(bars: DataFrame) -> DataFrame:
     """The report of every date that has complete bars, weekends included."""
-    return with_rounded_pct(daily_ohlcv(bars), previous_workday_open()).select(*REPORT)
+    return _report_from_parts(_with_served_dates(partial_rollups(bars, SECURITY_DAY)))
 
 
 def report_on(bars: DataFrame, days: Collection[date]) -> DataFrame:
@@ -62,17 +62,10 @@ def report_from_files(bars: DataFrame, days: Collection[date]) -> DataFrame:
     files of that date and of its previous workday. A bar that came a day late is therefore missing
     from its own date's report, but counts toward the next day's base.
     """
-    parts = roll_up(
-        complete_bars(bars).where(on_dates("trade_date", workdays.with_baselines(days))),
-        ["isin", "trade_date", "file_date"],
-    )
-    traded, day = F.col("trade_date"), F.col("date")
-    two_days = (day, previous_workday(day))
-    return _report_from_parts(
-        parts.withColumn("date", F.explode(F.array(*(F.date_add(traded, n) for n in range(4)))))
-        .where(on_dates("date", days))
-        .where(traded.isin(*two_days) & F.col("file_date").isin(*two_days))
-    )
+    needed = bars.where(on_dates("trade_date", workdays.with_baselines(days)))
+    parts = _with_served_dates(partial_rollups(needed, [*SECURITY_DAY, "file_date"]))
+    in_its_files = F.col("file_date").isin(F.col("date"), previous_workday(F.col("date")))
+    return _report_from_parts(parts.where(on_dates("date", days) & in_its_files))
 
 
 def report_as_published(bars: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -84,12 +77,8 @@ def report_as_published(bars: DataFrame, ledger: DataFrame) -> DataFrame:
         .agg(F.max("processing_time").alias("processing_time"))
         .withColumn("trade_date", F.explode(F.array(day, previous_workday(day))))
     )
-    seen = (
-        complete_bars(bars)
-        .join(F.broadcast(runs), "trade_date")
-        .where(F.col("arrived_at") <= F.col("processing_time"))
-    )
-    return _report_from_parts(roll_up(seen, ["isin", "date", "trade_date"]))
+    seen = bars.join(F.broadcast(runs), "trade_date").where("arrived_at <= processing_time")
+    return _report_from_parts(partial_rollups(seen, [*SECURITY_DAY, "date"]))
 
 
 def close_to_close_report(bars: DataFrame, start: date | None = None) -> DataFrame:
@@ -159,9 +148,9 @@ def preview(report: DataFrame, rows: int = 5) -> DataFrame:
 def report_changes(current: DataFrame, published: DataFrame) -> DataFrame:
     """The current rows that the published report lacks (``added``) or has wrong (``changed``)."""
     values = F.struct(*OHLCV, "pct")
-    old = F.col("old")
+    keys, old = ["isin", "date"], F.col("old")
     return (
-        current.join(published.select("isin", "date", values.alias("old")), ["isin", "date"], "left")
+        current.join(published.select(*keys, values.alias("old")), keys, "left")
         .where(~values.eqNullSafe(old))
         .select(
             *REPORT,
@@ -171,11 +160,27 @@ def report_changes(current: DataFrame, published: DataFrame) -> DataFrame:
     )
 
 
+def _with_served_dates(parts: DataFrame) -> DataFrame:
+    """Repeat each roll-up for every report ``date`` that needs it, as its values or as its base."""
+    traded, day = F.col("trade_date"), F.col("date")
+    through_weekend = F.array(*(F.date_add(traded, ahead) for ahead in range(4)))
+    served = parts.withColumn("date", F.explode(through_weekend))
+    return served.where(traded.isin(day, previous_workday(day)))
+
+
 def _report_from_parts(parts: DataFrame) -> DataFrame:
-    """Make reports from roll-ups that name the report (``date``) they serve.
+    """Make reports from partial roll-ups that name the report (``date``) they serve.
 
-    A part whose ``trade_date`` is that date gives the row's values, any other the base.
+    The parts whose ``trade_date`` is that date give the row's values, and the others its base.
     """
-    days = merge_rollups(parts.repartition("isin", "date"), ["isin", "date", "trade_date"])
-    base = F.lag("opening_price").over(Window.partitionBy("isin", "date").orderBy("trade_date"))
-    return with_rounded_pct(days, base).where(F.col("trade_date") == F.col("date")).select(*REPORT)
+    is_own = F.col("trade_date") == F.col("date")
+    first, last = tick("first_time", "opening_price"), tick("last_time", "closing_price")
+    days = parts.groupBy("isin", "date").agg(
+        F.min(F.when(is_own, first))["price"].alias("opening_price"),
+        F.max(F.when(is_own, last))["price"].alias("closing_price"),
+        F.min(F.when(is_own, F.col("min_price"))).alias("min_price"),
+        F.max(F.when(is_own, F.col("max_price"))).alias("max_price"),
+        F.sum(F.when(is_own, F.col("traded_volume"))).alias("traded_volume"),
+        F.min(F.when(~is_own, first))["price"].alias("base"),
+    )
+    return with_rounded_pct(days.dropna(subset="traded_volume"), F.col("base")).select(*REPORT)

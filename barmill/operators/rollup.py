@@ -10,31 +10,63 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barmill.functions.ticks import pack, tick, unpack
 from barmill.operators.bars import complete_bars
 from barmill.operators.skew import join_groups
 
+SECURITY_DAY = ("isin", "trade_date")
 
-def roll_up(
-    bars: DataFrame, keys: Sequence[Column | str], *extra: Column, time: str = "bar_time"
-) -> DataFrame:
-    """One unrounded row per group of bars, which the column ``time`` orders.
 
-    ``extra`` are further aggregates to compute in the same pass.
+def daily_ohlcv(bars: DataFrame, **sums: Column) -> DataFrame:
+    """The unrounded roll-up of each security-day's complete bars. Times are compared as text.
+
+    ``sums`` are further values of a bar to add up in the same pass.
     """
-    tick = F.struct(F.col(time).alias("time"), F.col("start_price").alias("price"))
-    return _aggregate(bars, keys, tick, tick, F.count("*"), *extra)
+    parts = partial_rollups(bars, SECURITY_DAY, **sums).withColumnRenamed("trade_date", "date")
+    return merge_rollups(parts, ["isin", "date"], *(F.sum(name).alias(name) for name in sums))
 
 
-def merge_rollups(parts: DataFrame, keys: Sequence[Column | str], *extra: Column) -> DataFrame:
-    """Merge roll-ups into one per group; ``extra`` are further aggregates over the parts."""
-    first = F.struct(F.col("first_time").alias("time"), F.col("opening_price").alias("price"))
-    last = F.struct(F.col("last_time").alias("time"), F.col("closing_price").alias("price"))
-    return _aggregate(parts, keys, first, last, F.sum("bar_count"), *extra)
+def partial_rollups(bars: DataFrame, keys: Sequence[str], **sums: Column) -> DataFrame:
+    """Roll-ups of parts of each group's complete bars, made without sorting them.
 
+    All bars whose tick can be packed form one part. Each odd tick, such as one at ``9:05`` or with
+    a negative price, forms a part of its own, so merging the parts is exact for any input.
+    """
+    packed = F.col("packed")
+    odd = F.when(packed.isNull(), tick("bar_time", "start_price"))
+    return (
+        complete_bars(bars)
+        .withColumn("packed", pack(F.col("bar_time"), F.col("start_price")))
+        .groupBy(*keys, odd.alias("odd"))
+        .agg(
+            F.min(packed).alias("first"),
+            F.max(packed).alias("last"),
+            *_range_and_volume(F.count("*")),
+            *(F.sum(value).alias(name) for name, value in sums.items()),
+        )
+        .withColumns({end: F.coalesce("odd", unpack(F.col(end))) for end in ("first", "last")})
+        .withColumns(
+            {
+                "opening_price": F.col("first.price"),
+                "closing_price": F.col("last.price"),
+                "first_time": F.col("first.time"),
+                "last_time": F.col("last.time"),
+            }
+        )
+        .drop("odd", "first", "last")
+    )
 
-def daily_ohlcv(bars: DataFrame) -> DataFrame:
-    """The roll-up of each security-day's complete bars. Times are compared as text."""
-    return roll_up(complete_bars(bars), ["isin", F.col("trade_date").alias("date")])
+
+def intraday_rollups(timed: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """One roll-up per group of one day's timed bars, ordered by ``second``. Streams can use it."""
+    by_second = tick("second", "start_price")
+    return timed.groupBy(*keys).agg(*_rollup(by_second, by_second, F.count("*")))
+
+
+def merge_rollups(parts: DataFrame, keys: Sequence[Column | str], *extra: Column) -> DataFrame:
+    """Merge roll-ups into one per group; ``extra`` are further aggregates over the parts."""
+    first, last = tick("first_time", "opening_price"), tick("last_time", "closing_price")
+    return parts.groupBy(*keys).agg(*_rollup(first, last, F.sum("bar_count")), *extra)
 
 
 def daily_volumes(bars: DataFrame) -> DataFrame:
@@ -48,29 +80,27 @@ def daily_volumes(bars: DataFrame) -> DataFrame:
 
 def with_open_close(bars: DataFrame) -> DataFrame:
     """Every complete bar with the opening and closing price of its security-day."""
-    keys = ["isin", "trade_date"]
-    complete = complete_bars(bars)
-    days = roll_up(complete, keys).select(*keys, "opening_price", "closing_price", "bar_count")
-    joined = join_groups(complete, days, keys, size="bar_count")
-    return joined.select(*bars.columns, "opening_price", "closing_price")
-
-
-def _aggregate(
-    rows: DataFrame,
-    keys: Sequence[Column | str],
-    first: Column,
-    last: Column,
-    bar_count: Column,
-    *extra: Column,
-) -> DataFrame:
-    return rows.groupBy(*keys).agg(
-        F.min(first)["price"].alias("opening_price"),
-        F.max(last)["price"].alias("closing_price"),
+    prices = ["opening_price", "closing_price"]
+    days = daily_ohlcv(bars).select("isin", F.col("date").alias("trade_date"), *prices, "bar_count")
+    joined = join_groups(complete_bars(bars), days, SECURITY_DAY, size="bar_count")
+    return joined.select(*bars.columns, *prices)
+
+
+def _rollup(first: Column, last: Column, bar_count: Column) -> list[Column]:
+    opening, closing = F.min(first), F.max(last)
+    return [
+        opening["price"].alias("opening_price"),
+        closing["price"].alias("closing_price"),
+        *_range_and_volume(bar_count),
+        opening["time"].alias("first_time"),
+        closing["time"].alias("last_time"),
+    ]
+
+
+def _range_and_volume(bar_count: Column) -> list[Column]:
+    return [
         F.min("min_price").alias("min_price"),
         F.max("max_price").alias("max_price"),
         F.sum("traded_volume").alias("traded_volume"),
         bar_count.alias("bar_count"),
-        F.min(first)["time"].alias("first_time"),
-        F.max(last)["time"].alias("last_time"),
-        *extra,
-    )
+    ]

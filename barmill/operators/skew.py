@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from barmill.session import materialize
 
+MAX_BROADCAST_BYTES = 64 * 2**20
 MAX_BROADCAST_GROUPS = 500_000
 SALTS = 1024
 
@@ -22,18 +23,23 @@ def join_groups(
     size: str,
     max_broadcast: int = MAX_BROADCAST_GROUPS,
 ) -> DataFrame:
-    """Inner-join rows to a table with one narrow row per group, whose ``size`` counts its rows.
+    """Inner-join rows to a flat table with one row per group, whose ``size`` counts its rows.
 
-    Up to ``max_broadcast`` groups are simply broadcast. Of more, only the hot ones are: those with
-    over a ``max_broadcast``-th of the rows, of which there must be fewer than that. Their rows
-    never move, and the shuffle that joins the others has no large key.
+    The groups are measured, and broadcast if they stay within ``max_broadcast`` rows and
+    ``MAX_BROADCAST_BYTES``. Otherwise only the hot ones are. With room for n groups these are the
+    ones with over an n-th of the rows, of which there must be fewer than n. Their rows never move,
+    and the shuffle that joins the others has no large key.
     """
     keys = list(keys)
     groups = materialize(groups)
-    group_count, row_count = groups.agg(F.count("*"), F.sum(size)).first()
-    if group_count <= max_broadcast:
+    width = _row_bytes(groups)
+    group_count, total_bytes, widest, row_count = groups.agg(
+        F.count("*"), F.zeroifnull(F.sum(width)), F.max(width), F.sum(size)
+    ).first()
+    if group_count <= max_broadcast and total_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(groups), keys)
-    hot = F.broadcast(groups.where(F.col(size) > row_count // max_broadcast))
+    room = max(min(max_broadcast, MAX_BROADCAST_BYTES // widest), 1)
+    hot = F.broadcast(groups.where(F.col(size) > row_count // room))
     others = rows.join(hot, keys, "left_anti").join(groups.hint("merge"), keys)
     return rows.join(hot, keys).unionByName(others)
 
@@ -102,3 +108,9 @@ def with_running_totals(
 def value_at_rank(value: str, count: str, rank: Column) -> Column:
     """Aggregate: the value at a position, counted from 1, of a histogram with running totals."""
     return F.min(F.when(F.col(f"{count}_so_far") >= rank, F.col(value)))
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    """An upper bound on a row's size in memory: two words a column, and its texts."""
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
+    return sum(texts, F.lit(16 * len(rows.columns)))

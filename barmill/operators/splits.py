@@ -1,12 +1,13 @@
 """Share splits, which the feed does not announce and which must be read from the prices."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.functions.prices import pct_change, round_cents
-from barmill.operators.bars import complete_bars
 from barmill.operators.reports import previous_workday_open
-from barmill.operators.rollup import roll_up
+from barmill.operators.rollup import daily_ohlcv
 from barmill.schemas import REPORT
 
 # The customary numbers of new shares for an old one. Their inverses are the reverse splits.
@@ -15,25 +16,20 @@ SPLIT_RATIOS = (1.5, 2.0, 3.0, 4.0, 5.0, 6.0, 8.0, 10.0, 15.0, 20.0, 25.0, 50.0,
 # How far a jump may miss its ratio, in log terms: the market also moves on the day of a split.
 MAX_MISS = 0.15
 
-# The median of fewer prices than this can itself be a bad print.
+# With fewer prices than this, a day's typical price can itself be a bad print.
 _TRUSTED_PRICES = 3
 
 
 def split_adjusted_history(bars: DataFrame) -> DataFrame:
     """The daily report in each security's latest shares, so that splits show no jump in ``pct``.
 
-    A split is a lasting step in the day's median price by a customary ratio. ``split_ratio`` is
+    A split is a lasting step in the day's typical price by a customary ratio. ``split_ratio`` is
     that ratio on the first day after the split, else null. Earlier prices are divided by
     ``adjustment_factor``, the product of all later ratios, and volumes are multiplied by it.
     Prices stay unrounded. A real fall by half from one day to the next looks just like a split.
     """
-    price = F.when(F.col("start_price") > 0, F.col("start_price"))
-    days = roll_up(
-        complete_bars(bars),
-        ["isin", F.col("trade_date").alias("date")],
-        F.percentile_approx(price, 0.5, 1000).alias("median"),
-        F.count(price).alias("prices"),
-    )
+    price = F.col("start_price")
+    days = daily_ohlcv(bars, prices=(price > 0).cast("int"), log_prices=F.log(price))
     history = Window.partitionBy("isin").orderBy("date")
     level, factor = F.col("level"), F.col("adjustment_factor")
     shares_so_far = F.product(F.coalesce("split_ratio", F.lit(1.0)))
@@ -47,7 +43,10 @@ def split_adjusted_history(bars: DataFrame) -> DataFrame:
         F.rint(volume * factor).try_cast("bigint")
     )
     return (
-        days.withColumn("level", _lasting_level())
+        # One shuffle by security serves all the windows.
+        days.repartition("isin")
+        .withColumn("typical", _typical_price())
+        .withColumn("level", _lasting_level())
         .withColumn("step", _neighbour(F.lag, "level") / level)
         .withColumn("split_ratio", _customary_ratio(F.col("step")))
         .withColumn("adjustment_factor", shares_so_far.over(whole) / shares_so_far.over(history))
@@ -57,21 +56,34 @@ def split_adjusted_history(bars: DataFrame) -> DataFrame:
     )
 
 
-def _neighbour(shift, column: str) -> Column:
-    """The column on the security's previous or next day that has a positive price."""
-    return shift(column).over(Window.partitionBy("isin", F.isnull("median")).orderBy("date"))
+def _typical_price() -> Column:
+    """The middle one of a day's open, close and geometric mean; null without a positive price."""
+    mean = F.exp(F.try_divide("log_prices", "prices"))
+    opening, closing = (
+        F.when(F.col(name) > 0, F.col(name)).otherwise(mean)
+        for name in ("opening_price", "closing_price")
+    )
+    return _middle(opening, closing, mean)
 
 
 def _lasting_level() -> Column:
-    """The middle one of three days' medians. This keeps a step and removes a one-day spike.
+    """The middle one of three days' typical prices. This keeps a step and removes a spike.
 
-    At either end of a history, a day with enough prices vouches for itself.
+    A day at either end of a history has a level only if it has enough prices to vouch for itself.
     """
-    own = F.col("median")
-    trusted = F.when(F.col("prices") >= _TRUSTED_PRICES, own)
-    earlier, later = _neighbour(F.lag, "median"), _neighbour(F.lead, "median")
-    before, after = F.coalesce(earlier, trusted, later), F.coalesce(later, trusted, earlier)
-    return F.greatest(F.least(before, after), F.least(F.greatest(before, after), own))
+    own = F.col("typical")
+    earlier, later = _neighbour(F.lag, "typical"), _neighbour(F.lead, "typical")
+    inside, trusted = earlier.isNotNull() & later.isNotNull(), F.col("prices") >= _TRUSTED_PRICES
+    return F.when(inside, _middle(earlier, own, later)).when(trusted, own)
+
+
+def _neighbour(shift: Callable[[str], Column], column: str) -> Column:
+    """The column on the security's previous or next day that has a positive price."""
+    return shift(column).over(Window.partitionBy("isin", F.isnull("typical")).orderBy("date"))
+
+
+def _middle(first: Column, second: Column, third: Column) -> Column:
+    return F.greatest(F.least(first, second), F.least(F.greatest(first, second), third))
 
 
 def _customary_ratio(step: Column) -> Column:

@@ -69,11 +69,13 @@ class SourceSettings:
     """The folder of CSV files and how to read it.
 
     A strict read stops at a file that lacks a selected column or holds a malformed value. A
-    tolerant one takes no rows from the first and treats the second as missing.
+    tolerant one takes no rows from the first and treats the second as missing. A file that cannot
+    be read at all, such as a broken archive, stops both unless ``skip_unreadable`` is set.
     """
 
     root: str
     strict: bool = True
+    skip_unreadable: bool = False
     encoding: str = "UTF-8"
     columns: InputColumns = field(default_factory=InputColumns)
 

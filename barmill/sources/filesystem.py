@@ -6,6 +6,7 @@ They go through the session's Hadoop file systems, and so work wherever Spark ca
 import re
 import uuid
 from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -67,6 +68,14 @@ def modified_millis(spark: SparkSession, path: str) -> int:
     return filesystem.getFileStatus(location).getModificationTime()
 
 
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a UTF-8 file; empty if the file is."""
+    filesystem, location = _resolve(spark, path)
+    io = spark._jvm.java.io
+    with closing(filesystem.open(location)) as file:
+        return io.BufferedReader(io.InputStreamReader(file, "UTF-8")).readLine() or ""
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it."""
     filesystem, location = _resolve(spark, path)
@@ -84,6 +93,8 @@ class StagingFolder:
         """Put one of the folder's files in the place of the file at ``destination``."""
         jvm = self._spark._jvm
         filesystem, source = _resolve(self._spark, f"{self.path}/{name}")
+        # A local checksum that moved along would reject the file once someone edits it.
+        filesystem.delete(_resolve(self._spark, f"{self.path}/.{name}.crc")[1], False)
         context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
             filesystem.getUri(), filesystem.getConf()
         )

@@ -1,9 +1,9 @@
 """CSV files read by header name, when the files do not share one layout.
 
 Spark's CSV reader binds columns by position, so a file with reordered columns would silently give
-wrong values. Here one pass over the text finds each file's header, and a second parses the records
-and picks each value from the place that its own file's header gives it. Both passes split large
-files among tasks, and no record is shuffled.
+wrong values. Here a light pass over the text finds each file's header, and a second parses the
+records and picks each value from the place that its own file's header gives it. Both passes split
+large files among tasks, and no record is shuffled.
 """
 
 import codecs
@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 
 from barmill.errors import SettingsError, SourceFormatError
 from barmill.functions.keys import key_below, source_key_date
-from barmill.functions.parsing import parse_as, unless_missing
+from barmill.functions.parsing import csv_fields, header_fields, parse_as, unless_missing
+from barmill.operators.skew import MAX_BROADCAST_BYTES
 from barmill.schemas import DESCRIBED_BAR
 from barmill.session import materialize
 
-FILE_LINES = {"file": "string", "in_first_split": "boolean", "line": "string"}
-
-MAX_BROADCAST_BYTES = 64 * 2**20
+FILE_LINES = {"file": "string", "split_start": "bigint", "line": "string"}
 
 # The encodings that Spark can decode line by line, by the name that Python gives them.
 _CHARSETS = {
@@ -31,7 +30,9 @@ _CHARSETS = {
     "utf-16-be": "UTF-16BE",
     "utf-16-le": "UTF-16LE",
 }
-_FIELD_AFTER_COMMA = r',("(?:[^"]++|"")*+"|[^,]*+)'
+
+# Files are singled out by one of so many hashes of their name, which keeps such lists short.
+_FILE_BUCKETS = 4096
 
 
 def text_options(encoding: str) -> dict[str, str]:
@@ -49,7 +50,7 @@ def file_lines(scan: DataFrame, encoding: str) -> DataFrame:
         line = F.rtrim(F.decode(line.cast("binary"), _charset(encoding)), F.lit("\r"))
     return scan.select(
         F.col("_metadata.file_path").alias("file"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
+        F.col("_metadata.file_block_start").alias("split_start"),
         line.alias("line"),
     )
 
@@ -63,20 +64,20 @@ class HeadedCsv:
 
     def __init__(self, lines: DataFrame, folder_path: str, header_names: Mapping[str, str]) -> None:
         self._names = dict(header_names)
-        self._layouts = materialize(self._find_layouts(lines, folder_path))
-        texts = F.octet_length("file") * 2 + F.octet_length("header")
-        size, width = self._layouts.agg(
-            F.sum(texts + 32 * len(self._names)),
+        self._layouts = materialize(_layouts(lines, folder_path, list(header_names.values())))
+        layout_bytes = 2 * F.octet_length("file") + F.octet_length("header") + 32 * len(self._names)
+        size, self._width, self._buckets_to_recheck = self._layouts.agg(
+            F.sum(layout_bytes),
             F.max(F.when(F.array_max("places") > 0, F.size("header_names"))),
+            F.collect_set(F.when(F.col("may_repeat_header"), _file_bucket())),
         ).first()
-        self._width = width or 1
         # Beyond the limit this is a shuffle join, in which adaptive execution splits large files.
         small = (size or 0) <= MAX_BROADCAST_BYTES
         layouts = F.broadcast(self._layouts) if small else self._layouts.hint("merge")
         self._lines = lines.where(F.trim("line") != "").join(layouts, "file")
 
     def headers(self) -> DataFrame:
-        """For each file that is not zero-byte: ``header_names``, and the wanted ones ``lacking``."""
+        """Each file that is not zero-byte, with its ``header_names`` and those it is ``lacking``."""
         return self._layouts.select("object_key", "header_names", "lacking")
 
     def records(self) -> DataFrame:
@@ -85,18 +86,7 @@ class HeadedCsv:
         Beside the values stand ``object_key``, ``file_date``, the raw ``line``, the header names
         that its file is ``lacking``, and those of its ``malformed`` values, joined by commas.
         """
-        spells_header = F.col("line") == F.col("header")
-        file_columns = ["object_key", "file_date", "lacking", "places", "line"]
-        # A file's first line is its header; any later line with the same text is a record.
-        repeated_headers = (
-            self._lines.where(spells_header)
-            .groupBy(*file_columns)
-            .count()
-            .withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("count").cast("int") - 1)))
-            .select(*file_columns)
-        )
-        others = self._lines.where(~spells_header).select(*file_columns)
-        return self._parse(others.unionByName(repeated_headers), strict=False)
+        return self._parse(self._record_lines(), strict=False)
 
     def complete_records(self, strict: bool) -> DataFrame:
         """The records that have every wanted value, with ``object_key`` and ``file_date``.
@@ -107,53 +97,41 @@ class HeadedCsv:
         lacks_columns = F.size("lacking") > 0
         if strict and (bad := self._layouts.where(lacks_columns).orderBy("object_key").first()):
             raise SourceFormatError(f"{bad.object_key} lacks the columns {', '.join(bad.lacking)}")
-        usable = self._lines.where(~lacks_columns & (F.col("line") != F.col("header")))
-        parsed = self._parse(usable, strict).dropna(subset=list(self._names))
+        # A repeated header is a malformed record, which only a strict read has to see.
+        lines = self._record_lines() if strict else self._lines.where("line != header")
+        parsed = self._parse(lines.where(~lacks_columns), strict).dropna(subset=list(self._names))
         return parsed.select(*self._names, "object_key", "file_date")
 
-    def _find_layouts(self, lines: DataFrame, folder_path: str) -> DataFrame:
-        def unquote(field: Column) -> Column:
-            inside = F.regexp_replace(field, r'^"(.*)"\z', "$1")
-            return F.replace(inside, F.lit('""'), F.lit('"'))
-
-        after_commas = F.regexp_replace("header", "^\ufeff?", ",")
-        names = F.transform(F.regexp_extract_all(after_commas, F.lit(_FIELD_AFTER_COMMA)), unquote)
-        wanted = F.lit(list(self._names.values()))
-        return (
-            lines.withColumn("position", F.monotonically_increasing_id())
-            .where("in_first_split")
-            .groupBy("file")
-            .agg(F.min_by("line", "position").alias("header"))
-            .withColumns(
-                {"object_key": key_below(F.col("file"), folder_path), "header_names": names}
-            )
-            .withColumns(
-                {
-                    "file_date": source_key_date(F.col("object_key")),
-                    "lacking": F.array_except(wanted, "header_names"),
-                    "places": F.transform(
-                        wanted, lambda name: F.array_position("header_names", name).cast("int")
-                    ),
-                }
-            )
+    def _record_lines(self) -> DataFrame:
+        """All lines but each file's first. A later line with the same text is a record."""
+        columns = ["object_key", "file_date", "lacking", "places", "line"]
+        others = self._lines.where("line != header").select(*columns)
+        if not self._buckets_to_recheck:
+            return others
+        repeats = F.col("count").cast("int") - (F.col("split_start") == 0).cast("int")
+        return others.unionByName(
+            self._lines.where(_file_bucket().isin(self._buckets_to_recheck))
+            .where("line = header")
+            .groupBy(*columns, "split_start")
+            .count()
+            .withColumn("line", F.explode(F.array_repeat("line", repeats)))
+            .select(*columns)
         )
 
     def _parse(self, lines: DataFrame, strict: bool) -> DataFrame:
-        slots = [f"field_{i}" for i in range(self._width)]
-        by_position = ", ".join(f"{slot} string" for slot in slots)
-        # The lambda keeps this step out of whole-stage code generation. Fused with the steps after
-        # it, the parse would outgrow what the JVM compiles and run several times slower.
-        texts = F.transform("places", lambda place: unless_missing(F.get("fields", place - 1)))
-        text = {name: F.col("texts")[i] for i, name in enumerate(self._names)}
         types = {name: DESCRIBED_BAR.get(name, "string") for name in self._names}
+        text = {name: F.col(f"{name}_text") for name in self._names}
+        places = F.col("places")
         typed = (
-            lines.withColumn("row", F.from_csv("line", by_position, {"escape": '"'}))
-            .withColumn("fields", F.array(*(f"row.{slot}" for slot in slots)))
-            .withColumn("texts", texts)
-            .withColumns({name: parse_as(text[name], types[name]) for name in self._names})
+            lines.withColumn("fields", csv_fields(F.col("line"), self._width or 1))
+            .withColumn("fields", F.array("fields.*"))
+            .withColumns(
+                {f"{name}_text": F.get("fields", places[i] - 1) for i, name in enumerate(types)}
+            )
+            .withColumns({name: parse_as(text[name], types[name]) for name in types})
         )
         faults = (
-            F.when(F.isnull(name) & text[name].isNotNull(), header_name)
+            F.when(F.isnull(name) & unless_missing(text[name]).isNotNull(), header_name)
             for name, header_name in self._names.items()
             if types[name] != "string"
         )
@@ -167,6 +145,45 @@ class HeadedCsv:
         return typed.select("object_key", "file_date", "line", "lacking", values)
 
 
+def _layouts(lines: DataFrame, folder_path: str, wanted: list[str]) -> DataFrame:
+    """Each file's header, and the ``places`` of the wanted names in it: from 1, or 0 if lacking.
+
+    If the header is a file's only line with the first wanted name in it, it cannot be repeated.
+    """
+    in_first_split = F.col("split_start") == 0
+    like_header = F.col("line").contains(wanted[0])
+    names = F.lit(wanted)
+    return (
+        lines.withColumn("position", F.monotonically_increasing_id())
+        .where(in_first_split | like_header)
+        .groupBy("file")
+        .agg(
+            F.min_by("line", F.when(in_first_split, F.col("position"))).alias("header"),
+            F.count_if(like_header).alias("alike"),
+        )
+        .withColumns(
+            {
+                "object_key": key_below(F.col("file"), folder_path),
+                "header_names": header_fields(F.col("header")),
+                "may_repeat_header": ~F.col("header").contains(wanted[0]) | (F.col("alike") > 1),
+            }
+        )
+        .withColumns(
+            {
+                "file_date": source_key_date(F.col("object_key")),
+                "lacking": F.array_except(names, "header_names"),
+                "places": F.transform(
+                    names, lambda name: F.array_position("header_names", name).cast("int")
+                ),
+            }
+        )
+    )
+
+
+def _file_bucket() -> Column:
+    return F.pmod(F.hash("file"), F.lit(_FILE_BUCKETS))
+
+
 def _charset(encoding: str) -> str:
     try:
         return _CHARSETS[codecs.lookup(encoding).name]

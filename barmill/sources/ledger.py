@@ -41,13 +41,13 @@ class Ledger:
         """All rows; none if there is no ledger yet. The two columns may stand in either order."""
         if not filesystem.exists(self.spark, self.path):
             return filesystem.empty_frame(self.spark, LEDGER)
-        file = filesystem.escape_glob(self.path)
-        header = self.spark.read.text(file).first()
-        names = [name.strip('"') for name in header.value.split(",")] if header else []
+        header = filesystem.first_line(self.spark, self.path).removeprefix("\ufeff")
+        names = [name.strip('"') for name in header.split(",")]
         if sorted(names) != sorted(LEDGER):
             raise LedgerFormatError(f"{self.path} has the columns {names}, not {list(LEDGER)}")
         reader = self.spark.read.schema(ddl({name: LEDGER[name] for name in names}))
-        return reader.options(mode="FAILFAST", **_OPTIONS).csv(file).select(*LEDGER)
+        reader = reader.options(mode="FAILFAST", **_OPTIONS)
+        return reader.csv(filesystem.escape_glob(self.path)).select(*LEDGER)
 
     def recorded(self, among: Collection[date] | None = None) -> set[date]:
         """The recorded dates, or those of the given ones that are recorded."""

@@ -1,9 +1,11 @@
 """Stored daily reports, as Parquet or CSV."""
 
+from collections import defaultdict
 from collections.abc import Collection, Mapping
 from datetime import date
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,30 +98,40 @@ class ReportStore:
 
     def read_day_files(self, files: Mapping[date, str]) -> DataFrame:
         """The rows of one-file reports, dated by their key, which ``source_key`` holds."""
-        parts = [filesystem.empty_frame(self.spark, DAY_FILE_ROWS)]
-        for file_format in REPORT_FORMATS:
-            names = [key.rpartition("/")[2] for key in files.values() if key.endswith(file_format)]
-            if names:
-                parts.append(self._scan_day_files(names, file_format))
-        return _restore_empty_isin(reduce(DataFrame.unionByName, parts))
-
-    def _scan_day_files(self, names: list[str], file_format: str) -> DataFrame:
-        reader = self.spark.read.format(file_format)
-        if file_format == "csv":
+        paths = [filesystem.escape_glob(f"{self.settings.root}/{key}") for key in files.values()]
+        scans = []
+        if parquet := [path for path in paths if path.endswith(".parquet")]:
+            scans += _scans_by_schema(self.spark, parquet)
+        if csv := [path for path in paths if path.endswith(".csv")]:
             # Dataframe libraries write a volume as 1088.0 once its column has held a gap.
             types = {**self._table.schema, self._names["traded_volume"]: "decimal(20,0)"}
-            reader = reader.schema(ddl(types))
-            reader = reader.options(mode="FAILFAST", enforceSchema="false", **CSV_OPTIONS)
-        glob = f"{filesystem.escape_glob(self._table.path)}/{filesystem.any_of(names)}"
+            reader = self.spark.read.options(mode="FAILFAST", enforceSchema="false", **CSV_OPTIONS)
+            scans.append(reader.schema(ddl(types)).csv(csv))
+        nothing = filesystem.empty_frame(self.spark, DAY_FILE_ROWS)
+        rows = reduce(DataFrame.unionByName, map(self._as_day_file_rows, scans), nothing)
+        return _restore_empty_isin(rows)
+
+    def _as_day_file_rows(self, scan: DataFrame) -> DataFrame:
         root = filesystem.absolute_path(self.spark, self.settings.root)
         key = key_below(F.col("_metadata.file_path"), root)
         values = {name: F.col(quoted(stored)) for name, stored in self._names.items()}
         values |= {"date": day_file_date(key, self._prefix), "source_key": key}
-        return reader.load(glob).select(
+        return scan.select(
             *(values[name].cast(sql_type).alias(name) for name, sql_type in DAY_FILE_ROWS.items())
         )
 
 
+def _scans_by_schema(spark: SparkSession, paths: list[str]) -> list[DataFrame]:
+    """One scan of the Parquet files or, if their column types differ, one for each set of types."""
+    try:
+        return [spark.read.parquet(*paths, mergeSchema=True)]
+    except Py4JJavaError:
+        alike = defaultdict(list)
+        for path in paths:
+            alike[spark.read.parquet(path).schema.simpleString()].append(path)
+        return [spark.read.parquet(*group) for group in alike.values()]
+
+
 def _restore_empty_isin(report: DataFrame) -> DataFrame:
     """CSV reads empty text as null, and a report never has a null security."""
     return report.fillna("", subset="isin")

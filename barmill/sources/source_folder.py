@@ -32,6 +32,7 @@ class SourceFolder:
         self.spark = spark
         self.settings = settings
         self._options = text_options(settings.encoding)
+        self._options["ignoreCorruptFiles"] = str(settings.skip_unreadable)
         self._glob_root = filesystem.escape_glob(settings.root)
 
     def dates(self) -> set[date]:
@@ -92,7 +93,7 @@ class SourceFolder:
         ``status`` is the first that applies of ``zero_bytes``, ``bad_header``, ``header_only``,
         ``malformed`` and ``ok``. Faulty records are counted only under a good header.
         """
-        files = self.parse(self._lines(_VISIBLE))
+        files = self.parse(self._lines(_VISIBLE, skip_unreadable=True))
         judged = F.size("lacking") == 0
         malformed = F.col("malformed") != ""
         values = self.settings.columns.input_names()
@@ -150,8 +151,10 @@ class SourceFolder:
             return filesystem.empty_frame(self.spark, FILE_LINES)
         return self._lines(f"{filesystem.any_of(days)}*")
 
-    def _lines(self, glob: str) -> DataFrame:
+    def _lines(self, glob: str, skip_unreadable: bool = False) -> DataFrame:
         reader = self.spark.read.format("text").options(**self._options)
+        if skip_unreadable:
+            reader = reader.option("ignoreCorruptFiles", True)
         scan = filesystem.load_if_present(self.spark, reader, f"{self._glob_root}/{glob}")
         if scan is None:
             return filesystem.empty_frame(self.spark, FILE_LINES)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from barmill.functions.clock import epoch_second_of, epoch_seconds, floor_to, from_instant, moment
 from barmill.operators.bars import has_turnover, timed_bars, turnover
-from barmill.operators.rollup import roll_up
+from barmill.operators.rollup import intraday_rollups
 from barmill.schemas import DELIVERED_BAR, OHLCV
 from barmill.session import materialize
 from barmill.sources.partitioned import PartitionedTable
@@ -49,7 +49,7 @@ class HourlyBarStream(StreamJob):
         self._table = PartitionedTable(spark, f"{folder}/hours", HOURLY_BAR | _BY_DATE, "date")
 
     def writers(self, bars: DataFrame) -> dict[str, DataStreamWriter]:
-        hours = roll_up(_watermarked(bars), ["isin", F.window("traded_at", "1 hour")], time="second")
+        hours = intraday_rollups(_watermarked(bars), ["isin", F.window("traded_at", "1 hour")])
         late = timed_bars(bars).where(_is_late()).select(*DELIVERED_BAR)
         return {
             "hours": for_each_update(_with_window_start(hours, "hour_start"), self._store),

@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from barmill.schemas import MINUTE_BARS, Schema
+from barmill.schemas import MINUTE_BARS, Schema, ddl
 
 HEADER = "ISIN,Mnemonic,Date,Time,StartPrice,EndPrice,MinPrice,MaxPrice,TradedVolume"
 
@@ -49,7 +49,7 @@ def arrow_table(rows: Iterable[Mapping | tuple], schema: Schema) -> pa.Table:
 def frame(
     spark: SparkSession, rows: Iterable[Mapping | tuple], schema: Schema = MINUTE_BARS
 ) -> DataFrame:
-    return spark.createDataFrame(arrow_table(rows, schema))
+    return spark.createDataFrame(arrow_table(rows, schema), ddl(schema))
 
 
 def write_file(root: Path, key: str, *lines: str, encoding: str = "utf-8") -> Path:
