@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barmill.operators.bars import complete_bars, missing_columns
+from barmill.operators.bars import complete_bars, latest_versions, missing_columns
 from barmill.operators.rollup import daily_ohlcv, merge_rollups
 from barmill.schemas import CORE_BAR, DAILY_ROLLUP, DELIVERED_BAR
 from barmill.session import materialize
@@ -14,19 +14,6 @@ from barmill.sources.partitioned import CHANGED, PartitionedTable
 from barmill.sources.quarantine import ScreenedTable
 from barmill.sources.source_folder import SourceFolder
 
-_BAR_IDENTITY = ("isin", "trade_date", "bar_time")
-
-# Of several versions of a bar, the greatest by these columns wins.
-_VERSION_ORDER = (
-    "arrived_at",
-    "traded_volume",
-    "start_price",
-    "end_price",
-    "min_price",
-    "max_price",
-    "mnemonic",
-)
-
 
 def ingest_files(
     source: SourceFolder, path: str, days: Collection[date] | None = None
@@ -73,7 +60,7 @@ class CurrentBars:
 
     def merge(self, bars: DataFrame) -> None:
         """Insert new complete bars and replace older versions. Only dates that gain are written."""
-        self._table.merge(complete_bars(bars).select(*DELIVERED_BAR), _latest_versions)
+        self._table.merge(complete_bars(bars).select(*DELIVERED_BAR), _keep_latest)
 
     def read(self) -> DataFrame:
         """The current version of every bar."""
@@ -90,7 +77,7 @@ class DailyRollupTable:
         self._table = PartitionedTable(spark, path, DAILY_ROLLUP | {"deliveries": "bigint"}, "date")
 
     def merge(self, bars: DataFrame, delivery_id: str) -> None:
-        """Fold a delivery into the days that it touches. An id that was merged before is skipped."""
+        """Fold a delivery into the days that it touches, unless its id was merged before."""
         delivered = daily_ohlcv(bars).withColumn("deliveries", F.lit(1).cast("bigint"))
         self._table.merge(materialize(delivered), _add_delivery, delivery_id)
 
@@ -99,17 +86,13 @@ class DailyRollupTable:
         return self._table.read()
 
 
-def _latest_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def _keep_latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     # The flag comes last, so a stored row beats nothing but its own copy.
     versions = stored.withColumn("is_stored", F.lit(True)).unionByName(
         incoming.withColumn("is_stored", F.lit(False))
     )
-    return (
-        versions.groupBy(*_BAR_IDENTITY)
-        .agg(F.max(F.struct(*_VERSION_ORDER, "is_stored")).alias("winner"))
-        .select(*_BAR_IDENTITY, "winner.*")
-        .select(*DELIVERED_BAR, (~F.col("is_stored")).alias(CHANGED))
-    )
+    winners = latest_versions(versions, "is_stored")
+    return winners.select(*DELIVERED_BAR, (~F.col("is_stored")).alias(CHANGED))
 
 
 def _add_delivery(stored: DataFrame, delivered: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Moving a store of one file per day into one table by date."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from barmill.errors import MigrationError
@@ -18,7 +20,12 @@ def migrate_store(old_store: ReportStore, table_path: str) -> DataFrame:
     table = PartitionedTable(old_store.spark, table_path, DAY_FILE_ROWS, "date")
     table.replace(old_rows)
     migrated = table.read(files)
-    expected, found = (dict(rows.groupBy("date").count().collect()) for rows in (old_rows, migrated))
+    expected, found = _rows_per_date(old_rows), _rows_per_date(migrated)
     if wrong := sorted(day for day in files if expected.get(day) != found.get(day)):
-        raise MigrationError(f"row counts differ from the old files on {', '.join(map(str, wrong))}")
+        dates = ", ".join(map(str, wrong))
+        raise MigrationError(f"row counts differ from the old files on {dates}")
     return migrated
+
+
+def _rows_per_date(rows: DataFrame) -> dict[date, int]:
+    return dict(rows.groupBy("date").count().collect())

@@ -1,7 +1,8 @@
 """The chance that a security's next report shows a large change.
 
-``pct`` runs from open to open, so much of it has already happened by the last close. That drift and
-the security's recent restlessness feed one logistic regression over all securities.
+``pct`` runs from open to open, so much of it has already happened by the last close. That drift,
+and how far the security's opens have lately surprised beyond it, feed one logistic regression over
+all securities.
 """
 
 from datetime import date
@@ -20,7 +21,16 @@ from barmill.session import materialize
 
 LARGE_MOVE_PCT = 2.0
 
-_FEATURES = ["drift", "drift_is_large", "last_move", "recent_moves", "usual_moves", "large_share"]
+_FEATURES = [
+    "drift",
+    "drift_squared",
+    "thinness",
+    "last_move",
+    "recent_moves",
+    "usual_moves",
+    "recent_surprises",
+    "usual_surprises",
+]
 
 
 def move_features(bars: DataFrame) -> DataFrame:
@@ -30,12 +40,11 @@ def move_features(bars: DataFrame) -> DataFrame:
     def mean_of_last(days: int, value: Column, default: float) -> Column:
         return F.coalesce(F.avg(value).over(history.rowsBetween(-days, -1)), F.lit(default))
 
-    def size(pct: str) -> Column:
+    def size(change: Column) -> Column:
         """A change's size from 0 to 1, so that one bad print cannot outweigh a month."""
-        return F.tanh(F.abs(pct) / (2 * LARGE_MOVE_PCT))
+        return F.tanh(F.abs(change) / (2 * LARGE_MOVE_PCT))
 
-    base = F.col("base")
-    large = F.abs("pct") > LARGE_MOVE_PCT
+    base, pct, drift = F.col("base"), F.col("pct"), F.col("drift_pct")
     return (
         daily_ohlcv(bars)
         .withColumn("base", previous_workday_open())
@@ -48,13 +57,16 @@ def move_features(bars: DataFrame) -> DataFrame:
         .select(
             "isin",
             "date",
-            large.alias("large_move"),
-            size("drift_pct").alias("drift"),
-            (F.abs("drift_pct") > LARGE_MOVE_PCT).cast("double").alias("drift_is_large"),
-            mean_of_last(1, size("pct"), 0.25).alias("last_move"),
-            mean_of_last(5, size("pct"), 0.25).alias("recent_moves"),
-            mean_of_last(40, size("pct"), 0.25).alias("usual_moves"),
-            mean_of_last(40, large.cast("double"), 0.25).alias("large_share"),
+            (F.abs(pct) > LARGE_MOVE_PCT).alias("large_move"),
+            size(drift).alias("drift"),
+            (size(drift) ** 2).alias("drift_squared"),
+            # The fewer bars the last day had, the less of the change its close has seen.
+            mean_of_last(1, 1 / F.sqrt("bar_count"), 1.0).alias("thinness"),
+            mean_of_last(1, size(pct), 0.25).alias("last_move"),
+            mean_of_last(5, size(pct), 0.25).alias("recent_moves"),
+            mean_of_last(40, size(pct), 0.25).alias("usual_moves"),
+            mean_of_last(5, size(pct - drift), 0.2).alias("recent_surprises"),
+            mean_of_last(40, size(pct - drift), 0.2).alias("usual_surprises"),
         )
         .dropna(subset="large_move")
     )
@@ -73,8 +85,9 @@ def train(features: DataFrame, model_path: str) -> None:
         ]
     else:
         share = (large + 1) / (rows + 2)
+        constant = f"SELECT *, {1 - share}D AS no, {share}D AS yes FROM __THIS__"
         stages = [
-            SQLTransformer(statement=f"SELECT *, {1 - share}D AS no, {share}D AS yes FROM __THIS__"),
+            SQLTransformer(statement=constant),
             VectorAssembler(inputCols=["no", "yes"], outputCol="probability"),
         ]
     labelled = features.withColumn("label", F.col("large_move").cast("double"))
@@ -88,8 +101,34 @@ def score(features: DataFrame, model_path: str) -> DataFrame:
     return scored.select("isin", "date", "large_move", probability)
 
 
+def follow_market(scored: DataFrame, dates: int = 10, caution: float = 50.0) -> DataFrame:
+    """Shift each date's odds by how far the probabilities missed on the ``dates`` before it.
+
+    The whole market turns calmer or wilder in ways that no fixed model knows. The shift is one
+    Newton step on the intercept, which ``caution`` damps while few outcomes are known.
+    """
+    chance = F.col("probability")
+    # One row per date: the calendar bounds both this window and the broadcast.
+    before = Window.orderBy("date").rowsBetween(-dates, -1)
+    step = F.sum("miss").over(before) / (F.sum("variance").over(before) + caution)
+    factors = (
+        scored.groupBy("date")
+        .agg(
+            F.sum(F.col("large_move").cast("double") - chance).alias("miss"),
+            F.sum(chance * (1 - chance)).alias("variance"),
+        )
+        .select("date", F.exp(F.zeroifnull(step)).alias("odds_factor"))
+    )
+    raised = chance * F.col("odds_factor")
+    return (
+        scored.join(F.broadcast(factors), "date")
+        .withColumn("probability", raised / (raised + (1 - chance)))
+        .select(*scored.columns)
+    )
+
+
 def backtest(bars: DataFrame, cutoff: date, model_path: str) -> DataFrame:
     """Train on the dates before the cutoff and score those from it on."""
     features = materialize(move_features(bars))
     train(features.where(F.col("date") < cutoff), model_path)
-    return score(features.where(F.col("date") >= cutoff), model_path)
+    return follow_market(score(features.where(F.col("date") >= cutoff), model_path))

@@ -10,29 +10,35 @@ from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barmill.functions.clock import is_valid_time, second_of_day
 from barmill.session import materialize
 
 
 def security_features(bars: DataFrame) -> DataFrame:
-    """Per security: its most frequent type as ``known_type``, and the ``words`` that describe it."""
+    """Per security: its most frequent type as ``known_type``, and ``words`` that describe it."""
     securities = bars.where(F.isnotnull("isin"))
     spread = F.try_divide(F.col("max_price") - F.col("min_price"), "start_price")
     plausible_spread = F.when(spread.between(0, 0.1), spread)
+    time = F.col("bar_time")
+    hour = F.when(is_valid_time(time), second_of_day(time) / 3600)
     labels = materialize(
         securities.groupBy("isin", "security_type", "security_desc", "currency").agg(
             F.count("*").alias("bars"),
             F.sum(plausible_spread).alias("spread_sum"),
             F.count(plausible_spread).alias("spreads"),
+            F.sum(hour).alias("hour_sum"),
+            F.count(hour).alias("hours"),
         )
     )
     habits = labels.groupBy("isin").agg(
-        _size_word("activity", F.sum("bars")).alias("activity"),
-        _size_word("spread", F.try_divide(F.sum("spread_sum"), F.sum("spreads"))).alias("spread"),
+        _word("activity", F.log2(F.sum("bars"))),
+        _word("spread", F.log2(F.try_divide(F.sum("spread_sum"), F.sum("spreads")))),
+        _word("hour", F.try_divide(F.sum("hour_sum"), F.sum("hours"))),
     )
     for column in ("security_type", "security_desc", "currency"):
         habits = habits.join(_most_frequent(labels, column), "isin", "left")
     name = F.lower(F.coalesce("security_desc", F.lit("")))
-    traits = F.array("activity", "spread", F.concat_ws(":", F.lit("currency"), "currency"))
+    traits = F.array("activity", "spread", "hour", F.concat_ws(":", F.lit("currency"), "currency"))
     words = F.array_union(F.regexp_extract_all(name, F.lit(r"([\p{L}\p{N}]+)")), traits)
     return habits.select("isin", F.col("security_type").alias("known_type"), words.alias("words"))
 
@@ -72,6 +78,6 @@ def _most_frequent(labels: DataFrame, column: str) -> DataFrame:
     )
 
 
-def _size_word(name: str, value: Column) -> Column:
-    """A word for a number's order of magnitude, such as ``activity:9``."""
-    return F.concat_ws(":", F.lit(name), F.floor(F.log2(value)).cast("string"))
+def _word(name: str, value: Column) -> Column:
+    """A word for a number's whole part, such as ``activity:9``."""
+    return F.concat_ws(":", F.lit(name), F.floor(value).cast("string")).alias(name)

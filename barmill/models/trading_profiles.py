@@ -12,7 +12,7 @@ from barmill.session import materialize
 
 TRADING_HOURS = range(7, 16)
 
-_SHARES = [f"share_{hour:02}" for hour in TRADING_HOURS]
+_SHARES = {f"share_{hour:02}": hour for hour in TRADING_HOURS}
 _PROFILES_PER_TASK = 200_000
 
 
@@ -26,7 +26,7 @@ def hourly_profiles(bars: DataFrame, min_bars: int = 50) -> DataFrame:
         .groupBy("isin")
         .agg(
             F.count("*").alias("bars"),
-            *(F.avg((hour == at).cast("int")).alias(name) for at, name in zip(TRADING_HOURS, _SHARES)),
+            *(F.avg((hour == at).cast("int")).alias(name) for name, at in _SHARES.items()),
         )
         .where(F.col("bars") >= min_bars)
     )
@@ -53,7 +53,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, restarts: int = 3)
     )
     assigned = min(fits, key=lambda fit: float(f"{fit.summary.trainingCost:.9g}")).transform(points)
     # One row per cluster.
-    means = assigned.groupBy("cluster").agg(*(F.avg(name).alias(f"mean_{name}") for name in _SHARES))
+    means = assigned.groupBy("cluster").agg(
+        *(F.avg(name).alias(f"mean_{name}") for name in _SHARES)
+    )
     squares = sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in _SHARES)
     return assigned.join(F.broadcast(means), "cluster").select(
         "isin", "bars", "cluster", F.sqrt(squares).alias("distance")

@@ -67,7 +67,9 @@ def unusual_day_scores(bars: DataFrame, review_score: float = 6.0) -> DataFrame:
         F.col(one) * F.col(other) * float(weight)
         for (one, other), weight in zip(product(names, names), weights.flat)
     )
-    causes = (F.struct(F.abs(f"{name}_z").alias("z"), F.lit(name).alias("name")) for name in MEASURES)
+    causes = (
+        F.struct(F.abs(f"{name}_z").alias("z"), F.lit(name).alias("name")) for name in MEASURES
+    )
     return deviations.withColumn("score", F.sqrt(squared_distance)).withColumns(
         {"main_cause": F.greatest(*causes)["name"], "needs_review": F.col("score") >= review_score}
     )
@@ -86,8 +88,9 @@ def _deviation(measure: str, market_quartiles: list[float] | None) -> Column:
 def _correlations(deviations: DataFrame, names: list[str]) -> np.ndarray:
     """How the deviations go together on ordinary days: outliers are clipped before averaging."""
     clipped = [F.greatest(F.least(name, F.lit(3.0)), F.lit(-3.0)) for name in names]
-    means = deviations.agg(*(F.avg(one * other) for one, other in product(clipped, clipped))).first()
+    products = (F.zeroifnull(F.avg(one * other)) for one, other in product(clipped, clipped))
+    means = np.reshape(deviations.agg(*products).first(), (len(names), -1))
     # A little independent noise keeps the matrix invertible.
-    moments = np.reshape([mean or 0.0 for mean in means], (len(names), -1)) + np.eye(len(names)) / 20
+    moments = means + np.eye(len(names)) / 20
     scale = np.sqrt(np.diag(moments))
     return moments / np.outer(scale, scale)

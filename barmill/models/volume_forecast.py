@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.functions.calendar import is_workday
@@ -18,7 +18,7 @@ from barmill.session import materialize
 
 MIN_HISTORY = 5
 
-_WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday")
+_WEEKDAYS = {"monday": 0, "tuesday": 1, "wednesday": 2, "thursday": 3}
 _FEATURES = ["last_day", "last_week", "last_month", "last_activity", *_WEEKDAYS]
 
 
@@ -26,7 +26,7 @@ def volume_features(bars: DataFrame) -> DataFrame:
     """The workdays with positive volume and enough history. Features use earlier days only."""
     history = Window.partitionBy("isin").orderBy("date")
 
-    def mean_of_last(days: int, column: str = "actual"):
+    def mean_of_last(days: int, column: str = "actual") -> Column:
         return F.avg(column).over(history.rowsBetween(-days, -1))
 
     level = mean_of_last(60)
@@ -45,14 +45,14 @@ def volume_features(bars: DataFrame) -> DataFrame:
             (mean_of_last(5) - level).alias("last_week"),
             (mean_of_last(20) - level).alias("last_month"),
             (mean_of_last(1, "activity") - mean_of_last(60, "activity")).alias("last_activity"),
-            *((F.weekday("date") == i).cast("double").alias(day) for i, day in enumerate(_WEEKDAYS)),
+            *((F.weekday("date") == n).cast("double").alias(day) for day, n in _WEEKDAYS.items()),
         )
         .where(F.col("history_days") >= MIN_HISTORY)
     )
 
 
 def train(features: DataFrame, model_path: str) -> None:
-    """Fit the model and store it at a new path. With nothing to learn from, it predicts the level."""
+    """Fit the model and store it at a new path. With nothing to learn from it gives the level."""
     if features.limit(2).count() < 2:
         stages = [SQLTransformer(statement="SELECT *, 0D AS prediction FROM __THIS__")]
     else:

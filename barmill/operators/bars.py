@@ -7,6 +7,19 @@ from barmill.functions.clock import is_valid_time, second_of_day
 from barmill.schemas import CORE_BAR, quoted
 from barmill.settings import InputColumns
 
+_BAR_IDENTITY = ("isin", "trade_date", "bar_time")
+
+# Of several versions of a bar, the greatest by these columns wins.
+_VERSION_ORDER = (
+    "arrived_at",
+    "traded_volume",
+    "start_price",
+    "end_price",
+    "min_price",
+    "max_price",
+    "mnemonic",
+)
+
 
 def complete_bars(bars: DataFrame) -> DataFrame:
     """The bars without a null or NaN in any core column that the input has."""
@@ -19,6 +32,19 @@ def timed_bars(bars: DataFrame) -> DataFrame:
     return complete_bars(bars).where(is_valid_time(time)).withColumn("second", second_of_day(time))
 
 
+def latest_versions(bars: DataFrame, *tie_breakers: str) -> DataFrame:
+    """Of the complete bars with the same security, date and time, the one that arrived last.
+
+    ``tie_breakers`` are further columns to keep. Among equal versions their greatest value wins.
+    """
+    return (
+        complete_bars(bars)
+        .groupBy(*_BAR_IDENTITY)
+        .agg(F.max(F.struct(*_VERSION_ORDER, *tie_breakers)).alias("winner"))
+        .select(*_BAR_IDENTITY, "winner.*")
+    )
+
+
 def select_bars(table: DataFrame, columns: InputColumns) -> DataFrame:
     """Bring a table with its own column names into the package's, and drop incomplete rows."""
     picked = (F.col(quoted(theirs)).alias(ours) for ours, theirs in columns.input_names().items())

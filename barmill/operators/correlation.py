@@ -134,7 +134,8 @@ def correlated_pairs(
     def pairs_in_tile(tile: _Tile) -> pa.Table:
         linked = tile.correlations >= threshold
         left, right = np.nonzero(np.triu(linked) if tile.is_diagonal else linked)
-        left_buckets, right_buckets = (as_matrix(side["buckets"]) for side in (tile.left, tile.right))
+        left_buckets = as_matrix(tile.left["buckets"])
+        right_buckets = as_matrix(tile.right["buckets"])
         for earlier_band in range(tile.left["band"][0].as_py()):
             apart = left_buckets[left, earlier_band] != right_buckets[right, earlier_band]
             left, right = left[apart], right[apart]

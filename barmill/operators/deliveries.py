@@ -57,7 +57,7 @@ def day_completeness(files: DataFrame) -> DataFrame:
 
 
 def resent_files(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """The dated files that repeat records of a file that landed earlier, which a report counts twice.
+    """The dated files that repeat records of an earlier file, which a report then counts twice.
 
     One row per such file and ``original_key``, the first file to hold those records. ``share`` is
     their part of the file's ``records``: near 1 the file is a plain resend.

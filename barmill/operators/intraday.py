@@ -78,7 +78,8 @@ def price_grid(
     day, point = F.col("trade_date"), F.col("point")
 
     # The first grid point that knows of the bar; one past the last for a bar after the grid.
-    known_from = F.least(F.greatest(F.ceil((F.col("second") - start) / step), F.lit(0)), F.lit(points))
+    steps_from_start = F.ceil((F.col("second") - start) / step)
+    known_from = F.least(F.greatest(steps_from_start, F.lit(0)), F.lit(points))
     tick = F.struct(epoch_second_of(day, F.col("second")).alias("at"), "start_price")
     ticks = (
         timed_bars(bars)
@@ -111,8 +112,10 @@ def price_grid(
 
 
 def running_day_totals(bars: DataFrame) -> DataFrame:
-    """At each moment a security traded: its day's low, high and volume so far, and the volume of
-    the last 30 minutes."""
+    """At each moment that a security traded: its day's low, high and volume so far.
+
+    ``volume_30m`` is the part of that volume that is less than 30 minutes old.
+    """
     by_time = Window.partitionBy(*SECURITY_DAY).orderBy("second")
     so_far = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Spark sums a sliding frame anew for every row; the difference of two growing ones is linear.

@@ -64,7 +64,7 @@ def liquidity_ranking(bars: DataFrame) -> DataFrame:
 
 
 def top_movers(report: DataFrame, count: int = 10) -> DataFrame:
-    """Each date's biggest gainers and losers. Every task keeps only its own best before the sort."""
+    """Each date's biggest gainers and losers. Tasks keep only their own best for the shuffle."""
     pct = F.col("pct")
     by_size = Window.partitionBy("date", "side").orderBy(F.abs(pct).desc(), "isin")
     return (
@@ -77,7 +77,7 @@ def top_movers(report: DataFrame, count: int = 10) -> DataFrame:
 
 
 def market_breadth(report: DataFrame) -> DataFrame:
-    """Per date: how many securities rose and fell, the exact median change and the running balance."""
+    """Per date: how many securities rose and fell, the exact median change, the running balance."""
     pct, priced = F.col("pct"), F.col("priced_total")
     histogram = report.groupBy("date", "pct").agg(
         F.count("*").alias("securities"), F.count("pct").alias("priced")

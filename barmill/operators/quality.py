@@ -123,7 +123,8 @@ def run_time_coverage(bars: DataFrame, hours: Sequence[int] = RUN_HOURS) -> Data
             F.array(*(F.sum(ok.cast("int") * F.col("count")) for ok in in_time)).alias("by_hour"),
         )
         .select(
-            "*", F.explode(F.map_from_arrays(F.lit(list(hours)), "by_hour")).alias("hour", "arrived")
+            "*",
+            F.explode(F.map_from_arrays(F.lit(list(hours)), "by_hour")).alias("hour", "arrived"),
         )
         .groupBy(F.col("trade_date").alias("date"), F.col("hour").alias("run_hour"))
         .agg(

@@ -39,7 +39,12 @@ def with_rounded_pct(rollups: DataFrame, base: Column) -> DataFrame:
 
 def daily_report(bars: DataFrame) -> DataFrame:
     """The report of every date that has complete bars, weekends included."""
-    return _report_from_parts(_with_served_dates(partial_rollups(bars, SECURITY_DAY)))
+    return report_from_rollups(partial_rollups(bars, SECURITY_DAY))
+
+
+def report_from_rollups(parts: DataFrame) -> DataFrame:
+    """The daily report from roll-ups, of which an ``isin`` and ``trade_date`` may have several."""
+    return _report_from_parts(_with_served_dates(parts))
 
 
 def report_on(bars: DataFrame, days: Collection[date]) -> DataFrame:
@@ -115,6 +120,28 @@ def pct_baselines(bars: DataFrame) -> DataFrame:
     )
 
 
+def overnight_gaps(bars: DataFrame) -> DataFrame:
+    """Each day's close-to-close change, split into the gap at the open and the session after it.
+
+    The gap runs from the security's last earlier close, so its first day has no row. It is
+    ``filled`` if the day's range reaches back to that close.
+    """
+    history = Window.partitionBy("isin").orderBy("date")
+    opening, previous_close = F.col("opening_price"), F.lag("closing_price").over(history)
+    return (
+        daily_ohlcv(bars)
+        .select(
+            "isin",
+            "date",
+            F.lag("date").over(history).alias("previous_date"),
+            pct_change(opening, previous_close).alias("gap_pct"),
+            pct_change(F.col("closing_price"), opening).alias("session_pct"),
+            previous_close.between(F.col("min_price"), F.col("max_price")).alias("filled"),
+        )
+        .dropna(subset="previous_date")
+    )
+
+
 def period_reports(bars: DataFrame) -> DataFrame:
     """The report for weeks from Monday and for months; ``pct`` is against the period before."""
     periods = F.create_map(

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.operators.graph import with_component
+from barmill.operators.reports import report_from_rollups
+from barmill.operators.rollup import daily_ohlcv
 from barmill.operators.skew import with_group_aggregates
 from barmill.session import materialize
 
@@ -59,3 +61,14 @@ def security_lineage(bars: DataFrame) -> DataFrame:
         lineage_size=(F.sum, F.lit(1)),
         current=(F.min, F.col("recency")),
     ).select("isin", "lineage_id", "lineage_size", F.col("current.isin").alias("current_isin"))
+
+
+def lineage_report(bars: DataFrame, lineage: DataFrame) -> DataFrame:
+    """The daily report with all of a lineage's bars under its ``current_isin``.
+
+    The change then carries on across a new identifier, and bars under a mistyped one rejoin their
+    day. ``lineage`` has one row per ``isin``, like ``security_lineage``; others keep their own.
+    """
+    days = daily_ohlcv(bars).join(lineage.select("isin", "current_isin"), "isin", "left")
+    renamed = days.withColumn("isin", F.coalesce("current_isin", "isin"))
+    return report_from_rollups(renamed.withColumnRenamed("date", "trade_date"))

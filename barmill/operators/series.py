@@ -33,7 +33,8 @@ def change_series(report: DataFrame) -> DataFrame:
             varies = values.min(axis=1) < values.max(axis=1)
             centred = values[varies] - values[varies].mean(axis=1, keepdims=True)
             vectors = centred / np.linalg.norm(centred, axis=1, keepdims=True)
-            yield pa.record_batch({"isin": batch["isin"].filter(varies), "vector": as_lists(vectors)})
+            isins = batch["isin"].filter(varies)
+            yield pa.record_batch({"isin": isins, "vector": as_lists(vectors)})
 
     return materialize(
         changes.groupBy("isin")
@@ -47,7 +48,7 @@ def market_factor_loadings(series: DataFrame) -> DataFrame:
     """Each series' loading on the first principal component of their correlation matrix.
 
     With the series as the rows of Z, that matrix is Z Z', securities by securities. It is never
-    formed: Z' Z, dates by dates, has the same largest eigenvalue and is a plain sum over the series.
+    formed: Z' Z, dates by dates, has the same largest eigenvalue and is a sum over the series.
     A loading is the dot product of a series with its leading eigenvector.
     """
 

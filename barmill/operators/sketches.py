@@ -47,7 +47,10 @@ def volume_quantiles(bars: DataFrame, rank_error: float = 0.001) -> DataFrame:
     return (
         complete_bars(bars)
         .groupBy("isin")
-        .agg(F.count("*").alias("bars"), *(quantiles[i].alias(name) for i, name in enumerate(levels)))
+        .agg(
+            F.count("*").alias("bars"),
+            *(quantiles[i].alias(name) for i, name in enumerate(levels)),
+        )
     )
 
 

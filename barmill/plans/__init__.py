@@ -1,6 +1,6 @@
 """Ready-made queries over a folder of Parquet tables (see ``sources.tables``).
 
-Each is a function of ``(spark, data_dir)`` that returns a DataFrame. Those that store something take
+Each is a function of ``(spark, data_dir)`` that returns a DataFrame. Those that store data take
 an ``output`` folder, and use a fresh one under ``spark.checkpoint.dir`` if none is given.
 
 Where a result can be stated exactly, a ``..._SQL`` constant beside the query states it in DuckDB's
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 def catalog() -> dict[str, Callable[..., DataFrame]]:
     """Every query of this package by its name."""
-    modules = (import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__))
+    modules = (import_module(f"{__name__}.{file.name}") for file in pkgutil.iter_modules(__path__))
     return {
         name: function
         for module in modules

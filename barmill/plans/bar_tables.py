@@ -10,6 +10,7 @@ from barmill.plans.definitions import (
     COMPLETE_BARS_SQL,
     CORE_COLUMNS_SQL,
     IS_COMPLETE_SQL,
+    LATEST_VERSIONS_SQL,
     ohlcv_sql,
 )
 from barmill.schemas import DELIVERED_BAR
@@ -55,11 +56,7 @@ def upsert_corrected_bars(
     return table.read()
 
 
-UPSERT_CORRECTED_BARS_SQL = f"""
-SELECT {CORE_COLUMNS_SQL}, arrived_at FROM {COMPLETE_BARS_SQL}
-QUALIFY 1 = row_number() OVER (PARTITION BY isin, trade_date, bar_time ORDER BY
-    arrived_at DESC, traded_volume DESC, start_price DESC, end_price DESC, min_price DESC,
-    max_price DESC, mnemonic DESC)"""
+UPSERT_CORRECTED_BARS_SQL = f"SELECT {CORE_COLUMNS_SQL}, arrived_at FROM {LATEST_VERSIONS_SQL}"
 
 
 def merge_daily_deliveries(

@@ -49,7 +49,9 @@ def reconcile_ledger_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RECONCILE_LEDGER_STORE_SQL = f"""
 WITH recorded AS (SELECT report_date AS date, count(*) AS n FROM run_ledger GROUP BY 1),
-stored AS (SELECT date, count(*) AS n, sum(size_bytes) AS bytes FROM {REPORT_OBJECTS_SQL} GROUP BY 1),
+stored AS (
+    SELECT date, count(*) AS n, sum(size_bytes) AS bytes FROM {REPORT_OBJECTS_SQL} GROUP BY 1
+),
 traded AS (SELECT trade_date AS date, count(DISTINCT isin) AS n FROM {COMPLETE_BARS_SQL} GROUP BY 1)
 SELECT date, coalesce(recorded.n, 0) AS ledger_rows, coalesce(stored.n, 0) AS objects,
     coalesce(bytes, 0)::BIGINT AS stored_bytes, coalesce(traded.n, 0) AS securities,
@@ -59,7 +61,7 @@ FROM recorded FULL JOIN stored USING (date) FULL JOIN traded USING (date)"""
 
 
 def workday_calendar(spark: SparkSession, data_dir: str, end: date = CALENDAR_END) -> DataFrame:
-    """A backfill plan: each workday since the ledger began, with its keys and whether it is done."""
+    """A backfill plan: each workday since the ledger began, its keys and whether it is done."""
     return bookkeeping.workday_calendar(tables.run_ledger(spark, data_dir), end)
 
 

@@ -7,7 +7,7 @@ DEFAULT_REPORT_DATE = date(2021, 9, 14)
 CORE_COLUMNS_SQL = """isin, mnemonic, trade_date, bar_time,
     start_price, end_price, min_price, max_price, traded_volume"""
 
-# Prices are never infinite. DuckDB's optimizer drops "NOT isnan(x)" beside "x > 0", so it is avoided.
+# Prices are never infinite. DuckDB's optimizer drops "NOT isnan(x)" beside "x > 0", hence isfinite.
 IS_COMPLETE_SQL = """coalesce(
     isin IS NOT NULL AND mnemonic IS NOT NULL AND trade_date IS NOT NULL AND bar_time IS NOT NULL
     AND isfinite(start_price) AND isfinite(end_price) AND isfinite(min_price)
@@ -21,6 +21,12 @@ TIMED_BARS_SQL = f"""(
     SELECT *, trade_date + try_cast(bar_time AS TIME) AS moment
     FROM {COMPLETE_BARS_SQL} WHERE {IS_VALID_TIME_SQL})"""
 
+LATEST_VERSIONS_SQL = f"""(
+    SELECT * FROM {COMPLETE_BARS_SQL}
+    QUALIFY 1 = row_number() OVER (PARTITION BY isin, trade_date, bar_time ORDER BY
+        arrived_at DESC, traded_volume DESC, start_price DESC, end_price DESC, min_price DESC,
+        max_price DESC, mnemonic DESC))"""
+
 
 def ohlcv_sql(order: str = "bar_time") -> str:
     """The five aggregates of a roll-up, for bars in the given order."""
@@ -50,3 +56,12 @@ def rounded_values_sql(row: str, base: str) -> str:
     round_even({row}.max_price * 100, 0) / 100 AS max_price,
     {row}.traded_volume,
     round_even({pct_sql(f"{row}.opening_price", base)} * 100, 0) / 100 AS pct"""
+
+
+def daily_report_sql(bars: str) -> str:
+    """The daily report of a subquery of complete bars."""
+    return f"""
+WITH days AS (SELECT isin, trade_date AS date, {ohlcv_sql()} FROM {bars} GROUP BY isin, trade_date)
+SELECT today.isin, today.date, {rounded_values_sql("today", "base.opening_price")}
+FROM days today LEFT JOIN days base
+    ON base.isin = today.isin AND base.date = {previous_workday_sql("today.date")}"""

@@ -37,13 +37,13 @@ def trading_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def security_type_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A type for each untyped security, and as a check for those whose identifier ends in 0 or 1."""
+    """A type for each untyped security and, as a check, for those whose ISIN ends in 0 or 1."""
     held_out = F.substring("isin", -1, 1).isin("0", "1")
     return security_types.impute_types(minute_bars(spark, data_dir), held_out)
 
 
 def volatility_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A model of clustered volatility for each security, with its forecast of the next day's risk."""
+    """A model of clustered volatility for each security, and a forecast of the next day's risk."""
     return volatility.volatility_models(daily_report(spark, data_dir))
 
 

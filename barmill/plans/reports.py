@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barmill.jobs.from_bars import store_all_reports
 from barmill.operators import reports, rollup
+from barmill.operators.bars import latest_versions
 from barmill.plans.definitions import (
     COMPLETE_BARS_SQL,
     DEFAULT_REPORT_DATE,
+    LATEST_VERSIONS_SQL,
+    daily_report_sql,
     ohlcv_sql,
     pct_sql,
     previous_workday_sql,
@@ -38,11 +41,15 @@ def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_report(minute_bars(spark, data_dir))
 
 
-DAILY_REPORT_SQL = f"""
-WITH days AS ({DAILY_OHLCV_SQL})
-SELECT today.isin, today.date, {rounded_values_sql("today", "base.opening_price")}
-FROM days today LEFT JOIN days base
-    ON base.isin = today.isin AND base.date = {previous_workday_sql("today.date")}"""
+DAILY_REPORT_SQL = daily_report_sql(COMPLETE_BARS_SQL)
+
+
+def corrected_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily report from each bar's latest version, so that resent bars do not count twice."""
+    return reports.daily_report(latest_versions(minute_bars(spark, data_dir)))
+
+
+CORRECTED_DAILY_REPORT_SQL = daily_report_sql(LATEST_VERSIONS_SQL)
 
 
 def close_to_close_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +98,20 @@ LEFT JOIN days workday
     ON workday.isin = today.isin AND workday.date = {previous_workday_sql("today.date")}"""
 
 
+def overnight_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's change happened while the market was shut."""
+    return reports.overnight_gaps(minute_bars(spark, data_dir))
+
+
+OVERNIGHT_GAPS_SQL = f"""
+WITH days AS ({DAILY_OHLCV_SQL})
+SELECT today.isin, today.date, earlier.date AS previous_date,
+    {pct_sql("today.opening_price", "earlier.closing_price")} AS gap_pct,
+    {pct_sql("today.closing_price", "today.opening_price")} AS session_pct,
+    earlier.closing_price BETWEEN today.min_price AND today.max_price AS filled
+FROM days today ASOF JOIN days earlier ON earlier.isin = today.isin AND today.date > earlier.date"""
+
+
 def report_preview(
     spark: SparkSession, data_dir: str, day: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:

@@ -9,8 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barmill.errors import SettingsError
 
+# Spark weighs every file as at least 4 MB. A day's many header-only files would then make its few
+# real ones look small, and leave them to a few long tasks.
+EVEN_SPLITS = {"spark.sql.files.openCostInBytes": "512k"}
+
 # These tune speed and housekeeping only: results are the same on any session.
 SESSION_DEFAULTS = {
+    **EVEN_SPLITS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -62,7 +67,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, safe from lost executors."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with sql_defaults(rows.sparkSession, EVEN_SPLITS):
+        return rows.checkpoint()
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:

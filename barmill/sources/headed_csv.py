@@ -77,7 +77,7 @@ class HeadedCsv:
         self._lines = lines.where(F.trim("line") != "").join(layouts, "file")
 
     def headers(self) -> DataFrame:
-        """Each file that is not zero-byte, with its ``header_names`` and those it is ``lacking``."""
+        """Each file that is not zero-byte, its ``header_names`` and those it is ``lacking``."""
         return self._layouts.select("object_key", "header_names", "lacking")
 
     def records(self) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.schemas import Schema, ddl, quoted
-from barmill.session import sql_defaults
+from barmill.session import EVEN_SPLITS, sql_defaults
 from barmill.sources import filesystem
 
 # RFC 4180 quoting, with text kept exactly as it is, line breaks and outer spaces included.
@@ -21,8 +21,19 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Dictionary encoding takes a third of a write's time, which files that are read once do not repay.
+SHORT_LIVED_PARQUET = {"parquet.enable.dictionary": "false"}
+
 CHANGED = "changed"
 
+_WRITE_DEFAULTS = {
+    **EVEN_SPLITS,
+    # Opening a file costs more than a small partition's rows, so keep every core at it.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    # A task that holds just a few partitions can write them without sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+}
+
 _log = logging.getLogger(__name__)
 
 
@@ -79,9 +90,7 @@ class PartitionedTable:
         )
         writer = balanced.write.format(self._format).partitionBy(*self._partition_by)
         writer = writer.options(partitionOverwriteMode="dynamic", **self._options)
-        # Opening a file costs more than a small partition's rows, so keep every core at it.
-        small_tasks = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-        with sql_defaults(rows.sparkSession, small_tasks):
+        with sql_defaults(rows.sparkSession, _WRITE_DEFAULTS):
             writer.save(self.path, mode="overwrite")
 
     def merge(
@@ -96,20 +105,24 @@ class PartitionedTable:
         ``widen`` can add partitions that ``combine`` needs to see. If its result has a boolean
         column ``changed``, partitions without a changed row are left alone.
 
-        A merge takes effect once per ``merge_id``. Its result is staged in full before the table
-        is touched, so a run that stops midway loses nothing: the next merge completes it first.
+        A merge takes effect once per ``merge_id``; without one, ``combine`` must be safe to repeat.
+        Its result is staged in full before stored rows are touched, so a run that stops midway
+        loses nothing: the next merge completes it first.
         """
         name = "merge-" + quote(merge_id or uuid.uuid4().hex, safe="")
         self._complete_interrupted_merge()
         if filesystem.exists(self.spark, self._applied_marker(name)):
             _log.info("%s of %s was applied before", name, self.path)
             return
+        if merge_id is None and not self.partition_names():
+            self.replace(combine(self.read([]), changes))
+            return
         touched = distinct_values(changes, self._partition_by[0])
         if not touched:
             return
         merged = combine(self.read(widen(touched)), changes)
         staging = filesystem.StagingFolder(self.spark, f"{self.path}/_staged", name)
-        merged.write.parquet(staging.path)
+        merged.write.options(**SHORT_LIVED_PARQUET).parquet(staging.path)
         filesystem.create_marker(self.spark, f"{staging.path}/_READY")
         self._apply(self.spark.read.schema(merged.schema).parquet(staging.path), name)
         staging.discard()

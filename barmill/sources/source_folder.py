@@ -54,7 +54,7 @@ class SourceFolder:
         return self.files(prefix).select("object_key", day, "size_bytes").dropna(subset="date")
 
     def bars(self, days: Collection[date]) -> DataFrame:
-        """The complete bars in the dates' files, read strictly or tolerantly as the settings say."""
+        """The complete bars in the dates' files, read as strictly as the settings say."""
         return self.parse(self._dated_lines(days)).complete_records(self.settings.strict)
 
     def records(self, days: Collection[date] | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Their inputs are streams whose batches come in order of arrival. Where the batches are cut never
-changes a result, and a job that is stopped at any point and started again loses and repeats nothing.
+changes a result, and a job that is stopped at any point and restarted loses and repeats nothing.
 
 State that a watermark or the number of securities bounds lives in Spark's state store. A job that
 must accept bars however late they come keeps its state in its own table instead, by date, and opens

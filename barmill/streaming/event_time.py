@@ -1,7 +1,7 @@
 """Streams over the time at which a bar traded: hourly bars, sliding windows and sessions.
 
 A bar that arrives more than 48 hours after its moment is late and does not count. That is judged
-from the bar itself, not from the watermark, so it does not depend on where batches end. Open windows
+from the bar itself, not from the watermark, so it does not depend on batch boundaries. Open windows
 are stored as they stand and revised by later batches.
 """
 
@@ -68,7 +68,7 @@ class HourlyBarStream(StreamJob):
 
 
 class MarketActivityStream(StreamJob):
-    """Keeps each currency's volume and turnover in hour-long windows that start every 15 minutes."""
+    """Keeps each currency's volume and turnover in one-hour windows that start every 15 minutes."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -85,7 +85,8 @@ class MarketActivityStream(StreamJob):
                 F.sum(turnover()).alias("turnover"),
             )
         )
-        return {"activity": for_each_update(_with_window_start(windows, "window_start"), self._store)}
+        windows = _with_window_start(windows, "window_start")
+        return {"activity": for_each_update(windows, self._store)}
 
     def read(self) -> DataFrame:
         return self._table.read().select(*MARKET_ACTIVITY)
@@ -109,7 +110,7 @@ class TradingSessionStream(StreamJob):
 
     def writers(self, bars: DataFrame) -> dict[str, DataStreamWriter]:
         counted = timed_bars(bars).where(~_is_late())
-        counted = counted.select("isin", F.col("trade_date").alias("date"), "second", "traded_volume")
+        counted = counted.selectExpr("isin", "trade_date AS date", "second", "traded_volume")
         return {"sessions": for_each_update(counted, self._store)}
 
     def read(self) -> DataFrame:

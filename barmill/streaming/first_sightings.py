@@ -16,7 +16,6 @@ from barmill.functions.prices import pct_change
 from barmill.operators.bars import complete_bars
 from barmill.operators.skew import join_groups
 from barmill.schemas import CORE_BAR, DELIVERED_BAR, Schema
-from barmill.session import materialize
 from barmill.sources.partitioned import PartitionedTable, distinct_values
 from barmill.streaming.job import StreamJob, for_each_update
 

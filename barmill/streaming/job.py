@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from barmill.schemas import Schema, ddl
-from barmill.session import sql_defaults
+from barmill.session import EVEN_SPLITS, sql_defaults
 from barmill.sources import filesystem
 
 _STREAM_DEFAULTS = {
+    **EVEN_SPLITS,
     # No job waits for the watermark to emit a row, so old state can go with the next real batch.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (

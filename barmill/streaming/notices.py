@@ -20,9 +20,6 @@ REPORT_NOTICE = {
 
 MAX_WAIT_HOURS = 24
 
-# Most requests ask for one date. They are spread over so many join keys, and a ledger row meets all.
-_SALTS = 256
-
 
 class ReportNoticeStream(StreamJob):
     """Stores a notice for each request and each run for its date within the next 24 hours.
@@ -30,14 +27,23 @@ class ReportNoticeStream(StreamJob):
     This is a join of two streams. Its watermark follows the one that is behind, so either may run
     ahead, and a row leaves the state only once nothing to come can match it. ``disorder`` is how
     far out of time order the rows of each stream may be.
+
+    Most requests ask for one date. They are spread over ``salts`` join keys, and a ledger row
+    meets them all. That number must stay the same for as long as the job's folder is in use.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, default_date: date, disorder: str = "1 hour"
+        self,
+        spark: SparkSession,
+        folder: str,
+        default_date: date,
+        disorder: str = "1 hour",
+        salts: int = 64,
     ) -> None:
         super().__init__(spark, folder)
         self._default_date = default_date
         self._disorder = disorder
+        self._salts = salts
 
     def writers(self, requests: DataFrame, ledger: DataFrame) -> dict[str, DataStreamWriter]:
         waiting = (
@@ -45,13 +51,13 @@ class ReportNoticeStream(StreamJob):
             .withColumn("asked", to_instant(F.col("requested_at")))
             .withWatermark("asked", self._disorder)
             .dropDuplicates(["request_id", "asked"])
-            .withColumn("salt", F.pmod(F.hash("request_id"), F.lit(_SALTS)))
+            .withColumn("salt", F.pmod(F.hash("request_id"), F.lit(self._salts)))
         )
         runs = (
             ledger.withColumn("published", to_instant(F.col("processing_time")))
             .withWatermark("published", self._disorder)
             .dropDuplicates(["date", "published"])
-            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self._salts - 1))))
         )
         # The range only tells Spark what to keep. It has slack for a change of the clocks in the
         # session's zone; the exact test is on the wait.

@@ -1,5 +1,6 @@
 """Small inputs for tests. All securities and prices in the tests are made up."""
 
+import re
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 from pathlib import Path
@@ -63,4 +64,4 @@ def snapshot(root: Path) -> dict[str, int]:
     """Every visible file below a folder with its modification time, to prove it untouched."""
     files = (path for path in root.rglob("*") if path.is_file())
     keys = {str(path.relative_to(root)): path.stat().st_mtime_ns for path in files}
-    return {key: time for key, time in keys.items() if not {"_", "."} & {p[0] for p in key.split("/")}}
+    return {key: time for key, time in keys.items() if not re.search(r"(^|/)[_.]", key)}

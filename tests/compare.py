@@ -48,7 +48,7 @@ def _same(found: object, wanted: object) -> bool:
 
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that noise in a float cannot pair the wrong rows."""
-    exact = [str(value) for value in row if value is not None and not isinstance(value, int | float)]
+    exact = [str(value) for value in row if not isinstance(value, int | float | None)]
     numbers = [
         (0, 0) if value is None else (1, 0) if value != value else (2, round(value, 6))
         for value in row

@@ -35,7 +35,8 @@ BAD_TIMES = ["9:05", "24:00", "10:15 ", "10:15\n", "--:--", ""]
 DELAYS = [-86_400 * 5, -0.5, 0, 61.25, 3600, 3600, 3600, 3600, 48 * 3600, 48 * 3600 + 1e-6, 1.5e6]
 
 DATE_TEXTS = [
-    *"2021-09-13|20210910|2021.09.15|09-12-2021|2021-09-17T23:59:59|8 sEp 2021| 20210916  ".split("|"),
+    *["2021-09-13", "20210910", "2021.09.15", "09-12-2021", "2021-09-17T23:59:59", "8 sEp 2021"],
+    " 20210916  ",
     *"2021-09-17T24:00:00|2021-02-30|0000-01-01|0001-01-01|9999-12-31|2021-9-1|today|".split("|"),
     *["２０２１-０９-１３", "2021-09-13\n", "\t2021-09-13", "1  Sep 2021", "x" * 5000, None],
 ]

@@ -8,7 +8,7 @@ import pytest
 
 from barmill.cli import main
 from barmill.errors import SettingsError, UnsupportedFormatError
-from barmill.schemas import LEDGER, MINUTE_BARS, REPORT_REQUESTS
+from barmill.schemas import LEDGER, MINUTE_BARS, REPORT, REPORT_REQUESTS
 from barmill.session import shared_folder, sql_defaults
 from barmill.settings import JobSettings, SourceSettings, TargetSettings, load_settings
 from tests.builders import FRIDAY, HEADER, MONDAY, TUESDAY, arrow_table, at, bar, line, write_file
@@ -21,7 +21,8 @@ def settings_file(folder: Path, *more: str) -> Path:
 
 def test_the_example_file_shows_the_defaults():
     example = load_settings(Path(__file__).parent.parent / "examples" / "settings.toml")
-    assert example == JobSettings(TUESDAY, SourceSettings("data/source"), TargetSettings("data/target"))
+    defaults = JobSettings(TUESDAY, SourceSettings("data/source"), TargetSettings("data/target"))
+    assert example == defaults
 
 
 def test_the_date_can_be_text_in_a_given_layout(tmp_path):
@@ -65,10 +66,11 @@ def test_an_error_gives_a_message_and_a_status(tmp_path, capsys):
 def test_a_tour_of_every_command(spark, tmp_path, capsys):
     for day in (FRIDAY, MONDAY):
         write_file(tmp_path, f"source/{day}_bars_09.csv", HEADER, line("FILED", day), line("", day))
-    write_file(tmp_path, "target/daily/20210901.csv", "isin,date,opening_price,closing_price,"
-               "min_price,max_price,traded_volume,pct", "OLD,2021-09-01,1,1,1,1,1,")
+    write_file(tmp_path, "target/daily/20210901.csv", ",".join(REPORT), "OLD,2021-09-01,1,1,1,1,1,")
     tables = {
-        "minute_bars": arrow_table([bar("TABLED", MONDAY), bar("TABLED", TUESDAY, price=12.0)], MINUTE_BARS),
+        "minute_bars": arrow_table(
+            [bar("TABLED", MONDAY), bar("TABLED", TUESDAY, price=12.0)], MINUTE_BARS
+        ),
         "requests": arrow_table([(41, at(MONDAY, "12:00"), 1, None)], REPORT_REQUESTS),
         "runs": arrow_table([(MONDAY, at(MONDAY, "13:00"))], LEDGER),
     }

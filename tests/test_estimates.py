@@ -15,7 +15,7 @@ from tests.compare import assert_same_rows, run_sql
 
 @pytest.fixture(scope="module")
 def crowded_dir(spark, tmp_path_factory):
-    """More securities than any sketch can hold, a few of them near the share that counts as busy."""
+    """More securities than any sketch can hold, a few near the share that counts as busy."""
     folder = tmp_path_factory.mktemp("crowded")
     spark.range(0, 300_000, 1, 5).selectExpr(
         """CASE WHEN id % 3 = 0 THEN 'HOT' WHEN id % 127 = 0 THEN 'ABOVE'

@@ -40,7 +40,8 @@ def test_calendar_columns_agree_with_python_on_both_sides_of_1970(check):
     check(calendar.previous_workday, {day: workdays.previous_workday(day) for day in days}, "date")
 
     def step_back(day):
-        return calendar.workday_number(day) - calendar.workday_number(calendar.previous_workday(day))
+        earlier = calendar.previous_workday(day)
+        return calendar.workday_number(day) - calendar.workday_number(earlier)
 
     check(step_back, dict.fromkeys(days, 1), "date")
 
@@ -94,7 +95,11 @@ def test_source_keys(check):
 
 
 def test_keys_are_unescaped_on_any_file_system(check):
-    cases = {"file:/r%20t/a%20b+%2520": "a b+%20", "file:///r%20t/ü": "ü", "s3a://b/r%20t/x/y": "x/y"}
+    cases = {
+        "file:/r%20t/a%20b+%2520": "a b+%20",
+        "file:///r%20t/ü": "ü",
+        "s3a://b/r%20t/x/y": "x/y",
+    }
     check(lambda uri: keys.key_below(uri, "/r t"), cases)
     check(lambda uri: keys.key_below(uri, "/"), {"s3a://bucket/x/y": "x/y"})
 

@@ -66,7 +66,8 @@ def test_a_stop_between_report_and_ledger_repeats_no_row(spark, target, monkeypa
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(target.ledger, "record", stop)
         from_bars.resume_publishing(bars, target)
-    assert {row.reason for row in from_bars.resume_publishing(bars, target).collect()} == {"unrecorded"}
+    redone = from_bars.resume_publishing(bars, target)
+    assert {row.reason for row in redone.collect()} == {"unrecorded"}
     assert_same_rows(target.store.read(), daily_report(bars))
     assert ledger_dates(target) == DAYS
 
@@ -101,7 +102,8 @@ def test_a_damaged_ledger_is_rebuilt_from_the_store(spark, target, tmp_path):
 
 
 def test_migration_skips_other_files_and_checks_the_row_counts(target, tmp_path, monkeypatch):
-    for key, day in {"20210910.csv": FRIDAY, "2021-09-13.csv": MONDAY, "latest.csv": MONDAY}.items():
+    old_files = {"20210910.csv": FRIDAY, "2021-09-13.csv": MONDAY, "latest.csv": MONDAY}
+    for key, day in old_files.items():
         write_file(tmp_path, f"daily/{key}", ",".join(REPORT), f" a ,{day},1,1,1,1,7,")
     before = snapshot(tmp_path / "daily")
     assert_same_rows(

@@ -1,4 +1,4 @@
-"""The jobs that turn CSV files into published reports. The damaged files are made up for the tests."""
+"""The jobs that turn CSV files into reports. The damaged files are made up for the tests."""
 
 from dataclasses import replace
 from datetime import date
@@ -10,7 +10,13 @@ from barmill.jobs.bar_tables import ingest_files
 from barmill.jobs.from_files import answer_requests, backfill, run_close_to_close, run_daily_report
 from barmill.jobs.target import Target
 from barmill.schemas import REPORT
-from barmill.settings import InputColumns, JobSettings, OutputColumns, SourceSettings, TargetSettings
+from barmill.settings import (
+    InputColumns,
+    JobSettings,
+    OutputColumns,
+    SourceSettings,
+    TargetSettings,
+)
 from barmill.sources.json_export import JsonExport
 from barmill.sources.source_folder import SourceFolder
 from tests.builders import (
@@ -67,7 +73,9 @@ def test_a_saturday_report_under_a_chosen_volume_name(spark, source, target):
     saturday, columns = date(2021, 4, 17), OutputColumns(traded_volume="daily_traded_volume")
     report = run_daily_report(
         spark,
-        JobSettings(saturday, SourceSettings(str(source)), TargetSettings(str(target), columns=columns)),
+        JobSettings(
+            saturday, SourceSettings(str(source)), TargetSettings(str(target), columns=columns)
+        ),
     )
     assert report.collect() == [("A", saturday, 20.21, 18.27, 18.21, 21.34, 1088, 10.62)]
     assert report.columns == list(columns.stored_names().values())
@@ -103,7 +111,9 @@ def test_an_empty_report_is_neither_written_nor_recorded(spark, settings, target
         (HEADER, HEADER),
     ],
 )
-def test_bad_input_stops_a_strict_run_and_not_a_tolerant_one(spark, settings, source, target, lines):
+def test_bad_input_stops_a_strict_run_and_not_a_tolerant_one(
+    spark, settings, source, target, lines
+):
     write_file(source, f"{FRIDAY}/bad.csv", *lines)
     with pytest.raises(SourceFormatError, match="bad.csv"):
         run_daily_report(spark, settings)
@@ -142,7 +152,8 @@ def test_a_backfill_equals_single_runs_and_skips_recorded_dates(spark, settings,
 
     elsewhere = TargetSettings(f"{tmp_path}/single")
     runs = (JobSettings(day, settings.source, elsewhere) for day in (MONDAY, TUESDAY))
-    assert_same_rows(written, [row for run in runs for row in run_daily_report(spark, run).collect()])
+    one_by_one = [row for run in runs for row in run_daily_report(spark, run).collect()]
+    assert_same_rows(written, one_by_one)
 
     before = snapshot(target)
     assert backfill(spark, settings, THURSDAY, WEDNESDAY).isEmpty() and snapshot(target) == before
@@ -179,7 +190,9 @@ def test_close_to_close_is_tolerant_needs_no_ticker_and_keeps_no_ledger(
     assert not (target / "meta.csv").exists()
 
 
-def test_ingest_keeps_or_quarantines_every_record_and_can_be_repeated(spark, settings, source, target):
+def test_ingest_keeps_or_quarantines_every_record_and_can_be_repeated(
+    spark, settings, source, target
+):
     faulty = {
         line("B", MONDAY, volume="1k"): "malformed TradedVolume",
         line("B", "13.09.2021"): "malformed Date",

@@ -1,4 +1,4 @@
-"""The models: accuracy on held-out data, no look into the future, and planted truths found again."""
+"""The models: accuracy on held-out data, no look into the future, and planted truths found."""
 
 import math
 from datetime import date, timedelta
@@ -35,7 +35,8 @@ def large_dir(data_root):
 
 def test_volume_forecast_beats_the_day_before(spark, sample_dir):
     days = plans.volume_forecast(spark, sample_dir).toPandas()
-    error, naive_error = (np.linalg.norm(days[name] - days.actual) for name in ("predicted", "naive"))
+    error = np.linalg.norm(days.predicted - days.actual)
+    naive_error = np.linalg.norm(days.naive - days.actual)
     assert error < 0.9 * naive_error
 
 
@@ -47,7 +48,8 @@ def test_large_moves_are_ranked_well_and_calibrated(spark, sample_dir):
 
 
 def test_every_odd_row_gets_a_finite_prediction(spark, odd_dir):
-    volumes, moves = plans.volume_forecast(spark, odd_dir), plans.large_move_classifier(spark, odd_dir)
+    volumes = plans.volume_forecast(spark, odd_dir)
+    moves = plans.large_move_classifier(spark, odd_dir)
     finite = volumes.where(F.abs("predicted") < 100).drop("predicted")
     assert_matches_sql(finite, FORECAST_ROWS_SQL, odd_dir)
     plausible = moves.where(F.col("probability").between(0, 1)).drop("probability")

@@ -1,6 +1,7 @@
 """Every ready-made query against its SQL statement, and the shape of its physical plan."""
 
 import inspect
+from itertools import pairwise
 
 import pytest
 
@@ -52,7 +53,10 @@ def test_rebuilt_ledger_has_the_stored_dates_and_one_whole_second(spark, request
 def test_daily_report_scans_once_and_aggregates_before_it_shuffles(spark, sample_dir):
     plan = physical_plan(reports.daily_report(spark, sample_dir))
     assert plan.count("FileScan") == 1 and "security_desc" not in plan
-    assert plan.count("Exchange") == 2 and plan.rindex("Exchange") < plan.index("partial_")
+    steps = plan.splitlines()
+    shuffled = [below for step, below in pairwise(steps) if "Exchange" in step]
+    assert len(shuffled) == 2 and all("partial_" in step for step in shuffled)
+    assert "Sort" not in plan[plan.rindex("Exchange") :]
 
 
 def test_a_report_of_one_date_pushes_its_two_dates_to_the_scan(spark, sample_dir):

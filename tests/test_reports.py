@@ -79,5 +79,6 @@ def test_reports_of_some_dates_equal_their_part_of_the_whole(odd_bars):
 
 def test_merged_rollups_of_parts_equal_the_rollup_of_the_whole(odd_bars):
     half = F.hash("arrived_at", "traded_volume") % 2 == 0
-    parts = rollup.daily_ohlcv(odd_bars.where(half)).union(rollup.daily_ohlcv(odd_bars.where(~half)))
+    parts = rollup.daily_ohlcv(odd_bars.where(half))
+    parts = parts.union(rollup.daily_ohlcv(odd_bars.where(~half)))
     assert_same_rows(rollup.merge_rollups(parts, ["isin", "date"]), rollup.daily_ohlcv(odd_bars))

@@ -45,7 +45,8 @@ def test_group_aggregates_equal_a_window_and_spread_the_hot_key(skewed):
     result = with_group_aggregates(
         skewed, ["key"], "id", low=(F.min, F.col("id")), total=(F.sum, F.col("amount"))
     )
-    assert_same_rows(result, skewed.select("*", F.min("id").over(group), F.sum("amount").over(group)))
+    expected = skewed.select("*", F.min("id").over(group), F.sum("amount").over(group))
+    assert_same_rows(result, expected)
     assert largest_task(result) < ROWS / 4
 
 

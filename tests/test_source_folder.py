@@ -30,7 +30,8 @@ def test_the_date_is_a_plain_prefix_of_the_key(folder, root):
     for key in [*dated, f"archive/{MONDAY}/a.csv", f"{TUESDAY}/a.csv", "2021-02-30/a.csv"]:
         write_file(root, key, HEADER, line("A", MONDAY))
     assert folder.dates() == {MONDAY, TUESDAY}
-    assert sorted(row.object_key for row in folder.bars([FRIDAY, MONDAY]).collect()) == sorted(dated)
+    bars = folder.bars([FRIDAY, MONDAY])
+    assert sorted(row.object_key for row in bars.collect()) == sorted(dated)
     assert sorted(row.object_key for row in folder.manifest(str(MONDAY)).collect()) == sorted(dated)
     assert folder.manifest().count() == 5 and folder.manifest("1999").count() == 0
 

@@ -6,6 +6,7 @@ from barmill import workdays
 from barmill.operators.splits import split_adjusted_history
 from barmill.plans import securities
 from barmill.plans.reports import daily_report
+from barmill.schemas import REPORT
 from tests.builders import bar, frame
 from tests.compare import assert_same_rows
 
@@ -32,8 +33,9 @@ def test_planted_splits_are_found_and_undone(spark):
         as_traded += history(isin, prices, [round(600 / factor) for factor in factors])
         in_latest_shares += history(isin, PRICES, [600] * len(DAYS))
 
-    adjusted, expected = (split_adjusted_history(frame(spark, b)) for b in (as_traded, in_latest_shares))
-    assert_same_rows(*(rows.drop("split_ratio", "adjustment_factor") for rows in (adjusted, expected)))
+    adjusted = split_adjusted_history(frame(spark, as_traded))
+    expected = split_adjusted_history(frame(spark, in_latest_shares))
+    assert_same_rows(adjusted.select(*REPORT), expected.select(*REPORT))
     assert_same_rows(
         adjusted.select("isin", "date", "split_ratio").dropna(),
         [(isin, DAYS[day], ratio) for isin in splits for day, ratio in splits[isin].items()],

@@ -59,7 +59,8 @@ def test_an_empty_report_writes_no_file(spark, tmp_path, file_format):
 def test_one_file_reports_are_served_unless_their_date_has_a_folder(spark, tmp_path):
     write_file(tmp_path, f"daily/{THURSDAY}.csv", ",".join(REPORT), f"CSV,{THURSDAY},1,1,1,1,7.0,")
     for day, volume in ((FRIDAY, 8), (MONDAY, 9), (TUESDAY, 10.0)):
-        old = pd.DataFrame([("OLD", str(day), 1.0, 1.0, 1.0, 1.0, volume, 0.5)], columns=list(REPORT))
+        row = ("OLD", str(day), 1.0, 1.0, 1.0, 1.0, volume, 0.5)
+        old = pd.DataFrame([row], columns=list(REPORT))
         old.to_parquet(tmp_path / f"daily/{day:%Y%m%d}.parquet")
     store = ReportStore(spark, TargetSettings(str(tmp_path)))
     store.write(frame(spark, [report_row("NEW", MONDAY)], REPORT))

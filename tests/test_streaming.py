@@ -134,7 +134,10 @@ def test_a_bar_from_the_future_closes_no_hour_and_late_bars_are_set_aside(spark,
     )
     assert_same_rows(
         hours.select("hour_start", "opening_price", "bar_count"),
-        [(at(day, "09:00"), 10.0, 1) for day in (WEDNESDAY, future)] + [(at(MONDAY, "09:00"), 2.0, 2)],
+        [
+            (at(MONDAY, "09:00"), 2.0, 2),
+            *((at(day, "09:00"), 10.0, 1) for day in (WEDNESDAY, future)),
+        ],
     )
     assert [row.isin for row in job.late_bars().collect()] == ["LATE"]
 
