@@ -1,5 +1,6 @@
 """The command line: one subcommand for each job, stream and ready-made query."""
 
+import inspect
 import logging
 import sys
 from argparse import ArgumentParser, Namespace
@@ -10,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from barmill import plans, schemas, workdays
-from barmill.errors import BarmillError
+from barmill.errors import BarmillError, SettingsError
 from barmill.jobs import bar_tables, from_bars, from_files, migration
 from barmill.jobs.target import Target
 from barmill.session import build_session
@@ -45,6 +46,7 @@ _ARGUMENTS = {
     "--opens": {"required": True, "help": "a Parquet table of daily roll-ups"},
     "--delivery": {"required": True, "help": "a name under which the bars count only once"},
     "--to": {"required": True, "help": "the folder that the job writes to"},
+    "--output": {"help": "where a query keeps the table or model that it stores"},
     "--every": {"help": "keep polling at this interval, such as '1 minute', instead of ending"},
     "--save": {"help": "also write the result as Parquet to this new path"},
     "--show": {"type": int, "default": 5, "help": "how many result rows to print (default: 5)"},
@@ -211,10 +213,15 @@ def _migrate(spark: SparkSession, args: Namespace) -> DataFrame:
     return migration.migrate_store(_target(spark, args).store, args.to)
 
 
-@_command("query", "name", "--data")
+@_command("query", "name", "--data", "--output")
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query over a folder of Parquet tables."""
-    return plans.catalog()[args.name](spark, args.data)
+    query = plans.catalog()[args.name]
+    if args.output is None:
+        return query(spark, args.data)
+    if "output" not in inspect.signature(query).parameters:
+        raise SettingsError(f"{args.name} stores nothing; use --save to keep its result")
+    return query(spark, args.data, output=args.output)
 
 
 @_command("stream", "job", "--bars", "--to", "--every")

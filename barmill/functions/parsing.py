@@ -1,12 +1,10 @@
 """Text to typed values. Text that does not parse gives null, never an error."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The spellings of a missing value in a CSV field.
-MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
+MISSING_TOKENS = ["", "NA", "N/A", "NULL", "null", "NaN", "nan"]
 
 _FIELD = r'"(?:[^"]++|"")*+"|[^,]*+'
 # Spark's CSV parser fails on a line with more fields than this.
@@ -47,7 +45,7 @@ def csv_fields(line: Column, count: int) -> Column:
 
 def unless_missing(text: Column) -> Column:
     """The text, or null if it spells a missing value."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+    return F.when(~F.array_contains(F.lit(MISSING_TOKENS), text), text)
 
 
 def parse_date(text: Column) -> Column:
@@ -57,8 +55,10 @@ def parse_date(text: Column) -> Column:
 
 def parse_price(text: Column) -> Column:
     """A finite decimal number, with or without spaces around it."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < math.inf), number)
+    number = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    # False for an infinity. Unlike a comparison with a bound, this lets Spark parse just once.
+    is_finite = number - number == 0
+    return F.when(is_finite, number)
 
 
 def parse_volume(text: Column) -> Column:

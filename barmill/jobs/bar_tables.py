@@ -2,18 +2,21 @@
 
 from collections.abc import Collection
 from datetime import date
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.operators.bars import complete_bars, latest_versions, missing_columns
-from barmill.operators.rollup import daily_ohlcv, merge_rollups
+from barmill.operators.rollup import daily_ohlcv, merge_rollups, partial_rollups
 from barmill.schemas import CORE_BAR, DAILY_ROLLUP, DELIVERED_BAR
-from barmill.session import materialize
+from barmill.session import materialize, scratch_folder
 from barmill.sources.partitioned import CHANGED, PartitionedTable
 from barmill.sources.quarantine import ScreenedTable
 from barmill.sources.source_folder import SourceFolder
 
+_DELIVERED_DAY = ("delivery", "isin", "date")
+
 
 def ingest_files(
     source: SourceFolder, path: str, days: Collection[date] | None = None
@@ -21,8 +24,9 @@ def ingest_files(
     """Compact the CSV files of some dates, or of all, into a bar table by ``trade_date``.
 
     A record that cannot be used is quarantined with its file's key, its ``line`` and a ``reason``.
-    Below each trade date the bars are kept by ``file_date``. So loading a date's files again
-    replaces just what they held, and late bars in a later date's files replace nothing.
+    Below each trade date the bars are kept by ``file_date``. So loading a date's files again adds
+    no row twice, and late bars in a later date's files replace nothing. A load replaces only the
+    folders that it has rows for: one that a repaired file no longer fills stays as it was.
     """
     records = source.records(days)
     values = {name: sql_type for name, sql_type in CORE_BAR.items() if name in records.columns}
@@ -78,13 +82,31 @@ class DailyRollupTable:
 
     def merge(self, bars: DataFrame, delivery_id: str) -> None:
         """Fold a delivery into the days that it touches, unless its id was merged before."""
-        delivered = daily_ohlcv(bars).withColumn("deliveries", F.lit(1).cast("bigint"))
-        self._table.merge(materialize(delivered), _add_delivery, delivery_id)
+        self._merge_days(materialize(daily_ohlcv(bars)), delivery_id)
+
+    def merge_all(self, bars: DataFrame, delivery_id: Column) -> None:
+        """Fold in the deliveries that a column tells apart, in the order of their ids as text.
+
+        One scan rolls them all up and sets each aside, so that a merge reads only its own.
+        """
+        parts = partial_rollups(
+            bars.withColumns({"date": F.col("trade_date"), "delivery": delivery_id}), _DELIVERED_DAY
+        )
+        path = scratch_folder(bars.sparkSession, "deliveries")
+        schema = DAILY_ROLLUP | {"delivery": "string"}
+        waiting = PartitionedTable(bars.sparkSession, path, schema, "delivery")
+        waiting.replace(merge_rollups(parts, _DELIVERED_DAY))
+        for name in sorted(waiting.partition_names(), key=unquote):
+            self._merge_days(waiting.read([name]).drop("delivery"), unquote(name))
 
     def read(self) -> DataFrame:
         """The roll-up of all deliveries so far."""
         return self._table.read()
 
+    def _merge_days(self, days: DataFrame, delivery_id: str) -> None:
+        counted = days.withColumn("deliveries", F.lit(1).cast("bigint"))
+        self._table.merge(counted, _add_delivery, delivery_id)
+
 
 def _keep_latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     # The flag comes last, so a stored row beats nothing but its own copy.

@@ -47,10 +47,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, restarts: int = 3)
         .sortWithinPartitions("isin")
         .withColumn("features", array_to_vector(F.array(*_SHARES)))
     )
-    fits = (
-        KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster").fit(points)
-        for seed in range(restarts)
-    )
+    kmeans = KMeans(k=min(clusters, distinct), maxIter=100, predictionCol="cluster")
+    fits = (kmeans.fit(points, {kmeans.seed: seed}) for seed in range(restarts))
+    # Costs are compared to nine digits, so that the order of a sum cannot decide between equals.
     assigned = min(fits, key=lambda fit: float(f"{fit.summary.trainingCost:.9g}")).transform(points)
     # One row per cluster.
     means = assigned.groupBy("cluster").agg(

@@ -1,18 +1,20 @@
 """Which securities move together, from the vectors of ``series.change_series``.
 
-Pairs never become rows. The series are hashed into blocks of bounded size, and a task multiplies
-two blocks as matrices (a tile) and returns only what the question needs: each series' best few
-peers, or a spanning forest of the links. The exact searches have to look at every tile, so their
-arithmetic grows with the square of the securities. ``correlated_pairs`` first hashes similar
-series into the same buckets and looks only at the tiles within a bucket.
+Pairs never become rows. The series are hashed into blocks of bounded size. A task gets two blocks,
+multiplies them as matrices one small tile at a time, and returns only what the question needs: each
+series' best few peers, or a spanning forest of the links. The exact searches have to look at every
+tile, so their arithmetic grows with the square of the securities. ``correlated_pairs`` first hashes
+similar series into the same buckets and looks only at the tiles within a bucket.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,13 +23,16 @@ from barmill.operators.series import as_lists, as_matrix
 from barmill.operators.skew import join_groups, with_group_aggregates
 from barmill.session import materialize
 
-# A tile of two such blocks is a matrix of 128 MB.
-BLOCK_SIZE = 4096
+# A series is shuffled once for every block, so blocks are as large as a task can easily hold.
+BLOCK_BYTES = 32 * 2**20
+
+# So many series by as many make a matrix of 8 MB.
+TILE_SIZE = 1024
 
 
 @dataclass
 class _Tile:
-    """Two blocks of series, each in ``isin`` order, and their correlations, left by right."""
+    """Two sets of series, each in ``isin`` order, and their correlations, left by right."""
 
     left: pa.Table
     right: pa.Table
@@ -38,13 +43,13 @@ class _Tile:
         return self.left is self.right
 
     def sides(self) -> Iterator[tuple[pa.Table, pa.Table, np.ndarray]]:
-        """Each block with the one that it faces and the correlations from its point of view."""
+        """Each set with the one that it faces and the correlations from its point of view."""
         yield self.left, self.right, self.correlations
         if not self.is_diagonal:
             yield self.right, self.left, self.correlations.T
 
 
-def correlated_peers(series: DataFrame, count: int = 5, block_size: int = BLOCK_SIZE) -> DataFrame:
+def correlated_peers(series: DataFrame, count: int = 5, block_size: int | None = None) -> DataFrame:
     """For each series exactly the ``count`` others most correlated with it; ties by ``isin``."""
 
     def best_in_tile(tile: _Tile) -> pa.Table:
@@ -70,7 +75,7 @@ def correlated_peers(series: DataFrame, count: int = 5, block_size: int = BLOCK_
 
 
 def comovement_groups(
-    series: DataFrame, threshold: float = 0.9, block_size: int = BLOCK_SIZE
+    series: DataFrame, threshold: float = 0.9, block_size: int | None = None
 ) -> DataFrame:
     """Each series' group: all that a chain of correlations of at least the threshold reaches.
 
@@ -109,7 +114,7 @@ def correlated_pairs(
     threshold: float = 0.9,
     miss_rate: float = 0.001,
     bucket_size: int = 512,
-    block_size: int = BLOCK_SIZE,
+    block_size: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """Nearly all pairs with a correlation of at least the threshold, each once and verified.
@@ -120,7 +125,8 @@ def correlated_pairs(
     ``miss_rate``. A crowded bucket is tiled, not cut short. A pair is reported by the first band in
     which it meets, so no copies need removing.
     """
-    planes = max(2, math.ceil(math.log2(max(series.count(), 1) / bucket_size)))
+    total, block_size = _measure(series, block_size)
+    planes = max(2, math.ceil(math.log2(max(total, 1) / bucket_size)))
     same_bucket = (1 - math.acos(threshold) / math.pi) ** planes
     bands = math.ceil(math.log(miss_rate) / math.log1p(-same_bucket)) if same_bucket < 1 else 1
 
@@ -159,10 +165,17 @@ def correlated_pairs(
     )
 
 
-def _block_count(series: DataFrame, block_size: int) -> Column:
-    """Enough blocks to respect the size, and to give every core a tile."""
+def _measure(series: DataFrame, block_size: int | None) -> tuple[int, int]:
+    """The number of series, and how many make a block: as given, or as fit ``BLOCK_BYTES``."""
+    total, days = series.agg(F.count("*"), F.max(F.size("vector"))).first()
+    return total, block_size or BLOCK_BYTES // (8 * (days or 1))
+
+
+def _block_count(series: DataFrame, block_size: int | None) -> Column:
+    """Enough blocks to respect the size, and to give every core a few pairs of them."""
+    total, block_size = _measure(series, block_size)
     cores = series.sparkSession.sparkContext.defaultParallelism
-    return F.lit(max(math.ceil(series.count() / block_size), math.isqrt(2 * cores)))
+    return F.lit(max(math.ceil(total / block_size), math.isqrt(8 * cores)))
 
 
 def _map_tiles(
@@ -172,22 +185,14 @@ def _map_tiles(
     compute: Callable[[_Tile], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Cut each group of series into ``blocks`` blocks and compute on every tile of two of them."""
-
-    def run(members: pa.Table) -> pa.Table:
-        members = members.sort_by("isin")
-        on_left = members["block"].to_numpy() == members["low_block"].to_numpy()
-        diagonal = members["low_block"][0] == members["high_block"][0]
-        if not diagonal and (on_left.all() or not on_left.any()):
-            return pa.table({})
-        left = members.filter(on_left)
-        right = left if diagonal else members.filter(~on_left)
-        correlations = as_matrix(left["vector"]) @ as_matrix(right["vector"]).T
-        # The last digits depend on a series' place in the tile, and must not break ties.
-        np.round(correlations, 12, out=correlations)
-        if diagonal:
-            np.fill_diagonal(correlations, -np.inf)
-        return compute(_Tile(left, right, correlations))
+    """Cut each group of series into ``blocks`` blocks, and compute on the tiles of every two."""
+
+    def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members = pa.Table.from_batches(batches).sort_by("isin")
+        low, high = (_chunks(members.filter(pc.field("block") == block)) for block in key[-2:])
+        pairs = combinations_with_replacement(low, 2) if key[-2] == key[-1] else product(low, high)
+        for left, right in pairs:
+            yield from compute(_tile(left, right)).to_batches()
 
     return (
         series.withColumn("block", F.pmod(F.xxhash64("isin"), blocks))
@@ -200,6 +205,19 @@ def _map_tiles(
     )
 
 
+def _chunks(block: pa.Table) -> list[pa.Table]:
+    return [block.slice(start, TILE_SIZE) for start in range(0, block.num_rows, TILE_SIZE)]
+
+
+def _tile(left: pa.Table, right: pa.Table) -> _Tile:
+    correlations = as_matrix(left["vector"]) @ as_matrix(right["vector"]).T
+    # The last digits depend on a series' place in the tile, and must not break ties.
+    np.round(correlations, 12, out=correlations)
+    if left is right:
+        np.fill_diagonal(correlations, -np.inf)
+    return _Tile(left, right, correlations)
+
+
 def _bipartite_components(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each linked row and column of a boolean matrix: the first row of its component."""
     row_anchors, column_anchors = (np.zeros(size, dtype=np.int64) for size in linked.shape)

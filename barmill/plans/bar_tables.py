@@ -15,7 +15,6 @@ from barmill.plans.definitions import (
 )
 from barmill.schemas import DELIVERED_BAR
 from barmill.session import scratch_folder
-from barmill.sources.partitioned import distinct_values
 from barmill.sources.tables import minute_bars
 
 
@@ -63,12 +62,9 @@ def merge_daily_deliveries(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Build the daily roll-up one month of arrivals at a time, folding late bars into old days."""
-    bars, arrival = minute_bars(spark, data_dir), F.col("arrived_at")
     table = DailyRollupTable(spark, output or scratch_folder(spark, "rollup"))
-    months = bars.select(F.trunc(arrival.cast("date"), "month").alias("month"))
-    for month in sorted(distinct_values(months, "month")):
-        start, end = (F.add_months(F.lit(month), n).cast("timestamp_ntz") for n in (0, 1))
-        table.merge(bars.where((arrival >= start) & (arrival < end)), f"{month:%Y-%m}")
+    month = F.trunc(F.col("arrived_at").cast("date"), "month")
+    table.merge_all(minute_bars(spark, data_dir), month)
     return table.read().drop("first_time", "last_time")
 
 

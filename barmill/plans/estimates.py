@@ -33,6 +33,13 @@ def approx_volume_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.volume_quantiles(minute_bars(spark, data_dir))
 
 
+SORTED_VOLUMES_SQL = f"""
+SELECT isin, list_sort(list(traded_volume)) AS volumes FROM {COMPLETE_BARS_SQL} GROUP BY isin"""
+
+
 def approx_busiest_securities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The securities that make up half a percent or more of a date's bars."""
     return sketches.busiest_securities(minute_bars(spark, data_dir))
+
+
+BAR_OWNERS_SQL = f"SELECT trade_date, isin FROM {COMPLETE_BARS_SQL}"

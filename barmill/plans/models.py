@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barmill.models import large_moves, security_types, trading_profiles, unusual_days, volatility
 from barmill.models import volume_forecast as volumes
-from barmill.plans.reports import daily_report
+from barmill.plans.reports import DAILY_OHLCV_SQL, DAILY_REPORT_SQL, daily_report
 from barmill.session import scratch_folder
 from barmill.sources.tables import minute_bars
 
@@ -22,6 +22,13 @@ def volume_forecast(
     return volumes.backtest(minute_bars(spark, data_dir), cutoff, model_path)
 
 
+FORECAST_DAYS_SQL = f"""
+SELECT isin, date, ln(traded_volume) AS actual, lag(actual) OVER history AS naive
+FROM ({DAILY_OHLCV_SQL}) WHERE traded_volume > 0 AND isodow(date) <= 5
+WINDOW history AS (PARTITION BY isin ORDER BY date)
+QUALIFY row_number() OVER history > 5 AND date >= '{TRAINING_CUTOFF}'"""
+
+
 def large_move_classifier(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
@@ -30,6 +37,11 @@ def large_move_classifier(
     return large_moves.backtest(minute_bars(spark, data_dir), cutoff, model_path)
 
 
+LARGE_MOVES_SQL = f"""
+SELECT isin, date, abs(pct) > 2 AS large_move
+FROM ({DAILY_REPORT_SQL}) WHERE pct IS NOT NULL AND date >= '{TRAINING_CUTOFF}'"""
+
+
 def trading_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four clusters of securities, by the hours of the day in which they trade."""
     profiles = trading_profiles.hourly_profiles(minute_bars(spark, data_dir))
@@ -50,3 +62,6 @@ def volatility_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_day_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each security-day is, to pick rows for a look before they are published."""
     return unusual_days.unusual_day_scores(minute_bars(spark, data_dir))
+
+
+SECURITY_DAYS_SQL = f"SELECT isin, date FROM ({DAILY_OHLCV_SQL})"

@@ -141,3 +141,6 @@ GROUP BY isin, trade_date"""
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of 20 bars from every security, for spot checks."""
     return quality.audit_sample(minute_bars(spark, data_dir))
+
+
+DISTINCT_BARS_SQL = f"SELECT DISTINCT {CORE_COLUMNS_SQL} FROM {COMPLETE_BARS_SQL}"

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from barmill.functions.keys import source_key_date
 from barmill.operators.deliveries import day_completeness
 from barmill.schemas import DESCRIBED_BAR, FEED_HEADERS
+from barmill.session import materialize
 from barmill.settings import SourceSettings
 from barmill.sources import filesystem
 from barmill.sources.headed_csv import FILE_LINES, HeadedCsv, file_lines, text_options
@@ -103,7 +104,7 @@ class SourceFolder:
             "malformed_records": F.count_if(judged & malformed),
             "incomplete_records": F.count_if(judged & incomplete),
         }
-        counted = (
+        counted = materialize(
             files.records()
             .groupBy("object_key")
             .agg(*(count.alias(name) for name, count in counts.items()))

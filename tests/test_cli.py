@@ -95,6 +95,7 @@ def test_a_tour_of_every_command(spark, tmp_path, capsys):
         f"upsert-bars {bars} --to ~/current": "TABLED",
         f"merge-delivery {bars} --delivery first --to ~/rollup": "TABLED",
         "query top_movers --data ~": "gainer",
+        "query report_json_export --data ~ --output ~/exported": "TABLED",
         f"stream latest-prices {bars} --to ~/prices": "12.0",
         f"stream-files {settings} --to ~/watched": "FILED",
         f"stream-alerts {bars} --opens ~/rollup --to ~/alerts": "20.0",

@@ -25,6 +25,12 @@ def market(spark):
     return series, names, np.corrcoef(values)
 
 
+@pytest.fixture(params=[correlation.TILE_SIZE, 5])
+def tile_size(request, monkeypatch):
+    """Blocks that fit one tile, and blocks that must be cut into several."""
+    monkeypatch.setattr(correlation, "TILE_SIZE", request.param)
+
+
 def loadings_of(matrix: np.ndarray) -> tuple[list[float], float]:
     eigenvalues, eigenvectors = np.linalg.eigh(matrix)
     leading = eigenvectors[:, -1] * np.sign(eigenvectors[:, -1].sum())
@@ -32,7 +38,7 @@ def loadings_of(matrix: np.ndarray) -> tuple[list[float], float]:
 
 
 @pytest.mark.parametrize("block_size", [12, 4096])
-def test_peers(market, block_size):
+def test_peers(market, block_size, tile_size):
     series, names, matrix = market
     expected = []
     for i, name in enumerate(names):
@@ -47,7 +53,7 @@ def test_fewer_series_than_peers(market):
 
 
 @pytest.mark.parametrize("block_size", [12, 4096])
-def test_groups(market, block_size):
+def test_groups(market, block_size, tile_size):
     series, names, matrix = market
     linked = matrix >= 0.9
     reach = np.linalg.matrix_power(linked, len(names))
@@ -60,7 +66,7 @@ def test_groups(market, block_size):
 
 
 @pytest.mark.parametrize("sizes", [{}, {"bucket_size": 2, "block_size": 10}])
-def test_hashed_pairs_are_true_unique_and_nearly_all(market, sizes):
+def test_hashed_pairs_are_true_unique_and_nearly_all(market, sizes, tile_size):
     series, names, matrix = market
     true = {(names[i], names[j]): matrix[i, j] for i, j in np.argwhere(np.triu(matrix, 1) >= 0.9)}
     found = correlation.correlated_pairs(series, **sizes).collect()

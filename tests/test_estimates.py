@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barmill.operators import quality, sketches
 from barmill.plans import estimates
-from barmill.plans.definitions import COMPLETE_BARS_SQL, CORE_COLUMNS_SQL
+from barmill.plans.quality import DISTINCT_BARS_SQL
 from barmill.sources.tables import minute_bars
 from tests.compare import assert_same_rows, run_sql
 
@@ -54,8 +54,7 @@ def test_active_securities_ignore_repeats_and_row_order(spark, crowded_dir):
 
 
 def test_volume_quantiles_are_within_half_a_percent_of_the_ranks(spark, data_dir):
-    sql = f"SELECT isin, list_sort(list(traded_volume)) FROM {COMPLETE_BARS_SQL} GROUP BY isin"
-    volumes = dict(rows_of(sql, data_dir))
+    volumes = dict(rows_of(estimates.SORTED_VOLUMES_SQL, data_dir))
     found = estimates.approx_volume_quantiles(spark, data_dir).collect()
     assert {row.isin: row.bars for row in found} == {k: len(v) for k, v in volumes.items()}
     for row in found:
@@ -65,7 +64,7 @@ def test_volume_quantiles_are_within_half_a_percent_of_the_ranks(spark, data_dir
 
 
 def test_busiest_securities_are_all_found_and_closely_counted(spark, data_dir):
-    counts = Counter(rows_of(f"SELECT trade_date, isin FROM {COMPLETE_BARS_SQL}", data_dir))
+    counts = Counter(rows_of(estimates.BAR_OWNERS_SQL, data_dir))
     totals = Counter(day for day, _ in counts.elements())
     found = estimates.approx_busiest_securities(spark, data_dir).collect()
     busy = {key for key, count in counts.items() if count >= 0.005 * totals[key[0]]}
@@ -78,7 +77,7 @@ def test_busiest_securities_are_all_found_and_closely_counted(spark, data_dir):
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
 def test_audit_sample_is_distinct_uniform_and_repeatable(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    distinct = set(rows_of(f"SELECT {CORE_COLUMNS_SQL} FROM {COMPLETE_BARS_SQL}", data_dir))
+    distinct = set(rows_of(DISTINCT_BARS_SQL, data_dir))
     sizes = Counter(row[0] for row in distinct)
     bars = minute_bars(spark, data_dir)
     sample = quality.audit_sample(bars).collect()

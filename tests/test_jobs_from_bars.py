@@ -1,6 +1,7 @@
 """The jobs that publish from a bar table, repair a target, or maintain tables of bars."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from barmill.errors import MigrationError
 from barmill.jobs import from_bars
@@ -151,3 +152,10 @@ def test_a_delivery_that_is_applied_twice_counts_once(spark, tmp_path):
     assert (friday.opening_price, friday.closing_price) == (8.0, 10.0)
     assert (friday.bar_count, friday.deliveries) == (2, 2)
     assert rewritten_dates(before, snapshot(tmp_path)) == {FRIDAY}
+
+
+def test_merging_all_deliveries_skips_those_that_were_merged_singly(spark, tmp_path):
+    table = DailyRollupTable(spark, str(tmp_path))
+    table.merge(frame(spark, BARS), "at 09:00")
+    table.merge_all(frame(spark, [*BARS, LATE_OPEN]), F.concat(F.lit("at "), "bar_time"))
+    assert [row.deliveries for row in sorted(table.read().collect())] == [1, 2, 1, 1]

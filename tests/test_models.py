@@ -12,21 +12,10 @@ from barmill.models import large_moves, security_types, trading_profiles, volume
 from barmill.models.unusual_days import unusual_day_scores
 from barmill.models.volatility import volatility_models
 from barmill.plans import models as plans
-from barmill.plans.reports import DAILY_OHLCV_SQL, DAILY_REPORT_SQL
 from barmill.sources.tables import minute_bars
 from tests.builders import MONDAY, bar, frame
 from tests.compare import assert_matches_sql, assert_same_rows
 
-FORECAST_ROWS_SQL = f"""
-SELECT isin, date, ln(traded_volume) AS actual, lag(actual) OVER history AS naive
-FROM ({DAILY_OHLCV_SQL}) WHERE traded_volume > 0 AND isodow(date) <= 5
-WINDOW history AS (PARTITION BY isin ORDER BY date)
-QUALIFY row_number() OVER history > 5 AND date >= '{plans.TRAINING_CUTOFF}'"""
-
-MOVE_ROWS_SQL = f"""
-SELECT isin, date, abs(pct) > 2 AS large_move
-FROM ({DAILY_REPORT_SQL}) WHERE pct IS NOT NULL AND date >= '{plans.TRAINING_CUTOFF}'"""
-
 
 @pytest.fixture(scope="module")
 def large_dir(data_root):
@@ -47,13 +36,22 @@ def test_large_moves_are_ranked_well_and_calibrated(spark, sample_dir):
     assert days.probability.mean() == pytest.approx(days.large_move.mean(), abs=0.1)
 
 
+def test_probabilities_follow_a_market_that_turns_wild(spark):
+    days = workdays.days_between(MONDAY, MONDAY + timedelta(days=5))
+    rows = [(day, float(number % 2), 0.3) for day in days for number in range(500)]
+    scored = frame(spark, rows, {"date": "date", "large_move": "double", "probability": "double"})
+    chances = dict(large_moves.follow_market(scored).select("date", "probability").collect())
+    assert chances[days[0]] == pytest.approx(0.3)
+    assert chances[days[-1]] == pytest.approx(0.5, abs=0.03)
+
+
 def test_every_odd_row_gets_a_finite_prediction(spark, odd_dir):
     volumes = plans.volume_forecast(spark, odd_dir)
     moves = plans.large_move_classifier(spark, odd_dir)
     finite = volumes.where(F.abs("predicted") < 100).drop("predicted")
-    assert_matches_sql(finite, FORECAST_ROWS_SQL, odd_dir)
+    assert_matches_sql(finite, plans.FORECAST_DAYS_SQL, odd_dir)
     plausible = moves.where(F.col("probability").between(0, 1)).drop("probability")
-    assert_matches_sql(plausible, MOVE_ROWS_SQL, odd_dir)
+    assert_matches_sql(plausible, plans.LARGE_MOVES_SQL, odd_dir)
 
 
 @pytest.mark.parametrize("model", [volume_forecast, large_moves])
@@ -97,6 +95,14 @@ def test_fewer_distinct_profiles_than_clusters(spark, isins):
     assert_same_rows(result, [(isin, 50, 0, 0.0) for isin in isins])
 
 
+def test_two_distinct_profiles_make_two_clusters(spark):
+    times = {"A": "07:00", "B": "07:30", "C": "15:00"}
+    bars = frame(spark, [bar(isin, MONDAY, time) for isin, time in times.items()] * 50)
+    clusters = trading_profiles.cluster_profiles(trading_profiles.hourly_profiles(bars))
+    first, second, third = sorted(clusters.collect())
+    assert first.cluster == second.cluster != third.cluster
+
+
 def test_held_out_securities_get_their_type(spark, large_dir):
     typed = plans.security_type_imputation(spark, large_dir).dropna(subset="known_type").toPandas()
     assert len(typed) >= 50 and typed["isin"].str[-1].isin(["0", "1"]).all()
@@ -175,5 +181,4 @@ def test_planted_anomalies_score_highest_and_name_their_cause(spark):
 
 def test_every_odd_security_day_gets_a_finite_score(spark, odd_dir):
     scored = plans.unusual_day_scores(spark, odd_dir).where(F.col("score").between(0, 1e9))
-    every_day = f"SELECT isin, date FROM ({DAILY_OHLCV_SQL})"
-    assert_matches_sql(scored.select("isin", "date"), every_day, odd_dir)
+    assert_matches_sql(scored.select("isin", "date"), plans.SECURITY_DAYS_SQL, odd_dir)

@@ -1,5 +1,6 @@
 """The daily report on cases worked out by hand, and the properties that jobs rely on."""
 
+import random
 from datetime import date
 
 import pytest
@@ -82,3 +83,20 @@ def test_merged_rollups_of_parts_equal_the_rollup_of_the_whole(odd_bars):
     parts = rollup.daily_ohlcv(odd_bars.where(half))
     parts = parts.union(rollup.daily_ohlcv(odd_bars.where(~half)))
     assert_same_rows(rollup.merge_rollups(parts, ["isin", "date"]), rollup.daily_ohlcv(odd_bars))
+
+
+def test_open_and_close_are_exact_whether_or_not_their_ticks_can_be_packed(spark):
+    rng = random.Random(4)
+    times = ["00:00", "09:00", "09:00:00", "09:00:01", "09:01", "23:59:59", "9:00", "09:00 ", ""]
+    prices = [1e-7, 1e-6, 0.1 + 0.2, 0.3, 1 / 3, 5.0, 5.000001, 9_999_999.999999, 1e7, 1e300]
+    prices += [0.0, -0.3, -1e300]
+    days = {
+        f"S{number}": [(rng.choice(times), rng.choice(prices)) for _ in range(rng.randint(1, 12))]
+        for number in range(1000)
+    }
+    bars = [bar(isin, MONDAY, *tick) for isin, ticks in days.items() for tick in ticks]
+    found = rollup.daily_ohlcv(frame(spark, bars)).select(
+        "isin", "first_time", "opening_price", "last_time", "closing_price", "bar_count"
+    )
+    expected = {(isin, *min(ticks), *max(ticks), len(ticks)) for isin, ticks in days.items()}
+    assert set(map(tuple, found.collect())) == expected

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from barmill.operators import skew
 from barmill.operators.graph import with_component
 from barmill.operators.skew import join_groups, with_group_aggregates, with_running_totals
 from barmill.session import sql_defaults
@@ -40,6 +41,16 @@ def test_join_groups_equals_a_join_and_spreads_the_hot_key(skewed, max_broadcast
     assert largest_task(joined) < ROWS / 4
 
 
+def test_join_groups_shuffles_groups_that_are_few_but_wide(skewed, monkeypatch, capsys):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 20_000)
+    groups = skewed.groupBy("key").count().withColumn("name", F.lit("x" * 2000))
+    joined = join_groups(skewed, groups, ["key"], "count")
+    joined.explain()
+    assert "SortMergeJoin" in capsys.readouterr().out
+    assert_same_rows(joined, skewed.join(groups, "key"))
+    assert largest_task(joined) < ROWS / 4
+
+
 def test_group_aggregates_equal_a_window_and_spread_the_hot_key(skewed):
     group = Window.partitionBy("key")
     result = with_group_aggregates(

@@ -4,6 +4,7 @@ import os
 from datetime import datetime
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from barmill.errors import SettingsError, SourceFormatError
 from barmill.schemas import DESCRIBED_BAR
@@ -102,6 +103,16 @@ def test_a_file_that_vanishes_after_the_listing_is_skipped(folder, root):
     assert [row.isin for row in bars.collect()] == ["A"]
 
 
+def test_an_unreadable_file_stops_a_read_unless_it_may_be_skipped(spark, folder, root):
+    write_file(root, f"{MONDAY}/a.csv", HEADER, line("A", MONDAY))
+    write_file(root, f"{MONDAY}/broken.csv.gz", "not compressed at all")
+    with pytest.raises(Py4JJavaError, match="broken.csv.gz"):
+        folder.bars([MONDAY]).collect()
+    skipping = SourceFolder(spark, SourceSettings(str(root), skip_unreadable=True))
+    assert [row.isin for row in skipping.bars([MONDAY]).collect()] == ["A"]
+    assert sorted(row.status for row in folder.audit().collect()) == ["bad_header", "ok"]
+
+
 def test_a_strict_read_refuses_a_bad_header_even_without_records(spark, root):
     write_file(root, f"{MONDAY}/a.csv", HEADER.replace("Mnemonic", "mnemonic"))
     with pytest.raises(SourceFormatError, match="2021-09-13/a.csv lacks the columns Mnemonic"):
