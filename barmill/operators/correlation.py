@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from barmill.operators.graph import with_component
 from barmill.operators.series import as_lists, as_matrix
 from barmill.operators.skew import join_groups, with_group_aggregates
+from barmill.schemas import Schema, arrow_schema, ddl
 from barmill.session import materialize
 
 # A series is shuffled once for every block, so blocks are as large as a task can easily hold.
@@ -65,7 +66,7 @@ def correlated_peers(series: DataFrame, count: int = 5, block_size: int | None =
         return pa.concat_tables(found)
 
     best_first = Window.partitionBy("isin").orderBy(F.desc("correlation"), "peer_isin")
-    schema = "isin string, peer_isin string, correlation double"
+    schema = {"isin": "string", "peer_isin": "string", "correlation": "double"}
     return (
         _map_tiles(series, [], _block_count(series, block_size), best_in_tile, schema)
         .withColumn("position", F.row_number().over(best_first))
@@ -95,7 +96,7 @@ def comovement_groups(
         found = pa.table({"isin": isins, "anchor": isins.take(anchors), "links": counts})
         return found.filter(counts > 0)
 
-    schema = "isin string, anchor string, links bigint"
+    schema = {"isin": "string", "anchor": "string", "links": "bigint"}
     forest = _map_tiles(series, [], _block_count(series, block_size), links_in_tile, schema)
     forest = materialize(forest)
     link_counts = (
@@ -157,7 +158,7 @@ def correlated_pairs(
         bucket,
         F.ceil(F.col("count") / block_size),
         pairs_in_tile,
-        "one string, other string, correlation double",
+        {"one": "string", "other": "string", "correlation": "double"},
     ).select(
         F.least("one", "other").alias("isin_a"),
         F.greatest("one", "other").alias("isin_b"),
@@ -183,7 +184,7 @@ def _map_tiles(
     keys: Sequence[str],
     blocks: Column,
     compute: Callable[[_Tile], pa.Table],
-    schema: str,
+    schema: Schema,
 ) -> DataFrame:
     """Cut each group of series into ``blocks`` blocks, and compute on the tiles of every two."""
 
@@ -192,7 +193,7 @@ def _map_tiles(
         low, high = (_chunks(members.filter(pc.field("block") == block)) for block in key[-2:])
         pairs = combinations_with_replacement(low, 2) if key[-2] == key[-1] else product(low, high)
         for left, right in pairs:
-            yield from compute(_tile(left, right)).to_batches()
+            yield from compute(_tile(left, right)).cast(arrow_schema(schema)).to_batches()
 
     return (
         series.withColumn("block", F.pmod(F.xxhash64("isin"), blocks))
@@ -201,7 +202,7 @@ def _map_tiles(
             {"low_block": F.least("block", "facing"), "high_block": F.greatest("block", "facing")}
         )
         .groupBy(*keys, "low_block", "high_block")
-        .applyInArrow(run, schema)
+        .applyInArrow(run, ddl(schema))
     )
 
 

@@ -7,14 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmill.schemas import Schema, ddl
-
-_ARROW_TYPES = {
-    "string": pa.string(),
-    "date": pa.date32(),
-    "double": pa.float64(),
-    "bigint": pa.int64(),
-}
+from barmill.schemas import Schema, arrow_schema, ddl
 
 
 def map_histories(
@@ -28,7 +21,7 @@ def map_histories(
     """
     values = [name for name in days.columns if name not in ("isin", "date")]
     history = F.sort_array(F.collect_list(F.struct("date", *values)))
-    result_schema = pa.schema({name: _ARROW_TYPES[sql_type] for name, sql_type in schema.items()})
+    result_schema = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

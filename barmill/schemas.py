@@ -6,6 +6,8 @@ extended and narrowed with ordinary dictionary operations and needs no running s
 
 from collections.abc import Mapping
 
+import pyarrow as pa
+
 Schema = Mapping[str, str]
 
 # A bar is complete when none of these nine is null or NaN.
@@ -78,6 +80,14 @@ REPORT_REQUESTS = {
     "date_text": "string",
 }
 
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "date": pa.date32(),
+    "double": pa.float64(),
+    "bigint": pa.int64(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+
 
 def quoted(name: str) -> str:
     """A column name as a SQL identifier, so that dots and spaces in it are taken literally."""
@@ -87,3 +97,8 @@ def quoted(name: str) -> str:
 def ddl(schema: Schema) -> str:
     """The schema as the DDL text that Spark's readers accept."""
     return ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in schema.items())
+
+
+def arrow_schema(schema: Schema) -> pa.Schema:
+    """The schema as Arrow's, for batches that a task hands back to Spark."""
+    return pa.schema({name: _ARROW_TYPES[sql_type] for name, sql_type in schema.items()})

@@ -16,7 +16,7 @@ from barmill.errors import SettingsError, SourceFormatError
 from barmill.functions.keys import key_below, source_key_date
 from barmill.functions.parsing import csv_fields, header_fields, parse_as, unless_missing
 from barmill.operators.skew import MAX_BROADCAST_BYTES
-from barmill.schemas import DESCRIBED_BAR
+from barmill.schemas import DESCRIBED_BAR, quoted
 from barmill.session import materialize
 
 FILE_LINES = {"file": "string", "split_start": "bigint", "line": "string"}
@@ -55,6 +55,26 @@ def file_lines(scan: DataFrame, encoding: str) -> DataFrame:
     )
 
 
+def with_inferred_types(rows: DataFrame) -> DataFrame:
+    """Turn each text column into the first of integer, number and date that fits all its values.
+
+    This costs one more pass over the rows. A column without any value stays text.
+    """
+
+    def narrowest(text: Column) -> Column:
+        fitting = (
+            F.when(F.count(parse_as(text, sql_type)) == F.count(text), sql_type)
+            for sql_type in ("bigint", "double", "date")
+        )
+        return F.when(F.count(text) > 0, F.coalesce(*fitting))
+
+    texts = {name: F.col(quoted(name)) for name, sql_type in rows.dtypes if sql_type == "string"}
+    types = rows.agg(*map(narrowest, texts.values())).first() if texts else []
+    return rows.withColumns(
+        {name: parse_as(texts[name], sql_type) for name, sql_type in zip(texts, types) if sql_type}
+    )
+
+
 class HeadedCsv:
     """The files behind some ``FILE_LINES``, read as the columns that ``header_names`` asks for.
 

@@ -31,7 +31,7 @@ class JsonExport:
         """Replace the export of each date in the report."""
         members = F.struct(*(F.col(name).alias(stored) for name, stored in self._names.items()))
         record = F.to_json(members, {"ignoreNullFields": "false"})
-        self._table.replace(report.select(record.alias("value"), "date"))
+        self._table.replace(report.select(record.alias("value"), "date"), sort_by="value")
 
     def exported(self) -> set[date]:
         """The dates that have been exported."""

@@ -47,7 +47,8 @@ class ReportStore:
 
     def write(self, report: DataFrame) -> None:
         """Replace the report of each date in the rows, and of no other. No rows write no file."""
-        self._table.replace(self.with_stored_names(report.select(*REPORT)))
+        rows = self.with_stored_names(report.select(*REPORT))
+        self._table.replace(rows, sort_by=self._names["isin"])
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The stored reports of some dates, or of all."""

@@ -78,15 +78,13 @@ class SourceFolder:
     def scan(self, days: Collection[date], columns: Sequence[str] | None = None) -> DataFrame:
         """Any columns of the dates' files under their header names, or all that a header names.
 
-        The feed's own columns are typed, and others are text.
+        The feed's own columns are typed. Others are text, which ``with_inferred_types`` can narrow.
         """
-        lines = self._dated_lines(days)
-        if columns is None:
-            named = self.parse(lines).headers().select(F.explode("header_names").alias("name"))
-            columns = sorted(distinct_values(named, "name") - {""}) or list(FEED_HEADERS.values())
-        known = {header: name for name, header in FEED_HEADERS.items()}
-        names = {known.get(header, f"column_{i}"): header for i, header in enumerate(columns)}
-        return self.parse(lines, names).records().select(*names).toDF(*names.values())
+        return self._by_header_name(self._dated_lines(days), columns)
+
+    def scan_file(self, key: str, columns: Sequence[str] | None = None) -> DataFrame:
+        """Like ``scan``, for the one file with this key. A missing file gives no rows."""
+        return self._by_header_name(self._lines(filesystem.escape_glob(key)), columns)
 
     def audit(self) -> DataFrame:
         """For every file, dated or not: whether a strict read accepts it, and its record counts.
@@ -145,6 +143,14 @@ class SourceFolder:
             header_names or self.settings.columns.input_names(),
         )
 
+    def _by_header_name(self, lines: DataFrame, columns: Sequence[str] | None) -> DataFrame:
+        if columns is None:
+            named = self.parse(lines).headers().select(F.explode("header_names").alias("name"))
+            columns = sorted(distinct_values(named, "name") - {""}) or list(FEED_HEADERS.values())
+        known = {header: name for name, header in FEED_HEADERS.items()}
+        names = {known.get(header, f"column_{i}"): header for i, header in enumerate(columns)}
+        return self.parse(lines, names).records().select(*names).toDF(*names.values())
+
     def _dated_lines(self, days: Collection[date] | None) -> DataFrame:
         if days is None:
             return self._lines(_ANY_DATE)

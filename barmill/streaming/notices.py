@@ -50,6 +50,9 @@ class ReportNoticeStream(StreamJob):
             with_report_date(requests, self._default_date)
             .withColumn("asked", to_instant(F.col("requested_at")))
             .withWatermark("asked", self._disorder)
+            # De-duplication has no partial step, so a flood of copies is thinned per input first.
+            .withColumn("input", F.spark_partition_id())
+            .dropDuplicates(["request_id", "asked", "input"])
             .dropDuplicates(["request_id", "asked"])
             .withColumn("salt", F.pmod(F.hash("request_id"), F.lit(self._salts)))
         )

@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from barmill.schemas import MINUTE_BARS, Schema, ddl
+from barmill.schemas import MINUTE_BARS, Schema, arrow_schema, ddl
 
 HEADER = "ISIN,Mnemonic,Date,Time,StartPrice,EndPrice,MinPrice,MaxPrice,TradedVolume"
 
@@ -16,14 +16,6 @@ THURSDAY, FRIDAY, SATURDAY, SUNDAY, MONDAY, TUESDAY, WEDNESDAY = (
     date(2021, 9, day) for day in range(9, 16)
 )
 
-_ARROW_TYPES = {
-    "string": pa.string(),
-    "date": pa.date32(),
-    "double": pa.float64(),
-    "bigint": pa.int64(),
-    "timestamp_ntz": pa.timestamp("us"),
-}
-
 
 def at(day: date, time: str) -> datetime:
     return datetime.fromisoformat(f"{day} {time}")
@@ -43,8 +35,7 @@ def line(isin: str, day: date, time: str = "09:00", price: object = 10, volume:
 
 def arrow_table(rows: Iterable[Mapping | tuple], schema: Schema) -> pa.Table:
     named = [row if isinstance(row, Mapping) else dict(zip(schema, row)) for row in rows]
-    types = pa.schema({name: _ARROW_TYPES[sql_type] for name, sql_type in schema.items()})
-    return pa.Table.from_pylist(named, types)
+    return pa.Table.from_pylist(named, arrow_schema(schema))
 
 
 def frame(

@@ -1,6 +1,8 @@
 """Finding and reading CSV files. The damaged files are made up for these tests."""
 
+import csv
 import os
+import random
 from datetime import datetime
 
 import pytest
@@ -69,6 +71,33 @@ def test_columns_are_matched_by_name_across_layouts(folder, root):
     assert folder.scan([MONDAY], ["two"]).dropna().count() == 2
 
 
+def test_one_file_is_read_with_inferred_types(folder, root):
+    rows = (f"1,1,{MONDAY},1,", "NA,2.5,,x,NULL")
+    write_file(root, "any [1].csv", "count,size.mean,day,label,nothing", *rows)
+    typed = headed_csv.with_inferred_types(folder.scan_file("any [1].csv"))
+    assert dict(typed.dtypes) == {
+        "count": "bigint",
+        "day": "date",
+        "label": "string",
+        "nothing": "string",
+        "size.mean": "double",
+    }
+    assert_same_rows(typed, [(1, MONDAY, "1", None, 1.0), (None, None, "x", None, 2.5)])
+    assert folder.scan_file("gone.csv", ["count"]).collect() == []
+
+
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_any_text_comes_back_as_it_was_written(folder, root, quoting):
+    rng = random.Random(6)
+    texts = ["".join(rng.choices('""",,\\ \t#;\'a指', k=rng.randrange(6))) for _ in range(6000)]
+    texts[0] = '",' * 15_000
+    rows = list(zip(texts[::3], texts[1::3], texts[2::3]))
+    with write_file(root, "texts.csv").open("w", encoding="utf-8", newline="") as file:
+        csv.writer(file, quoting=quoting).writerows([("a", "b", "c"), *rows])
+    expected = [tuple(text or None for text in row) for row in rows]
+    assert_same_rows(folder.scan_file("texts.csv"), expected)
+
+
 @pytest.mark.parametrize("broadcast_limit", [headed_csv.MAX_BROADCAST_BYTES, 0])
 def test_a_file_that_is_split_among_tasks_keeps_its_header(
     spark, folder, root, monkeypatch, broadcast_limit

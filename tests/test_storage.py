@@ -39,6 +39,13 @@ def test_a_round_trip_changes_nothing(spark, tmp_path, file_format):
     assert store.stored() == {FRIDAY, MONDAY} and store.stored([MONDAY, TUESDAY]) == {MONDAY}
 
 
+def test_a_stored_report_is_in_the_order_of_its_securities(spark, tmp_path):
+    rows = [report_row(isin, day) for isin in "DBCA" for day in (MONDAY, FRIDAY)]
+    ReportStore(spark, TargetSettings(str(tmp_path))).write(frame(spark, rows, REPORT))
+    (file,) = tmp_path.glob(f"daily/date={MONDAY}/part-*")
+    assert list(pd.read_parquet(file)["isin"]) == list("ABCD")
+
+
 def test_a_write_replaces_its_dates_and_no_other(spark, tmp_path):
     store = ReportStore(spark, TargetSettings(str(tmp_path)))
     store.write(frame(spark, [report_row("A", FRIDAY), report_row("A", MONDAY)], REPORT))
