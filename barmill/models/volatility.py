@@ -2,8 +2,9 @@
 
 Tomorrow's variance is ``omega + alpha * shock ** 2 + beta * variance``, from today's shock and
 variance: a large move makes further ones likely, and the effect fades. ``omega`` is tied to the
-sample variance, and the other two maximise the normal likelihood on an ever finer grid, for a whole
-batch of securities at once.
+sample variance. The other two maximise the normal likelihood times a prior, on an ever finer grid
+and for a whole batch of securities at once. Without the prior, a fit to a few months of changes
+forecasts worse than a constant variance does.
 """
 
 from statistics import NormalDist
@@ -33,6 +34,9 @@ VOLATILITY_MODEL = {
 
 # Keeping alpha + beta below 1 keeps the variance finite.
 _MAX_PERSISTENCE = 0.995
+# The mean and deviation of the priors: what daily share returns commonly show.
+_ALPHA_PRIOR = NormalDist(0.05, 0.03)
+_PERSISTENCE_PRIOR = NormalDist(0.95, 0.05)
 _GRID = np.linspace(-1, 1, 5)
 _REFINEMENTS = 6
 
@@ -41,8 +45,8 @@ def volatility_models(report: DataFrame, tail: float = 0.05) -> DataFrame:
     """One fitted model per security with enough usable workday changes that are not all equal.
 
     ``next_volatility`` and ``next_value_at_risk`` are in percent, for the day after ``last_date``;
-    a loss is negative. ``likelihood_gain`` is the log-likelihood above that of a constant variance:
-    below about 3, the history shows little evidence of clustering.
+    a loss is negative. ``likelihood_gain`` is the best log-likelihood found, less that of a
+    constant variance: below about 3, the history itself shows little evidence of clustering.
     """
     quantile = NormalDist().inv_cdf(tail)
 
@@ -60,7 +64,7 @@ def volatility_models(report: DataFrame, tail: float = 0.05) -> DataFrame:
         fitted = (models["days"] >= MIN_DAYS) & (histories["pct"].nunique() > 1)
         models, squares = models[fitted], squares[fitted]
         variance = np.nanmean(squares, axis=1)
-        alpha, beta, gain, next_ratio = _maximise_likelihood(squares / variance[:, None])
+        alpha, beta, gain, next_ratio = _search(squares / variance[:, None])
         next_volatility = np.sqrt(variance * next_ratio)
         return models.assign(
             omega=variance * (1 - alpha - beta),
@@ -77,7 +81,7 @@ def volatility_models(report: DataFrame, tail: float = 0.05) -> DataFrame:
     return map_histories(changes, fit, VOLATILITY_MODEL)
 
 
-def _maximise_likelihood(squares: np.ndarray) -> tuple[np.ndarray, ...]:
+def _search(squares: np.ndarray) -> tuple[np.ndarray, ...]:
     """Per row of squared shocks with mean 1: alpha, beta, likelihood gain and next variance.
 
     The search runs over the unit square of persistence and alpha's share in it.
@@ -85,15 +89,19 @@ def _maximise_likelihood(squares: np.ndarray) -> tuple[np.ndarray, ...]:
     rows = np.arange(len(squares))
     offsets = np.stack(np.meshgrid(_GRID, _GRID)).reshape(2, 1, -1)
     centre, radius = np.full((2, len(squares), 1), 0.5), 0.5
+    best_gain = np.zeros(len(squares))
     for _ in range(_REFINEMENTS):
         points = np.clip(centre + radius * offsets, 0, 1)
         # Squaring puts most points where markets live: high persistence and a small alpha.
         persistence = _MAX_PERSISTENCE * (1 - (1 - points[0]) ** 2)
         alpha = persistence * points[1] ** 2
-        gain, variance = _filter(squares, alpha, persistence - alpha)
-        best = gain.round(9).argmax(axis=1)
+        beta = persistence - alpha
+        gain, variance = _filter(squares, alpha, beta)
+        best_gain = np.maximum(best_gain, gain.max(axis=1))
+        oddness = _ALPHA_PRIOR.zscore(alpha) ** 2 + _PERSISTENCE_PRIOR.zscore(persistence) ** 2
+        best = (gain - oddness / 2).round(9).argmax(axis=1)
         centre, radius = points[:, rows, best, None], radius / 2
-    return tuple(values[rows, best] for values in (alpha, persistence - alpha, gain, variance))
+    return alpha[rows, best], beta[rows, best], best_gain, variance[rows, best]
 
 
 def _filter(squares: np.ndarray, alpha: np.ndarray, beta: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from barmill.functions.clock import epoch_second_of, floor_to, moment
 from barmill.operators.bars import timed_bars
-from barmill.operators.rollup import SECURITY_DAY, intraday_rollups, merge_rollups
+from barmill.operators.rollup import SECURITY_DAY, chain_rollups, intraday_rollups
 from barmill.schemas import OHLCV
 
 
@@ -23,16 +23,16 @@ def resample(bars: DataFrame, widths: Sequence[int] = (5, 15, 60)) -> DataFrame:
     The bars are read once, into the finest buckets; the wider ones are merged from those.
     """
     finest = floor_to(F.col("second"), math.gcd(*widths) * 60).alias("start")
-    bucket = floor_to(F.col("start"), F.col("width_minutes") * 60).alias("start")
+    bucket = floor_to(F.col("start"), F.col("width_minutes") * 60).alias("bucket")
     parts = (
         intraday_rollups(timed_bars(bars), [*SECURITY_DAY, finest])
         .repartition(*SECURITY_DAY)
         .withColumn("width_minutes", F.explode(F.lit(sorted(set(widths)))))
     )
-    return merge_rollups(parts, [*SECURITY_DAY, "width_minutes", bucket]).select(
+    return chain_rollups(parts, [*SECURITY_DAY, "width_minutes", bucket], "start").select(
         "isin",
         "width_minutes",
-        moment(F.col("trade_date"), F.col("start")).alias("bucket_start"),
+        moment(F.col("trade_date"), F.col("bucket")).alias("bucket_start"),
         *OHLCV,
         "bar_count",
     )

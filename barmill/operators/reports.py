@@ -15,7 +15,7 @@ from barmill import workdays
 from barmill.functions.calendar import is_workday, on_dates, previous_workday, workday_number
 from barmill.functions.prices import pct_change, round_cents
 from barmill.functions.ticks import tick
-from barmill.operators.rollup import SECURITY_DAY, daily_ohlcv, merge_rollups, partial_rollups
+from barmill.operators.rollup import SECURITY_DAY, chain_rollups, daily_ohlcv, partial_rollups
 from barmill.schemas import OHLCV, REPORT
 
 _ROUNDED = [name for name, sql_type in REPORT.items() if sql_type == "double"]
@@ -150,10 +150,10 @@ def period_reports(bars: DataFrame) -> DataFrame:
     keys = ["isin", "period", "period_start"]
     # One shuffle by security serves both the merge and the window.
     days = daily_ohlcv(bars).repartition("isin")
-    days = days.withColumns({"first_time": F.col("date"), "last_time": F.col("date")})
-    rollups = merge_rollups(
+    rollups = chain_rollups(
         days.select("*", F.explode(periods).alias("period", "period_start")),
         keys,
+        "date",
         F.count("*").alias("trading_days"),
     )
     history = Window.partitionBy("isin", "period").orderBy("period_start")

@@ -69,6 +69,18 @@ def merge_rollups(parts: DataFrame, keys: Sequence[Column | str], *extra: Column
     return parts.groupBy(*keys).agg(*_rollup(first, last, F.sum("bar_count")), *extra)
 
 
+def chain_rollups(
+    parts: DataFrame, keys: Sequence[Column | str], order: str, *extra: Column
+) -> DataFrame:
+    """Merge roll-ups that follow one another by ``order``. Without ties this needs no sort."""
+    return parts.groupBy(*keys).agg(
+        F.min_by("opening_price", order).alias("opening_price"),
+        F.max_by("closing_price", order).alias("closing_price"),
+        *_range_and_volume(F.sum("bar_count")),
+        *extra,
+    )
+
+
 def daily_volumes(bars: DataFrame) -> DataFrame:
     """Each security-day's volume and number of complete bars."""
     return (

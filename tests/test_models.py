@@ -5,13 +5,16 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barmill import workdays
 from barmill.models import large_moves, security_types, trading_profiles, volume_forecast
 from barmill.models.unusual_days import unusual_day_scores
 from barmill.models.volatility import volatility_models
+from barmill.operators.risk import usable_changes
 from barmill.plans import models as plans
+from barmill.plans.reports import daily_report
 from barmill.sources.tables import minute_bars
 from tests.builders import MONDAY, bar, frame
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -152,6 +155,23 @@ def test_volatility_model_recovers_a_simulated_process(spark):
     assert volatility_models(report.where("isin = 'SHORT'")).isEmpty()
 
 
+def test_volatility_forecasts_beat_a_constant_variance_on_held_out_days(spark, large_dir):
+    changes = usable_changes(daily_report(spark, large_dir)).where("weekday(date) < 5")
+    before = Window.partitionBy("isin").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    trials = changes.select(
+        F.concat_ws("@", "isin", "date").alias("isin"),
+        F.col("pct").alias("outcome"),
+        F.collect_list(F.struct("date", "pct")).over(before).alias("history"),
+    )
+    models = volatility_models(trials.select("isin", F.inline("history")))
+    days = models.join(trials.drop("history"), "isin").toPandas()
+
+    def loss(volatility):
+        return np.mean(2 * np.log(volatility) + ((days.outcome - days.mean_pct) / volatility) ** 2)
+
+    assert loss(days.next_volatility) < loss(days.long_run_volatility)
+
+
 def test_planted_anomalies_score_highest_and_name_their_cause(spark):
     rng = np.random.default_rng(2)
     planted = {
