@@ -1,74 +1,41 @@
 """Which securities move together, from the vectors of ``series.change_series``.
 
-Pairs never become rows. The series are hashed into blocks of bounded size. A task gets two blocks,
-multiplies them as matrices one small tile at a time, and returns only what the question needs: each
-series' best few peers, or a spanning forest of the links. The exact searches have to look at every
-tile, so their arithmetic grows with the square of the securities. ``correlated_pairs`` first hashes
-similar series into the same buckets and looks only at the tiles within a bucket.
+The exact searches have to multiply every two blocks of series (see ``blocks``), so their arithmetic
+grows with the square of the securities, though their rows do not. ``correlated_pairs`` first hashes
+similar series into the same buckets, and multiplies only within a bucket.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator
 from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barmill.operators.blocks import block_count, correlate, map_block_pairs, measure
 from barmill.operators.graph import with_component
 from barmill.operators.series import as_lists, as_matrix
 from barmill.operators.skew import join_groups, with_group_aggregates
-from barmill.schemas import Schema, arrow_schema, ddl
 from barmill.session import materialize
 
-# A series is shuffled once for every block, so blocks are as large as a task can easily hold.
-BLOCK_BYTES = 32 * 2**20
-
 # So many series by as many make a matrix of 8 MB.
 TILE_SIZE = 1024
 
 
-@dataclass
-class _Tile:
-    """Two sets of series, each in ``isin`` order, and their correlations, left by right."""
-
-    left: pa.Table
-    right: pa.Table
-    correlations: np.ndarray
-
-    @property
-    def is_diagonal(self) -> bool:
-        return self.left is self.right
-
-    def sides(self) -> Iterator[tuple[pa.Table, pa.Table, np.ndarray]]:
-        """Each set with the one that it faces and the correlations from its point of view."""
-        yield self.left, self.right, self.correlations
-        if not self.is_diagonal:
-            yield self.right, self.left, self.correlations.T
-
-
 def correlated_peers(series: DataFrame, count: int = 5, block_size: int | None = None) -> DataFrame:
     """For each series exactly the ``count`` others most correlated with it; ties by ``isin``."""
 
-    def best_in_tile(tile: _Tile) -> pa.Table:
-        found = []
-        for own, other, correlations in tile.sides():
-            remaining, rows = correlations.copy(), np.arange(own.num_rows)
-            for _ in range(count):
-                best = remaining.argmax(axis=1)
-                values = remaining[rows, best]
-                remaining[rows, best] = -np.inf
-                peers = {"isin": own["isin"], "peer_isin": other["isin"].take(best)}
-                found.append(pa.table({**peers, "correlation": values}).filter(values > -np.inf))
-        return pa.concat_tables(found)
+    def best_in_blocks(low: pa.Table, high: pa.Table) -> Iterator[pa.Table]:
+        yield _best_peers(low, high, count)
+        if low is not high:
+            yield _best_peers(high, low, count)
 
     best_first = Window.partitionBy("isin").orderBy(F.desc("correlation"), "peer_isin")
     schema = {"isin": "string", "peer_isin": "string", "correlation": "double"}
     return (
-        _map_tiles(series, [], _block_count(series, block_size), best_in_tile, schema)
+        map_block_pairs(series, block_count(series, block_size), best_in_blocks, schema)
         .withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= count)
         .select("isin", "position", "peer_isin", "correlation")
@@ -81,23 +48,17 @@ def comovement_groups(
     """Each series' group: all that a chain of correlations of at least the threshold reaches.
 
     ``links`` counts a series' own such correlations. A tile returns one row per linked series,
-    however many links it has, so a large group of near copies costs no more than any other.
+    however many links it has, so a large group of near copies does not turn into all its pairs.
     """
 
-    def links_in_tile(tile: _Tile) -> pa.Table:
-        linked = tile.correlations >= threshold
-        sides = list(tile.sides())
-        isins = pa.concat_tables(own for own, _, _ in sides)["isin"]
-        counts = np.concatenate([linked.sum(axis=1), linked.sum(axis=0)][: len(sides)])
-        if tile.is_diagonal:
-            # A series stands on both sides of a diagonal tile; tie its two ends together.
-            np.fill_diagonal(linked, counts > 0)
-        anchors = np.concatenate(_bipartite_components(linked)[: len(sides)])
-        found = pa.table({"isin": isins, "anchor": isins.take(anchors), "links": counts})
-        return found.filter(counts > 0)
+    def links_in_blocks(low: pa.Table, high: pa.Table) -> Iterator[pa.Table]:
+        for left, right in _tiles(low, high):
+            linked = correlate(left, right) >= threshold
+            if linked.any():
+                yield _spanning_forest(left, right, np.triu(linked, 1) if left is right else linked)
 
     schema = {"isin": "string", "anchor": "string", "links": "bigint"}
-    forest = _map_tiles(series, [], _block_count(series, block_size), links_in_tile, schema)
+    forest = map_block_pairs(series, block_count(series, block_size), links_in_blocks, schema)
     forest = materialize(forest)
     link_counts = (
         series.select("isin", F.lit(0).alias("links"))
@@ -123,10 +84,10 @@ def correlated_pairs(
     In each of several bands, random hyperplanes cut the series into buckets of about
     ``bucket_size`` (Charikar, "Similarity Estimation Techniques from Rounding Algorithms", 2002).
     There are so many bands that a pair right at the threshold shares no bucket with a chance of
-    ``miss_rate``. A crowded bucket is tiled, not cut short. A pair is reported by the first band in
-    which it meets, so no copies need removing.
+    ``miss_rate``. A crowded bucket is cut into blocks, not cut short. A pair is reported by the
+    first band in which it meets, so no copies need removing.
     """
-    total, block_size = _measure(series, block_size)
+    total, block_size = measure(series, block_size)
     planes = max(2, math.ceil(math.log2(max(total, 1) / bucket_size)))
     same_bucket = (1 - math.acos(threshold) / math.pi) ** planes
     bands = math.ceil(math.log(miss_rate) / math.log1p(-same_bucket)) if same_bucket < 1 else 1
@@ -138,27 +99,20 @@ def correlated_pairs(
         above = (matrix @ normals > 0).reshape(-1, bands, planes)
         return as_lists(above @ (1 << np.arange(planes)))
 
-    def pairs_in_tile(tile: _Tile) -> pa.Table:
-        linked = tile.correlations >= threshold
-        left, right = np.nonzero(np.triu(linked) if tile.is_diagonal else linked)
-        left_buckets = as_matrix(tile.left["buckets"])
-        right_buckets = as_matrix(tile.right["buckets"])
-        for earlier_band in range(tile.left["band"][0].as_py()):
-            apart = left_buckets[left, earlier_band] != right_buckets[right, earlier_band]
-            left, right = left[apart], right[apart]
-        names = {"one": tile.left["isin"].take(left), "other": tile.right["isin"].take(right)}
-        return pa.table({**names, "correlation": tile.correlations[left, right]})
+    def pairs_in_blocks(low: pa.Table, high: pa.Table) -> Iterator[pa.Table]:
+        return (_first_met_pairs(left, right, threshold) for left, right in _tiles(low, high))
 
     bucket = ["band", "bucket"]
     hashed = series.withColumn("buckets", buckets("vector"))
     placed = hashed.select("*", F.posexplode("buckets").alias(*bucket))
     sizes = placed.groupBy(*bucket).count().where(F.col("count") > 1)
-    return _map_tiles(
+    return map_block_pairs(
         join_groups(placed, sizes, bucket, size="count"),
-        bucket,
-        F.ceil(F.col("count") / block_size),
-        pairs_in_tile,
+        # Most pairs of a crowded bucket are results, so its blocks are kept small.
+        F.ceil(F.col("count") / min(block_size, 4 * TILE_SIZE)),
+        pairs_in_blocks,
         {"one": "string", "other": "string", "correlation": "double"},
+        within=bucket,
     ).select(
         F.least("one", "other").alias("isin_a"),
         F.greatest("one", "other").alias("isin_b"),
@@ -166,61 +120,36 @@ def correlated_pairs(
     )
 
 
-def _measure(series: DataFrame, block_size: int | None) -> tuple[int, int]:
-    """The number of series, and how many make a block: as given, or as fit ``BLOCK_BYTES``."""
-    total, days = series.agg(F.count("*"), F.max(F.size("vector"))).first()
-    return total, block_size or BLOCK_BYTES // (8 * (days or 1))
-
-
-def _block_count(series: DataFrame, block_size: int | None) -> Column:
-    """Enough blocks to respect the size, and to give every core a few pairs of them."""
-    total, block_size = _measure(series, block_size)
-    cores = series.sparkSession.sparkContext.defaultParallelism
-    return F.lit(max(math.ceil(total / block_size), math.isqrt(8 * cores)))
-
-
-def _map_tiles(
-    series: DataFrame,
-    keys: Sequence[str],
-    blocks: Column,
-    compute: Callable[[_Tile], pa.Table],
-    schema: Schema,
-) -> DataFrame:
-    """Cut each group of series into ``blocks`` blocks, and compute on the tiles of every two."""
-
-    def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        members = pa.Table.from_batches(batches).sort_by("isin")
-        low, high = (_chunks(members.filter(pc.field("block") == block)) for block in key[-2:])
-        pairs = combinations_with_replacement(low, 2) if key[-2] == key[-1] else product(low, high)
-        for left, right in pairs:
-            yield from compute(_tile(left, right)).cast(arrow_schema(schema)).to_batches()
-
-    return (
-        series.withColumn("block", F.pmod(F.xxhash64("isin"), blocks))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumns(
-            {"low_block": F.least("block", "facing"), "high_block": F.greatest("block", "facing")}
-        )
-        .groupBy(*keys, "low_block", "high_block")
-        .applyInArrow(run, ddl(schema))
+def _best_peers(own: pa.Table, other: pa.Table, count: int) -> pa.Table:
+    """For each own series, the ``count`` most correlated in the other block."""
+    peers = np.empty((own.num_rows, count), dtype=np.int64)
+    values = np.empty((own.num_rows, count))
+    height = max(TILE_SIZE**2 // other.num_rows, 1)
+    for start in range(0, own.num_rows, height):
+        remaining = correlate(own.slice(start, height), other)
+        rows = np.arange(len(remaining))
+        if own is other:
+            remaining[rows, start + rows] = -np.inf
+        for rank in range(count):
+            best = remaining.argmax(axis=1)
+            peers[start + rows, rank], values[start + rows, rank] = best, remaining[rows, best]
+            remaining[rows, best] = -np.inf
+    found = np.nonzero(values > -np.inf)
+    names = {"isin": own["isin"].take(found[0]), "peer_isin": other["isin"].take(peers[found])}
+    return pa.table({**names, "correlation": values[found]})
+
+
+def _tiles(low: pa.Table, high: pa.Table) -> Iterator[tuple[pa.Table, pa.Table]]:
+    """Pairs of slices that cover two blocks. Of a block with itself, the upper triangle."""
+    lefts, rights = (
+        [block.slice(start, TILE_SIZE) for start in range(0, block.num_rows, TILE_SIZE)]
+        for block in (low, high)
     )
+    return combinations_with_replacement(lefts, 2) if low is high else product(lefts, rights)
 
 
-def _chunks(block: pa.Table) -> list[pa.Table]:
-    return [block.slice(start, TILE_SIZE) for start in range(0, block.num_rows, TILE_SIZE)]
-
-
-def _tile(left: pa.Table, right: pa.Table) -> _Tile:
-    correlations = as_matrix(left["vector"]) @ as_matrix(right["vector"]).T
-    # The last digits depend on a series' place in the tile, and must not break ties.
-    np.round(correlations, 12, out=correlations)
-    if left is right:
-        np.fill_diagonal(correlations, -np.inf)
-    return _Tile(left, right, correlations)
-
-
-def _bipartite_components(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each linked row and column of a boolean matrix: the first row of its component."""
+def _spanning_forest(left: pa.Table, right: pa.Table, linked: np.ndarray) -> pa.Table:
+    """Each linked series of a tile, its number of links, and one ``anchor`` for all it reaches."""
     row_anchors, column_anchors = (np.zeros(size, dtype=np.int64) for size in linked.shape)
     open_rows, open_columns = linked.any(axis=1), linked.any(axis=0)
     for anchor in np.flatnonzero(open_rows):
@@ -230,4 +159,22 @@ def _bipartite_components(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             columns = np.flatnonzero(linked[rows].any(axis=0) & open_columns)
             column_anchors[columns], open_columns[columns] = anchor, False
             rows = np.flatnonzero(linked[:, columns].any(axis=1) & open_rows)
-    return row_anchors, column_anchors
+    sides = ((left, row_anchors, linked.sum(axis=1)), (right, column_anchors, linked.sum(axis=0)))
+    forest = pa.concat_tables(
+        pa.table({"isin": side["isin"], "anchor": left["isin"].take(anchors), "links": links})
+        for side, anchors, links in sides
+    )
+    return forest.filter(forest["links"].to_numpy() > 0)
+
+
+def _first_met_pairs(left: pa.Table, right: pa.Table, threshold: float) -> pa.Table:
+    """A tile's correlated pairs, except those that shared a bucket in an earlier band."""
+    correlations = correlate(left, right)
+    linked = correlations >= threshold
+    rows, columns = np.nonzero(np.triu(linked, 1) if left is right else linked)
+    left_buckets, right_buckets = as_matrix(left["buckets"]), as_matrix(right["buckets"])
+    for earlier_band in range(left["band"][0].as_py()):
+        apart = left_buckets[rows, earlier_band] != right_buckets[columns, earlier_band]
+        rows, columns = rows[apart], columns[apart]
+    names = {"one": left["isin"].take(rows), "other": right["isin"].take(columns)}
+    return pa.table({**names, "correlation": correlations[rows, columns]})

@@ -86,7 +86,7 @@ def market_factor_loadings(series: DataFrame) -> DataFrame:
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """An Arrow column of equally long lists as the rows of a matrix."""
     if isinstance(lists, pa.ChunkedArray):
-        lists = lists.combine_chunks()
+        lists = lists.chunk(0) if lists.num_chunks == 1 else lists.combine_chunks()
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
