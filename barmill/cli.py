@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from barmill import plans, schemas, workdays
@@ -66,7 +67,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             if getattr(args, "date", None):
                 args.settings = replace(args.settings, report_date=args.date)
         result = args.command(SparkSession.getActiveSession() or build_session(), args)
-    except BarmillError as error:
+    except (BarmillError, AnalysisException) as error:
         print(f"barmill: {error}", file=sys.stderr)
         return 1
     if args.save:

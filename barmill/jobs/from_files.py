@@ -1,5 +1,6 @@
 """Report jobs that read the source folder's CSV files."""
 
+import logging
 from collections.abc import Collection
 from dataclasses import replace
 from datetime import date
@@ -20,6 +21,8 @@ from barmill.sources.json_export import JsonExport
 from barmill.sources.partitioned import distinct_values
 from barmill.sources.source_folder import SourceFolder
 
+_log = logging.getLogger(__name__)
+
 
 def run_daily_report(spark: SparkSession, settings: JobSettings) -> DataFrame:
     """Return the stored report of the settings' date, making and publishing it if need be.
@@ -69,20 +72,24 @@ def answer_requests(requests: DataFrame, settings: JobSettings, export_path: str
 
 
 def run_close_to_close(
-    spark: SparkSession, settings: JobSettings, start: date, end: date
+    spark: SparkSession,
+    settings: JobSettings,
+    start: date,
+    end: date,
+    prefix: str = "close_to_close/",
 ) -> DataFrame:
     """Store and return the close-to-close report from ``start`` on.
 
     It reads the workdays' files through ``end``, always tolerantly, and has no use for tickers, so
-    a bar without one counts. The dates are replaced on every run and no ledger is kept: give this
-    job a prefix of its own.
+    a bar without one counts. The dates are replaced on every run and no ledger is kept. They go
+    under their own ``prefix`` in the target, so that they are never served as daily reports.
     """
     columns = settings.source.columns
     selected = tuple(name for name in columns.selected if name != FEED_HEADERS["mnemonic"])
     columns = replace(columns, selected=selected)
     tolerant = replace(settings.source, strict=False, skip_unreadable=True, columns=columns)
     days = workdays.workdays_between(workdays.previous_workday(start), end)
-    target = Target(spark, settings.target)
+    target = Target(spark, replace(settings.target, prefix=prefix))
     written = target.write(close_to_close_report(SourceFolder(spark, tolerant).bars(days), start))
     return target.store.with_stored_names(target.store.read(written))
 
@@ -92,8 +99,11 @@ def _publish(source: SourceFolder, target: Target, days: Collection[date]) -> se
         return set()
     bars = source.bars(workdays.with_baselines(days))
     try:
-        return target.publish(report_from_files(bars, days))
+        written = target.publish(report_from_files(bars, days))
     except SparkRuntimeException as error:
         if error.getCondition() != "USER_RAISED_EXCEPTION":
             raise
         raise SourceFormatError(error.getMessageParameters()["errorMessage"]) from error
+    if empty := sorted(set(days) - written):
+        _log.warning("no complete bars in %s for %s", source.settings.root, list(map(str, empty)))
+    return written

@@ -28,9 +28,14 @@ def any_of(names: Iterable[object]) -> str:
 
 def load_if_present(spark: SparkSession, reader: DataFrameReader, glob: str) -> DataFrame | None:
     """What the reader finds under the glob, or None if nothing matches."""
-    # By default Spark starts a listing task for every folder, however few cores there are.
     cores = spark.sparkContext.defaultParallelism
-    with sql_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+    listing = {
+        # By default Spark starts a listing task for every folder, however few cores there are.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        # Otherwise Spark looks for a stream's log inside the glob, and warns with a stack trace.
+        "spark.sql.streaming.fileStreamSink.ignoreMetadata": "true",
+    }
+    with sql_defaults(spark, listing):
         try:
             return reader.load(glob) if _matches(spark, glob) else None
         except AnalysisException as error:

@@ -63,6 +63,11 @@ def test_an_error_gives_a_message_and_a_status(tmp_path, capsys):
     assert "lacks the setting 'report_date'" in capsys.readouterr().err
 
 
+def test_a_wrong_path_gives_a_message_and_a_status(spark, tmp_path, capsys):
+    assert main(["query", "daily_report", "--data", str(tmp_path)]) == 1
+    assert "minute_bars.parquet" in capsys.readouterr().err
+
+
 def test_a_tour_of_every_command(spark, tmp_path, capsys):
     for day in (FRIDAY, MONDAY):
         write_file(tmp_path, f"source/{day}_bars_09.csv", HEADER, line("FILED", day), line("", day))

@@ -187,7 +187,7 @@ def test_close_to_close_is_tolerant_needs_no_ticker_and_keeps_no_ledger(
     write_file(source, f"{TUESDAY}/plain.csv", *without_ticker)
     report = run_close_to_close(spark, settings, MONDAY, WEDNESDAY)
     assert changes(report) == {MONDAY: 10.0, TUESDAY: 100.0}
-    assert not (target / "meta.csv").exists()
+    assert [path.name for path in target.iterdir()] == ["close_to_close"]
 
 
 def test_ingest_keeps_or_quarantines_every_record_and_can_be_repeated(
