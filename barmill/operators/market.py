@@ -7,6 +7,7 @@ from barmill.functions.calendar import is_workday
 from barmill.operators.bars import complete_bars, has_turnover, turnover
 from barmill.operators.risk import market_changes, usable_changes
 from barmill.operators.skew import value_at_rank, with_running_totals
+from barmill.session import materialize
 
 
 def turnover_rollup(bars: DataFrame) -> DataFrame:
@@ -50,8 +51,10 @@ def liquidity_ranking(bars: DataFrame) -> DataFrame:
         .groupBy(F.trunc("trade_date", "month").alias("month_start"), "currency", "isin")
         .agg(F.sum("turnover").alias("turnover"), F.count("*").alias("trading_days"))
     )
+    # A sum that is computed again after a lost executor could differ in its last digit, and so
+    # fall into another range of the ranking.
     ranked = with_running_totals(
-        months.withColumn("securities", F.lit(1)),
+        materialize(months).withColumn("securities", F.lit(1)),
         market,
         [F.desc("turnover"), "isin"],
         ["securities", "turnover"],

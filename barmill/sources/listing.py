@@ -4,10 +4,8 @@ As everywhere in Spark, names that start with an underscore or a dot are markers
 output, and are not listed.
 """
 
-from urllib.parse import unquote
-
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.functions.clock import from_instant
@@ -19,35 +17,22 @@ from barmill.sources import filesystem
 def list_files(
     spark: SparkSession, root: str, glob: str = "*", with_zero_byte_files: bool = False
 ) -> DataFrame:
-    """Key, size and UTC time of the files at or below whatever matches the glob inside ``root``."""
+    """Key, size and UTC time of the files at or below whatever matches the glob inside ``root``.
+
+    A scan has no row for a zero-byte file. Spark's file index knows its name, but not its time.
+    """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     scan = filesystem.load_if_present(spark, reader, f"{filesystem.escape_glob(root)}/{glob}")
     if scan is None:
         return filesystem.empty_frame(spark, OBJECT_LISTING)
+    folder_path = filesystem.absolute_path(spark, root)
     files = scan.select(
-        F.col("_metadata.file_path").alias("uri"),
+        key_below(F.col("_metadata.file_path"), folder_path).alias("object_key"),
         F.col("length").alias("size_bytes"),
-        F.unix_millis("modificationTime").alias("millis"),
+        from_instant(F.col("modificationTime")).alias("last_modified"),
     )
-    if with_zero_byte_files:
-        files = files.unionByName(_zero_byte_files(scan.inputFiles(), files))
-    return files.select(
-        key_below(F.col("uri"), filesystem.absolute_path(spark, root)).alias("object_key"),
-        "size_bytes",
-        from_instant(F.timestamp_millis("millis")).alias("last_modified"),
-    )
-
-
-def _zero_byte_files(indexed_uris: list[str], scanned: DataFrame) -> DataFrame:
-    """A scan has no row for a zero-byte file, although Spark's file index knows its name."""
-    spark = scanned.sparkSession
-    indexed = spark.createDataFrame(pa.table({"uri": pa.array(indexed_uris, pa.string())}))
-    unscanned = indexed.join(scanned, _path(indexed["uri"]) == _path(scanned["uri"]), "left_anti")
-    uris = [row.uri for row in unscanned.collect()]
-    times = [filesystem.modified_millis(spark, unquote(uri)) for uri in uris]
-    found = pa.table({"uri": pa.array(uris, pa.string()), "millis": pa.array(times, pa.int64())})
-    return spark.createDataFrame(found).withColumn("size_bytes", F.lit(0).cast("bigint"))
-
-
-def _path(uri: Column) -> Column:
-    return key_below(uri, "/")
+    if not with_zero_byte_files:
+        return files
+    indexed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    keys = indexed.select(key_below(F.col("uri"), folder_path).alias("object_key"))
+    return keys.join(files, "object_key", "left").fillna(0, subset="size_bytes")

@@ -12,7 +12,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barmill.functions.keys import source_key_date
+from barmill.functions.clock import from_instant
+from barmill.functions.keys import source_key_date, source_key_hour
 from barmill.operators.deliveries import day_completeness
 from barmill.schemas import DESCRIBED_BAR, FEED_HEADERS
 from barmill.session import materialize
@@ -124,7 +125,18 @@ class SourceFolder:
 
     def completeness(self) -> DataFrame:
         """Which of each workday's 24 hourly files have landed; see ``day_completeness``."""
-        return day_completeness(self.audit().withColumn("zero_bytes", F.col("size_bytes") == 0))
+        hourly = self.audit().where(source_key_hour(F.col("object_key")).isNotNull())
+        hourly = materialize(hourly.withColumn("zero_bytes", F.col("size_bytes") == 0))
+        # The listing has no time for a zero-byte file. The calendar bounds how many are hourly.
+        times = [
+            (key, filesystem.modified_millis(self.spark, f"{self.settings.root}/{key}"))
+            for key in distinct_values(hourly.where("zero_bytes"), "object_key")
+        ]
+        looked_up = self.spark.createDataFrame(times, "object_key string, millis bigint")
+        landed = F.coalesce("last_modified", from_instant(F.timestamp_millis("millis")))
+        return day_completeness(
+            hourly.join(looked_up, "object_key", "left").withColumn("last_modified", landed)
+        )
 
     def line_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The lines of newly landed files as a stream; ``parse`` reads each of its batches."""

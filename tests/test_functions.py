@@ -1,4 +1,4 @@
-"""Column expressions against plain Python."""
+"""Column expressions against plain Python. Identifiers and broken texts are made up for them."""
 
 from datetime import date, datetime
 
