@@ -49,10 +49,13 @@ _ARGUMENTS = {
     "--to": {"required": True, "help": "the folder that the job writes to"},
     "--output": {"help": "where a query keeps the table or model that it stores"},
     "--every": {"help": "keep polling at this interval, such as '1 minute', instead of ending"},
+    "--batch-files": {"type": int, "help": "the most files in one batch (default: all new ones)"},
     "--save": {"help": "also write the result as Parquet to this new path"},
     "--show": {"type": int, "default": 5, "help": "how many result rows to print (default: 5)"},
 }
 
+_STREAM_ARGUMENTS = ("--to", "--every", "--batch-files")
+
 _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
 
 
@@ -225,30 +228,35 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     return query(spark, args.data, output=args.output)
 
 
-@_command("stream", "job", "--bars", "--to", "--every")
+@_command("stream", "job", "--bars", *_STREAM_ARGUMENTS)
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep a table current from the Parquet files of bars that land in a folder."""
-    bars = parquet_stream(spark, args.bars, schemas.MINUTE_BARS)
+    bars = parquet_stream(spark, args.bars, schemas.MINUTE_BARS, args.batch_files)
     return _run_stream(_BAR_STREAMS[args.job](spark, args.to), args, bars)
 
 
-@_command("stream-files", "--settings", "--to", "--every")
+@_command("stream-files", "--settings", *_STREAM_ARGUMENTS)
 def _stream_files(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep the daily roll-up current as CSV files land in the source folder."""
     source = _source(spark, args)
-    return _run_stream(daily.SourceRollupStream(source, args.to), args, source.line_stream())
+    lines = source.line_stream(args.batch_files)
+    return _run_stream(daily.SourceRollupStream(source, args.to), args, lines)
 
 
-@_command("stream-alerts", "--bars", "--opens", "--to", "--every")
+@_command("stream-alerts", "--bars", "--opens", *_STREAM_ARGUMENTS)
 def _stream_alerts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Alert once a day when a security is five percent away from its previous workday's open."""
-    job = first_sightings.MoveAlertStream(spark, args.to, args.opens)
-    return _run_stream(job, args, parquet_stream(spark, args.bars, schemas.MINUTE_BARS))
+    bars = parquet_stream(spark, args.bars, schemas.MINUTE_BARS, args.batch_files)
+    return _run_stream(first_sightings.MoveAlertStream(spark, args.to, args.opens), args, bars)
 
 
-@_command("stream-notices", "--settings", "--requests", "--runs", "--to", "--every")
+@_command("stream-notices", "--settings", "--requests", "--runs", *_STREAM_ARGUMENTS)
 def _stream_notices(spark: SparkSession, args: Namespace) -> DataFrame:
     """Tell callers when a report is published within a day of their request."""
-    job = notices.ReportNoticeStream(spark, args.to, args.settings.report_date)
-    requests = parquet_stream(spark, args.requests, schemas.REPORT_REQUESTS)
-    return _run_stream(job, args, requests, parquet_stream(spark, args.runs, schemas.LEDGER))
+    default, patterns = args.settings.report_date, args.settings.request_patterns
+    return _run_stream(
+        notices.ReportNoticeStream(spark, args.to, default, patterns),
+        args,
+        parquet_stream(spark, args.requests, schemas.REPORT_REQUESTS, args.batch_files),
+        parquet_stream(spark, args.runs, schemas.LEDGER, args.batch_files),
+    )

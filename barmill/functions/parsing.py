@@ -1,5 +1,7 @@
 """Text to typed values. Text that does not parse gives null, never an error."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -77,15 +79,17 @@ def parse_as(text: Column, sql_type: str) -> Column:
     return parsers[sql_type](text)
 
 
-def parse_requested_date(text: Column) -> Column:
+def parse_requested_date(text: Column, more_patterns: Sequence[str] = ()) -> Column:
     """The date that a caller typed, from the year 1 on, with any spaces around it.
 
     Accepted are 2021-09-14, 2021-09-14T08:30:00, 20210914, 2021.09.14, 09-14-2021 and 14 Sep 2021.
+    After these, ``more_patterns`` are tried: Spark date patterns, such as ``MM/dd/yyyy``.
     """
     readings = []
     for form, pattern in _REQUEST_FORMS:
         shape = rf"^ *+{form} *+\z"
         reading = F.try_to_date(F.regexp_extract(text, shape, 1), pattern)
         readings.append(F.when(text.rlike(shape), reading))
+    readings += [F.try_to_date(F.trim(text), pattern) for pattern in more_patterns]
     year_zero = text.rlike(r"^ *+0000|[- ]0000 *+\z")
     return F.when(~year_zero, F.coalesce(*readings))

@@ -58,9 +58,8 @@ def answer_requests(requests: DataFrame, settings: JobSettings, export_path: str
     spark = requests.sparkSession
     source, target = SourceFolder(spark, settings.source), Target(spark, settings.target)
     export = JsonExport(spark, export_path, settings.target.columns)
-    resolved = materialize(
-        resolve_requests(requests.select("request_id", "date_text"), settings.report_date)
-    )
+    texts = requests.select("request_id", "date_text")
+    resolved = materialize(resolve_requests(texts, settings.report_date, settings.request_patterns))
     # Callers can type any date; only those that can have a report are brought to Python.
     recorded, computable = target.ledger.recorded(), workdays.with_dependents(source.dates())
     wanted = distinct_values(resolved.where(on_dates("date", recorded | computable)), "date")

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from barmill.functions import keys
 from barmill.functions.calendar import previous_workday, workdays_between
+from barmill.functions.parsing import header_fields
 from barmill.operators.skew import join_groups, with_group_aggregates
+from barmill.schemas import CORE_BAR, FEED_HEADERS
 
 
 def file_record_counts(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -18,6 +20,7 @@ def file_record_counts(files: DataFrame, lines: DataFrame) -> DataFrame:
     return files.join(counts, "object_key", "left").select(
         "object_key",
         "last_modified",
+        "header_line",
         F.isnull("header_line").alias("zero_bytes"),
         F.zeroifnull("records").alias("records"),
     )
@@ -56,6 +59,30 @@ def day_completeness(files: DataFrame) -> DataFrame:
     )
 
 
+def layout_drift(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each header that dated files have used: when, for how many records, and what it is lacking.
+
+    ``lacking`` joins the core names that it does not have. Unless that is empty, a tolerant report
+    passes over all those records without a word.
+    """
+    day = F.col("file_date")
+    core_names = F.lit([FEED_HEADERS[name] for name in CORE_BAR])
+    lacking = F.array_except(core_names, header_fields(F.col("header_line")))
+    return (
+        file_record_counts(files, lines)
+        .withColumn("file_date", keys.source_key_date(F.col("object_key")))
+        .dropna(subset=["header_line", "file_date"])
+        .groupBy("header_line")
+        .agg(
+            F.min(day).alias("first_date"),
+            F.max(day).alias("last_date"),
+            F.count("*").alias("files"),
+            F.sum("records").alias("records"),
+        )
+        .withColumn("lacking", F.array_join(lacking, ","))
+    )
+
+
 def resent_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     """The dated files that repeat records of an earlier file, which a report then counts twice.
 

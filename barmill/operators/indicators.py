@@ -8,7 +8,7 @@ from barmill.functions.prices import pct_change
 from barmill.operators.histories import map_histories
 from barmill.operators.rollup import daily_ohlcv, daily_volumes
 
-_SECURITY_DAY = {"isin": "string", "date": "date"}
+_KEY = {"isin": "string", "date": "date"}
 
 
 def priced_days(bars: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def moving_average_bands(bars: DataFrame) -> DataFrame:
 
     middle, width = over_last(20, F.avg(close)), 2 * over_last(20, F.stddev_pop(close))
     return priced_days(bars).select(
-        *_SECURITY_DAY,
+        *_KEY,
         close,
         over_last(5, F.avg(close)).alias("sma_5"),
         middle.alias("sma_20"),
@@ -90,7 +90,7 @@ def volume_spikes(
         )
         .where((days >= min_history) & (total > 0) & (exact_volume * days > total * multiple))
         .select(
-            *_SECURITY_DAY,
+            *_KEY,
             "traded_volume",
             days,
             mean.alias("mean_volume"),
@@ -109,8 +109,8 @@ def ema_macd(bars: DataFrame) -> DataFrame:
         days["signal"] = _exponential_average(days, "macd", 2 / (9 + 1))
         return days
 
-    schema = _SECURITY_DAY | dict.fromkeys(["ema_12", "ema_26", "macd", "signal"], "double")
-    return map_histories(priced_days(bars).select(*_SECURITY_DAY, "closing_price"), compute, schema)
+    schema = _KEY | dict.fromkeys(["ema_12", "ema_26", "macd", "signal"], "double")
+    return map_histories(priced_days(bars).select(*_KEY, "closing_price"), compute, schema)
 
 
 def rsi_atr(bars: DataFrame, period: int = 14) -> DataFrame:
@@ -135,7 +135,7 @@ def rsi_atr(bars: DataFrame, period: int = 14) -> DataFrame:
         .withColumn("previous", F.lag(close).over(history))
         .where(previous.isNotNull())
         .withColumns(seeded)
-        .select(*_SECURITY_DAY, *moves)
+        .select(*_KEY, *moves)
         .dropna()
     )
 
@@ -145,7 +145,7 @@ def rsi_atr(bars: DataFrame, period: int = 14) -> DataFrame:
         )
         return days.assign(rsi=100 * gain / (gain + loss), atr=true_range)
 
-    return map_histories(changes, compute, _SECURITY_DAY | {"rsi": "double", "atr": "double"})
+    return map_histories(changes, compute, _KEY | {"rsi": "double", "atr": "double"})
 
 
 def _exponential_average(days: pd.DataFrame, column: str, weight: float) -> pd.Series:

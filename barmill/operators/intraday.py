@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from barmill.functions.clock import epoch_second_of, floor_to, moment
 from barmill.operators.bars import timed_bars
-from barmill.operators.rollup import SECURITY_DAY, chain_rollups, intraday_rollups
-from barmill.schemas import OHLCV
+from barmill.operators.rollup import chain_rollups, intraday_rollups
+from barmill.schemas import OHLCV, SECURITY_DAY
 
 
 def resample(bars: DataFrame, widths: Sequence[int] = (5, 15, 60)) -> DataFrame:

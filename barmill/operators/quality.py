@@ -10,13 +10,12 @@ from barmill.functions.clock import SECONDS_PER_DAY, epoch_second_of, epoch_seco
 from barmill.functions.isin import has_isin_format, is_valid_isin, tidy_isin
 from barmill.operators.bars import complete_bars, missing_columns, timed_bars
 from barmill.operators.skew import join_groups, value_at_rank, with_running_totals
-from barmill.schemas import CORE_BAR
+from barmill.schemas import CORE_BAR, SECURITY_DAY
 from barmill.session import materialize
 
 # Candidate times for the daily run: that evening, at midnight, next morning, and days later.
 RUN_HOURS = (18, 24, 30, 72, 168)
 
-_SECURITY_DAY = ["isin", "trade_date"]
 _PRICES = ["start_price", "end_price", "min_price", "max_price"]
 
 
@@ -60,7 +59,7 @@ def repeated_bar_impact(bars: DataFrame) -> DataFrame:
     differ = F.greatest(*(F.min(name) != F.max(name) for name in [*_PRICES, "traded_volume"]))
     return (
         complete_bars(bars)
-        .groupBy(*_SECURITY_DAY, "bar_time")
+        .groupBy(*SECURITY_DAY, "bar_time")
         .agg(
             (F.count("*") > 1).alias("repeated"),
             differ.alias("conflicting"),
@@ -115,9 +114,9 @@ def run_time_coverage(bars: DataFrame, hours: Sequence[int] = RUN_HOURS) -> Data
     arrived = F.col("arrived")
     return (
         complete_bars(bars)
-        .groupBy(*_SECURITY_DAY, "arrived_at")
+        .groupBy(*SECURITY_DAY, "arrived_at")
         .count()
-        .groupBy(*_SECURITY_DAY)
+        .groupBy(*SECURITY_DAY)
         .agg(
             F.sum("count").alias("bars"),
             F.array(*(F.sum(ok.cast("int") * F.col("count")) for ok in in_time)).alias("by_hour"),
@@ -144,18 +143,18 @@ def price_outliers(bars: DataFrame, factor: float = 2.0, min_bars: int = 3) -> D
     a cheap first pass spares nearly all days the sort.
     """
     price, median = F.col("start_price"), F.col("median_price")
-    prints = complete_bars(bars).select(*_SECURITY_DAY, "bar_time", "start_price")
+    prints = complete_bars(bars).select(*SECURITY_DAY, "bar_time", "start_price")
     suspect_days = (
-        prints.groupBy(*_SECURITY_DAY)
+        prints.groupBy(*SECURITY_DAY)
         .agg(F.count("*").alias("bars"), (F.max(price) > F.min(price) * factor).alias("spread"))
         .where(F.col("spread") & (F.col("bars") >= min_bars))
     )
-    suspects = join_groups(prints, suspect_days, _SECURITY_DAY, size="bars")
+    suspects = join_groups(prints, suspect_days, SECURITY_DAY, size="bars")
     suspects = materialize(suspects.select(*prints.columns))
-    histogram = suspects.groupBy(*_SECURITY_DAY, price).agg(F.count("*").alias("bars"))
+    histogram = suspects.groupBy(*SECURITY_DAY, price).agg(F.count("*").alias("bars"))
     medians = (
-        with_running_totals(histogram, _SECURITY_DAY, [price], ["bars"])
-        .groupBy(*_SECURITY_DAY)
+        with_running_totals(histogram, SECURITY_DAY, [price], ["bars"])
+        .groupBy(*SECURITY_DAY)
         .agg(
             F.sum("bars").alias("bars"),
             value_at_rank("start_price", "bars", F.col("bars_total") / 2).alias("median_price"),
@@ -163,7 +162,7 @@ def price_outliers(bars: DataFrame, factor: float = 2.0, min_bars: int = 3) -> D
         .where(median > 0)
     )
     return (
-        join_groups(suspects, medians, _SECURITY_DAY, size="bars")
+        join_groups(suspects, medians, SECURITY_DAY, size="bars")
         .where(~price.between(median / factor, median * factor))
         .drop("bars")
     )
@@ -198,7 +197,7 @@ def missing_trading_days(bars: DataFrame) -> DataFrame:
 
     A market day is a workday on which any security traded.
     """
-    traded = complete_bars(bars).where(is_workday(F.col("trade_date"))).select(*_SECURITY_DAY)
+    traded = complete_bars(bars).where(is_workday(F.col("trade_date"))).select(*SECURITY_DAY)
     traded = materialize(traded.distinct())
     # One row per date: the calendar bounds both this window and the broadcast.
     by_date = Window.orderBy("trade_date")

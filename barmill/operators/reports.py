@@ -15,8 +15,8 @@ from barmill import workdays
 from barmill.functions.calendar import is_workday, on_dates, previous_workday, workday_number
 from barmill.functions.prices import pct_change, round_cents
 from barmill.functions.ticks import tick
-from barmill.operators.rollup import SECURITY_DAY, chain_rollups, daily_ohlcv, partial_rollups
-from barmill.schemas import OHLCV, REPORT
+from barmill.operators.rollup import chain_rollups, daily_ohlcv, partial_rollups
+from barmill.schemas import OHLCV, REPORT, SECURITY_DAY
 
 _ROUNDED = [name for name, sql_type in REPORT.items() if sql_type == "double"]
 

@@ -4,6 +4,7 @@ Most requests ask for the same few dates. Tables with one row per date are there
 them; the calendar bounds their size, and the popular dates never meet in one task.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,19 +13,23 @@ from pyspark.sql import functions as F
 from barmill.functions.parsing import parse_requested_date
 
 
-def with_report_date(requests: DataFrame, default: date) -> DataFrame:
+def with_report_date(
+    requests: DataFrame, default: date, more_patterns: Sequence[str] = ()
+) -> DataFrame:
     """Replace ``date_text`` by ``date`` and ``used_default``, true for absent or unusable text."""
     parsed = F.col("parsed")
     return (
-        requests.withColumn("parsed", parse_requested_date(F.col("date_text")))
+        requests.withColumn("parsed", parse_requested_date(F.col("date_text"), more_patterns))
         .withColumns({"date": F.coalesce(parsed, F.lit(default)), "used_default": parsed.isNull()})
         .drop("parsed", "date_text")
     )
 
 
-def resolve_requests(requests: DataFrame, default: date) -> DataFrame:
+def resolve_requests(
+    requests: DataFrame, default: date, more_patterns: Sequence[str] = ()
+) -> DataFrame:
     """Each request once, however often it was logged, with the date that it asks for."""
-    return with_report_date(requests, default).distinct()
+    return with_report_date(requests, default, more_patterns).distinct()
 
 
 def date_status(resolved: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -56,6 +61,39 @@ def cache_hits(resolved: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def caller_usage(resolved: DataFrame) -> DataFrame:
+    """For each known caller and day: its requests, those that fell back, and its busiest minute."""
+    asked = F.col("requested_at")
+    return (
+        resolved.dropna(subset="caller_id")
+        .withColumn("request_day", asked.cast("date"))
+        .groupBy("caller_id", "request_day", F.hour(asked), F.minute(asked))
+        .agg(F.count("*").alias("requests"), F.count_if("used_default").alias("defaulted"))
+        .groupBy("caller_id", "request_day")
+        .agg(
+            F.sum("requests").alias("requests"),
+            F.sum("defaulted").alias("defaulted"),
+            F.max("requests").alias("peak_per_minute"),
+        )
+    )
+
+
+def unparsed_shapes(requests: DataFrame) -> DataFrame:
+    """The typed texts that are no date, by ``shape``: 9 for a digit and ``a`` for a word.
+
+    Their callers silently got the default date, so a common shape deserves a pattern of its own.
+    """
+    text = F.col("date_text")
+    shape = F.regexp_replace(F.regexp_replace(text, "[A-Za-z]+", "a"), "[0-9]", "9")
+    return (
+        requests.where(text.isNotNull() & parse_requested_date(text).isNull())
+        .select("request_id", text)
+        .distinct()
+        .groupBy(shape.alias("shape"))
+        .agg(F.count("*").alias("requests"), F.min(text).alias("example"))
+    )
+
+
 def with_report_summary(resolved: DataFrame, reports: DataFrame) -> DataFrame:
     """Each request with the rows, volume and risers of its date's report; zeros if it has none."""
     figures = {

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from barmill.functions.ticks import pack, tick, unpack
 from barmill.operators.bars import complete_bars
 from barmill.operators.skew import join_groups
-
-SECURITY_DAY = ("isin", "trade_date")
+from barmill.schemas import SECURITY_DAY
 
 
 def daily_ohlcv(bars: DataFrame, **sums: Column) -> DataFrame:

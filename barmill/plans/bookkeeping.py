@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barmill.jobs.target import Target
 from barmill.operators import bookkeeping, deliveries
 from barmill.plans.definitions import COMPLETE_BARS_SQL, previous_workday_sql
+from barmill.schemas import CORE_BAR, FEED_HEADERS
 from barmill.session import scratch_folder
 from barmill.settings import TargetSettings
 from barmill.sources import tables
@@ -110,6 +111,25 @@ SELECT date, (count(*) FILTER (present))::INT AS hours_present,
 FROM landed GROUP BY date"""
 
 
+def source_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The header layouts of the source files, to notice a changed feed before reports thin out."""
+    files, lines = tables.source_files(spark, data_dir), tables.source_lines(spark, data_dir)
+    return deliveries.layout_drift(files, lines)
+
+
+SOURCE_LAYOUT_DRIFT_SQL = rf"""
+WITH dated AS (
+    SELECT *, try_cast(regexp_extract(object_key, '^\d\d\d\d-\d\d-\d\d') AS DATE) AS date
+    FROM source_files WHERE header_line IS NOT NULL AND date IS NOT NULL
+)
+SELECT header_line, min(date) AS first_date, max(date) AS last_date,
+    count(DISTINCT object_key) AS files, count(*) FILTER (trim(line_text, ' ') <> '') AS records,
+    array_to_string([name FOR name IN {[FEED_HEADERS[name] for name in CORE_BAR]}
+        IF NOT regexp_matches(ltrim(header_line, chr(65279)), '(^|,)"?' || name || '"?(,|$)')], ',')
+        AS lacking
+FROM dated LEFT JOIN source_lines USING (object_key) GROUP BY header_line"""
+
+
 def resent_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source files that repeat an earlier file's records, and so inflate reported volumes."""
     files, lines = tables.source_files(spark, data_dir), tables.source_lines(spark, data_dir)

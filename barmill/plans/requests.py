@@ -72,3 +72,32 @@ SELECT requested_at::DATE AS request_day, count(*) AS requests, count(*) FILTER
     hits / requests AS hit_rate, count(DISTINCT caller_id) AS callers,
     count(DISTINCT date) FILTER (NOT hit) AS missed_dates
 FROM judged GROUP BY 1"""
+
+
+def caller_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How hard each caller uses the service each day, to set limits and to find broken clients."""
+    resolved = requests.resolve_requests(report_requests(spark, data_dir), DEFAULT_REPORT_DATE)
+    return requests.caller_usage(resolved)
+
+
+CALLER_USAGE_SQL = f"""
+WITH paced AS (
+    SELECT *, count(*) OVER (PARTITION BY caller_id, date_trunc('minute', requested_at)) AS pace
+    FROM {RESOLVED_REQUESTS_SQL} WHERE caller_id IS NOT NULL
+)
+SELECT caller_id, requested_at::DATE AS request_day, count(*) AS requests,
+    count(*) FILTER (used_default) AS defaulted, max(pace) AS peak_per_minute
+FROM paced GROUP BY 1, 2"""
+
+
+def unparsed_request_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings of dates that callers use in vain, to choose which ones to accept next."""
+    return requests.unparsed_shapes(report_requests(spark, data_dir))
+
+
+UNPARSED_REQUEST_SHAPES_SQL = f"""
+SELECT regexp_replace(translate(date_text, '012345678', '999999999'), '[A-Za-z]+', 'a', 'g')
+        AS shape,
+    count(DISTINCT request_id) AS requests, min(date_text) AS example
+FROM report_requests JOIN {RESOLVED_REQUESTS_SQL} USING (request_id)
+WHERE used_default AND date_text IS NOT NULL GROUP BY 1"""

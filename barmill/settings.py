@@ -101,11 +101,16 @@ class TargetSettings:
 
 @dataclass(frozen=True)
 class JobSettings:
-    """All that a report job needs. ``report_date`` is also the default date of requests."""
+    """All that a report job needs.
+
+    ``report_date`` is also the default date of requests. ``request_patterns`` are Spark date
+    patterns for the spellings that requests may use beside the built-in ones.
+    """
 
     report_date: date
     source: SourceSettings
     target: TargetSettings
+    request_patterns: tuple[str, ...] = ()
 
 
 def load_settings(path: str | Path) -> JobSettings:
@@ -121,6 +126,7 @@ def load_settings(path: str | Path) -> JobSettings:
         if isinstance(values["report_date"], str):
             values["report_date"] = datetime.strptime(values["report_date"], date_format).date()
         return JobSettings(
+            request_patterns=tuple(values.pop("request_patterns", ())),
             source=SourceSettings(columns=InputColumns(**inputs), **source),
             target=TargetSettings(columns=OutputColumns(**outputs), **target),
             **values,

@@ -11,6 +11,7 @@ from contextlib import closing
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from barmill.schemas import Schema
 from barmill.session import sql_defaults
@@ -44,6 +45,15 @@ def load_if_present(spark: SparkSession, reader: DataFrameReader, glob: str) ->
             raise
 
 
+def watcher(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
+    """A stream reader for the files that land at any depth, oldest first."""
+    # A file that is copied in with an old timestamp must still be picked up.
+    reader = spark.readStream.options(recursiveFileLookup="true", maxFileAge="36500d")
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    return reader
+
+
 def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     """No rows, with the given columns. The optimizer drops it from unions and joins."""
     columns = (F.lit(None).cast(sql_type).alias(name) for name, sql_type in schema.items())

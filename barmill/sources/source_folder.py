@@ -140,11 +140,7 @@ class SourceFolder:
 
     def line_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The lines of newly landed files as a stream; ``parse`` reads each of its batches."""
-        reader = self.spark.readStream.options(**self._options)
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        # A file that is copied in with an old timestamp must still be picked up.
-        reader = reader.option("maxFileAge", "36500d")
+        reader = filesystem.watcher(self.spark, max_files_per_batch).options(**self._options)
         return file_lines(reader.text(f"{self._glob_root}/{_ANY_DATE}"), self.settings.encoding)
 
     def parse(self, lines: DataFrame, header_names: Mapping[str, str] | None = None) -> HeadedCsv:

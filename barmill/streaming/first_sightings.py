@@ -15,7 +15,7 @@ from barmill.functions.calendar import on_dates, previous_workday
 from barmill.functions.prices import pct_change
 from barmill.operators.bars import complete_bars
 from barmill.operators.skew import join_groups
-from barmill.schemas import CORE_BAR, DELIVERED_BAR, Schema
+from barmill.schemas import CORE_BAR, DELIVERED_BAR, SECURITY_DAY, Schema
 from barmill.sources.partitioned import PartitionedTable, distinct_values
 from barmill.streaming.job import StreamJob, for_each_update
 
@@ -29,8 +29,6 @@ MOVE_ALERT = {
     "arrived_at": "timestamp_ntz",
 }
 
-_SECURITY_DAY = ["isin", "trade_date"]
-
 
 class _SightingLog:
     """An append-only table by ``trade_date`` and ``batch``. A repeated batch replaces itself."""
@@ -83,10 +81,10 @@ class MoveAlertStream(StreamJob):
         super().__init__(spark, folder)
         self._opens_path = opens_path
         self._threshold_pct = threshold_pct
-        self._log = _SightingLog(spark, f"{folder}/alerts", MOVE_ALERT, _SECURITY_DAY)
+        self._log = _SightingLog(spark, f"{folder}/alerts", MOVE_ALERT, SECURITY_DAY)
 
     def writers(self, bars: DataFrame) -> dict[str, DataStreamWriter]:
-        prints = complete_bars(bars).select(*_SECURITY_DAY, "bar_time", "start_price", "arrived_at")
+        prints = complete_bars(bars).select(*SECURITY_DAY, "bar_time", "start_price", "arrived_at")
         return {"alerts": for_each_update(prints, self._store)}
 
     def read(self) -> DataFrame:
@@ -105,7 +103,7 @@ class MoveAlertStream(StreamJob):
         )
         # A day's extremes tell whether any of its bars qualifies, which few days' bars do.
         moved_days = (
-            prints.groupBy(*_SECURITY_DAY)
+            prints.groupBy(*SECURITY_DAY)
             .agg(
                 F.min("start_price").alias("low"),
                 F.max("start_price").alias("high"),
@@ -114,14 +112,14 @@ class MoveAlertStream(StreamJob):
             .withColumn("base_date", previous_workday(F.col("trade_date")))
             .join(bases, ["isin", "base_date"])
             .where(is_far("low") | is_far("high"))
-            .select(*_SECURITY_DAY, "base_price", "bars")
+            .select(*SECURITY_DAY, "base_price", "bars")
         )
         alerts = (
-            join_groups(prints, moved_days, _SECURITY_DAY, size="bars")
+            join_groups(prints, moved_days, SECURITY_DAY, size="bars")
             .where(is_far("start_price"))
-            .groupBy(*_SECURITY_DAY, "base_price")
+            .groupBy(*SECURITY_DAY, "base_price")
             .agg(F.min(F.struct("arrived_at", "bar_time", "start_price")).alias("first"))
-            .select(*_SECURITY_DAY, "base_price", "first.*")
+            .select(*SECURITY_DAY, "base_price", "first.*")
             .withColumn("move_pct", pct_change(F.col("start_price"), F.col("base_price")))
         )
         self._log.append_unseen(alerts, days, batch)

@@ -21,10 +21,11 @@ _STREAM_DEFAULTS = {
 }
 
 
-def parquet_stream(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
+def parquet_stream(
+    spark: SparkSession, folder: str, schema: Schema, max_files_per_batch: int | None = None
+) -> DataFrame:
     """The rows of the Parquet files that land anywhere below a folder."""
-    reader = spark.readStream.schema(ddl(schema))
-    return reader.options(recursiveFileLookup="true", maxFileAge="36500d").parquet(folder)
+    return filesystem.watcher(spark, max_files_per_batch).schema(ddl(schema)).parquet(folder)
 
 
 class StreamJob(ABC):

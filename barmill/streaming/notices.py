@@ -1,5 +1,6 @@
 """Notices to callers whose report has just been published."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,17 +38,19 @@ class ReportNoticeStream(StreamJob):
         spark: SparkSession,
         folder: str,
         default_date: date,
+        request_patterns: Sequence[str] = (),
         disorder: str = "1 hour",
         salts: int = 64,
     ) -> None:
         super().__init__(spark, folder)
         self._default_date = default_date
+        self._request_patterns = request_patterns
         self._disorder = disorder
         self._salts = salts
 
     def writers(self, requests: DataFrame, ledger: DataFrame) -> dict[str, DataStreamWriter]:
         waiting = (
-            with_report_date(requests, self._default_date)
+            with_report_date(requests, self._default_date, self._request_patterns)
             .withColumn("asked", to_instant(F.col("requested_at")))
             .withWatermark("asked", self._disorder)
             # De-duplication has no partial step, so a flood of copies is thinned per input first.

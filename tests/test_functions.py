@@ -86,6 +86,13 @@ def test_requested_dates(check):
     check(parsing.parse_requested_date, cases | {"00010101": date.min, "99991231": date.max})
 
 
+def test_requested_dates_in_further_patterns(check):
+    patterns = ["MM/dd/yyyy", "MMMM d, yyyy"]
+    cases = dict.fromkeys([" 09/13/2021", "September 13, 2021", "20210913"], MONDAY)
+    cases |= dict.fromkeys(["13/09/2021", "09/13/2021 or so"])
+    check(lambda text: parsing.parse_requested_date(text, patterns), cases)
+
+
 def test_source_keys(check):
     dated = dict.fromkeys(["2021-09-13/a.csv", "2021-09-13.csv", "2021-09-130"], MONDAY)
     check(keys.source_key_date, dated | dict.fromkeys(["archive/2021-09-13/a.csv", "2021-13-01"]))

@@ -92,6 +92,16 @@ def test_each_source_file_counts_once(spark, tmp_path, folder, catch_up):
     assert_same_rows(job.read(), [("A", MONDAY, 4.0, 5.0, 4.0, 5.0, 2, 2)])
 
 
+def test_a_backlog_can_be_cut_into_batches(spark, tmp_path, folder):
+    for hour in ("07", "08", "09"):
+        write_file(tmp_path, f"source/{MONDAY}/{hour}.csv", HEADER, line("A", MONDAY, f"{hour}:00"))
+    source = SourceFolder(spark, SourceSettings(f"{tmp_path}/source"))
+    job = SourceRollupStream(source, str(folder))
+    job.catch_up(source.line_stream(max_files_per_batch=2))
+    assert len(list(folder.glob("progress/*/commits/[0-9]"))) == 2
+    assert job.read().first().bar_count == 3
+
+
 def test_a_late_bar_revises_only_the_report_dates_that_it_changes(spark, folder, feed):
     def folders():
         return {day: snapshot(folder / f"daily/date={day}") for day in prices}
