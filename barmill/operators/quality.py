@@ -227,15 +227,33 @@ def missing_trading_days(bars: DataFrame) -> DataFrame:
 def audit_sample(bars: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
     """A uniform sample of each security's distinct complete bars, and their ``population``.
 
-    The bars with the smallest seeded hashes are drawn, so the sample does not depend on row order.
-    Each task keeps only its own ``size`` best rows of a security before they are brought together.
+    Each bar's ticket is a seeded hash, and the smallest tickets win, so the sample does not depend
+    on row order. Counting a security's tickets by their number of binary digits shows how long a
+    winning one can be. Only the few that are no longer need to be sorted.
     """
-    distinct = complete_bars(bars).select(*CORE_BAR).distinct()
-    populations = distinct.groupBy("isin").agg(F.count("*").alias("population"))
-    lottery = Window.partitionBy("isin").orderBy(F.xxhash64(F.lit(seed), *CORE_BAR), *CORE_BAR)
+    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *CORE_BAR), 1)
+    entries = complete_bars(bars).select(*CORE_BAR)
+    digits = F.floor(F.log2(ticket + 1.0))
+    security = Window.partitionBy("isin")
+    shorter = security.orderBy("digits").rowsBetween(Window.unboundedPreceding, -1)
+    limits = (
+        entries.groupBy(*CORE_BAR)
+        .count()
+        .groupBy("isin", digits.alias("digits"))
+        .agg(F.count("*").alias("tickets"), F.sum("count").alias("bars"))
+        .withColumn("can_win", F.zeroifnull(F.sum("tickets").over(shorter)) < size)
+        .groupBy("isin")
+        .agg(
+            F.sum("bars").alias("bars"),
+            F.sum("tickets").alias("population"),
+            F.max(F.when(F.col("can_win"), F.col("digits"))).alias("most_digits"),
+        )
+    )
     return (
-        distinct.withColumn("draw", F.row_number().over(lottery))
+        join_groups(entries, limits, ["isin"], size="bars")
+        .where(digits <= F.col("most_digits"))
+        .distinct()
+        .withColumn("draw", F.row_number().over(security.orderBy(ticket, *CORE_BAR)))
         .where(F.col("draw") <= size)
-        .join(populations, "isin")
-        .drop("draw")
+        .select(*CORE_BAR, "population")
     )

@@ -6,7 +6,7 @@ from itertools import pairwise
 import pytest
 
 from barmill import plans
-from barmill.plans import bookkeeping, reports
+from barmill.plans import bookkeeping, market, reports
 from tests.compare import assert_matches_sql
 
 QUERIES = plans.catalog()
@@ -62,3 +62,9 @@ def test_daily_report_scans_once_and_aggregates_before_it_shuffles(spark, sample
 def test_a_report_of_one_date_pushes_its_two_dates_to_the_scan(spark, sample_dir):
     plan = physical_plan(reports.report_preview(spark, sample_dir))
     assert "PushedFilters: [In(trade_date, [2021-09-13,2021-09-14])" in plan
+
+
+def test_top_movers_are_cut_down_in_each_task_before_they_meet_by_date(spark, sample_dir):
+    steps = physical_plan(market.top_movers(spark, sample_dir)).splitlines()
+    by_date = next(below for step, below in pairwise(steps) if "Exchange" in step)
+    assert "WindowGroupLimit" in by_date and "Partial" in by_date
