@@ -37,11 +37,14 @@ def report_key(
     return F.concat(F.lit(prefix), F.date_format(day, pattern), F.lit(f".{file_format}"))
 
 
-def day_file_date(key: Column, prefix: str = "daily/") -> Column:
+def day_file_date(key: Column, prefix: str = "daily/", pattern: str | None = None) -> Column:
     """The date of a one-file-per-day report, ``daily/D.E``, else null.
 
-    D is a real date, compact or with dashes, and E is ``parquet`` or ``csv``.
+    D is a real date, in the given pattern or else compact or with dashes. E is ``parquet`` or
+    ``csv``.
     """
+    if pattern:
+        return F.try_to_date(_below_prefix(key, prefix, f"(.+){_EXTENSION}"), pattern)
     return _key_date(key, prefix, _KEY_DATE + _EXTENSION)
 
 
@@ -51,6 +54,11 @@ def partition_file_date(key: Column, prefix: str = "daily/", date_column: str =
 
 
 def _key_date(key: Column, prefix: str, rest: str) -> Column:
-    single_slashes = F.regexp_replace(key, "/+", "/")
-    text = F.regexp_extract(single_slashes, f"^{re.escape(prefix.strip('/'))}/{rest}", 1)
+    text = _below_prefix(key, prefix, rest)
     return parse_date(F.regexp_replace(text, r"^(\d{4})(\d\d)(\d\d)", "$1-$2-$3"))
+
+
+def _below_prefix(key: Column, prefix: str, rest: str) -> Column:
+    """The first group of ``rest`` where it follows the prefix. Repeated slashes count as one."""
+    single_slashes = F.regexp_replace(key, "/+", "/")
+    return F.regexp_extract(single_slashes, f"^{re.escape(prefix.strip('/'))}/{rest}", 1)

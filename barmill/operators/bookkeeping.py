@@ -11,7 +11,10 @@ from barmill.operators.bars import complete_bars
 
 
 def report_objects(
-    listing: DataFrame, prefix: str = "daily/", date_column: str = "date"
+    listing: DataFrame,
+    prefix: str = "daily/",
+    date_column: str = "date",
+    day_file_pattern: str | None = None,
 ) -> DataFrame:
     """The objects of a store listing that hold a report, each with its ``date``.
 
@@ -19,7 +22,8 @@ def report_objects(
     """
     key = F.col("object_key")
     day = F.coalesce(
-        keys.day_file_date(key, prefix), keys.partition_file_date(key, prefix, date_column)
+        keys.day_file_date(key, prefix, day_file_pattern),
+        keys.partition_file_date(key, prefix, date_column),
     )
     return listing.where(F.col("size_bytes") > 0).withColumn("date", day).dropna(subset="date")
 

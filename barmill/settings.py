@@ -82,13 +82,18 @@ class SourceSettings:
 
 @dataclass(frozen=True)
 class TargetSettings:
-    """The store that holds the reports (folder ``prefix``) and the ledger (file ``ledger_key``)."""
+    """The store that holds the reports (folder ``prefix``) and the ledger (file ``ledger_key``).
+
+    ``day_file_pattern`` is the Spark date pattern in the names of reports kept as one file per day.
+    Without it they are looked for as ``20210914`` and ``2021-09-14``.
+    """
 
     root: str
     prefix: str = "daily/"
     file_format: str = "parquet"
     ledger_key: str = "meta.csv"
     columns: OutputColumns = field(default_factory=OutputColumns)
+    day_file_pattern: str | None = None
 
     def __post_init__(self) -> None:
         if self.file_format not in REPORT_FORMATS:

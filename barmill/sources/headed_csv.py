@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from barmill.errors import SettingsError, SourceFormatError
 from barmill.functions.keys import key_below, source_key_date
 from barmill.functions.parsing import csv_fields, header_fields, parse_as, unless_missing
-from barmill.operators.skew import MAX_BROADCAST_BYTES
 from barmill.schemas import DESCRIBED_BAR, quoted
 from barmill.session import materialize
 
 FILE_LINES = {"file": "string", "split_start": "bigint", "line": "string"}
 
+# The layouts of close to a million files: about what Spark's own index of those files takes.
+MAX_BROADCAST_BYTES = 512 * 2**20
+
 # The encodings that Spark can decode line by line, by the name that Python gives them.
 _CHARSETS = {
     "ascii": "US-ASCII",

@@ -62,8 +62,8 @@ class ReportStore:
         return rows.unionByName(self.read_day_files(current).select(*REPORT))
 
     def objects(self, days: Collection[date] | None = None) -> DataFrame:
-        """A listing of the files under the prefix, or of those named after one of the dates."""
-        if days is None:
+        """A listing of the files under the prefix, or of those that may hold one of the dates."""
+        if days is None or self.settings.day_file_pattern:
             names = "[!_.]*"
         elif days:
             folders = [f"{self._names['date']}={day}" for day in days]
@@ -75,27 +75,30 @@ class ReportStore:
 
     def dates_in(self, listing: DataFrame) -> DataFrame:
         """The ``date`` of each report object in a listing of this store."""
-        return report_objects(listing, self._prefix, self._names["date"]).select("date")
+        pattern = self.settings.day_file_pattern
+        return report_objects(listing, self._prefix, self._names["date"], pattern).select("date")
 
     def stored(self, among: Collection[date] | None = None) -> set[date]:
         """The dates that have a stored report, or those of the given ones that do."""
         if among is not None and not among:
             return set()
-        return distinct_values(self.dates_in(self.objects(among)), "date")
+        found = distinct_values(self.dates_in(self.objects(among)), "date")
+        return found if among is None else found.intersection(among)
 
     def day_files(self, days: Collection[date] | None = None) -> dict[date, str]:
         """The key of each date's one-file report; of several, the one written last."""
+        pattern = self.settings.day_file_pattern
         names = "[0-9]*" if days is None else filesystem.any_of(_day_file_names(days))
         glob = f"{filesystem.escape_glob(self._table.path)}/{names}"
-        if not filesystem.matching_names(self.spark, glob):
+        if not pattern and not filesystem.matching_names(self.spark, glob):
             return {}
         newest = (
             self.objects(days)
-            .groupBy(day_file_date(F.col("object_key"), self._prefix).alias("date"))
+            .groupBy(day_file_date(F.col("object_key"), self._prefix, pattern).alias("date"))
             .agg(F.max_by("object_key", F.struct("last_modified", "object_key")))
             .dropna()
         )
-        return dict(newest.collect())
+        return {day: key for day, key in newest.collect() if days is None or day in days}
 
     def read_day_files(self, files: Mapping[date, str]) -> DataFrame:
         """The rows of one-file reports, dated by their key, which ``source_key`` holds."""

@@ -62,10 +62,9 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
-    def _file_sink(self, rows: DataFrame, name: str, *partition_by: str) -> DataStreamWriter:
+    def _file_sink(self, rows: DataFrame, name: str) -> DataStreamWriter:
         """Append to a Parquet table whose own log makes every batch count exactly once."""
-        writer = rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
-        return writer.partitionBy(*partition_by) if partition_by else writer
+        return rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
 
     def _read_file_sink(self, name: str, schema: Schema) -> DataFrame:
         path = f"{self.folder}/{name}"

@@ -2,11 +2,14 @@
 
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from barmill import workdays
 from barmill.operators.splits import split_adjusted_history
 from barmill.plans import securities
 from barmill.plans.reports import daily_report
 from barmill.schemas import REPORT
+from barmill.sources.tables import minute_bars
 from tests.builders import bar, frame
 from tests.compare import assert_same_rows
 
@@ -61,3 +64,14 @@ def test_only_the_changes_across_a_split_differ_from_the_report(spark, sample_di
     assert split_days and all(abs(row.pct) < 10 < abs(reported[row[:2]]) for row in split_days)
     split_isins = {row.isin for row in split_days}
     assert all(row.pct == reported[row[:2]] for row in adjusted if row.isin not in split_isins)
+
+
+def test_splits_planted_in_noisy_bars_are_nearly_all_found(spark, sample_dir):
+    first_day, ratios = date(2021, 8, 11), F.lit([1.5, 2.0, 3.0, 10.0, 0.25])
+    ratio = ratios[F.pmod(F.hash("isin"), F.size(ratios))]
+    old_shares = F.when(F.col("trade_date") < first_day, ratio).otherwise(1.0)
+    bars = minute_bars(spark, sample_dir)
+    prices = {name: F.col(name) * old_shares for name in bars.columns if name.endswith("_price")}
+    days = split_adjusted_history(bars.withColumns(prices)).where(F.col("date") == first_day)
+    found = days.dropna(subset="pct").select(F.col("split_ratio").eqNullSafe(ratio)).collect()
+    assert len(found) >= 40 and sum(row[0] for row in found) >= 0.9 * len(found)

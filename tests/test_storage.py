@@ -78,6 +78,16 @@ def test_one_file_reports_are_served_unless_their_date_has_a_folder(spark, tmp_p
     assert store.read([FRIDAY]).count() == 1 and store.read([]).count() == 0
 
 
+def test_one_file_reports_can_be_named_in_any_pattern(spark, tmp_path):
+    for day in (FRIDAY, MONDAY):
+        write_file(tmp_path, f"daily/{day:%Y/%d.%m}.csv", ",".join(REPORT), f"A,{day},1,1,1,1,7,")
+    store = ReportStore(spark, TargetSettings(str(tmp_path), day_file_pattern="yyyy/dd.MM"))
+    store.write(frame(spark, [report_row("NEW", TUESDAY)], REPORT))
+    assert store.stored() == {FRIDAY, MONDAY, TUESDAY} and store.stored([MONDAY]) == {MONDAY}
+    served = store.read([MONDAY, TUESDAY]).select("isin", "date")
+    assert_same_rows(served, [("A", MONDAY), ("NEW", TUESDAY)])
+
+
 def test_json_lines_have_every_member_in_order(spark, tmp_path):
     export = JsonExport(spark, str(tmp_path))
     rows = [report_row(isin, MONDAY) for isin in AWKWARD_NAMES]
