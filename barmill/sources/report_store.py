@@ -6,7 +6,7 @@ from datetime import date
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.functions.keys import day_file_date, key_below, partition_file_date
@@ -87,14 +87,13 @@ class ReportStore:
 
     def day_files(self, days: Collection[date] | None = None) -> dict[date, str]:
         """The key of each date's one-file report; of several, the one written last."""
-        pattern = self.settings.day_file_pattern
         names = "[0-9]*" if days is None else filesystem.any_of(_day_file_names(days))
         glob = f"{filesystem.escape_glob(self._table.path)}/{names}"
-        if not pattern and not filesystem.matching_names(self.spark, glob):
+        if not self.settings.day_file_pattern and not filesystem.matching_names(self.spark, glob):
             return {}
         newest = (
             self.objects(days)
-            .groupBy(day_file_date(F.col("object_key"), self._prefix, pattern).alias("date"))
+            .groupBy(self._day_file_date(F.col("object_key")).alias("date"))
             .agg(F.max_by("object_key", F.struct("last_modified", "object_key")))
             .dropna()
         )
@@ -115,11 +114,14 @@ class ReportStore:
         rows = reduce(DataFrame.unionByName, map(self._as_day_file_rows, scans), nothing)
         return _restore_empty_isin(rows)
 
+    def _day_file_date(self, key: Column) -> Column:
+        return day_file_date(key, self._prefix, self.settings.day_file_pattern)
+
     def _as_day_file_rows(self, scan: DataFrame) -> DataFrame:
         root = filesystem.absolute_path(self.spark, self.settings.root)
         key = key_below(F.col("_metadata.file_path"), root)
         values = {name: F.col(quoted(stored)) for name, stored in self._names.items()}
-        values |= {"date": day_file_date(key, self._prefix), "source_key": key}
+        values |= {"date": self._day_file_date(key), "source_key": key}
         return scan.select(
             *(values[name].cast(sql_type).alias(name) for name, sql_type in DAY_FILE_ROWS.items())
         )
