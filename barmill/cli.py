@@ -40,6 +40,7 @@ _ARGUMENTS = {
     "--settings": {"required": True, "help": "a TOML file like examples/settings.toml"},
     "--date": {**_DATE, "help": "the report date, or the first one (default: as in the settings)"},
     "--end": {**_DATE, "help": "the last date (default: today)"},
+    "--prefix": {"default": "", "help": "only the source keys that start so, such as 2021-09"},
     "--data": {"required": True, "help": "the folder of Parquet tables"},
     "--bars": {"required": True, "help": "a Parquet table or folder of bars"},
     "--requests": {"required": True, "help": "a Parquet table or folder of requests"},
@@ -145,22 +146,22 @@ def _answer(spark: SparkSession, args: Namespace) -> DataFrame:
     return from_files.answer_requests(spark.read.parquet(args.requests), args.settings, args.to)
 
 
-@_command("manifest", "--settings")
+@_command("manifest", "--settings", "--prefix")
 def _manifest(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the dated source files with their sizes."""
-    return _source(spark, args).manifest()
+    return _source(spark, args).manifest(args.prefix)
 
 
-@_command("audit", "--settings")
+@_command("audit", "--settings", "--prefix")
 def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
     """Tell for every source file whether a strict read would accept it."""
-    return _source(spark, args).audit()
+    return _source(spark, args).audit(args.prefix)
 
 
-@_command("completeness", "--settings")
+@_command("completeness", "--settings", "--prefix")
 def _completeness(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check that each workday has all of its 24 hourly source files."""
-    return _source(spark, args).completeness()
+    return _source(spark, args).completeness(args.prefix)
 
 
 @_command("ingest", "--settings", "--date", "--end", "--to")

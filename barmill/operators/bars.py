@@ -23,7 +23,11 @@ _VERSION_ORDER = (
 
 def complete_bars(bars: DataFrame) -> DataFrame:
     """The bars without a null or NaN in any core column that the input has."""
-    return bars.dropna(subset=[name for name in bars.columns if name in CORE_BAR])
+    core = [name for name in bars.columns if name in CORE_BAR]
+    # Unlike dropna, these tests reach the file scan.
+    present = [f"{name} IS NOT NULL" for name in core]
+    numbers = [f"NOT isnan({name})" for name in core if CORE_BAR[name] == "double"]
+    return bars.where(" AND ".join(present + numbers))
 
 
 def timed_bars(bars: DataFrame) -> DataFrame:

@@ -24,7 +24,6 @@ from barmill.sources.listing import list_files
 from barmill.sources.partitioned import distinct_values
 
 _ANY_DATE = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]*"
-_VISIBLE = "[!_.]*"
 
 
 class SourceFolder:
@@ -47,7 +46,7 @@ class SourceFolder:
 
     def files(self, prefix: str = "") -> DataFrame:
         """Key, size and landing time of each file whose key starts with the prefix."""
-        glob = f"{filesystem.escape_glob(prefix)}*" if prefix else _VISIBLE
+        glob = _starting_with(prefix)
         return list_files(self.spark, self.settings.root, glob, with_zero_byte_files=True)
 
     def manifest(self, prefix: str = "") -> DataFrame:
@@ -87,13 +86,13 @@ class SourceFolder:
         """Like ``scan``, for the one file with this key. A missing file gives no rows."""
         return self._by_header_name(self._lines(filesystem.escape_glob(key)), columns)
 
-    def audit(self) -> DataFrame:
-        """For every file, dated or not: whether a strict read accepts it, and its record counts.
+    def audit(self, prefix: str = "") -> DataFrame:
+        """For every file with the key prefix: whether a strict read accepts it, and its records.
 
         ``status`` is the first that applies of ``zero_bytes``, ``bad_header``, ``header_only``,
         ``malformed`` and ``ok``. Faulty records are counted only under a good header.
         """
-        files = self.parse(self._lines(_VISIBLE, skip_unreadable=True))
+        files = self.parse(self._lines(_starting_with(prefix), skip_unreadable=True))
         judged = F.size("lacking") == 0
         malformed = F.col("malformed") != ""
         values = self.settings.columns.input_names()
@@ -116,16 +115,16 @@ class SourceFolder:
             .otherwise("ok")
         )
         return (
-            self.files()
+            self.files(prefix)
             .join(files.headers(), "object_key", "left")
             .join(counted, "object_key", "left")
             .fillna(0, subset=list(counts))
             .select("object_key", status.alias("status"), *counts, "size_bytes", "last_modified")
         )
 
-    def completeness(self) -> DataFrame:
+    def completeness(self, prefix: str = "") -> DataFrame:
         """Which of each workday's 24 hourly files have landed; see ``day_completeness``."""
-        hourly = self.audit().where(source_key_hour(F.col("object_key")).isNotNull())
+        hourly = self.audit(prefix).where(source_key_hour(F.col("object_key")).isNotNull())
         hourly = materialize(hourly.withColumn("zero_bytes", F.col("size_bytes") == 0))
         # The listing has no time for a zero-byte file. The calendar bounds how many are hourly.
         times = [
@@ -174,3 +173,8 @@ class SourceFolder:
         if scan is None:
             return filesystem.empty_frame(self.spark, FILE_LINES)
         return file_lines(scan, self.settings.encoding)
+
+
+def _starting_with(prefix: str) -> str:
+    """A glob for the keys with the prefix; without one, for all but markers and hidden files."""
+    return f"{filesystem.escape_glob(prefix)}*" if prefix else "[!_.]*"

@@ -37,6 +37,7 @@ def test_the_date_is_a_plain_prefix_of_the_key(folder, root):
     assert sorted(row.object_key for row in bars.collect()) == sorted(dated)
     assert sorted(row.object_key for row in folder.manifest(str(MONDAY)).collect()) == sorted(dated)
     assert folder.manifest().count() == 5 and folder.manifest("1999").count() == 0
+    assert sorted(row.object_key for row in folder.audit(str(MONDAY)).collect()) == sorted(dated)
 
 
 def test_zero_byte_files_are_listed_with_their_time(folder, root):
