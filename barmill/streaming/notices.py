@@ -53,9 +53,10 @@ class ReportNoticeStream(StreamJob):
             with_report_date(requests, self._default_date, self._request_patterns)
             .withColumn("asked", to_instant(F.col("requested_at")))
             .withWatermark("asked", self._disorder)
-            # De-duplication has no partial step, so a flood of copies is thinned per input first.
-            .withColumn("input", F.spark_partition_id())
-            .dropDuplicates(["request_id", "asked", "input"])
+            # De-duplication has no partial step, so a flood of copies is first thinned in lanes.
+            # A source replays in the same order, so the seed gives a retried task the same lanes.
+            .withColumn("lane", F.floor(F.rand(seed=0) * self._salts))
+            .dropDuplicates(["request_id", "asked", "lane"])
             .dropDuplicates(["request_id", "asked"])
             .withColumn("salt", F.pmod(F.hash("request_id"), F.lit(self._salts)))
         )
