@@ -74,16 +74,18 @@ def content_key(content: Column) -> Column:
 
 
 def chunked_udf(
-    kernel: Callable[[pa.Array], pa.Array], return_type: str, chunk_size: int
-) -> Callable[[Column], Column]:
-    """An Arrow UDF of one binary or array column, whose kernel's memory stays bounded.
+    kernel: Callable[..., pa.Array], return_type: str, chunk_size: int
+) -> Callable[..., Column]:
+    """An Arrow UDF whose kernel's memory stays bounded, however large Spark's batches are.
 
-    The kernel gets whole values, about ``chunk_size`` bytes or elements at a time.
+    The first argument is a binary or array column. The kernel gets whole rows, with about
+    ``chunk_size`` bytes or elements of that column at a time.
     """
 
     def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values in batches:
-            for chunk in arrays.chunks(values, chunk_size):
-                yield kernel(values[chunk])
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for chunk in arrays.chunks(columns[0], chunk_size):
+                yield kernel(*(column[chunk] for column in columns))
 
     return F.arrow_udf(in_chunks, return_type)

@@ -1,9 +1,37 @@
 """Each corpus operator applied, with its default settings, to a whole table of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barmill.llm import decontamination, simhash, substring_dedup, tables
+from barmill.llm import (
+    decontamination,
+    frames,
+    html_extraction,
+    impact_search,
+    licenses,
+    pii,
+    simhash,
+    substring_dedup,
+    tables,
+)
+from barmill.llm.language_id import LanguageIdentifier
+from barmill.llm.piece_sampling import PieceTokenizer
+from barmill.llm.toxicity import ToxicityScorer
+
+TOXIC_FROM_SCORE = 0.3
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document up to three distinct segmentations, each with whether it decodes to the text."""
+    tokenizer = PieceTokenizer(spark)
+    sampled = tokenizer.with_sampled_segmentations(tables.documents(spark, data_dir))
+    digest = F.sha2(frames.or_empty("text"), 256).alias("text_sha256")
+    return sampled.select("doc_id", digest, F.inline_outer("segmentations")).select(
+        *("doc_id", "rank", "piece_ids"),
+        F.size("piece_ids").cast("bigint").alias("n_pieces"),
+        *("log_probability", "log_inclusion"),
+        (F.sha2(tokenizer.decode("piece_ids"), 256) == F.col("text_sha256")).alias("round_trip"),
+    )
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +67,95 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its SimHash in hex, and the smallest id in its group of near duplicates."""
     components = simhash.near_duplicate_components(tables.documents(spark, data_dir))
     return components.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: counts and a digest of the spans that the rules find, and all its spans."""
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(by_rule, lambda span: span.kind == kind)).cast("bigint")
+
+    def listed(spans: Column) -> Column:
+        items = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(items, ",")
+
+    by_rule = F.filter("pii_spans", lambda span: span.by_rule)
+    return pii.with_personal_data(tables.documents(spark, data_dir)).select(
+        "doc_id",
+        *(count_of(kind).alias(f"n_{kind}") for kind in pii.RULES),
+        F.sha2(listed(by_rule), 256).alias("base_sha256"),
+        listed(F.col("pii_spans")).alias("spans"),
+    )
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: its article as plain text, without what its host repeats around it."""
+    pages = tables.pages(spark, data_dir)
+    extracted = html_extraction.with_main_text(pages, html_extraction.host_templates(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the identifiers of the licences that it states, joined by commas."""
+    found = licenses.scan_licenses(tables.documents(spark, data_dir), licenses.known_licenses(spark))
+    return found.select(
+        "doc_id",
+        F.size("licenses").cast("bigint").alias("n_licenses"),
+        F.array_join("licenses", ",").alias("licenses"),
+        "is_license_text",
+    )
+
+
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT DISTINCT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE vec_id IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
+    WHERE q.vec_id % 50 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+       vec_id, score
+FROM scores QUALIFY rank <= 5
+"""
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector: the five others with the highest integer inner product."""
+    vectors = tables.embeddings(spark, data_dir).select(
+        "vec_id", impact_search.quantize("embedding", 256).alias("vector")
+    )
+    index = impact_search.build_index(vectors)
+    return impact_search.top_k(index, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how likely it is toxic, learned from the labels that are not held out."""
+    documents = tables.documents(spark, data_dir).select("doc_id", "text")
+    labels = tables.labels(spark, data_dir).where(~tables.is_held_out())
+    labels = frames.store(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    examples = documents.join(frames.broadcast_if_small(labels, F.lit(32)), "doc_id")
+    return (
+        ToxicityScorer.train(examples)
+        .with_toxicity(documents)
+        .select(
+            "doc_id",
+            tables.is_held_out().alias("held_out"),
+            "score",
+            (F.col("score") >= TOXIC_FROM_SCORE).cast("int").alias("predicted"),
+            "log_ratio",
+        )
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its language, learned from the documents that are not held out."""
+    documents = tables.documents(spark, data_dir)
+    identifier = LanguageIdentifier.train(documents.where(~tables.is_held_out()))
+    return identifier.with_language(documents).select(
+        "doc_id",
+        tables.is_held_out().alias("held_out"),
+        *("lang_pred", "score", "cross_entropy", "rejected"),
+    )
