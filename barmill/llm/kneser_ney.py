@@ -27,18 +27,26 @@ from barmill.schemas import ddl
 
 START, END = "\x02", "\x03"
 
-_CHUNK_BYTES = 2**21
+_CHUNK_BYTES = 2**20
 _HASH_BASE = 0x9E3779B97F4A7C15
 _AMOUNTS = ("count", "texts", "support")
 _SCORES = "length bigint, log_likelihoods array<double>"
 
 
-def count_ngrams(texts: DataFrame, order: int) -> DataFrame:
+@dataclass(frozen=True)
+class Ngrams:
+    """How many characters the longest n-grams have, and whether each word starts afresh."""
+
+    order: int
+    within_words: bool = False
+
+
+def count_ngrams(texts: DataFrame, ngrams: Ngrams) -> DataFrame:
     """Per ``label`` and longest ``gram`` of that label's ``text``: its ``count`` and its ``texts``.
 
     ``support`` lies between the two: it counts up to three occurrences in each text.
     """
-    counts = _chunk_counts(texts, order).where(~F.col("gram").endswith(START))
+    counts = _chunk_counts(texts, ngrams).where(~F.col("gram").endswith(START))
     return counts.groupBy("label", "gram").agg(*(F.sum(name).alias(name) for name in _AMOUNTS))
 
 
@@ -53,12 +61,12 @@ class KneserNeyModels:
         self,
         counts: DataFrame,
         model_count: int,
-        order: int,
+        ngrams: Ngrams,
         pool_size: int = 1,
         shared_orders: int = 0,
         max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     ) -> None:
-        self._order, self._model_count = order, model_count
+        self._ngrams, self._model_count, order = ngrams, model_count, ngrams.order
         counts = _with_lower_orders(counts, order, pool_size, shared_orders)
         terms = frames.store(_interpolation_terms(frames.store(counts)))
         # One more character stands for all that no model has seen.
@@ -70,7 +78,7 @@ class KneserNeyModels:
         is_frequent = F.col("occurrences") > (0 if size <= room else total // room)
         self._head = weights.where(is_frequent | (F.col("gram") == ""))
         self._tail = None if size <= room else weights.where(~is_frequent)
-        table = _HashTable.of(self._head.toArrow(), order, model_count, self.alphabet_size)
+        table = _HashTable.of(self._head.toArrow(), ngrams, model_count, self.alphabet_size)
         self._table = weights.sparkSession.sparkContext.broadcast(table)
 
     def score(self, rows: DataFrame, text: str, name: str) -> DataFrame:
@@ -93,8 +101,8 @@ class KneserNeyModels:
     def _tail_sums(self, texts: DataFrame) -> DataFrame:
         sums = (F.sum(F.col("count") * F.col("weights")[i]) for i in range(self._model_count))
         return (
-            _chunk_counts(texts, self._order)
-            .withColumn("gram", _suffixes(1, self._order))
+            _chunk_counts(texts, self._ngrams)
+            .withColumn("gram", _suffixes(1, self._ngrams.order))
             .join(F.broadcast(self._head.select("gram")), "gram", "left_anti")
             .join(self._tail, "gram")
             .groupBy("label")
@@ -175,58 +183,68 @@ def _weights(terms: DataFrame, order: int, model_count: int, alphabet_size: int)
     )
 
 
-def _chunk_counts(texts: DataFrame, order: int) -> DataFrame:
+def _chunk_counts(texts: DataFrame, ngrams: Ngrams) -> DataFrame:
     texts = texts.select("label", frames.utf8("text").alias("text"))
     schema = {"label": texts.dtypes[0][1], "gram": "string"} | dict.fromkeys(_AMOUNTS, "bigint")
-    return texts.mapInArrow(partial(_count_batches, order), ddl(schema))
+    return texts.mapInArrow(partial(_count_batches, ngrams), ddl(schema))
 
 
-def _count_batches(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_batches(ngrams: Ngrams, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         groups = pa.table(batch).group_by("label", use_threads=False).aggregate([("text", "list")])
         for label, texts in zip(groups["label"], groups["text_list"]):
             for chunk in arrays.chunks(texts.values, _CHUNK_BYTES):
-                counts = _count_chunk(texts.values[chunk], order)
+                counts = _count_chunk(texts.values[chunk], ngrams)
                 yield counts.add_column(0, "label", pa.repeat(label, len(counts)))
 
 
-def _count_chunk(texts: pa.Array, order: int) -> pa.RecordBatch:
-    symbols = _symbols(texts, order)
-    grams, numbers = _distinct_grams(symbols, order)
-    text_numbers = np.cumsum(symbols[: len(numbers)] == ord(END))
+def _count_chunk(texts: pa.Array, ngrams: Ngrams) -> pa.RecordBatch:
+    grams, numbers, bounds = _numbered_grams(texts, ngrams)
+    text_numbers = np.repeat(np.arange(len(texts)), np.diff(bounds))
     text_grams, times = np.unique(text_numbers << 32 | numbers, return_counts=True)
-    # An n-gram that ends in only part of the padding reaches into the text before.
-    real = (grams[:, -1] != ord(START)) | (grams == ord(START)).all(1)
     amounts = (
-        np.bincount(text_grams & 0xFFFFFFFF, weights)[real].astype(np.int64)
+        np.bincount(text_grams & 0xFFFFFFFF, weights).astype(np.int64)
         for weights in (times, None, np.minimum(times, 3))
     )
-    strings = pa.array(grams[real].view(f"U{order}").ravel(), pa.string())
+    strings = pa.array(grams.view(f"U{ngrams.order}").ravel(), pa.string())
     return pa.record_batch([strings, *amounts], ["gram", *_AMOUNTS])
 
 
-def _symbols(texts: pa.Array, order: int) -> np.ndarray:
-    """The texts' folded code points, each text between ``order`` starts and one end."""
-    framed = [f"{' ' * order} {text.decode(errors='replace')}  " for text in texts.to_pylist()]
+def _numbered_grams(texts: pa.Array, ngrams: Ngrams) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams as rows, the row of each occurrence, and where each text's begin.
+
+    A run of starts gives one n-gram, which predicts nothing but is the context of what follows.
+    """
+    windows = sliding_window_view(_symbols(texts, ngrams), ngrams.order)
+    is_start = windows[:, -1] == ord(START)
+    places = np.flatnonzero(~(is_start & np.append(is_start[1:], False)))
+    encoded = pa.array(_hashes(windows)[places]).dictionary_encode()
+    numbers = encoded.indices.to_numpy().astype(np.intp)
+    example = np.empty(len(encoded.dictionary), np.intp)
+    example[numbers] = places
+    ends = np.searchsorted(places, np.flatnonzero(windows[:, -1] == ord(END)), "right")
+    return windows[example], numbers, np.append(0, ends)
+
+
+def _symbols(texts: pa.Array, ngrams: Ngrams) -> np.ndarray:
+    """The texts' folded code points, with starts before each text or word, and an end after each."""
+    framed = [f" {text.decode(errors='replace')}  " for text in texts.to_pylist()]
     codes = np.frombuffer("".join(framed).encode("utf-32-le"), np.uint32)
     folded = np.full(max(codes.max() + 1, 128), ord(" "), np.uint32)
     for code in [*range(128), *np.unique(codes[codes > 127]).tolist()]:
         if unicodedata.category(chr(code))[0] in "LM":
             folded[code] = ord(chr(code).lower()[0])
-    symbols, bounds = folded.take(codes), arrays.offsets(list(map(len, framed)))
-    symbols[bounds[:-1, None] + np.arange(order)] = ord(START)
-    symbols[bounds[1:] - 1] = ord(END)
-    return symbols[(symbols != ord(" ")) | arrays.run_starts(symbols)]
-
-
-def _distinct_grams(symbols: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams as rows, and the row of the n-gram that starts at each position."""
-    grams = sliding_window_view(symbols, order)
-    encoded = pa.array(_hashes(grams)).dictionary_encode()
-    numbers = encoded.indices.to_numpy().astype(np.intp)
-    example = np.empty(len(encoded.dictionary), np.intp)
-    example[numbers] = np.arange(len(numbers))
-    return grams[example], numbers
+    symbols = folded.take(codes)
+    symbols[np.cumsum(list(map(len, framed))) - 1] = ord(END)
+    symbols = symbols[(symbols != ord(" ")) | arrays.run_starts(symbols)]
+    closes = (symbols == ord(END)) | (ngrams.within_words & (symbols == ord(" ")))
+    fresh = np.append(0, np.flatnonzero(closes[:-1]) + 1)
+    is_text = np.ones(len(symbols) + ngrams.order * len(fresh), bool)
+    for step in range(ngrams.order):
+        is_text[fresh + ngrams.order * np.arange(len(fresh)) + step] = False
+    padded = np.full(len(is_text), ord(START), np.uint32)
+    padded[is_text] = symbols
+    return padded
 
 
 def _hashes(grams: np.ndarray) -> np.ndarray:
@@ -242,37 +260,34 @@ def _hashes(grams: np.ndarray) -> np.ndarray:
 class _HashTable:
     """Sorted n-gram hashes, each with a row of weights, and the weights of any character."""
 
-    order: int
+    ngrams: Ngrams
     hashes: np.ndarray
     weights: np.ndarray
     per_character: np.ndarray
 
     @staticmethod
-    def of(entries: pa.Table, order: int, model_count: int, alphabet_size: int) -> "_HashTable":
-        padded = "".join(gram.rjust(order, "\0") for gram in entries["gram"].to_pylist())
-        hashes = _hashes(np.frombuffer(padded.encode("utf-32-le"), np.uint32).reshape(-1, order))
+    def of(entries: pa.Table, ngrams: Ngrams, model_count: int, alphabet_size: int) -> "_HashTable":
+        padded = "".join(gram.rjust(ngrams.order, "\0") for gram in entries["gram"].to_pylist())
+        codes = np.frombuffer(padded.encode("utf-32-le"), np.uint32)
+        hashes = _hashes(codes.reshape(-1, ngrams.order))
         weights = entries["weights"].combine_chunks().flatten().to_numpy()
         weights = weights.reshape(len(hashes), model_count)
         per_character = weights[hashes == 0].sum(0) - math.log(alphabet_size)
         by_hash = np.argsort(hashes)
-        return _HashTable(order, hashes[by_hash], weights[by_hash], per_character)
+        return _HashTable(ngrams, hashes[by_hash], weights[by_hash], per_character)
 
     def score(self, texts: pa.Array) -> pa.StructArray:
-        symbols = _symbols(texts, self.order)
-        grams, numbers = _distinct_grams(symbols, self.order)
-        weights = np.zeros((len(grams), len(self.per_character)))
-        for start in range(self.order if len(self.hashes) else 0):
+        grams, numbers, bounds = _numbered_grams(texts, self.ngrams)
+        is_predicted = (grams[:, -1] != ord(START)).astype(np.int64)
+        weights = np.outer(is_predicted, self.per_character)
+        for start in range(self.ngrams.order if len(self.hashes) else 0):
             hashes = _hashes(grams[:, start:])
             slots = np.searchsorted(self.hashes, hashes) % len(self.hashes)
             weights += self.weights[slots] * (self.hashes[slots] == hashes)[:, None]
-
-        ends = np.flatnonzero(symbols == ord(END)) + 1
-        first, stop = np.append(0, ends[:-1]), ends - self.order + 1
-        cuts, lengths = np.column_stack([first, stop]).ravel()[:-1], stop - first - 1
-        sums = np.outer(lengths, self.per_character)
-        for model, column in enumerate(np.ascontiguousarray(weights.T)):
-            sums[:, model] += np.add.reduceat(column.take(numbers), cuts)[::2]
-        rows = np.repeat(np.arange(len(texts)), sums.shape[1])
-        return arrays.struct_array(
-            length=lengths, log_likelihoods=arrays.lists_by_row(rows, len(texts), sums.ravel())
+        lengths, *sums = (
+            np.add.reduceat(column.take(numbers), bounds[:-1])
+            for column in (is_predicted, *np.ascontiguousarray(weights.T))
         )
+        rows = np.repeat(np.arange(len(texts)), len(sums))
+        by_text = arrays.lists_by_row(rows, len(texts), np.ravel(sums, "F"))
+        return arrays.struct_array(length=lengths, log_likelihoods=by_text)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.llm import frames
-from barmill.llm.kneser_ney import KneserNeyModels, count_ngrams
+from barmill.llm.kneser_ney import KneserNeyModels, Ngrams, count_ngrams
 
 UNDETERMINED = "und"
 
@@ -48,16 +48,17 @@ class LanguageIdentifier:
         examples = examples.where(F.isnotnull("lang") & _has_letter("text"))
         calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_PARTS)) == 0
         label = F.concat(F.when(calibrates, "?").otherwise("+"), "lang")
-        counts = frames.store(count_ngrams(examples.withColumn("label", label), order))
+        ngrams = Ngrams(order)
+        counts = frames.store(count_ngrams(examples.withColumn("label", label), ngrams))
         counts = counts.withColumn("lang", F.substr("label", F.lit(2)))
         languages = sorted(counts.agg(F.collect_set("lang")).first()[0])
         number = F.array_position(F.lit([*languages, UNDETERMINED]), F.col("lang")) - 1
 
         counts = counts.withColumn("model", number)
-        trial = KneserNeyModels(counts.where(F.col("label").startswith("+")), len(languages), order)
+        trial = KneserNeyModels(counts.where(F.col("label").startswith("+")), len(languages), ngrams)
         unseen = trial.score(examples.where(calibrates), "text", "scores")
         histogram = _calibration_histogram(unseen.withColumn("model", number.cast("int")))
-        models = KneserNeyModels(counts, len(languages), order)
+        models = KneserNeyModels(counts, len(languages), ngrams)
         guessing = math.log2(models.alphabet_size)
         thresholds = [
             max(guessing, _upper_quantile(histogram[histogram.model == i], false_rejection_rate))

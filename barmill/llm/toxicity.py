@@ -1,7 +1,8 @@
 """Toxicity scores from two Kneser-Ney character models, one of toxic and one of ordinary texts.
 
-The evidence is the difference of the two log-likelihoods per character. Toxic examples are few, and
-most of their words are ordinary, so two separate models would mostly differ by chance. The classes
+The models describe how words are spelled, so they carry over to new endings and compounds. The
+evidence is the difference of their log-likelihoods per character. Toxic examples are few, and most
+of their words are ordinary, so two separate models would mostly differ by chance. The classes
 therefore keep their own counts only of the n-grams that clearly mark toxic texts. They share the
 counts of all others, and all backoff counts, so that a rare expression speaks for neither.
 
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.llm import frames
-from barmill.llm.kneser_ney import KneserNeyModels, count_ngrams
+from barmill.llm.kneser_ney import KneserNeyModels, Ngrams, count_ngrams
 
 FOLDS = 4
 
@@ -48,8 +49,9 @@ class ToxicityScorer:
         """
         examples = examples.select(F.col(toxic).cast("int").alias("toxic"), F.col(text).alias("text"))
         examples = frames.store(examples.where("toxic in (0, 1)").distinct())
-        counts = _model_counts(examples, order)
-        models = KneserNeyModels(counts, 2 * FOLDS, order, pool_size=2, shared_orders=order - 1)
+        ngrams = Ngrams(order, within_words=True)
+        counts = _model_counts(examples, ngrams)
+        models = KneserNeyModels(counts, 2 * FOLDS, ngrams, pool_size=2, shared_orders=order - 1)
 
         evidence = _evidence(_log_ratio(F.col("scores"), "text"))
         histogram = (
@@ -73,7 +75,7 @@ class ToxicityScorer:
         return rows.withColumns({"log_ratio": ratio, "score": score}).drop(name)
 
 
-def _model_counts(examples: DataFrame, order: int) -> DataFrame:
+def _model_counts(examples: DataFrame, ngrams: Ngrams) -> DataFrame:
     """The n-gram counts of the models ``2 * fold + toxic``, each from the texts of other folds."""
     classes, label = ("ordinary", "toxic"), F.col("label")
 
@@ -98,7 +100,7 @@ def _model_counts(examples: DataFrame, order: int) -> DataFrame:
         return F.zeroifnull(2 * F.col(f"{kind}_support") * surprise)
 
     labelled = examples.withColumn("label", 2 * _fold("text") + F.col("toxic"))
-    counts = frames.store(count_ngrams(labelled, order))
+    counts = frames.store(count_ngrams(labelled, ngrams))
     is_marker = (
         (scaled("toxic", "support") >= _MARKER_LIFT * scaled("ordinary", "support"))
         & (F.col("toxic_texts") >= _MARKER_TEXTS)

@@ -6,22 +6,24 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from barmill.llm.kneser_ney import END, START, KneserNeyModels, count_ngrams
+from barmill.llm.kneser_ney import END, START, KneserNeyModels, Ngrams, count_ngrams
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
 
 ORDER = 3
 EXAMPLES = [(0, prose(1, 80)), (0, "Kalo, KALO!"), (1, prose(2, 60, "ka zé bru ng")), (1, None)]
 
 
-def grams_of(text):
-    folded = START * ORDER + re.sub(r"[\W\d_]+", " ", f" {(text or '').lower()} ") + END
-    return [folded[i : i + ORDER] for i in range(1, len(folded) - ORDER + 1)]
+def grams_of(text, within_words):
+    folded = re.sub(r"[\W\d_]+", " ", f" {(text or '').lower()} ") + END
+    parts = [START * ORDER + part for part in re.findall(".*?[ \x03]" if within_words else ".+", folded)]
+    return [part[i : i + ORDER] for part in parts for i in range(1, len(part) - ORDER + 1)]
 
 
-def textbook_model(model, shared_orders):
+def textbook_model(model, within_words, shared_orders):
     """The probability of an n-gram's last character after its others."""
-    every = {gram for _, text in EXAMPLES for gram in grams_of(text)}
-    own = Counter(gram for label, text in EXAMPLES if label == model for gram in grams_of(text))
+    grams = [(label, gram) for label, text in EXAMPLES for gram in grams_of(text, within_words)]
+    every = {gram for _, gram in grams}
+    own = Counter(gram for label, gram in grams if label == model)
     counts = Counter(own)
     for length in range(1, ORDER):
         longer = {gram[-length - 1 :] for gram in (every if length <= shared_orders else own)}
@@ -47,16 +49,18 @@ def textbook_model(model, shared_orders):
 
 
 @pytest.mark.parametrize(
-    "options",
-    [{}, {"pool_size": 2, "shared_orders": 2}, {"max_broadcast_bytes": 2000}],
+    ("within_words", "options"),
+    [(False, {}), (True, {"pool_size": 2, "shared_orders": 2}), (True, {"max_broadcast_bytes": 2000})],
     ids=["separate", "shared backoff", "too large to broadcast"],
 )
-def test_log_likelihoods_follow_the_recursion(spark, options):
-    counts = count_ngrams(spark.createDataFrame(EXAMPLES, "label int, text string"), ORDER)
-    models = KneserNeyModels(counts.withColumnRenamed("label", "model"), 2, ORDER, **options)
+def test_log_likelihoods_follow_the_recursion(spark, within_words, options):
+    ngrams = Ngrams(ORDER, within_words)
+    counts = count_ngrams(spark.createDataFrame(EXAMPLES, "label int, text string"), ngrams)
+    models = KneserNeyModels(counts.withColumnRenamed("label", "model"), 2, ngrams, **options)
     texts = [*ODD_TEXTS, prose(3, 3000), "Zébru kang 12 qq", "Zébru kang 12 qq"]
-    expected = [textbook_model(model, options.get("shared_orders", 0)) for model in (0, 1)]
+    expected = [textbook_model(i, within_words, options.get("shared_orders", 0)) for i in (0, 1)]
     rows = in_order(models.score(documents(spark, texts), "text", "scores"))
-    for row, grams in zip(rows, map(grams_of, texts), strict=True):
+    for row, text in zip(rows, texts, strict=True):
+        grams = grams_of(text, within_words)
         sums = [sum(math.log(probability(gram)) for gram in grams) for probability in expected]
         assert tuple(row.scores) == (len(grams), pytest.approx(sums, rel=1e-9))
