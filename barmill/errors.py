@@ -14,7 +14,7 @@ class UnsupportedFormatError(SettingsError):
 
 
 class SourceFormatError(BarmillError):
-    """A strict read met a source file that lacks a column or holds a malformed value."""
+    """A source file cannot be read, or a strict read met a lacking column or a malformed value."""
 
 
 class LedgerFormatError(BarmillError):
@@ -23,3 +23,15 @@ class LedgerFormatError(BarmillError):
 
 class MigrationError(BarmillError):
     """A migrated date does not hold as many rows as its old file."""
+
+
+class ReportFormatError(BarmillError):
+    """A stored report lacks a configured column, or is not in the configured encoding."""
+
+
+class CompactionError(BarmillError):
+    """The rewritten files of a date would not hold as many rows as its old ones."""
+
+
+class StreamOrderError(BarmillError):
+    """A batch holds a row that should have come before one whose result is already final."""

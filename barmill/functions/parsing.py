@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 # The spellings of a missing value in a CSV field.
 MISSING_TOKENS = ["", "NA", "N/A", "NULL", "null", "NaN", "nan"]
 
-_FIELD = r'"(?:[^"]++|"")*+"|[^,]*+'
-# Spark's CSV parser fails on a line with more fields than this.
-_MAX_FIELDS = 20_000
+# A field is quoted only if its closing quote stands right before a comma or the line's end.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf",({_QUOTED}(?![^,])|[^,]*+)"
 
 _ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _DECIMAL = r"^ *[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *\z"
@@ -27,22 +27,21 @@ _REQUEST_FORMS = (
 )
 
 
-def header_fields(header: Column) -> Column:
-    """The names in a CSV header, unquoted and without a leading byte-order mark."""
+def raw_fields(line: Column) -> Column:
+    """The fields of a CSV line of any length, still in their quotes."""
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD))
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
-    def unquote(field: Column) -> Column:
-        inside = F.regexp_replace(field, r'^"(.*)"\z', "$1")
-        return F.replace(inside, F.lit('""'), F.lit('"'))
 
-    after_commas = F.regexp_replace(header, "^\ufeff?", ",")
-    return F.transform(F.regexp_extract_all(after_commas, F.lit(f",({_FIELD})")), unquote)
+def unquoted(field: Column) -> Column:
+    """The text of one of the ``raw_fields``. Quotes that do not enclose it are ordinary text."""
+    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.rlike(rf"^{_QUOTED}\z"), inside).otherwise(field)
 
 
-def csv_fields(line: Column, count: int) -> Column:
-    """A struct of a CSV record's first ``count`` fields as text, with null for those it lacks."""
-    without_surplus = F.regexp_extract(line, f"^(?:(?:{_FIELD}),?){{{count}}}", 0)
-    line = F.when(F.octet_length(line) < _MAX_FIELDS, line).otherwise(without_surplus)
-    return F.from_csv(line, ", ".join(f"field_{i} string" for i in range(count)), {"escape": '"'})
+def header_fields(header: Column) -> Column:
+    """The names in a CSV header, unquoted and without a leading byte-order mark."""
+    return F.transform(raw_fields(F.regexp_replace(header, "^\ufeff", "")), unquoted)
 
 
 def unless_missing(text: Column) -> Column:

@@ -7,8 +7,10 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barmill.operators.bars import complete_bars, latest_versions, missing_columns
+from barmill.functions.calendar import on_dates
+from barmill.operators.bars import BAR_IDENTITY, complete_bars, latest_versions, missing_columns
 from barmill.operators.rollup import daily_ohlcv, merge_rollups, partial_rollups
+from barmill.operators.skew import split_by_keys
 from barmill.schemas import CORE_BAR, DAILY_ROLLUP, DELIVERED_BAR
 from barmill.session import materialize, scratch_folder
 from barmill.sources.partitioned import CHANGED, PartitionedTable
@@ -24,10 +26,10 @@ def ingest_files(
     """Compact the CSV files of some dates, or of all, into a bar table by ``trade_date``.
 
     A record that cannot be used is quarantined with its file's key, its ``line`` and a ``reason``.
-    Below each trade date the bars are kept by ``file_date``. So loading a date's files again adds
-    no row twice, and late bars in a later date's files replace nothing. A load replaces only the
-    folders that it has rows for: one that a repaired file no longer fills stays as it was.
+    Below each trade date the bars are kept by ``file_date``. So loading a date's files again
+    replaces all that they gave before, and late bars in a later date's files replace nothing.
     """
+    days = source.dates() if days is None else days
     records = source.records(days)
     values = {name: sql_type for name, sql_type in CORE_BAR.items() if name in records.columns}
     names = source.settings.columns.input_names()
@@ -41,7 +43,8 @@ def ingest_files(
     schema = {**values, "object_key": "string", "file_date": "date", "line": "string"}
     table = ScreenedTable(source.spark, path, schema, "trade_date", "file_date", reason="reason")
     judged = records.withColumn("reason", reason)
-    table.replace(judged.withColumn("line", F.when(F.isnotnull("reason"), F.col("line"))))
+    judged = judged.withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
+    table.replace(judged, superseded=on_dates("file_date", days))
     return table
 
 
@@ -66,9 +69,9 @@ class CurrentBars:
         """Insert new complete bars and replace older versions. Only dates that gain are written."""
         self._table.merge(complete_bars(bars).select(*DELIVERED_BAR), _keep_latest)
 
-    def read(self) -> DataFrame:
-        """The current version of every bar."""
-        return self._table.read()
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The current version of every bar of some dates, or of all."""
+        return self._table.read(days)
 
 
 class DailyRollupTable:
@@ -99,9 +102,13 @@ class DailyRollupTable:
         for name in sorted(waiting.partition_names(), key=unquote):
             self._merge_days(waiting.read([name]).drop("delivery"), unquote(name))
 
-    def read(self) -> DataFrame:
-        """The roll-up of all deliveries so far."""
-        return self._table.read()
+    def was_merged(self, delivery_id: str) -> bool:
+        """Whether a delivery has been folded in."""
+        return self._table.was_merged(delivery_id)
+
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The roll-up of all deliveries so far, on some dates or on all."""
+        return self._table.read(days)
 
     def _merge_days(self, days: DataFrame, delivery_id: str) -> None:
         counted = days.withColumn("deliveries", F.lit(1).cast("bigint"))
@@ -109,12 +116,14 @@ class DailyRollupTable:
 
 
 def _keep_latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    contested, untouched = split_by_keys(stored, incoming, BAR_IDENTITY)
     # The flag comes last, so a stored row beats nothing but its own copy.
-    versions = stored.withColumn("is_stored", F.lit(True)).unionByName(
+    versions = contested.withColumn("is_stored", F.lit(True)).unionByName(
         incoming.withColumn("is_stored", F.lit(False))
     )
     winners = latest_versions(versions, "is_stored")
-    return winners.select(*DELIVERED_BAR, (~F.col("is_stored")).alias(CHANGED))
+    winners = winners.select(*DELIVERED_BAR, (~F.col("is_stored")).alias(CHANGED))
+    return winners.unionByName(untouched.withColumn(CHANGED, F.lit(False)))
 
 
 def _add_delivery(stored: DataFrame, delivered: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from barmill.functions.calendar import on_dates
 from barmill.jobs.target import Target
 from barmill.operators.reports import close_to_close_report, report_from_files
 from barmill.operators.requests import resolve_requests, with_report_summary
-from barmill.schemas import FEED_HEADERS
 from barmill.session import materialize
 from barmill.settings import JobSettings
 from barmill.sources.json_export import JsonExport
@@ -84,7 +83,7 @@ def run_close_to_close(
     under their own ``prefix`` in the target, so that they are never served as daily reports.
     """
     columns = settings.source.columns
-    selected = tuple(name for name in columns.selected if name != FEED_HEADERS["mnemonic"])
+    selected = tuple(name for role, name in columns.input_names().items() if role != "mnemonic")
     columns = replace(columns, selected=selected)
     tolerant = replace(settings.source, strict=False, skip_unreadable=True, columns=columns)
     days = workdays.workdays_between(workdays.previous_workday(start), end)

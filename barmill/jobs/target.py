@@ -6,6 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barmill.schemas import Schema
 from barmill.session import materialize
 from barmill.settings import TargetSettings
 from barmill.sources.ledger import Ledger, stamp
@@ -20,7 +21,13 @@ class Target:
 
     def __init__(self, spark: SparkSession, settings: TargetSettings) -> None:
         self.store = ReportStore(spark, settings)
-        self.ledger = Ledger(spark, f"{settings.root}/{settings.ledger_key}")
+        self.ledger = Ledger(spark, f"{settings.root}/{settings.ledger_key}", settings.charset)
+
+    def read_recorded(
+        self, among: Collection[date] | None = None, columns: Schema | None = None
+    ) -> DataFrame:
+        """The reports of the recorded dates as they were stored; see ``read_as_stored``."""
+        return self.store.read_as_stored(self.ledger.recorded(among), columns)
 
     def finished(self, among: Collection[date]) -> set[date]:
         """Those of the dates that are both recorded and stored, and so need no computing."""

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from barmill.functions.clock import is_valid_time, second_of_day
 from barmill.schemas import CORE_BAR, quoted
-from barmill.settings import InputColumns
+from barmill.settings import ALL_COLUMNS, InputColumns
 
-_BAR_IDENTITY = ("isin", "trade_date", "bar_time")
+BAR_IDENTITY = ("isin", "trade_date", "bar_time")
 
 # Of several versions of a bar, the greatest by these columns wins.
 _VERSION_ORDER = (
@@ -43,16 +43,16 @@ def latest_versions(bars: DataFrame, *tie_breakers: str) -> DataFrame:
     """
     return (
         complete_bars(bars)
-        .groupBy(*_BAR_IDENTITY)
+        .groupBy(*BAR_IDENTITY)
         .agg(F.max(F.struct(*_VERSION_ORDER, *tie_breakers)).alias("winner"))
-        .select(*_BAR_IDENTITY, "winner.*")
+        .select(*BAR_IDENTITY, "winner.*")
     )
 
 
 def select_bars(table: DataFrame, columns: InputColumns) -> DataFrame:
     """Bring a table with its own column names into the package's, and drop incomplete rows."""
     picked = (F.col(quoted(theirs)).alias(ours) for ours, theirs in columns.input_names().items())
-    return table.select(*picked).dropna()
+    return (table.dropna() if columns.selected == ALL_COLUMNS else table).select(*picked).dropna()
 
 
 def has_turnover() -> Column:

@@ -44,6 +44,20 @@ def join_groups(
     return rows.join(hot, keys).unionByName(others)
 
 
+def split_by_keys(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle: the rows that may share their key with one of the others, and the rest.
+
+    Hashes of the others' keys are broadcast. If those are too many, any row may match.
+    """
+    if others.count() > MAX_BROADCAST_BYTES // 32:
+        return rows, rows.limit(0)
+    hashes = F.broadcast(others.select(F.xxhash64(*keys).alias("_hash")))
+    matches = F.xxhash64(*keys) == F.col("_hash")
+    return rows.join(hashes, matches, "left_semi"), rows.join(hashes, matches, "left_anti")
+
+
 def with_group_aggregates(
     rows: DataFrame,
     keys: Sequence[str],

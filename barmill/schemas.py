@@ -73,6 +73,8 @@ REPORT = {"isin": "string", "date": "date", **OHLCV, "pct": "double"}
 
 LEDGER = {"date": "date", "processing_time": "timestamp_ntz"}
 
+MARKET_HOLIDAYS = {"holiday_date": "date", "holiday_name": "string", "closed_from": "bigint"}
+
 OBJECT_LISTING = {"object_key": "string", "size_bytes": "bigint", "last_modified": "timestamp_ntz"}
 
 REPORT_REQUESTS = {

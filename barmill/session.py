@@ -75,7 +75,14 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but through Parquet, so that the optimizer learns the true size.
 
     Use it in loops: a checkpoint inherits its plan's size estimate, which every join multiplies.
+    The table is removed when the application ends.
     """
     path = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
+    _remove_on_exit(rows.sparkSession, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _remove_on_exit(spark: SparkSession, scratch_path: str) -> None:
+    location = spark._jvm.org.apache.hadoop.fs.Path(scratch_path)
+    location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(location)

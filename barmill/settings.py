@@ -1,5 +1,6 @@
 """What a report job reads, where it publishes, and what the columns are called."""
 
+import codecs
 import tomllib
 from dataclasses import asdict, dataclass, field
 from datetime import date, datetime
@@ -9,6 +10,18 @@ from barmill.errors import SettingsError, UnsupportedFormatError
 from barmill.schemas import DESCRIBED_BAR, FEED_HEADERS
 
 REPORT_FORMATS = ("parquet", "csv")
+ALL_COLUMNS = "all"
+
+_OTHER_CORE_COLUMNS = ("Mnemonic", "EndPrice")
+
+# The encodings that Spark reads and writes CSV in, by the name that Python gives them.
+_CHARSETS = {
+    "ascii": "US-ASCII",
+    "iso8859-1": "ISO-8859-1",
+    "utf-8": "UTF-8",
+    "utf-16-be": "UTF-16BE",
+    "utf-16-le": "UTF-16LE",
+}
 
 
 @dataclass(frozen=True)
@@ -16,7 +29,8 @@ class InputColumns:
     """The input's names for the seven columns that a report is made from.
 
     ``selected`` names the columns to read. A bar that misses a value in any of them, or in one of
-    the seven, is dropped, even if the report has no other use for that column.
+    the seven, is dropped, even if the report has no other use for that column. The word ``all``
+    selects every column that the input has.
     """
 
     isin: str = "ISIN"
@@ -26,10 +40,15 @@ class InputColumns:
     min_price: str = "MinPrice"
     max_price: str = "MaxPrice"
     traded_volume: str = "TradedVolume"
-    selected: tuple[str, ...] = ("Mnemonic", "EndPrice")
+    selected: tuple[str, ...] | str = _OTHER_CORE_COLUMNS
+
+    def __post_init__(self) -> None:
+        if isinstance(self.selected, str) and self.selected != ALL_COLUMNS:
+            raise SettingsError(f'selected is a list of names or "all", not {self.selected!r}')
 
     def input_names(self) -> dict[str, str]:
-        """The input's name for each column to read, by the name it has in this package."""
+        """The input's name for each column that it must have, by the name in this package."""
+        selected = _OTHER_CORE_COLUMNS if self.selected == ALL_COLUMNS else self.selected
         names = {role: name for role, name in asdict(self).items() if role != "selected"}
         known = {
             spelling: column
@@ -37,7 +56,7 @@ class InputColumns:
             if column not in names
             for spelling in (column, FEED_HEADERS[column])
         }
-        others = [name for name in self.selected if name not in names.values()]
+        others = [name for name in selected if name not in names.values()]
         return names | {known.get(name, f"selected_{i}"): name for i, name in enumerate(others)}
 
 
@@ -70,7 +89,8 @@ class SourceSettings:
 
     A strict read stops at a file that lacks a selected column or holds a malformed value. A
     tolerant one takes no rows from the first and treats the second as missing. A file that cannot
-    be read at all, such as a broken archive, stops both unless ``skip_unreadable`` is set.
+    be read to its end, such as a broken archive, stops both; with ``skip_unreadable`` it gives no
+    rows.
     """
 
     root: str
@@ -85,7 +105,8 @@ class TargetSettings:
     """The store that holds the reports (folder ``prefix``) and the ledger (file ``ledger_key``).
 
     ``day_file_pattern`` is the Spark date pattern in the names of reports kept as one file per day.
-    Without it they are looked for as ``20210914`` and ``2021-09-14``.
+    Without it they are looked for as ``20210914`` and ``2021-09-14``. ``encoding`` is that of CSV
+    reports and of the ledger.
     """
 
     root: str
@@ -94,8 +115,19 @@ class TargetSettings:
     ledger_key: str = "meta.csv"
     columns: OutputColumns = field(default_factory=OutputColumns)
     day_file_pattern: str | None = None
+    encoding: str = "UTF-8"
+
+    @property
+    def charset(self) -> str:
+        """The encoding as Spark calls it."""
+        return _CHARSETS[codecs.lookup(self.encoding).name]
 
     def __post_init__(self) -> None:
+        try:
+            _CHARSETS[codecs.lookup(self.encoding).name]
+        except LookupError:
+            known = ", ".join(_CHARSETS.values())
+            raise SettingsError(f"a target is in {known}, not in {self.encoding!r}") from None
         if self.file_format not in REPORT_FORMATS:
             raise UnsupportedFormatError(
                 f"reports are stored as parquet or csv, not as {self.file_format!r}"
@@ -124,7 +156,7 @@ def load_settings(path: str | Path) -> JobSettings:
         values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
         source, target = values.pop("source"), values.pop("target")
         inputs = source.pop("columns", {})
-        if "selected" in inputs:
+        if "selected" in inputs and not isinstance(inputs["selected"], str):
             inputs["selected"] = tuple(inputs["selected"])
         outputs = target.pop("columns", {})
         date_format = values.pop("date_format", "%Y-%m-%d")

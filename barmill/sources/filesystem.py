@@ -27,8 +27,8 @@ def any_of(names: Iterable[object]) -> str:
     return "{" + ",".join(sorted(escape_glob(str(name)) for name in names)) + "}"
 
 
-def load_if_present(spark: SparkSession, reader: DataFrameReader, glob: str) -> DataFrame | None:
-    """What the reader finds under the glob, or None if nothing matches."""
+def load_all(spark: SparkSession, reader: DataFrameReader, globs: list[str]) -> DataFrame:
+    """What the reader finds under the globs, each of which must match something."""
     cores = spark.sparkContext.defaultParallelism
     listing = {
         # By default Spark starts a listing task for every folder, however few cores there are.
@@ -37,12 +37,17 @@ def load_if_present(spark: SparkSession, reader: DataFrameReader, glob: str) ->
         "spark.sql.streaming.fileStreamSink.ignoreMetadata": "true",
     }
     with sql_defaults(spark, listing):
-        try:
-            return reader.load(glob) if _matches(spark, glob) else None
-        except AnalysisException as error:
-            if error.getCondition() == "PATH_NOT_FOUND":
-                return None
-            raise
+        return reader.load(globs)
+
+
+def load_if_present(spark: SparkSession, reader: DataFrameReader, glob: str) -> DataFrame | None:
+    """What the reader finds under the glob, or None if nothing matches."""
+    try:
+        return load_all(spark, reader, [glob]) if _matches(spark, glob) else None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def watcher(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
@@ -71,24 +76,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """The path from its file system's root, without scheme or host."""
+def uri_parts(spark: SparkSession, path: str) -> tuple[str, str, str]:
+    """The scheme, host and absolute path that a location stands for."""
     filesystem, location = _resolve(spark, path)
-    return filesystem.makeQualified(location).toUri().getPath()
+    uri = filesystem.makeQualified(location).toUri()
+    return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
 
 
-def modified_millis(spark: SparkSession, path: str) -> int:
-    """When the file was last written, in milliseconds since 1970."""
-    filesystem, location = _resolve(spark, path)
-    return filesystem.getFileStatus(location).getModificationTime()
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The path from its file system's root, without scheme or host."""
+    return uri_parts(spark, path)[2]
 
 
-def first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a UTF-8 file; empty if the file is."""
+def first_line(spark: SparkSession, path: str, charset: str) -> str:
+    """The first line of a file; empty if the file is."""
     filesystem, location = _resolve(spark, path)
     io = spark._jvm.java.io
     with closing(filesystem.open(location)) as file:
-        return io.BufferedReader(io.InputStreamReader(file, "UTF-8")).readLine() or ""
+        return io.BufferedReader(io.InputStreamReader(file, charset)).readLine() or ""
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

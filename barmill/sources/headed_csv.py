@@ -1,214 +1,214 @@
 """CSV files read by header name, when the files do not share one layout.
 
 Spark's CSV reader binds columns by position, so a file with reordered columns would silently give
-wrong values. Here a light pass over the text finds each file's header, and a second parses the
-records and picks each value from the place that its own file's header gives it. Both passes split
-large files among tasks, and no record is shuffled.
+wrong values. Here tasks first fetch just each file's first line. The files are then cut into ranges
+of bytes, which carry their layout with them. Tasks pass those bytes on in large blocks, and Spark
+splits and parses the lines. So a plain file is read once, and no record is joined or shuffled.
+
+A compressed file is read through once more beforehand, so that one which breaks off gives no rows.
 """
 
-import codecs
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barmill.errors import SettingsError, SourceFormatError
-from barmill.functions.keys import key_below, source_key_date
-from barmill.functions.parsing import csv_fields, header_fields, parse_as, unless_missing
-from barmill.schemas import DESCRIBED_BAR, quoted
+from barmill.errors import SourceFormatError
+from barmill.functions.keys import source_key_date
+from barmill.functions.parsing import header_fields, parse_as, raw_fields, unless_missing, unquoted
+from barmill.operators.records import lacking, parse_lines, places
+from barmill.schemas import OBJECT_LISTING, arrow_schema, ddl, quoted
 from barmill.session import materialize
+from barmill.sources.storage import COMPRESSIONS, Folder, can_split
 
-FILE_LINES = {"file": "string", "split_start": "bigint", "line": "string"}
-
-# The layouts of close to a million files: about what Spark's own index of those files takes.
-MAX_BROADCAST_BYTES = 512 * 2**20
-
-# The encodings that Spark can decode line by line, by the name that Python gives them.
-_CHARSETS = {
-    "ascii": "US-ASCII",
-    "iso8859-1": "ISO-8859-1",
-    "utf-8": "UTF-8",
-    "utf-8-sig": "UTF-8",
-    "utf-16-be": "UTF-16BE",
-    "utf-16-le": "UTF-16LE",
+INSPECTED_FILES = {
+    **OBJECT_LISTING,
+    "file_date": "date",
+    "header_names": "array<string>",
+    "error": "string",
 }
 
-# Files are singled out by one of so many hashes of their name, which keeps such lists short.
-_FILE_BUCKETS = 4096
+MAX_RANGE_BYTES = 32 * 2**20
 
+_MIN_RANGE_BYTES = 2**16
+_RANGES_PER_TASK = 4
+# Opening a file takes about as long as reading so many bytes.
+_OPEN_COST_BYTES = 2**14
+_BLOCK_CHARACTERS = 2**20
+_HEADED_FILES = OBJECT_LISTING | {"header": "string", "error": "string"}
 
-def text_options(encoding: str) -> dict[str, str]:
-    """Options for the batch or streaming text reader whose scan goes to ``file_lines``."""
-    options = {"recursiveFileLookup": "true", "ignoreMissingFiles": "true"}
-    if _charset(encoding).startswith("UTF-16"):
-        options |= {"encoding": _charset(encoding), "lineSep": "\n"}
-    return options
 
-
-def file_lines(scan: DataFrame, encoding: str) -> DataFrame:
-    """A text scan as ``FILE_LINES``. The rows must reach ``HeadedCsv`` in their scan order."""
-    line = F.col("value")
-    if _charset(encoding) != "UTF-8":
-        line = F.rtrim(F.decode(line.cast("binary"), _charset(encoding)), F.lit("\r"))
-    return scan.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        line.alias("line"),
-    )
+def narrowest_type(text: Column, types: Sequence[str]) -> Column:
+    """Aggregate: the first of the types that fits all values, or ``string``; null without any."""
+    fitting = (F.when(F.count(parse_as(text, kind)) == F.count(text), kind) for kind in types)
+    return F.when(F.count(text) > 0, F.coalesce(*fitting, F.lit("string")))
 
 
-def with_inferred_types(rows: DataFrame) -> DataFrame:
-    """Turn each text column into the first of integer, number and date that fits all its values.
+def with_inferred_types(
+    rows: DataFrame, types: Sequence[str] = ("bigint", "double", "date")
+) -> DataFrame:
+    """Turn each text column into the first of the types that fits all its values.
 
     This costs one more pass over the rows. A column without any value stays text.
     """
-
-    def narrowest(text: Column) -> Column:
-        fitting = (
-            F.when(F.count(parse_as(text, sql_type)) == F.count(text), sql_type)
-            for sql_type in ("bigint", "double", "date")
-        )
-        return F.when(F.count(text) > 0, F.coalesce(*fitting))
-
     texts = {name: F.col(quoted(name)) for name, sql_type in rows.dtypes if sql_type == "string"}
-    types = rows.agg(*map(narrowest, texts.values())).first() if texts else []
+    found = rows.agg(*(narrowest_type(t, types) for t in texts.values())).first() if texts else []
     return rows.withColumns(
-        {name: parse_as(texts[name], sql_type) for name, sql_type in zip(texts, types) if sql_type}
+        {name: parse_as(texts[name], sql_type) for name, sql_type in zip(texts, found) if sql_type}
     )
 
 
+@dataclass(frozen=True)
 class HeadedCsv:
-    """The files behind some ``FILE_LINES``, read as the columns that ``header_names`` asks for.
+    """Some files of a folder.
 
-    ``header_names`` gives the header's name for each wanted column. Bar columns get their type;
-    any other column stays text. ``folder_path`` is the absolute path that keys are relative to.
+    ``files`` is their listing with each one's ``file_date``, its ``header_names``, and the
+    ``error`` if it cannot be read. Those and zero-byte files have no names, and vanished ones no
+    row.
     """
 
-    def __init__(self, lines: DataFrame, folder_path: str, header_names: Mapping[str, str]) -> None:
-        self._names = dict(header_names)
-        self._layouts = materialize(_layouts(lines, folder_path, list(header_names.values())))
-        layout_bytes = 2 * F.octet_length("file") + F.octet_length("header") + 32 * len(self._names)
-        size, self._width, self._buckets_to_recheck = self._layouts.agg(
-            F.sum(layout_bytes),
-            F.max(F.when(F.array_max("places") > 0, F.size("header_names"))),
-            F.collect_set(F.when(F.col("may_repeat_header"), _file_bucket())),
-        ).first()
-        # Beyond the limit this is a shuffle join, in which adaptive execution splits large files.
-        small = (size or 0) <= MAX_BROADCAST_BYTES
-        layouts = F.broadcast(self._layouts) if small else self._layouts.hint("merge")
-        self._lines = lines.where(F.trim("line") != "").join(layouts, "file")
-
-    def headers(self) -> DataFrame:
-        """Each file that is not zero-byte, its ``header_names`` and those it is ``lacking``."""
-        return self._layouts.select("object_key", "header_names", "lacking")
-
-    def records(self) -> DataFrame:
-        """Every record, with null for each value that is lacking, missing or malformed.
-
-        Beside the values stand ``object_key``, ``file_date``, the raw ``line``, the header names
-        that its file is ``lacking``, and those of its ``malformed`` values, joined by commas.
-        """
-        return self._parse(self._record_lines(), strict=False)
+    files: DataFrame
+    folder: Folder
+    encoding: str
+
+    @staticmethod
+    def inspect(listing: DataFrame, folder: Folder, encoding: str) -> "HeadedCsv":
+        """Fetch the header of each listed file."""
+        tasks = listing.sparkSession.sparkContext.defaultParallelism
+        spread = listing.repartition(tasks, "object_key")
+        files = spread.mapInArrow(partial(_inspect, folder, encoding), ddl(_HEADED_FILES)).select(
+            *OBJECT_LISTING,
+            source_key_date(F.col("object_key")).alias("file_date"),
+            header_fields(F.col("header")).alias("header_names"),
+            "error",
+        )
+        return HeadedCsv(materialize(files), folder, encoding)
+
+    def having(self, names: Mapping[str, str]) -> "HeadedCsv":
+        """The files whose header has all the names."""
+        return replace(self, files=self.files.where(F.size(lacking(names)) == 0))
+
+    def require(self, readable: bool, names: Mapping[str, str]) -> None:
+        """Raise ``SourceFormatError`` for a lacking name or, if asked, an unreadable file."""
+        missing = F.nullif(F.array_join(lacking(names).cast("array<string>"), ", "), F.lit(""))
+        fault = F.coalesce(
+            F.when(F.lit(readable), F.concat("object_key", F.lit(" cannot be read: "), "error")),
+            F.concat("object_key", F.lit(" lacks the columns "), missing),
+        )
+        if (readable or names) and (message := self.files.agg(F.min(fault)).first()[0]):
+            raise SourceFormatError(message)
 
-    def complete_records(self, strict: bool) -> DataFrame:
-        """The records that have every wanted value, with ``object_key`` and ``file_date``.
+    def records(self, names: Mapping[str, str], strict: bool = False) -> DataFrame:
+        """Every record of the readable files; see ``operators.records``.
 
-        If ``strict``, a lacking column raises ``SourceFormatError`` here, and a malformed value
-        fails the action that meets it.
+        Beside the values stand ``object_key``, ``file_date``, the header names that the file is
+        ``lacking``, the raw ``line``, and the names of its ``malformed`` values.
         """
-        lacks_columns = F.size("lacking") > 0
-        if strict and (bad := self._layouts.where(lacks_columns).orderBy("object_key").first()):
-            raise SourceFormatError(f"{bad.object_key} lacks the columns {', '.join(bad.lacking)}")
-        # A repeated header is a malformed record, which only a strict read has to see.
-        lines = self._record_lines() if strict else self._lines.where("line != header")
-        parsed = self._parse(lines.where(~lacks_columns), strict).dropna(subset=list(self._names))
-        return parsed.select(*self._names, "object_key", "file_date")
-
-    def _record_lines(self) -> DataFrame:
-        """All lines but each file's first. A later line with the same text is a record."""
-        columns = ["object_key", "file_date", "lacking", "places", "line"]
-        others = self._lines.where("line != header").select(*columns)
-        if not self._buckets_to_recheck:
-            return others
-        repeats = F.col("count").cast("int") - (F.col("split_start") == 0).cast("int")
-        return others.unionByName(
-            self._lines.where(_file_bucket().isin(self._buckets_to_recheck))
-            .where("line = header")
-            .groupBy(*columns, "split_start")
-            .count()
-            .withColumn("line", F.explode(F.array_repeat("line", repeats)))
-            .select(*columns)
-        )
-
-    def _parse(self, lines: DataFrame, strict: bool) -> DataFrame:
-        types = {name: DESCRIBED_BAR.get(name, "string") for name in self._names}
-        text = {name: F.col(f"{name}_text") for name in self._names}
-        places = F.col("places")
-        typed = (
-            lines.withColumn("fields", csv_fields(F.col("line"), self._width or 1))
-            .withColumn("fields", F.array("fields.*"))
-            .withColumns(
-                {f"{name}_text": F.get("fields", places[i] - 1) for i, name in enumerate(types)}
+        layout = lacking(names).alias("lacking"), places(names).alias("places")
+        return parse_lines(self._lines("file_date", *layout), names, strict)
+
+    def complete_records(self, names: Mapping[str, str], strict: bool = False) -> DataFrame:
+        """The records that have every wanted value, with ``object_key`` and ``file_date``."""
+        records = self.having(names).records(names, strict).dropna(subset=list(names))
+        return records.select(*names, "object_key", "file_date")
+
+    def column_profiles(self) -> DataFrame:
+        """Per file and header field: the type that its values have, their count and extremes."""
+        text, kind = F.col("text"), F.col("data_type")
+        fields = F.slice(raw_fields(F.col("line")), 1, F.col("width"))
+        padded = F.concat(fields, F.array_repeat(F.lit(""), F.col("width") - F.size(fields)))
+        profiles = (
+            self._lines(F.size("header_names").alias("width"))
+            .select("object_key", F.posexplode(padded).alias("place", "text"))
+            .withColumn("text", unless_missing(unquoted(text)))
+            .groupBy("object_key", "place")
+            .agg(
+                narrowest_type(text, ("bigint", "double")).alias("data_type"),
+                F.count(text).alias("filled"),
+                F.count_if(text.isNull()).alias("missing"),
+                F.min(parse_as(text, "double")).alias("min_number"),
+                F.max(parse_as(text, "double")).alias("max_number"),
+                F.min(text).alias("min_text"),
+                F.max(text).alias("max_text"),
             )
-            .withColumns({name: parse_as(text[name], types[name]) for name in types})
         )
-        faults = (
-            F.when(F.isnull(name) & unless_missing(text[name]).isNotNull(), header_name)
-            for name, header_name in self._names.items()
-            if types[name] != "string"
+        return (
+            self.files.select(
+                "object_key", F.posexplode("header_names").alias("place", "column_name")
+            )
+            .join(profiles, ["object_key", "place"], "left")
+            .select(
+                "object_key",
+                (F.col("place") + 1).alias("position"),
+                "column_name",
+                "data_type",
+                *(F.zeroifnull(name).alias(name) for name in ("filled", "missing")),
+                *(F.when(kind != "string", F.col(n)).alias(n) for n in ("min_number", "max_number")),
+                *(F.when(kind == "string", F.col(n)).alias(n) for n in ("min_text", "max_text")),
+            )
         )
-        malformed = F.concat_ws(",", *faults)
-        if strict:
-            message = F.format_string("%s has a malformed value: %s", "object_key", "line")
-            malformed = F.when(malformed == "", "").otherwise(F.raise_error(message))
-        # No filter is pushed below a generator. Without one, the optimizer would copy the whole
-        # parse into each later condition on a value.
-        values = F.inline(F.array(F.struct(*self._names, malformed.alias("malformed"))))
-        return typed.select("object_key", "file_date", "line", "lacking", values)
 
-
-def _layouts(lines: DataFrame, folder_path: str, wanted: list[str]) -> DataFrame:
-    """Each file's header, and the ``places`` of the wanted names in it: from 1, or 0 if lacking.
-
-    If the header is a file's only line with the first wanted name in it, it cannot be repeated.
-    """
-    in_first_split = F.col("split_start") == 0
-    like_header = F.col("line").contains(wanted[0])
-    names = F.lit(wanted)
-    return (
-        lines.withColumn("position", F.monotonically_increasing_id())
-        .where(in_first_split | like_header)
-        .groupBy("file")
-        .agg(
-            F.min_by("line", F.when(in_first_split, F.col("position"))).alias("header"),
-            F.count_if(like_header).alias("alike"),
+    def _lines(self, *carried: Column | str) -> DataFrame:
+        """Each ``line`` below a header that is not blank, with its key and columns of its file."""
+        files, size = self.files.where(F.isnotnull("header_names")), F.col("size_bytes")
+        total = files.agg(F.zeroifnull(F.sum(size + _OPEN_COST_BYTES))).first()[0]
+        even = total // (_RANGES_PER_TASK * files.sparkSession.sparkContext.defaultParallelism)
+        step = min(max(even + 1, _MIN_RANGE_BYTES), MAX_RANGE_BYTES)
+        is_plain = F.least(*(~F.col("object_key").endswith(ending) for ending in COMPRESSIONS))
+        length = F.when(is_plain & F.lit(can_split(self.encoding)), step).otherwise(size)
+        starts = F.explode(F.sequence(F.lit(0).cast("bigint"), size - 1, length)).alias("start")
+        ranges = files.select("object_key", *carried, length.alias("length"), starts)
+        schema = ranges.drop("start", "length").withColumn("text", F.lit("")).schema
+        return (
+            ranges.repartition(total // (_RANGES_PER_TASK * step) + 1, "object_key", "start")
+            .mapInArrow(partial(_read_blocks, self.folder, self.encoding), schema)
+            .withColumn("line", F.explode(F.split("text", "\n")))
+            .drop("text")
+            .where(F.trim("line") != "")
         )
-        .withColumns(
-            {
-                "object_key": key_below(F.col("file"), folder_path),
-                "header_names": header_fields(F.col("header")),
-                "may_repeat_header": ~F.col("header").contains(wanted[0]) | (F.col("alike") > 1),
-            }
-        )
-        .withColumns(
-            {
-                "file_date": source_key_date(F.col("object_key")),
-                "lacking": F.array_except(names, "header_names"),
-                "places": F.transform(
-                    names, lambda name: F.array_position("header_names", name).cast("int")
-                ),
-            }
-        )
-    )
-
-
-def _file_bucket() -> Column:
-    return F.pmod(F.hash("file"), F.lit(_FILE_BUCKETS))
 
 
-def _charset(encoding: str) -> str:
-    try:
-        return _CHARSETS[codecs.lookup(encoding).name]
-    except LookupError:
-        supported = ", ".join(sorted(set(_CHARSETS.values())))
-        raise SettingsError(f"cannot read {encoding!r}; the encodings are {supported}") from None
+def _inspect(
+    folder: Folder, encoding: str, listing: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in listing:
+        files = []
+        for file in batch.to_pylist():
+            try:
+                header = _header(folder, file["object_key"], encoding) if file[
+                    "size_bytes"
+                ] else None
+                files.append(file | {"header": header})
+            except FileNotFoundError:
+                continue
+            except (OSError, UnicodeError) as error:
+                files.append(file | {"error": str(error)})
+        yield pa.RecordBatch.from_pylist(files, arrow_schema(_HEADED_FILES))
+
+
+def _header(folder: Folder, key: str, encoding: str) -> str:
+    with folder.open_lines(key, encoding) as text:
+        header = text.readline().removesuffix("\n")
+        while key.endswith(tuple(COMPRESSIONS)) and text.buffer.read(_BLOCK_CHARACTERS):
+            pass
+    return header
+
+
+def _read_blocks(
+    folder: Folder, encoding: str, ranges: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in ranges:
+        carried = batch.drop_columns(["start", "length"])
+        wanted = (batch[name].to_pylist() for name in ("object_key", "start", "length"))
+        for row, (key, start, length) in enumerate(zip(*wanted)):
+            try:
+                with folder.open_lines(key, encoding, start, start + length) as text:
+                    if start == 0:
+                        text.readline()
+                    while block := text.read(_BLOCK_CHARACTERS) + text.readline():
+                        yield carried.slice(row, 1).append_column("text", pa.array([block]))
+            except FileNotFoundError:
+                continue

@@ -33,20 +33,21 @@ class Ledger:
     new version is written beside it and then renamed, so a failed write leaves the old one whole.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, charset: str = "UTF-8") -> None:
         self.spark = spark
         self.path = path
+        self._options = _OPTIONS | {"encoding": charset}
 
     def read(self) -> DataFrame:
         """All rows; none if there is no ledger yet. The two columns may stand in either order."""
         if not filesystem.exists(self.spark, self.path):
             return filesystem.empty_frame(self.spark, LEDGER)
-        header = filesystem.first_line(self.spark, self.path).removeprefix("\ufeff")
-        names = [name.strip('"') for name in header.split(",")]
+        header = filesystem.first_line(self.spark, self.path, self._options["encoding"])
+        names = [name.strip('"') for name in header.removeprefix("\ufeff").split(",")]
         if sorted(names) != sorted(LEDGER):
             raise LedgerFormatError(f"{self.path} has the columns {names}, not {list(LEDGER)}")
         reader = self.spark.read.schema(ddl({name: LEDGER[name] for name in names}))
-        reader = reader.options(mode="FAILFAST", **_OPTIONS)
+        reader = reader.options(mode="FAILFAST", multiLine="true", **self._options)
         return reader.csv(filesystem.escape_glob(self.path)).select(*LEDGER)
 
     def recorded(self, among: Collection[date] | None = None) -> set[date]:
@@ -72,7 +73,7 @@ class Ledger:
         try:
             one_file = rows.select(*LEDGER).repartition(1)
             in_order = one_file.sortWithinPartitions("processing_time", "date")
-            in_order.write.options(**_OPTIONS).csv(staging.path)
+            in_order.write.options(**self._options).csv(staging.path)
             parts = f"{filesystem.escape_glob(staging.path)}/part-*"
             (part,) = filesystem.matching_names(self.spark, parts)
             staging.publish_file(part, self.path)

@@ -1,38 +1,68 @@
-"""Listings of folders as tables. Spark lists in parallel and opens no file.
+"""Listings of folders as tables. No file is opened."""
 
-As everywhere in Spark, names that start with an underscore or a dot are markers or unfinished
-output, and are not listed.
-"""
+from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
+from pyarrow.fs import FileInfo, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.functions.clock import from_instant
 from barmill.functions.keys import key_below
-from barmill.schemas import OBJECT_LISTING
+from barmill.schemas import OBJECT_LISTING, arrow_schema, ddl
 from barmill.sources import filesystem
+from barmill.sources.storage import Folder
 
 
-def list_files(
-    spark: SparkSession, root: str, glob: str = "*", with_zero_byte_files: bool = False
-) -> DataFrame:
-    """Key, size and UTC time of the files at or below whatever matches the glob inside ``root``.
+def list_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
+    """Key, size and UTC time of the data files at or below whatever matches the glob in ``root``.
 
-    A scan has no row for a zero-byte file. Spark's file index knows its name, but not its time.
+    As everywhere in Spark, zero-byte files and names that start with an underscore or a dot are
+    markers or unfinished output, and are not listed.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     scan = filesystem.load_if_present(spark, reader, f"{filesystem.escape_glob(root)}/{glob}")
     if scan is None:
         return filesystem.empty_frame(spark, OBJECT_LISTING)
     folder_path = filesystem.absolute_path(spark, root)
-    files = scan.select(
+    return scan.select(
         key_below(F.col("_metadata.file_path"), folder_path).alias("object_key"),
         F.col("length").alias("size_bytes"),
         from_instant(F.col("modificationTime")).alias("last_modified"),
     )
-    if not with_zero_byte_files:
-        return files
-    indexed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    keys = indexed.select(key_below(F.col("uri"), folder_path).alias("object_key"))
-    return keys.join(files, "object_key", "left").fillna(0, subset="size_bytes")
+
+
+def list_every_file(ticks: DataFrame, folder: Folder, prefixes: Iterable[str]) -> DataFrame:
+    """Key, size and UTC time of every file whose key starts with one of the prefixes.
+
+    The folder is listed once for each row of ``ticks``, which may be a stream. One task lists its
+    top level, and the subfolders found there are dealt out to others.
+    """
+    prefixes = tuple(prefixes)
+    parents = {prefix.partition("/")[0] for prefix in prefixes if "/" in prefix}
+
+    def top_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in range(sum(map(len, batches))):
+            entries = folder.entries().items()
+            yield _as_batch({k: v for k, v in entries if k.startswith(prefixes) or k in parents})
+
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(batch["size_bytes"].is_valid())
+            for key in batch["object_key"].filter(batch["size_bytes"].is_null()).to_pylist():
+                entries = folder.entries(key, recursive=True).items()
+                yield _as_batch({k: v for k, v in entries if v.is_file and k.startswith(prefixes)})
+
+    tasks, schema = ticks.sparkSession.sparkContext.defaultParallelism, ddl(OBJECT_LISTING)
+    found = ticks.mapInArrow(top_level, schema)
+    return found.repartition(tasks, "object_key").mapInArrow(descend, schema)
+
+
+def _as_batch(entries: Mapping[str, FileInfo]) -> pa.RecordBatch:
+    """Listing rows, in which a folder has no size."""
+    rows = [
+        dict(zip(OBJECT_LISTING, (key, info.size, (info.mtime_ns or 0) // 1000)))
+        for key, info in entries.items()
+        if info.type in (FileType.File, FileType.Directory)
+    ]
+    return pa.RecordBatch.from_pylist(rows, arrow_schema(OBJECT_LISTING))

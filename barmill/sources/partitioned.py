@@ -25,6 +25,7 @@ CSV_OPTIONS = {
 SHORT_LIVED_PARQUET = {"parquet.enable.dictionary": "false"}
 
 CHANGED = "changed"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _WRITE_DEFAULTS = {
     **EVEN_SPLITS,
@@ -55,26 +56,32 @@ class PartitionedTable:
         schema: Schema,
         *partition_by: str,
         file_format: str = "parquet",
+        encoding: str = "UTF-8",
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self._partition_by = partition_by
         self._format = file_format
-        self._options = CSV_OPTIONS if file_format == "csv" else {}
+        self._options = CSV_OPTIONS | {"encoding": encoding} if file_format == "csv" else {}
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The rows of some partitions, or of all. Other partitions are not even listed."""
-        if partitions is not None and not partitions:
-            return filesystem.empty_frame(self.spark, self.schema)
-        reader = self.spark.read.format(self._format).schema(ddl(self.schema))
-        reader = reader.options(basePath=self.path, **self._options)
-        values = "*" if partitions is None else filesystem.any_of(partitions)
-        rows = filesystem.load_if_present(self.spark, reader, self._partition_glob(values))
+        rows = self._scan(partitions)
         if rows is None:
             return filesystem.empty_frame(self.spark, self.schema)
         return rows.select(*map(quoted, self.schema))
 
+    def read_with_places(self, partitions: Collection | None = None) -> DataFrame:
+        """Like ``read``, with the ``file`` of each Parquet row and its number there as ``row``."""
+        rows = self._scan(partitions)
+        if rows is None:
+            return filesystem.empty_frame(
+                self.spark, {**self.schema, "file": "string", "row": "bigint"}
+            )
+        places = "_metadata.file_path AS file", "_metadata.row_index AS row"
+        return rows.selectExpr(*map(quoted, self.schema), *places)
+
     def partition_names(self) -> set[str]:
         """The values that have a folder, as text."""
         folders = filesystem.matching_names(self.spark, self._partition_glob("*"))
@@ -108,36 +115,49 @@ class PartitionedTable:
         column ``changed``, partitions without a changed row are left alone.
 
         A merge takes effect once per ``merge_id``; without one, ``combine`` must be safe to repeat.
-        Its result is staged in full before stored rows are touched, so a run that stops midway
-        loses nothing: the next merge completes it first.
+        It is a ``rewrite``, so a run that stops midway loses nothing.
         """
-        name = "merge-" + quote(merge_id or uuid.uuid4().hex, safe="")
-        self._complete_interrupted_merge()
+        name = _merge_name(merge_id)
+        self.complete_interrupted_rewrite()
         if filesystem.exists(self.spark, self._applied_marker(name)):
             _log.info("%s of %s was applied before", name, self.path)
             return
         if merge_id is None and not self.partition_names():
             self.replace(combine(self.read([]), changes))
             return
-        touched = distinct_values(changes, self._partition_by[0])
-        if not touched:
-            return
-        merged = combine(self.read(widen(touched)), changes)
+        if touched := distinct_values(changes, self._partition_by[0]):
+            self.rewrite(combine(self.read(widen(touched)), changes), name)
+
+    def was_merged(self, merge_id: str) -> bool:
+        """Whether the merge with this id is complete."""
+        return filesystem.exists(self.spark, self._applied_marker(_merge_name(merge_id)))
+
+    def rewrite(
+        self,
+        rows: DataFrame,
+        name: str | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Like ``replace``, for rows that are computed from the partitions which they replace.
+
+        They are staged in full, and pass the ``check``, before stored rows are touched.
+        """
+        name = name or _merge_name(None)
         staging = filesystem.StagingFolder(self.spark, f"{self.path}/_staged", name)
-        merged.write.options(**SHORT_LIVED_PARQUET).parquet(staging.path)
+        try:
+            rows.write.options(**SHORT_LIVED_PARQUET).parquet(staging.path)
+            staged = self.spark.read.schema(rows.schema).parquet(staging.path)
+            if check:
+                check(staged)
+        except Exception:
+            staging.discard()
+            raise
         filesystem.create_marker(self.spark, f"{staging.path}/_READY")
-        self._apply(self.spark.read.schema(merged.schema).parquet(staging.path), name)
+        self._apply(staged, name)
         staging.discard()
 
-    def upsert(self, rows: DataFrame, keys: Collection[str], merge_id: str | None = None) -> None:
-        """Insert the rows, each in the place of a stored row with the same keys."""
-        self.merge(
-            rows,
-            lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new),
-            merge_id,
-        )
-
-    def _complete_interrupted_merge(self) -> None:
+    def complete_interrupted_rewrite(self) -> None:
+        """Publish what a stopped run had staged in full but not yet applied."""
         staged = f"{self.path}/_staged"
         for folder in filesystem.matching_names(self.spark, f"{filesystem.escape_glob(staged)}/*"):
             name = folder.rpartition(".")[0]
@@ -146,17 +166,32 @@ class PartitionedTable:
                 _log.warning("completing the interrupted %s of %s", name, self.path)
                 self._apply(self.spark.read.parquet(f"{staged}/{folder}"), name)
 
+    def _scan(self, partitions: Collection | None) -> DataFrame | None:
+        if partitions is not None and not partitions:
+            return None
+        reader = self.spark.read.format(self._format).schema(ddl(self.schema))
+        reader = reader.options(basePath=self.path, **self._options)
+        values = "*" if partitions is None else filesystem.any_of(partitions)
+        return filesystem.load_if_present(self.spark, reader, self._partition_glob(values))
+
     def _apply(self, staged: DataFrame, name: str) -> None:
+        self._publish(staged)
+        filesystem.create_marker(self.spark, self._applied_marker(name))
+
+    def _publish(self, staged: DataFrame) -> None:
         if CHANGED in staged.columns:
             partition = self._partition_by[0]
             # One row per partition folder at most.
             changed = F.broadcast(staged.where(CHANGED).select(partition).distinct())
             staged = staged.join(changed, partition, "left_semi")
         self.replace(staged)
-        filesystem.create_marker(self.spark, self._applied_marker(name))
 
     def _applied_marker(self, name: str) -> str:
         return f"{self.path}/_applied/{name}"
 
     def _partition_glob(self, values: str) -> str:
         return filesystem.escape_glob(f"{self.path}/{self._partition_by[0]}=") + values
+
+
+def _merge_name(merge_id: str | None) -> str:
+    return "merge-" + quote(merge_id or uuid.uuid4().hex, safe="")

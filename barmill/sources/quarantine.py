@@ -1,11 +1,16 @@
 """A bar table together with the quarantine of the rows that it refused."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.schemas import Schema
+from barmill.session import materialize
+from barmill.sources import filesystem
 from barmill.sources.partitioned import PartitionedTable
 
+# The reason of the one otherwise empty row that overwrites a partition which has lost all its rows.
+VACATED = "vacated"
+
 
 class ScreenedTable:
     """Two Parquet tables by date: ``<path>/outcome=accepted`` and ``<path>/outcome=quarantined``.
@@ -18,18 +23,38 @@ class ScreenedTable:
         self, spark: SparkSession, path: str, schema: Schema, *partition_by: str, reason: str
     ) -> None:
         self._reason = reason
+        self._partition = ["outcome", *partition_by]
         columns = {**schema, reason: "string", "outcome": "string"}
-        self._table = PartitionedTable(spark, path, columns, "outcome", *partition_by)
+        self._table = PartitionedTable(spark, path, columns, *self._partition)
+
+    def replace(self, rows: DataFrame, superseded: Column | None = None) -> None:
+        """Replace the partitions that the rows fall in, and empty the other ``superseded`` ones.
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the partitions that the rows fall in."""
+        That is a condition on the partition columns. After a stop, the same call completes both.
+        """
         outcome = F.when(F.isnull(self._reason), "accepted").otherwise("quarantined")
-        self._table.replace(rows.withColumn("outcome", outcome))
+        rows = rows.withColumn("outcome", outcome)
+        if superseded is None or not self._table.partition_names():
+            self._table.replace(rows)
+            return
+        old_files = materialize(self._files(superseded))
+        self._table.replace(rows)
+        stale = materialize(old_files.intersect(self._files(superseded)).drop("file").distinct())
+        nothing = filesystem.empty_frame(rows.sparkSession, self._table.schema)
+        markers = stale.withColumn(self._reason, F.lit(VACATED))
+        self._table.replace(nothing.unionByName(markers, allowMissingColumns=True))
 
     def accepted(self) -> DataFrame:
         """The rows without a fault."""
-        return self._table.read(["accepted"]).drop("outcome", self._reason)
+        return self._read("accepted").drop("outcome", self._reason)
 
     def quarantined(self) -> DataFrame:
         """The other rows, with their reason."""
-        return self._table.read(["quarantined"]).drop("outcome")
+        return self._read("quarantined").drop("outcome")
+
+    def _read(self, *outcomes: str) -> DataFrame:
+        return self._table.read(outcomes).where(~F.col(self._reason).eqNullSafe(VACATED))
+
+    def _files(self, condition: Column) -> DataFrame:
+        rows = self._read("accepted", "quarantined").where(condition)
+        return rows.select(*self._partition, F.input_file_name().alias("file")).distinct()

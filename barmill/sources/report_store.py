@@ -1,24 +1,37 @@
 """Stored daily reports, as Parquet or CSV."""
 
+import codecs
+import csv
 from collections import defaultdict
 from collections.abc import Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
-from py4j.protocol import Py4JJavaError
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
+from barmill.errors import ReportFormatError
 from barmill.functions.keys import day_file_date, key_below, partition_file_date
 from barmill.operators.bookkeeping import report_objects
-from barmill.schemas import OBJECT_LISTING, REPORT, ddl, quoted
+from barmill.schemas import OBJECT_LISTING, REPORT, Schema, ddl, quoted
 from barmill.settings import REPORT_FORMATS, TargetSettings
 from barmill.sources import filesystem
 from barmill.sources.listing import list_files
-from barmill.sources.partitioned import CSV_OPTIONS, PartitionedTable, distinct_values
+from barmill.sources.partitioned import CSV_OPTIONS, PartitionedTable
+from barmill.sources.storage import Folder
 
 DAY_FILE_ROWS = {**REPORT, "source_key": "string"}
 
+_SAMPLE_BYTES = 2**16
+_LOOKUP_THREADS = 16
+
+# A report's format, and the name and type of each of its columns.
+_Layout = tuple[str, tuple[tuple[str, str], ...]]
+
 
 class ReportStore:
     """The reports under a target's prefix, written as one folder per date: ``daily/date=D/``.
@@ -26,6 +39,9 @@ class ReportStore:
     Reports kept as one file per day, ``daily/20210914.parquet`` or ``daily/2021-09-14.csv``, are
     served too, unless their date also has a folder. Rows go in and come out under the names of
     ``schemas.REPORT``; the files have the configured names.
+
+    The configured format is only that of new reports. A stored one is read as what it is, which
+    takes a look at one file per date.
     """
 
     def __init__(self, spark: SparkSession, settings: TargetSettings) -> None:
@@ -33,12 +49,14 @@ class ReportStore:
         self.settings = settings
         self._names = settings.columns.stored_names()
         self._prefix = settings.prefix.strip("/")
+        self._root = Folder.at(spark, settings.root)
         self._table = PartitionedTable(
             spark,
             f"{settings.root}/{self._prefix}",
             {self._names[name]: sql_type for name, sql_type in REPORT.items()},
             self._names["date"],
             file_format=settings.file_format,
+            encoding=settings.charset,
         )
 
     def with_stored_names(self, report: DataFrame) -> DataFrame:
@@ -51,15 +69,27 @@ class ReportStore:
         self._table.replace(rows, sort_by=self._names["isin"])
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The stored reports of some dates, or of all."""
-        rows = _restore_empty_isin(self._table.read(days).toDF(*REPORT))
-        files = self.day_files(days)
-        if not files:
-            return rows
-        folder_date = partition_file_date(F.col("object_key"), self._prefix, self._names["date"])
-        superseded = distinct_values(self.objects(files).select(folder_date.alias("date")), "date")
-        current = {day: key for day, key in files.items() if day not in superseded}
-        return rows.unionByName(self.read_day_files(current).select(*REPORT))
+        """The stored reports of some dates, or of all.
+
+        Raises ``ReportFormatError`` if one lacks a configured column or is in another encoding.
+        """
+        return self._as_reports(self._places(days)).select(*REPORT)
+
+    def read_as_stored(
+        self, days: Collection[date] | None = None, columns: Schema | None = None
+    ) -> DataFrame:
+        """The reports with whatever columns they have, and null where one lacks a column.
+
+        ``columns``, by default the configured ones, always come first and in their given types. Any
+        other column that only CSV reports have is text.
+        """
+        columns = dict(columns or self._table.schema)
+        places = self._by_layout(self._places(days))
+        types = {name: kind for form, found in places if form == "parquet" for name, kind in found}
+        scans = (self._scan(*place, types | columns) for place in places.items())
+        nothing = filesystem.empty_frame(self.spark, columns)
+        union = partial(DataFrame.unionByName, allowMissingColumns=True)
+        return reduce(union, scans, nothing).drop("source_key")
 
     def objects(self, days: Collection[date] | None = None) -> DataFrame:
         """A listing of the files under the prefix, or of those that may hold one of the dates."""
@@ -80,13 +110,12 @@ class ReportStore:
 
     def stored(self, among: Collection[date] | None = None) -> set[date]:
         """The dates that have a stored report, or those of the given ones that do."""
-        if among is not None and not among:
-            return set()
-        found = distinct_values(self.dates_in(self.objects(among)), "date")
-        return found if among is None else found.intersection(among)
+        return set(self._places(among))
 
     def day_files(self, days: Collection[date] | None = None) -> dict[date, str]:
         """The key of each date's one-file report; of several, the one written last."""
+        if days is not None and not days:
+            return {}
         names = "[0-9]*" if days is None else filesystem.any_of(_day_file_names(days))
         glob = f"{filesystem.escape_glob(self._table.path)}/{names}"
         if not self.settings.day_file_pattern and not filesystem.matching_names(self.spark, glob):
@@ -101,46 +130,108 @@ class ReportStore:
 
     def read_day_files(self, files: Mapping[date, str]) -> DataFrame:
         """The rows of one-file reports, dated by their key, which ``source_key`` holds."""
-        paths = [filesystem.escape_glob(f"{self.settings.root}/{key}") for key in files.values()]
-        scans = []
-        if parquet := [path for path in paths if path.endswith(".parquet")]:
-            scans += _scans_by_schema(self.spark, parquet)
-        if csv := [path for path in paths if path.endswith(".csv")]:
-            # Dataframe libraries write a volume as 1088.0 once its column has held a gap.
-            types = {**self._table.schema, self._names["traded_volume"]: "decimal(20,0)"}
-            reader = self.spark.read.options(mode="FAILFAST", enforceSchema="false", **CSV_OPTIONS)
-            scans.append(reader.schema(ddl(types)).csv(csv))
-        nothing = filesystem.empty_frame(self.spark, DAY_FILE_ROWS)
-        rows = reduce(DataFrame.unionByName, map(self._as_day_file_rows, scans), nothing)
-        return _restore_empty_isin(rows)
+        return self._as_reports({day: (key, key) for day, key in files.items()})
+
+    def _places(self, days: Collection[date] | None) -> dict[date, tuple[str, str]]:
+        """Per stored date: the key of its folder or only file, and that of one data file."""
+        folders = {}
+        for key, entry in sorted(self._root.entries(self._prefix).items(), reverse=True):
+            column, _, value = entry.base_name.rpartition("=")
+            with suppress(ValueError):
+                day = date.fromisoformat(value)
+                if column == self._names["date"] and (days is None or day in days):
+                    folders[day] = key
+        with ThreadPoolExecutor(_LOOKUP_THREADS) as pool:
+            samples = pool.map(self._first_data_file, folders.values())
+        places = {day: (key, one) for (day, key), one in zip(folders.items(), samples) if one}
+        files = self.day_files(None if days is None else set(days) - set(places))
+        return {day: (key, key) for day, key in files.items()} | places
+
+    def _first_data_file(self, folder: str) -> str | None:
+        data_files = (
+            key
+            for key, entry in self._root.entries(folder).items()
+            if entry.size and entry.extension in REPORT_FORMATS and entry.base_name[0] not in "_."
+        )
+        return min(data_files, default=None)
 
-    def _day_file_date(self, key: Column) -> Column:
-        return day_file_date(key, self._prefix, self.settings.day_file_pattern)
+    def _by_layout(self, places: Mapping[date, tuple[str, str]]) -> dict[_Layout, list[str]]:
+        in_order = [places[day] for day in sorted(places)]
+        alike = defaultdict(list)
+        with ThreadPoolExecutor(_LOOKUP_THREADS) as pool:
+            for (key, _), layout in zip(in_order, pool.map(self._layout, (p[1] for p in in_order))):
+                alike[layout].append(key)
+        return alike
+
+    def _layout(self, key: str) -> _Layout:
+        with self._root.open(key) as file:
+            if key.endswith(".parquet"):
+                fields = pq.read_schema(file)
+                return "parquet", tuple(
+                    (f.name, from_arrow_type(f.type).simpleString()) for f in fields
+                )
+            sample = file.read(_SAMPLE_BYTES)
+        header = _decoded(sample, self.settings.charset, key).removeprefix("\ufeff")
+        names = next(csv.reader([header.partition("\n")[0]]))
+        return "csv", tuple((name, "string") for name in names)
+
+    def _as_reports(self, places: Mapping[date, tuple[str, str]]) -> DataFrame:
+        rows = filesystem.empty_frame(self.spark, DAY_FILE_ROWS)
+        for layout, keys in self._by_layout(places).items():
+            scan = self._scan(layout, keys, self._table.schema)
+            if lacking := [name for name in self._table.schema if name not in scan.columns]:
+                found = ", ".join(name for name, _ in layout[1])
+                raise ReportFormatError(f"{keys[0]} lacks {', '.join(lacking)}; it has {found}")
+            rows = rows.union(scan.select(*map(quoted, self._table.schema), "source_key"))
+        return rows
+
+    def _scan(self, layout: _Layout, keys: list[str], types: Schema) -> DataFrame:
+        """The reports of one layout, dated by their key, with their columns in the given types."""
+        file_format, stored = layout[0], dict(layout[1])
+        reader = self.spark.read.format(file_format).schema(ddl(stored))
+        reader = reader.options(recursiveFileLookup="true", pathGlobFilter=f"*.{file_format}")
+        if file_format == "csv":
+            reader = reader.options(mode="FAILFAST", enforceSchema="false", **CSV_OPTIONS)
+            reader = reader.option("encoding", self.settings.charset)
+        paths = [filesystem.escape_glob(f"{self.settings.root}/{key}") for key in keys]
+
+        def value(name: str) -> Column:
+            column, wanted = F.col(quoted(name)), types.get(name, stored[name])
+            # Dataframe libraries write a volume as 1088.0 once its column has held a gap.
+            if (stored[name], wanted) == ("string", "bigint"):
+                column = column.cast("decimal(20, 0)")
+            # CSV reads empty text as null, and a report never has a null security.
+            empty = "" if name == self._names["isin"] else None
+            return F.coalesce(column.cast(wanted), F.lit(empty)).alias(name)
 
-    def _as_day_file_rows(self, scan: DataFrame) -> DataFrame:
+        day = self._names["date"]
         root = filesystem.absolute_path(self.spark, self.settings.root)
         key = key_below(F.col("_metadata.file_path"), root)
-        values = {name: F.col(quoted(stored)) for name, stored in self._names.items()}
-        values |= {"date": self._day_file_date(key), "source_key": key}
-        return scan.select(
-            *(values[name].cast(sql_type).alias(name) for name, sql_type in DAY_FILE_ROWS.items())
+        dated = F.coalesce(partition_file_date(key, self._prefix, day), self._day_file_date(key))
+        return filesystem.load_all(self.spark, reader, paths).select(
+            *(value(name) for name in stored if name not in (day, "source_key")),
+            dated.alias(day),
+            key.alias("source_key"),
         )
 
+    def _day_file_date(self, key: Column) -> Column:
+        return day_file_date(key, self._prefix, self.settings.day_file_pattern)
 
-def _scans_by_schema(spark: SparkSession, paths: list[str]) -> list[DataFrame]:
-    """One scan of the Parquet files or, if their column types differ, one for each set of types."""
-    try:
-        return [spark.read.parquet(*paths, mergeSchema=True)]
-    except Py4JJavaError:
-        alike = defaultdict(list)
-        for path in paths:
-            alike[spark.read.parquet(path).schema.simpleString()].append(path)
-        return [spark.read.parquet(*group) for group in alike.values()]
 
+def _decoded(sample: bytes, charset: str, key: str) -> str:
+    """The start of a file as text, unless it shows that the file is in another encoding."""
+
+    def read_as(encoding: str) -> str:
+        try:
+            return codecs.getincrementaldecoder(encoding)().decode(sample)
+        except UnicodeDecodeError:
+            return ""
 
-def _restore_empty_isin(report: DataFrame) -> DataFrame:
-    """CSV reads empty text as null, and a report never has a null security."""
-    return report.fillna("", subset="isin")
+    text = read_as(charset)
+    is_utf8 = not sample.isascii() and "\0" not in (read_as("UTF-8") or "\0")
+    if not text or "\0" in text[:2] or "," not in text or (is_utf8 and charset != "UTF-8"):
+        raise ReportFormatError(f"{key} is no CSV report in {charset}; set the target's encoding")
+    return text
 
 
 def _day_file_names(days: Collection[date]) -> list[str]:

@@ -1,29 +1,27 @@
 """The source folder: the exchange's CSV files, found by the date that their key starts with.
 
-The date is a plain text prefix, so ``2021-09-14/bars_07.csv``, ``2021-09-14/resend/bars.csv`` and
+The date is a plain text prefix, so ``2021-09-14/bars_07.csv``, ``2021-09-14/_resend/08:00.csv`` and
 ``2021-09-14.csv`` all belong to that date, and ``archive/2021-09-14/bars.csv`` to none. A date
 without files, or a file that vanishes after the listing, gives no rows and no error.
 """
 
-from collections.abc import Collection, Mapping, Sequence
-from contextlib import suppress
+import string
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barmill.functions.clock import from_instant
-from barmill.functions.keys import source_key_date, source_key_hour
+from barmill.functions.keys import source_key_date
 from barmill.operators.deliveries import day_completeness
+from barmill.operators.records import lacking
 from barmill.schemas import DESCRIBED_BAR, FEED_HEADERS
 from barmill.session import materialize
-from barmill.settings import SourceSettings
-from barmill.sources import filesystem
-from barmill.sources.headed_csv import FILE_LINES, HeadedCsv, file_lines, text_options
-from barmill.sources.listing import list_files
+from barmill.settings import ALL_COLUMNS, SourceSettings
+from barmill.sources.headed_csv import HeadedCsv, with_inferred_types
+from barmill.sources.listing import list_every_file
 from barmill.sources.partitioned import distinct_values
-
-_ANY_DATE = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]*"
+from barmill.sources.storage import Folder, codec_name
 
 
 class SourceFolder:
@@ -32,149 +30,158 @@ class SourceFolder:
     def __init__(self, spark: SparkSession, settings: SourceSettings) -> None:
         self.spark = spark
         self.settings = settings
-        self._options = text_options(settings.encoding)
-        self._options["ignoreCorruptFiles"] = str(settings.skip_unreadable)
-        self._glob_root = filesystem.escape_glob(settings.root)
+        self._encoding = codec_name(settings.encoding)
+        self._folder = Folder.at(spark, settings.root)
+        self._names = settings.columns.input_names()
 
     def dates(self) -> set[date]:
-        """The dates that have files, from one listing of the folder's top level."""
-        found = set()
-        for name in filesystem.matching_names(self.spark, f"{self._glob_root}/{_ANY_DATE}"):
-            with suppress(ValueError):
-                found.add(date.fromisoformat(name[:10]))
-        return found
+        """The dates that have files."""
+        return distinct_values(_dated(self._list(string.digits)), "date")
 
     def files(self, prefix: str = "") -> DataFrame:
         """Key, size and landing time of each file whose key starts with the prefix."""
-        glob = _starting_with(prefix)
-        return list_files(self.spark, self.settings.root, glob, with_zero_byte_files=True)
+        return self._list([prefix])
 
     def manifest(self, prefix: str = "") -> DataFrame:
         """Key, date and size of each dated file whose key starts with the prefix."""
-        day = source_key_date(F.col("object_key")).alias("date")
-        return self.files(prefix).select("object_key", day, "size_bytes").dropna(subset="date")
+        files = self._list([prefix] if prefix else string.digits)
+        return _dated(files).select("object_key", "date", "size_bytes")
+
+    def listing_stream(self) -> DataFrame:
+        """A stream whose every batch lists the dated files as they are then."""
+        ticks = self.spark.readStream.format("rate-micro-batch")
+        ticks = ticks.options(rowsPerBatch=1, numPartitions=1).load()
+        return _dated(list_every_file(ticks, self._folder, string.digits)).drop("date")
+
+    def open(self, listing: DataFrame) -> HeadedCsv:
+        """The files of a listing of this folder, with their headers."""
+        return HeadedCsv.inspect(listing, self._folder, self._encoding)
 
     def bars(self, days: Collection[date]) -> DataFrame:
-        """The complete bars in the dates' files, read as strictly as the settings say."""
-        return self.parse(self._dated_lines(days)).complete_records(self.settings.strict)
+        """The complete bars in the dates' files, read as strictly as the settings say.
+
+        If all columns are selected, these are all that any header with the nine core ones names.
+        """
+        strict = self.settings.strict
+        return self._bars(self._open_days(days, required=self._names if strict else {}), strict)
+
+    def bars_of(self, files: DataFrame) -> DataFrame:
+        """The complete bars in some of the ``files`` that ``open`` gave, read tolerantly."""
+        return self._bars(HeadedCsv(files, self._folder, self._encoding), strict=False)
 
     def records(self, days: Collection[date] | None = None) -> DataFrame:
         """Every record in the dates' files, usable or not; see ``HeadedCsv.records``."""
-        return self.parse(self._dated_lines(days)).records().dropna(subset="file_date")
+        return self._open_days(days).records(self._names)
 
     def all_columns(self, days: Collection[date] | None = None) -> DataFrame:
         """All twelve bar columns of the dates' files that have a security column.
 
         No record is dropped: a value that is lacking, missing or malformed is null.
         """
-        names = FEED_HEADERS | self.settings.columns.input_names()
-        return (
-            self.parse(self._dated_lines(days), names)
-            .records()
-            .where(F.isnotnull("file_date") & ~F.array_contains("lacking", names["isin"]))
-            .select("object_key", *DESCRIBED_BAR)
-        )
+        files = self._open_days(days).having({"isin": self._names["isin"]})
+        return files.records(FEED_HEADERS | self._names).select("object_key", *DESCRIBED_BAR)
 
     def scan(self, days: Collection[date], columns: Sequence[str] | None = None) -> DataFrame:
         """Any columns of the dates' files under their header names, or all that a header names.
 
         The feed's own columns are typed. Others are text, which ``with_inferred_types`` can narrow.
         """
-        return self._by_header_name(self._dated_lines(days), columns)
+        return _by_header_name(self._open_days(days), columns)
 
     def scan_file(self, key: str, columns: Sequence[str] | None = None) -> DataFrame:
         """Like ``scan``, for the one file with this key. A missing file gives no rows."""
-        return self._by_header_name(self._lines(filesystem.escape_glob(key)), columns)
+        return _by_header_name(self._open_file(key), columns)
+
+    def scan_inferred(self, key: str, columns: Sequence[str] | None = None) -> DataFrame:
+        """Like ``scan_file``, with the types that ``column_profiles`` finds, whatever the names."""
+        texts = _by_header_name(self._open_file(key), columns, untyped=DESCRIBED_BAR)
+        return with_inferred_types(texts, ("bigint", "double"))
+
+    def column_profiles(self, prefix: str = "") -> DataFrame:
+        """What each column of each readable file with the key prefix holds."""
+        return self.open(self.files(prefix)).column_profiles()
 
     def audit(self, prefix: str = "") -> DataFrame:
         """For every file with the key prefix: whether a strict read accepts it, and its records.
 
-        ``status`` is the first that applies of ``zero_bytes``, ``bad_header``, ``header_only``,
-        ``malformed`` and ``ok``. Faulty records are counted only under a good header.
+        ``status`` is the first that applies of ``zero_bytes``, ``unreadable``, ``bad_header``,
+        ``header_only``, ``malformed`` and ``ok``. Faulty records count only under a good header.
         """
-        files = self.parse(self._lines(_starting_with(prefix), skip_unreadable=True))
+        files = self.open(self.files(prefix))
         judged = F.size("lacking") == 0
         malformed = F.col("malformed") != ""
-        values = self.settings.columns.input_names()
-        incomplete = ~malformed & F.greatest(*(F.isnull(name) for name in values))
+        incomplete = ~malformed & F.greatest(*(F.isnull(name) for name in self._names))
         counts = {
             "records": F.count("*"),
             "malformed_records": F.count_if(judged & malformed),
             "incomplete_records": F.count_if(judged & incomplete),
         }
         counted = materialize(
-            files.records()
+            files.records(self._names)
             .groupBy("object_key")
             .agg(*(count.alias(name) for name, count in counts.items()))
         )
         status = (
             F.when(F.col("size_bytes") == 0, "zero_bytes")
-            .when(F.isnull("lacking") | ~judged, "bad_header")
+            .when(F.isnotnull("error"), "unreadable")
+            .when(F.size(lacking(self._names)) > 0, "bad_header")
             .when(F.col("records") == 0, "header_only")
             .when(F.col("malformed_records") > 0, "malformed")
             .otherwise("ok")
         )
         return (
-            self.files(prefix)
-            .join(files.headers(), "object_key", "left")
-            .join(counted, "object_key", "left")
+            files.files.join(counted, "object_key", "left")
             .fillna(0, subset=list(counts))
             .select("object_key", status.alias("status"), *counts, "size_bytes", "last_modified")
         )
 
     def completeness(self, prefix: str = "") -> DataFrame:
         """Which of each workday's 24 hourly files have landed; see ``day_completeness``."""
-        hourly = self.audit(prefix).where(source_key_hour(F.col("object_key")).isNotNull())
-        hourly = materialize(hourly.withColumn("zero_bytes", F.col("size_bytes") == 0))
-        # The listing has no time for a zero-byte file. The calendar bounds how many are hourly.
-        times = [
-            (key, filesystem.modified_millis(self.spark, f"{self.settings.root}/{key}"))
-            for key in distinct_values(hourly.where("zero_bytes"), "object_key")
-        ]
-        looked_up = self.spark.createDataFrame(times, "object_key string, millis bigint")
-        landed = F.coalesce("last_modified", from_instant(F.timestamp_millis("millis")))
         return day_completeness(
-            hourly.join(looked_up, "object_key", "left").withColumn("last_modified", landed)
+            self.audit(prefix).withColumn("zero_bytes", F.col("size_bytes") == 0)
         )
 
-    def line_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """The lines of newly landed files as a stream; ``parse`` reads each of its batches."""
-        reader = filesystem.watcher(self.spark, max_files_per_batch).options(**self._options)
-        return file_lines(reader.text(f"{self._glob_root}/{_ANY_DATE}"), self.settings.encoding)
-
-    def parse(self, lines: DataFrame, header_names: Mapping[str, str] | None = None) -> HeadedCsv:
-        """Read lines of whole files of this folder, by default as the selected columns."""
-        return HeadedCsv(
-            lines,
-            filesystem.absolute_path(self.spark, self.settings.root),
-            header_names or self.settings.columns.input_names(),
-        )
+    def _bars(self, files: HeadedCsv, strict: bool) -> DataFrame:
+        names = self._names
+        if self.settings.columns.selected == ALL_COLUMNS:
+            others = sorted(_header_names(files.having(names)) - set(names.values()))
+            names = names | _column_names(others, taken=names)
+        return files.complete_records(names, strict)
+
+    def _list(self, prefixes: Iterable[str]) -> DataFrame:
+        return list_every_file(self.spark.range(0, 1, 1, 1), self._folder, prefixes)
+
+    def _open_days(
+        self, days: Collection[date] | None, required: Mapping[str, str] | None = None
+    ) -> HeadedCsv:
+        files = self.open(_dated(self._list(string.digits if days is None else map(str, days))))
+        files.require(not self.settings.skip_unreadable, required or {})
+        return files
+
+    def _open_file(self, key: str) -> HeadedCsv:
+        files = self.open(self.files(key).where(F.col("object_key") == key))
+        files.require(not self.settings.skip_unreadable, {})
+        return files
+
+
+def _dated(listing: DataFrame) -> DataFrame:
+    return listing.withColumn("date", source_key_date(F.col("object_key"))).dropna(subset="date")
+
+
+def _header_names(files: HeadedCsv) -> set[str]:
+    return distinct_values(files.files.select(F.explode("header_names").alias("name")), "name")
+
+
+def _column_names(headers: Sequence[str], taken: Collection[str]) -> dict[str, str]:
+    """A column for each header name: the feed's own unless it is taken, or else one of text."""
+    known = {header: name for name, header in FEED_HEADERS.items() if name not in taken}
+    return {known.get(header, f"column_{i}"): header for i, header in enumerate(headers)}
+
 
-    def _by_header_name(self, lines: DataFrame, columns: Sequence[str] | None) -> DataFrame:
-        if columns is None:
-            named = self.parse(lines).headers().select(F.explode("header_names").alias("name"))
-            columns = sorted(distinct_values(named, "name") - {""}) or list(FEED_HEADERS.values())
-        known = {header: name for name, header in FEED_HEADERS.items()}
-        names = {known.get(header, f"column_{i}"): header for i, header in enumerate(columns)}
-        return self.parse(lines, names).records().select(*names).toDF(*names.values())
-
-    def _dated_lines(self, days: Collection[date] | None) -> DataFrame:
-        if days is None:
-            return self._lines(_ANY_DATE)
-        if not days:
-            return filesystem.empty_frame(self.spark, FILE_LINES)
-        return self._lines(f"{filesystem.any_of(days)}*")
-
-    def _lines(self, glob: str, skip_unreadable: bool = False) -> DataFrame:
-        reader = self.spark.read.format("text").options(**self._options)
-        if skip_unreadable:
-            reader = reader.option("ignoreCorruptFiles", True)
-        scan = filesystem.load_if_present(self.spark, reader, f"{self._glob_root}/{glob}")
-        if scan is None:
-            return filesystem.empty_frame(self.spark, FILE_LINES)
-        return file_lines(scan, self.settings.encoding)
-
-
-def _starting_with(prefix: str) -> str:
-    """A glob for the keys with the prefix; without one, for all but markers and hidden files."""
-    return f"{filesystem.escape_glob(prefix)}*" if prefix else "[!_.]*"
+def _by_header_name(
+    files: HeadedCsv, columns: Sequence[str] | None, untyped: Collection[str] = ()
+) -> DataFrame:
+    if columns is None:
+        columns = sorted(_header_names(files) - {""}) or list(FEED_HEADERS.values())
+    names = _column_names(columns, untyped)
+    return files.records(names).select(*names).toDF(*names.values())

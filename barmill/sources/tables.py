@@ -10,6 +10,16 @@ def minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "minute_bars", schemas.MINUTE_BARS)
 
 
+def incoming_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars that await release."""
+    return _read(spark, data_dir, "incoming_bars", schemas.MINUTE_BARS)
+
+
+def market_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exchange's closures: from the hour ``closed_from`` on, or all day if that is null."""
+    return _read(spark, data_dir, "market_holidays", schemas.MARKET_HOLIDAYS)
+
+
 def report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of requests for a day's report."""
     return _read(spark, data_dir, "report_requests", schemas.REPORT_REQUESTS)

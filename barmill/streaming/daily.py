@@ -10,6 +10,7 @@ from barmill.operators.reports import previous_workday_open, with_rounded_pct
 from barmill.operators.rollup import daily_ohlcv, merge_rollups
 from barmill.schemas import DAILY_ROLLUP, REPORT
 from barmill.session import materialize
+from barmill.sources.headed_csv import INSPECTED_FILES
 from barmill.sources.partitioned import CHANGED, PartitionedTable
 from barmill.sources.source_folder import SourceFolder
 from barmill.streaming.job import StreamJob, for_each_update
@@ -18,24 +19,42 @@ from barmill.streaming.job import StreamJob, for_each_update
 class SourceRollupStream(StreamJob):
     """Folds each CSV file that lands in the source folder into the stored daily roll-up.
 
-    Its input is ``SourceFolder.line_stream()``. It reads tolerantly: a bad file must not block
-    the files behind it.
+    Its input is ``SourceFolder.listing_stream()``. The files that are new in a listing, or the
+    oldest ``max_files`` of them at a time, are stored as a numbered delivery and then merged under
+    that number, so each counts once. It reads tolerantly: a bad file must not block the files
+    behind it. One that cannot be read is left for the next listing.
     """
 
-    def __init__(self, source: SourceFolder, folder: str) -> None:
+    def __init__(self, source: SourceFolder, folder: str, max_files: int | None = None) -> None:
         super().__init__(source.spark, folder)
         self._source = source
+        self._max_files = max_files
         self._table = DailyRollupTable(source.spark, f"{folder}/daily_rollup")
+        schema = INSPECTED_FILES | {"delivery": "int"}
+        self._files = PartitionedTable(source.spark, f"{folder}/files", schema, "delivery")
 
-    def writers(self, lines: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"daily_rollup": for_each_update(lines, self._store)}
+    def writers(self, listings: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"daily_rollup": for_each_update(listings, self._store)}
 
     def read(self) -> DataFrame:
         return self._table.read().drop("first_time", "last_time", "deliveries")
 
-    def _store(self, lines: DataFrame, batch: int) -> None:
-        bars = self._source.parse(lines).complete_records(strict=False)
-        self._table.merge(bars.dropna(subset="file_date"), f"batch-{batch}")
+    def _store(self, listing: DataFrame, batch: int) -> None:
+        last = max(map(int, self._files.partition_names()), default=0)
+        if last and not self._table.was_merged(f"files-{last}"):
+            self._merge(last)
+        landed = self._source.open(listing.join(self._files.read(), "object_key", "left_anti"))
+        new = landed.files.where(F.isnull("error"))
+        while not new.isEmpty():
+            oldest = new.orderBy("last_modified", "object_key")
+            delivery, last = oldest.limit(self._max_files) if self._max_files else new, last + 1
+            self._files.replace(delivery.withColumn("delivery", F.lit(last)))
+            self._merge(last)
+            new = materialize(new.join(self._files.read([last]), "object_key", "left_anti"))
+
+    def _merge(self, delivery: int) -> None:
+        bars = self._source.bars_of(self._files.read([delivery]))
+        self._table.merge(bars, f"files-{delivery}")
 
 
 class DailyReportStream(StreamJob):

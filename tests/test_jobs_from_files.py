@@ -208,3 +208,26 @@ def test_ingest_keeps_or_quarantines_every_record_and_can_be_repeated(
         table.quarantined().select("line", "reason"),
         [*faulty.items(), ("x;y", "header lacks TradedVolume")],
     )
+
+
+def test_ingesting_a_repaired_file_equals_a_fresh_ingest(spark, settings, source, target):
+    folder = SourceFolder(spark, settings.source)
+    write_file(source, f"{MONDAY}/b.csv", HEADER, line("B", MONDAY, volume="1k"), line("C", FRIDAY))
+    ingest_files(folder, f"{target}/again")
+    write_file(source, f"{MONDAY}/b.csv", HEADER, line("B", MONDAY), line("C", MONDAY))
+    again = ingest_files(folder, f"{target}/again", [MONDAY])
+    assert_same_rows(again.accepted(), ingest_files(folder, f"{target}/fresh").accepted())
+    assert again.accepted().count() == 7 and again.quarantined().isEmpty()
+
+
+def test_with_all_columns_selected_every_header_name_must_have_a_value(spark, tmp_path):
+    wide = f"{HEADER},Venue"
+    write_file(tmp_path, f"in/{MONDAY}/a.csv", wide, line("A", MONDAY) + ",x", line("B", MONDAY))
+    write_file(tmp_path, f"in/{MONDAY}/b.csv", HEADER, line("C", MONDAY))
+    write_file(tmp_path, f"in/{MONDAY}/junk.csv", "Some,Other,Names")
+    source = SourceSettings(f"{tmp_path}/in", strict=False, columns=InputColumns(selected="all"))
+    settings = JobSettings(MONDAY, source, TargetSettings(f"{tmp_path}/out"))
+    assert [row.isin for row in run_daily_report(spark, settings).collect()] == ["A"]
+    assert run_close_to_close(spark, settings, MONDAY, MONDAY).count() == 3
+    write_file(tmp_path, f"in/{FRIDAY}.csv", f"{wide},Note")
+    assert SourceFolder(spark, source).bars([FRIDAY, MONDAY]).isEmpty()

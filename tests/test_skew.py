@@ -82,3 +82,11 @@ def test_components_of_a_long_chain_a_hub_a_ring_and_a_loner(spark):
     )
     parts = (chain, hub, ring, loner)
     assert_same_rows(found, [(name, min(part)) for part in parts for name in part])
+
+
+def test_stored_rows_are_split_by_a_small_batch_without_a_shuffle(spark):
+    contested, untouched = skew.split_by_keys(spark.range(100_000), spark.range(5, 8), ["id"])
+    assert sorted(row.id for row in contested.collect()) == [5, 6, 7]
+    assert untouched.count() == 100_000 - 3
+    plan = untouched._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan

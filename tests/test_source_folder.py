@@ -1,19 +1,24 @@
 """Finding and reading CSV files. The damaged files are made up for these tests."""
 
 import csv
+import gzip
+import io
 import os
 import random
 from datetime import datetime
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyarrow import fs
 
 from barmill.errors import SettingsError, SourceFormatError
+from barmill.jobs.from_files import run_daily_report
 from barmill.schemas import DESCRIBED_BAR
-from barmill.session import sql_defaults
-from barmill.settings import SourceSettings
+from barmill.settings import JobSettings, SourceSettings, TargetSettings
 from barmill.sources import headed_csv
 from barmill.sources.source_folder import SourceFolder
+from barmill.sources.storage import Folder
 from tests.builders import FRIDAY, HEADER, MONDAY, TUESDAY, line, write_file
 from tests.compare import assert_same_rows
 
@@ -99,17 +104,83 @@ def test_any_text_comes_back_as_it_was_written(folder, root, quoting):
     assert_same_rows(folder.scan_file("texts.csv"), expected)
 
 
-@pytest.mark.parametrize("broadcast_limit", [headed_csv.MAX_BROADCAST_BYTES, 0])
-def test_a_file_that_is_split_among_tasks_keeps_its_header(
-    spark, folder, root, monkeypatch, broadcast_limit
-):
-    monkeypatch.setattr(headed_csv, "MAX_BROADCAST_BYTES", broadcast_limit)
-    backwards = [",".join(reversed(text.split(","))) for text in (HEADER, line("A", MONDAY))]
-    write_file(root, f"{MONDAY}/big.csv", *backwards * 400)
-    write_file(root, f"{MONDAY}/small.csv", HEADER, line("B", MONDAY))
-    with sql_defaults(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
-        counts = folder.records().groupBy("isin", "trade_date").count()
-        assert_same_rows(counts, [("A", MONDAY, 400), ("ISIN", None, 399), ("B", MONDAY, 1)])
+@pytest.mark.parametrize("padding", [0, 30_000])
+def test_the_length_of_a_line_changes_no_value(folder, root, padding):
+    name = '"Big" Co' + " " * padding
+    write_file(root, "a.csv", "one,two,three", f'{name},"x,y",7')
+    assert_same_rows(folder.scan_file("a.csv", ["one", "two", "three"]), [(name, "x,y", "7")])
+
+
+@pytest.mark.parametrize("encoding", ["utf-8", "utf-16-le", "utf-16"])
+def test_a_file_that_is_split_among_tasks_keeps_its_header(spark, root, monkeypatch, encoding):
+    monkeypatch.setattr(headed_csv, "MAX_RANGE_BYTES", 61)
+    # In UTF-16 the two letters hold the bytes of a line feed between them.
+    backwards = [",".join(reversed(text.split(","))) for text in (HEADER, line("ਅĀ", MONDAY))]
+    write_file(root, f"{MONDAY}/big.csv", *backwards * 400, encoding=encoding)
+    write_file(root, f"{MONDAY}/small.csv", HEADER, line("B", MONDAY), encoding=encoding)
+    records = SourceFolder(spark, SourceSettings(str(root), encoding=encoding)).records()
+    counts = records.groupBy("isin", "trade_date").count()
+    assert_same_rows(counts, [("ਅĀ", MONDAY, 400), ("ISIN", None, 399), ("B", MONDAY, 1)])
+
+
+def test_keys_with_underscores_dots_and_colons_are_like_any_other(spark, root):
+    names = ["a.csv", "_late.csv", "_resend/b.csv", ".c.csv", "08:00.csv", "plain.csv.gz"]
+    dated, others = [f"{MONDAY}/{name}" for name in names], ["_notes.csv", "export 08:00.txt"]
+    for key in dated + others:
+        write_file(root, key, HEADER, line("A", MONDAY))
+    folder = SourceFolder(spark, SourceSettings(str(root)))
+    for rows in (folder.bars([MONDAY]), folder.manifest()):
+        assert sorted(row.object_key for row in rows.collect()) == sorted(dated)
+    assert_same_rows(
+        folder.audit().select("object_key", "status"), [(k, "ok") for k in dated + others]
+    )
+    assert [row.object_key for row in folder.files(f"{MONDAY}/_re").collect()] == [dated[2]]
+
+
+def test_a_cold_job_reads_each_byte_once(spark, root, tmp_path, monkeypatch):
+    lines = [line(f"S{number % 50}", MONDAY) for number in range(150_000)]
+    size = sum(
+        write_file(root, f"{day}.csv", HEADER, *lines).stat().st_size for day in (FRIDAY, MONDAY)
+    )
+    log = tmp_path / "reads.txt"
+
+    class LoggedFile(io.FileIO):
+        def read(self, count=-1):
+            data = io.FileIO.read(self, count)
+            with log.open("a") as reads:
+                print(len(data), file=reads)
+            return data
+
+    class LoggedFolder(Folder):
+        def open(self, key):
+            return pa.PythonFile(LoggedFile(f"{self.path}/{key}"), mode="r")
+
+    logged = LoggedFolder(fs.LocalFileSystem(), str(root))
+    monkeypatch.setattr(
+        "barmill.sources.source_folder.Folder", SimpleNamespace(at=lambda *_: logged)
+    )
+    settings = JobSettings(MONDAY, SourceSettings(str(root)), TargetSettings(f"{tmp_path}/out"))
+    assert sum(row.traded_volume for row in run_daily_report(spark, settings).collect()) == 300_000
+    assert size <= sum(map(int, log.read_text().split())) <= 1.1 * size
+
+
+def test_types_follow_from_the_values_of_each_file(folder, root):
+    write_file(root, "a.csv", '\ufeff"ISIN",Date,mixed,none', f" 7 ,{MONDAY},1", "-2,,2.5e1,NA,x")
+    write_file(root, "b.csv", "ISIN")
+    write_file(root, "empty.csv")
+    assert_same_rows(
+        folder.column_profiles(),
+        [
+            ("a.csv", 1, "ISIN", "bigint", 2, 0, -2.0, 7.0, None, None),
+            ("a.csv", 2, "Date", "string", 1, 1, None, None, str(MONDAY), str(MONDAY)),
+            ("a.csv", 3, "mixed", "double", 2, 0, 1.0, 25.0, None, None),
+            ("a.csv", 4, "none", None, 0, 2, None, None, None, None),
+            ("b.csv", 1, "ISIN", None, 0, 0, None, None, None, None),
+        ],
+    )
+    typed = folder.scan_inferred("a.csv", ["mixed", "ISIN", "Date"])
+    assert [sql_type for _, sql_type in typed.dtypes] == ["double", "bigint", "string"]
+    assert_same_rows(typed, [(1.0, 7, str(MONDAY)), (25.0, -2, None)])
 
 
 @pytest.mark.parametrize("encoding", ["latin-1", "utf-8-sig", "UTF-16LE", "UTF-16BE"])
@@ -135,12 +206,16 @@ def test_a_file_that_vanishes_after_the_listing_is_skipped(folder, root):
 
 def test_an_unreadable_file_stops_a_read_unless_it_may_be_skipped(spark, folder, root):
     write_file(root, f"{MONDAY}/a.csv", HEADER, line("A", MONDAY))
-    write_file(root, f"{MONDAY}/broken.csv.gz", "not compressed at all")
-    with pytest.raises(Py4JJavaError, match="broken.csv.gz"):
+    texts = [HEADER, *(line("B", MONDAY, volume=number) for number in range(50_000))]
+    packed = gzip.compress("\n".join(texts).encode())
+    (root / f"{MONDAY}/broken.csv.gz").write_bytes(packed[: len(packed) // 2])
+    (root / f"{TUESDAY}.csv.gz").write_bytes(packed)
+    assert folder.bars([TUESDAY]).count() == 50_000
+    with pytest.raises(SourceFormatError, match="broken.csv.gz"):
         folder.bars([MONDAY]).collect()
     skipping = SourceFolder(spark, SourceSettings(str(root), skip_unreadable=True))
     assert [row.isin for row in skipping.bars([MONDAY]).collect()] == ["A"]
-    assert sorted(row.status for row in folder.audit().collect()) == ["bad_header", "ok"]
+    assert sorted(row.status for row in folder.audit().collect()) == ["ok", "ok", "unreadable"]
 
 
 def test_a_strict_read_refuses_a_bad_header_even_without_records(spark, root):

@@ -1,12 +1,14 @@
 """Partitioned tables, the report store, the JSON export and the ledger."""
 
 import json
+from dataclasses import replace
 from datetime import datetime
 
 import pandas as pd
 import pytest
 
-from barmill.errors import LedgerFormatError
+from barmill.errors import LedgerFormatError, ReportFormatError
+from barmill.jobs.target import Target
 from barmill.schemas import LEDGER, REPORT
 from barmill.settings import OutputColumns, TargetSettings
 from barmill.sources.json_export import JsonExport
@@ -88,6 +90,39 @@ def test_one_file_reports_can_be_named_in_any_pattern(spark, tmp_path):
     assert_same_rows(served, [("A", MONDAY), ("NEW", TUESDAY)])
 
 
+@pytest.mark.parametrize(("written", "asked"), [("parquet", "csv"), ("csv", "parquet")])
+def test_a_changed_format_gives_the_stored_rows_and_changed_names_an_error(
+    spark, tmp_path, written, asked
+):
+    settings, rows = TargetSettings(str(tmp_path), file_format=asked), [report_row("A", MONDAY)]
+    ReportStore(spark, replace(settings, file_format=written)).write(frame(spark, rows, REPORT))
+    assert_same_rows(ReportStore(spark, settings).read([MONDAY]), rows)
+    renamed = ReportStore(spark, replace(settings, columns=OutputColumns(pct="change")))
+    with pytest.raises(ReportFormatError, match="date=2021-09-13 lacks change"):
+        renamed.read([MONDAY])
+
+
+@pytest.mark.parametrize("written", ["UTF-8", "latin-1", "UTF-16LE"])
+def test_a_changed_encoding_gives_an_error(spark, tmp_path, written):
+    settings = TargetSettings(str(tmp_path), file_format="csv", encoding=written)
+    rows = [report_row("Ärø", MONDAY)]
+    Target(spark, settings).publish(frame(spark, rows, REPORT))
+    assert_same_rows(Target(spark, settings).read_recorded(), rows)
+    for other in {"UTF-8", "latin-1", "UTF-16LE", "UTF-16BE"} - {written}:
+        with pytest.raises(ReportFormatError, match="encoding"):
+            ReportStore(spark, replace(settings, encoding=other)).read()
+
+
+def test_reports_can_be_read_by_their_own_columns(spark, tmp_path):
+    write_file(tmp_path, f"daily/{FRIDAY}.csv", "note,units,isin", '" a,""b""",3,A')
+    pd.DataFrame({"isin": ["B"], "units": [4]}).to_parquet(tmp_path / f"daily/{MONDAY}.parquet")
+    rows = ReportStore(spark, TargetSettings(str(tmp_path))).read_as_stored()
+    assert_same_rows(
+        rows.select("isin", "date", "pct", "note", "units"),
+        [("A", FRIDAY, None, ' a,"b"', 3), ("B", MONDAY, None, None, 4)],
+    )
+
+
 def test_json_lines_have_every_member_in_order(spark, tmp_path):
     export = JsonExport(spark, str(tmp_path))
     rows = [report_row(isin, MONDAY) for isin in AWKWARD_NAMES]
