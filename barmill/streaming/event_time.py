@@ -1,8 +1,9 @@
 """Streams over the time at which a bar traded: hourly bars, sliding windows and sessions.
 
 A bar that arrives more than 48 hours after its moment is late and does not count. That is judged
-from the bar itself, not from the watermark, so it does not depend on batch boundaries. Open windows
-are stored as they stand and revised by later batches.
+from the bar itself. There is no watermark, which would drop punctual bars that a backlog brings out
+of order: each batch is aggregated alone and merged into the stored table, on the dates it touches.
+So the result depends neither on where batches are cut nor on their order.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from barmill.functions.clock import epoch_second_of, epoch_seconds, floor_to, from_instant, moment
 from barmill.operators.bars import has_turnover, timed_bars, turnover
-from barmill.operators.rollup import intraday_rollups
+from barmill.operators.rollup import intraday_rollups, merge_rollups
 from barmill.schemas import DELIVERED_BAR, OHLCV
 from barmill.session import materialize
 from barmill.sources.partitioned import PartitionedTable
@@ -46,13 +47,13 @@ class HourlyBarStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._table = PartitionedTable(spark, f"{folder}/hours", HOURLY_BAR | _BY_DATE, "date")
+        schema = HOURLY_BAR | {"first_time": "int", "last_time": "int"} | _BY_DATE
+        self._table = PartitionedTable(spark, f"{folder}/hours", schema, "date")
 
     def writers(self, bars: DataFrame) -> dict[str, DataStreamWriter]:
-        hours = intraday_rollups(_watermarked(bars), ["isin", F.window("traded_at", "1 hour")])
         late = timed_bars(bars).where(_is_late()).select(*DELIVERED_BAR)
         return {
-            "hours": for_each_update(_with_window_start(hours, "hour_start"), self._store),
+            "hours": for_each_update(_counted(bars.select(*DELIVERED_BAR)), self._store),
             "late_bars": self._file_sink(late, "late_bars"),
         }
 
@@ -63,8 +64,16 @@ class HourlyBarStream(StreamJob):
         """The timed bars that came too late to count."""
         return self._read_file_sink("late_bars", DELIVERED_BAR)
 
-    def _store(self, hours: DataFrame, batch: int) -> None:
-        self._table.upsert(materialize(hours), ["isin", "hour_start"], f"batch-{batch}")
+    def _store(self, bars: DataFrame, batch: int) -> None:
+        day = F.col("trade_date")
+        hour_start = moment(day, floor_to(F.col("second"), 3600)).alias("hour_start")
+        hours = intraday_rollups(bars, ["isin", day.alias("date"), hour_start])
+        keys = ["isin", "date", "hour_start"]
+        self._table.merge(
+            materialize(hours),
+            lambda stored, new: merge_rollups(stored.unionByName(new), keys),
+            f"batch-{batch}",
+        )
 
 
 class MarketActivityStream(StreamJob):
@@ -76,23 +85,32 @@ class MarketActivityStream(StreamJob):
         self._table = PartitionedTable(spark, f"{folder}/activity", schema, "date")
 
     def writers(self, bars: DataFrame) -> dict[str, DataStreamWriter]:
-        windows = (
-            _watermarked(bars.where(has_turnover()).fillna("unknown", subset="currency"))
-            .groupBy("currency", F.window("traded_at", "1 hour", "15 minutes"))
-            .agg(
-                F.count("*").alias("bar_count"),
-                F.sum("traded_volume").alias("traded_volume"),
-                F.sum(turnover()).alias("turnover"),
-            )
+        trades = _counted(bars.where(has_turnover())).select(
+            F.coalesce("currency", F.lit("unknown")).alias("currency"),
+            F.timestamp_seconds(_traded_second()).alias("traded_at"),
+            F.lit(1).alias("bar_count"),
+            "traded_volume",
+            turnover().alias("turnover"),
         )
-        windows = _with_window_start(windows, "window_start")
-        return {"activity": for_each_update(windows, self._store)}
+        return {"activity": for_each_update(trades, self._store)}
 
     def read(self) -> DataFrame:
         return self._table.read().select(*MARKET_ACTIVITY)
 
-    def _store(self, windows: DataFrame, batch: int) -> None:
-        self._table.upsert(materialize(windows), ["currency", "window_start"], f"batch-{batch}")
+    def _store(self, trades: DataFrame, batch: int) -> None:
+        sums = [F.sum(name).alias(name) for name in ("bar_count", "traded_volume", "turnover")]
+        start = from_instant(F.col("window.start"))
+        windows = (
+            trades.groupBy("currency", F.window("traded_at", "1 hour", "15 minutes"))
+            .agg(*sums)
+            .withColumns({"window_start": start, "date": start.cast("date")})
+        )
+        keys = ["currency", "window_start", "date"]
+        self._table.merge(
+            materialize(windows.drop("window")),
+            lambda stored, new: stored.unionByName(new).groupBy(*keys).agg(*sums),
+            f"batch-{batch}",
+        )
 
 
 class TradingSessionStream(StreamJob):
@@ -109,8 +127,7 @@ class TradingSessionStream(StreamJob):
         self._table = PartitionedTable(spark, f"{folder}/sessions", schema, "date")
 
     def writers(self, bars: DataFrame) -> dict[str, DataStreamWriter]:
-        counted = timed_bars(bars).where(~_is_late())
-        counted = counted.selectExpr("isin", "trade_date AS date", "second", "traded_volume")
+        counted = _counted(bars).selectExpr("isin", "trade_date AS date", "second", "traded_volume")
         return {"sessions": for_each_update(counted, self._store)}
 
     def read(self) -> DataFrame:
@@ -154,27 +171,9 @@ def _traded_second() -> Column:
     return epoch_second_of(F.col("trade_date"), F.col("second"))
 
 
-def _delay_seconds() -> Column:
-    return epoch_seconds(F.col("arrived_at")) - _traded_second()
-
-
 def _is_late() -> Column:
-    return _delay_seconds() > ALLOWED_DELAY_HOURS * 3600
-
-
-def _watermarked(bars: DataFrame) -> DataFrame:
-    """The bars that count, with their event time as ``traded_at``.
-
-    A bar stamped later than its own arrival counts too, but bypasses the watermark. Otherwise one
-    bar from the future would close windows for which good bars are still to come.
-    """
-    timed = timed_bars(bars).withColumn("traded_at", F.timestamp_seconds(_traded_second()))
-    in_time = timed.where(_delay_seconds().between(0, ALLOWED_DELAY_HOURS * 3600))
-    early = timed.where(_delay_seconds() < 0)
-    return in_time.withWatermark("traded_at", f"{ALLOWED_DELAY_HOURS} hours").unionByName(early)
+    return epoch_seconds(F.col("arrived_at")) - _traded_second() > ALLOWED_DELAY_HOURS * 3600
 
 
-def _with_window_start(windows: DataFrame, name: str) -> DataFrame:
-    start = from_instant(F.col("window.start"))
-    columns = {name: start, "date": start.cast("date")}
-    return windows.withColumns(columns).drop("window", "first_time", "last_time")
+def _counted(bars: DataFrame) -> DataFrame:
+    return timed_bars(bars).where(~_is_late())

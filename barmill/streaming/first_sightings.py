@@ -1,23 +1,20 @@
-"""Streams that pass on the first row of each key and never a second, however late that comes.
-
-A watermark would have to forget old keys, and a state store without one would grow for ever. So a
-batch is checked against the job's own output instead, on just the trade dates that it touches.
-"""
-
-from collections.abc import Sequence
+"""Streams that pass on the first row of each key and never a second, however late that comes."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from barmill import workdays
+from barmill.errors import StreamOrderError
 from barmill.functions.calendar import on_dates, previous_workday
 from barmill.functions.prices import pct_change
 from barmill.operators.bars import complete_bars
 from barmill.operators.skew import join_groups
-from barmill.schemas import CORE_BAR, DELIVERED_BAR, SECURITY_DAY, Schema
-from barmill.sources.partitioned import PartitionedTable, distinct_values
+from barmill.schemas import CORE_BAR, DELIVERED_BAR, SECURITY_DAY
+from barmill.session import materialize
+from barmill.sources.partitioned import distinct_values
 from barmill.streaming.job import StreamJob, for_each_update
+from barmill.streaming.sightings import SightingLog
 
 MOVE_ALERT = {
     "isin": "string",
@@ -29,42 +26,36 @@ MOVE_ALERT = {
     "arrived_at": "timestamp_ntz",
 }
 
-
-class _SightingLog:
-    """An append-only table by ``trade_date`` and ``batch``. A repeated batch replaces itself."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str]) -> None:
-        self._keys = list(keys)
-        self._table = PartitionedTable(
-            spark, path, {**schema, "batch": "bigint"}, "trade_date", "batch"
-        )
-
-    def append_unseen(self, rows: DataFrame, days: set, batch: int) -> None:
-        """Append those of the rows, one per key and all on the given days, whose key is new."""
-        seen = self._table.read(days).where(F.col("batch") < batch)
-        unseen = rows.join(seen, self._keys, "left_anti")
-        self._table.replace(unseen.withColumn("batch", F.lit(batch)))
-
-    def read(self) -> DataFrame:
-        return self._table.read().drop("batch")
+_ALERT_ORDER = ["arrived_at", "bar_time", "start_price"]
 
 
 class DistinctBarStream(StreamJob):
-    """Stores each complete bar once, with its first arrival. A correction differs, and so stays."""
+    """Stores each complete bar once, with its first arrival. A correction differs, and so stays.
+
+    If a later batch brings a copy that arrived earlier, its time is kept aside and shown on
+    reading.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._log = _SightingLog(spark, f"{folder}/bars", DELIVERED_BAR, CORE_BAR)
+        self._log, self._earlier = (
+            SightingLog(spark, f"{folder}/{name}", DELIVERED_BAR, "trade_date", CORE_BAR)
+            for name in ("bars", "earlier_arrivals")
+        )
 
     def writers(self, bars: DataFrame) -> dict[str, DataStreamWriter]:
         return {"bars": for_each_update(complete_bars(bars).select(*DELIVERED_BAR), self._store)}
 
     def read(self) -> DataFrame:
-        return self._log.read()
+        earlier = self._earlier.read().groupBy(*CORE_BAR).agg(F.min("arrived_at").alias("earlier"))
+        bars = self._log.read().join(earlier, list(CORE_BAR), "left")
+        return bars.select(*CORE_BAR, F.least("arrived_at", "earlier").alias("arrived_at"))
 
     def _store(self, bars: DataFrame, batch: int) -> None:
-        firsts = bars.groupBy(*CORE_BAR).agg(F.min("arrived_at").alias("arrived_at"))
-        self._log.append_unseen(firsts, distinct_values(bars, "trade_date"), batch)
+        firsts = materialize(bars.groupBy(*CORE_BAR).agg(F.min("arrived_at").alias("arrived_at")))
+        seen = self._log.seen_before(firsts, batch)
+        self._earlier.append(_ahead_of(firsts, seen, list(CORE_BAR), ["arrived_at"]), batch)
+        self._log.append(firsts, batch, unless_in=seen)
 
 
 class MoveAlertStream(StreamJob):
@@ -73,6 +64,9 @@ class MoveAlertStream(StreamJob):
     The base is the previous workday's open; without a positive one there is no alert. It comes
     from the Parquet table at ``opens_path``, which has one row of ``isin``, ``date`` and
     ``opening_price`` per security-day. Every batch reads it anew, so it can grow meanwhile.
+
+    Alerts are final. A batch with a bar that should have raised an alert in the place of one that
+    was sent fails with ``StreamOrderError``; batches in the order of arrival never do.
     """
 
     def __init__(
@@ -81,7 +75,7 @@ class MoveAlertStream(StreamJob):
         super().__init__(spark, folder)
         self._opens_path = opens_path
         self._threshold_pct = threshold_pct
-        self._log = _SightingLog(spark, f"{folder}/alerts", MOVE_ALERT, SECURITY_DAY)
+        self._log = SightingLog(spark, f"{folder}/alerts", MOVE_ALERT, "trade_date", SECURITY_DAY)
 
     def writers(self, bars: DataFrame) -> dict[str, DataStreamWriter]:
         prints = complete_bars(bars).select(*SECURITY_DAY, "bar_time", "start_price", "arrived_at")
@@ -114,12 +108,24 @@ class MoveAlertStream(StreamJob):
             .where(is_far("low") | is_far("high"))
             .select(*SECURITY_DAY, "base_price", "bars")
         )
-        alerts = (
+        alerts = materialize(
             join_groups(prints, moved_days, SECURITY_DAY, size="bars")
             .where(is_far("start_price"))
             .groupBy(*SECURITY_DAY, "base_price")
-            .agg(F.min(F.struct("arrived_at", "bar_time", "start_price")).alias("first"))
+            .agg(F.min(F.struct(*_ALERT_ORDER)).alias("first"))
             .select(*SECURITY_DAY, "base_price", "first.*")
             .withColumn("move_pct", pct_change(F.col("start_price"), F.col("base_price")))
         )
-        self._log.append_unseen(alerts, days, batch)
+        seen = self._log.seen_before(alerts, batch)
+        if missed := _ahead_of(alerts, seen, list(SECURITY_DAY), _ALERT_ORDER).first():
+            raise StreamOrderError(
+                f"the alert for {missed.isin} on {missed.trade_date} was sent before its bar that "
+                f"arrived at {missed.arrived_at} was read; cut the batches by arrival"
+            )
+        self._log.append(alerts, batch, unless_in=seen)
+
+
+def _ahead_of(rows: DataFrame, seen: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """The rows that come before the seen row with the same keys."""
+    rivals = seen.select(*keys, F.struct(*order).alias("rival"))
+    return rows.join(rivals, keys).where(F.struct(*order) < F.col("rival")).drop("rival")

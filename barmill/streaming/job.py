@@ -12,8 +12,6 @@ from barmill.sources import filesystem
 
 _STREAM_DEFAULTS = {
     **EVEN_SPLITS,
-    # No job waits for the watermark to emit a row, so old state can go with the next real batch.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -18,21 +18,25 @@ LATEST_PRICE = {
     "bars_seen": "bigint",
 }
 
-# A security's folder follows from this number, so it must not change once a table exists.
+# The folders of existing tables follow from these numbers, so they must not change.
 _BUCKETS = 16
+BATCHES_PER_FOLD = 16
 
 
 class LatestPriceStream(StreamJob):
     """Keeps one row per security, from its newest bar.
 
-    A correction of that bar replaces it; an older bar that arrives later does not. The table is
-    hashed into buckets by security, and a batch rewrites only the buckets that it changes.
+    A correction of that bar replaces it; an older bar that arrives later does not. A batch writes
+    only the securities that it changes, into the next of a ring of slots. Each time the ring is
+    full it is folded into the main table. Reading takes a security's row with the most bars seen.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        schema = LATEST_PRICE | {"bucket": "int"}
-        self._table = PartitionedTable(spark, f"{folder}/prices", schema, "bucket")
+        self._table, self._changes = (
+            PartitionedTable(spark, f"{folder}/{name}", LATEST_PRICE | {part: "int"}, part)
+            for name, part in (("prices", "bucket"), ("changes", "slot"))
+        )
 
     def writers(self, bars: DataFrame) -> dict[str, DataStreamWriter]:
         newest = F.max(F.struct("trade_date", "second", "arrived_at", "start_price", "mnemonic"))
@@ -45,12 +49,25 @@ class LatestPriceStream(StreamJob):
                 newest["mnemonic"].alias("mnemonic"),
                 F.count("*").alias("bars_seen"),
             )
-            .withColumn("bucket", F.pmod(F.hash("isin"), F.lit(_BUCKETS)))
         )
         return {"prices": for_each_update(prices, self._store)}
 
     def read(self) -> DataFrame:
-        return self._table.read().select(*LATEST_PRICE)
+        return _newest(self._table.read(), self._changes.read())
 
     def _store(self, prices: DataFrame, batch: int) -> None:
-        self._table.upsert(materialize(prices), ["isin"], f"batch-{batch}")
+        slot = batch % BATCHES_PER_FOLD
+        if batch and not slot:
+            bucket = F.pmod(F.hash("isin"), F.lit(_BUCKETS))
+            self._table.merge(
+                self._changes.read().withColumn("bucket", bucket),
+                lambda stored, changed: _newest(stored, changed).withColumn("bucket", bucket),
+                f"batch-{batch}",
+            )
+        self._changes.replace(materialize(prices).withColumn("slot", F.lit(slot)))
+
+
+def _newest(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    versions = stored.select(*LATEST_PRICE).union(changed.select(*LATEST_PRICE))
+    newest = F.max_by(F.struct(*LATEST_PRICE), "bars_seen").alias("newest")
+    return versions.groupBy("isin").agg(newest).select("newest.*")

@@ -1,7 +1,7 @@
 """Notices to callers whose report has just been published."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from barmill.functions.clock import to_instant
 from barmill.operators.requests import with_report_date
-from barmill.streaming.job import StreamJob
+from barmill.schemas import LEDGER
+from barmill.session import materialize
+from barmill.sources.partitioned import PartitionedTable, distinct_values
+from barmill.streaming.job import StreamJob, for_each_update
+from barmill.streaming.sightings import SightingLog
 
 REPORT_NOTICE = {
     "request_id": "bigint",
@@ -19,18 +23,22 @@ REPORT_NOTICE = {
     "wait_seconds": "bigint",
 }
 
-MAX_WAIT_HOURS = 24
+MAX_WAIT = timedelta(days=1)
+
+_REQUEST = {
+    "request_id": "bigint",
+    "requested_at": "timestamp_ntz",
+    "caller_id": "bigint",
+    "date": "date",
+    "asked_on": "date",
+}
 
 
 class ReportNoticeStream(StreamJob):
     """Stores a notice for each request and each run for its date within the next 24 hours.
 
-    This is a join of two streams. Its watermark follows the one that is behind, so either may run
-    ahead, and a row leaves the state only once nothing to come can match it. ``disorder`` is how
-    far out of time order the rows of each stream may be.
-
-    Most requests ask for one date. They are spread over ``salts`` join keys, and a ledger row
-    meets them all. That number must stay the same for as long as the job's folder is in use.
+    This joins two streams through their stored pasts, so either may run ahead or be out of order.
+    New requests meet all runs, and new runs meet only the requests of their day and the one before.
     """
 
     def __init__(
@@ -39,52 +47,47 @@ class ReportNoticeStream(StreamJob):
         folder: str,
         default_date: date,
         request_patterns: Sequence[str] = (),
-        disorder: str = "1 hour",
-        salts: int = 64,
     ) -> None:
         super().__init__(spark, folder)
         self._default_date = default_date
         self._request_patterns = request_patterns
-        self._disorder = disorder
-        self._salts = salts
-
-    def writers(self, requests: DataFrame, ledger: DataFrame) -> dict[str, DataStreamWriter]:
-        waiting = (
-            with_report_date(requests, self._default_date, self._request_patterns)
-            .withColumn("asked", to_instant(F.col("requested_at")))
-            .withWatermark("asked", self._disorder)
-            # De-duplication has no partial step, so a flood of copies is first thinned in lanes.
-            # A source replays in the same order, so the seed gives a retried task the same lanes.
-            .withColumn("lane", F.floor(F.rand(seed=0) * self._salts))
-            .dropDuplicates(["request_id", "asked", "lane"])
-            .dropDuplicates(["request_id", "asked"])
-            .withColumn("salt", F.pmod(F.hash("request_id"), F.lit(self._salts)))
+        self._requests = SightingLog(spark, f"{folder}/requests", _REQUEST, "asked_on", ["date"])
+        self._runs = PartitionedTable(
+            spark, f"{folder}/runs", LEDGER | {"batch": "bigint"}, "batch"
         )
-        runs = (
-            ledger.withColumn("published", to_instant(F.col("processing_time")))
-            .withWatermark("published", self._disorder)
-            .dropDuplicates(["date", "published"])
-            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self._salts - 1))))
+        self._notices = SightingLog(
+            spark, f"{folder}/notices", REPORT_NOTICE, "date", ["request_id", "processing_time"]
         )
-        # The range only tells Spark what to keep. It has slack for a change of the clocks in the
-        # session's zone; the exact test is on the wait.
-        in_range = F.expr(
-            f"published > asked AND published < asked + INTERVAL {MAX_WAIT_HOURS + 2} HOURS"
-        )
-        same_key = (waiting["date"] == runs["date"]) & (waiting["salt"] == runs["salt"])
-        wait = (F.unix_micros("published") - F.unix_micros("asked")) / 1_000_000
-        notices = (
-            waiting.join(runs, same_key & in_range)
-            .where(wait <= MAX_WAIT_HOURS * 3600)
-            .select(
-                "request_id",
-                "processing_time",
-                "caller_id",
-                runs["date"],
-                F.floor(wait).alias("wait_seconds"),
-            )
-        )
-        return {"notices": self._file_sink(notices, "notices")}
+
+    def writers(self, requests: DataFrame, ledger: DataFrame) -> dict[str, DataStreamWriter]:
+        asked = with_report_date(requests, self._default_date, self._request_patterns)
+        asked = asked.withColumn("asked_on", F.col("requested_at").cast("date")).select(*_REQUEST)
+        both = asked.unionByName(ledger.select(*LEDGER), allowMissingColumns=True)
+        return {"notices": for_each_update(both, self._store)}
 
     def read(self) -> DataFrame:
-        return self._read_file_sink("notices", REPORT_NOTICE)
+        return self._notices.read()
+
+    def _store(self, events: DataFrame, batch: int) -> None:
+        events = materialize(events.distinct())
+        requests = events.where(F.isnotnull("requested_at")).select(*_REQUEST)
+        runs = events.where(F.isnotnull("processing_time")).withColumn("batch", F.lit(batch))
+        self._requests.append(requests, batch)
+        self._runs.replace(runs)
+
+        run_days = distinct_values(runs.selectExpr("date(processing_time) AS day"), "day")
+        waiting = self._requests.read(run_days | {day - MAX_WAIT for day in run_days})
+        published, asked = (
+            F.unix_micros(to_instant(F.col(c))) for c in ("processing_time", "requested_at")
+        )
+        wait = (published - asked) / 1_000_000
+        # The ledger grows with the runs only, and most requests ask for the same date.
+        notices = materialize(
+            requests.union(waiting)
+            .join(F.broadcast(self._runs.read()), "date")
+            .where((wait > 0) & (wait <= MAX_WAIT.total_seconds()))
+            .withColumn("wait_seconds", F.floor(wait))
+            .select(*REPORT_NOTICE)
+            .distinct()
+        )
+        self._notices.append(notices, batch, unless_in=self._notices.seen_before(notices, batch))

@@ -1,21 +1,25 @@
 """The streaming jobs, fed batch by batch, with and without a stop before each batch's commit."""
 
+import os
 from datetime import timedelta
 from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from barmill.schemas import LEDGER, MINUTE_BARS, REPORT_REQUESTS
+from barmill.schemas import CORE_BAR, LEDGER, MINUTE_BARS, REPORT_REQUESTS
 from barmill.settings import SourceSettings, TargetSettings
 from barmill.sources.report_store import ReportStore
 from barmill.sources.source_folder import SourceFolder
+from barmill.streaming import latest_prices
 from barmill.streaming.daily import DailyReportStream, SourceRollupStream
 from barmill.streaming.event_time import HourlyBarStream, MarketActivityStream, TradingSessionStream
 from barmill.streaming.first_sightings import DistinctBarStream, MoveAlertStream
 from barmill.streaming.job import parquet_stream
 from barmill.streaming.latest_prices import LatestPriceStream
 from barmill.streaming.notices import ReportNoticeStream
+from barmill.streaming.sightings import SightingLog
 from tests.builders import (
     FRIDAY,
     HEADER,
@@ -26,6 +30,7 @@ from tests.builders import (
     arrow_table,
     at,
     bar,
+    frame,
     line,
     snapshot,
     write_file,
@@ -82,23 +87,26 @@ def feed(spark, tmp_path, catch_up):
 def test_each_source_file_counts_once(spark, tmp_path, folder, catch_up):
     source = SourceFolder(spark, SourceSettings(f"{tmp_path}/source"))
     job = SourceRollupStream(source, str(folder))
-    write_file(tmp_path, f"source/{MONDAY}/a.csv", HEADER, line("A", MONDAY, price=5))
+    write_file(tmp_path, f"source/{MONDAY}/_a.csv", HEADER, line("A", MONDAY, price=5))
     write_file(tmp_path, f"source/{MONDAY}/error.csv", "not a header", line("A", MONDAY))
     write_file(tmp_path, f"source/archive/{MONDAY}/a.csv", HEADER, line("A", MONDAY))
-    catch_up(job, source.line_stream())
+    catch_up(job, source.listing_stream())
     late = (",".join(reversed(text.split(","))) for text in (HEADER, line("A", MONDAY, "08:00", 4)))
-    write_file(tmp_path, f"source/{TUESDAY} (1).csv", *late)
-    catch_up(job, source.line_stream())
+    write_file(tmp_path, f"source/{TUESDAY} 08:00.csv", *late)
+    catch_up(job, source.listing_stream())
     assert_same_rows(job.read(), [("A", MONDAY, 4.0, 5.0, 4.0, 5.0, 2, 2)])
 
 
-def test_a_backlog_can_be_cut_into_batches(spark, tmp_path, folder):
+def test_a_backlog_is_cut_into_batches_and_survives_a_stop(spark, tmp_path, folder, monkeypatch):
     for hour in ("07", "08", "09"):
         write_file(tmp_path, f"source/{MONDAY}/{hour}.csv", HEADER, line("A", MONDAY, f"{hour}:00"))
     source = SourceFolder(spark, SourceSettings(f"{tmp_path}/source"))
-    job = SourceRollupStream(source, str(folder))
-    job.catch_up(source.line_stream(max_files_per_batch=2))
-    assert len(list(folder.glob("progress/*/commits/[0-9]"))) == 2
+    job = SourceRollupStream(source, str(folder), max_files=2)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(job, "_merge", None)
+        job.catch_up(source.listing_stream())
+    job.catch_up(source.listing_stream())
+    assert len(list(folder.glob("files/delivery=*"))) == 2
     assert job.read().first().bar_count == 3
 
 
@@ -152,18 +160,40 @@ def test_a_bar_from_the_future_closes_no_hour_and_late_bars_are_set_aside(spark,
     assert [row.isin for row in job.late_bars().collect()] == ["LATE"]
 
 
-def test_old_hours_leave_the_state(spark, tmp_path, folder):
-    inbox, job = Inbox(spark, tmp_path / "inbox"), HourlyBarStream(spark, str(folder))
-    hours, late = job.start(inbox.stream, every="100 milliseconds")
-    try:
-        for week in range(4):
-            inbox.land([bar("A", MONDAY + timedelta(weeks=week))])
-            hours.processAllAvailable()
-        assert hours.lastProgress.stateOperators[0].numRowsTotal == 2
-    finally:
-        hours.stop()
-        late.stop()
-    assert job.read().count() == 4
+@pytest.mark.parametrize("stream", [HourlyBarStream, MarketActivityStream, DistinctBarStream])
+def test_files_that_are_not_cut_by_arrival_give_the_same_table(spark, tmp_path, stream):
+    inbox = Inbox(spark, tmp_path / "inbox")
+    for number, isin in enumerate("ABA"):
+        days = (MONDAY, MONDAY + timedelta(weeks=1))
+        bars = [bar(isin, day, arrived_at=at(day, f"{20 - number}:00")) for day in days]
+        inbox.land([*bars, bar(isin, THURSDAY, arrived_at=at(MONDAY, "12:00"))])
+        os.utime(tmp_path / f"inbox/{number}.parquet", (0, 1e9 + number))
+    whole, by_file = (stream(spark, f"{tmp_path}/{name}") for name in ("whole", "by-file"))
+    whole.catch_up(inbox.stream)
+    by_file.catch_up(parquet_stream(spark, f"{tmp_path}/inbox", MINUTE_BARS, 1))
+    assert_same_rows(by_file.read(), whole.read())
+    if stream is HourlyBarStream:
+        counted = sum(row.bar_count for row in by_file.read().collect())
+        assert (counted, by_file.late_bars().count()) == (6, 3)
+
+
+def test_a_late_bar_meets_only_its_own_copy_among_those_stored(spark, folder):
+    log = SightingLog(spark, str(folder), MINUTE_BARS, "trade_date", CORE_BAR)
+    log.append(frame(spark, [bar(f"S{number}", MONDAY) for number in range(5000)]), batch=0)
+    late = frame(spark, [bar("S1", MONDAY), bar("S999", MONDAY, price=11.0)])
+    assert [row.isin for row in log.seen_before(late, batch=1).collect()] == ["S1"]
+
+
+def test_a_batch_writes_only_the_prices_that_it_changes(spark, folder, feed, monkeypatch):
+    monkeypatch.setattr(latest_prices, "BATCHES_PER_FOLD", 2)
+    job = LatestPriceStream(spark, str(folder))
+    feed(job, [bar(f"S{number}", FRIDAY) for number in range(1000)])
+    before = snapshot(folder)
+    feed(job, [bar("S1", MONDAY, price=11.0)])
+    written = [key for key, _ in snapshot(folder).items() - before.items() if "part-" in key]
+    assert [pq.read_metadata(folder / key).num_rows for key in written] == [1]
+    prices = dict(feed(job, [bar("S2", MONDAY, price=12.0)]).select("isin", "last_price").collect())
+    assert (len(prices), prices["S0"], prices["S1"], prices["S2"]) == (1000, 10.0, 11.0, 12.0)
 
 
 def test_a_bar_counts_in_four_sliding_windows(spark, folder, feed):
@@ -206,8 +236,9 @@ def test_one_alert_a_day_from_the_first_bar_to_arrive(spark, tmp_path, folder, f
     opens = [("A", FRIDAY, 100.0), ("CALM", FRIDAY, 100.0), ("NEGATIVE", FRIDAY, -1.0)]
     schema = {"isin": "string", "date": "date", "opening_price": "double"}
     pq.write_table(arrow_table(opens, schema), tmp_path / "opens.parquet")
+    job = MoveAlertStream(spark, str(folder), f"{tmp_path}/opens.parquet")
     alerts = feed(
-        MoveAlertStream(spark, str(folder), f"{tmp_path}/opens.parquet"),
+        job,
         [
             bar("A", MONDAY, "11:00", 95.0, arrived_at=at(MONDAY, "12:00")),
             bar("A", MONDAY, "10:00", 120.0),
@@ -216,6 +247,8 @@ def test_one_alert_a_day_from_the_first_bar_to_arrive(spark, tmp_path, folder, f
         [bar("A", MONDAY, "08:00", 50.0)],
     )
     assert_same_rows(alerts.select("isin", "bar_time", "move_pct"), [("A", "11:00", -5.0)])
+    with pytest.raises(StreamingQueryException, match="cut the batches by arrival"):
+        feed(job, [bar("A", MONDAY, "10:59", 95.0, arrived_at=at(MONDAY, "12:00"))])
 
 
 @pytest.mark.parametrize("ahead", ["requests", "ledger"])
