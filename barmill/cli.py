@@ -8,15 +8,17 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barmill import plans, schemas, workdays
 from barmill.errors import BarmillError, SettingsError
-from barmill.jobs import bar_tables, from_bars, from_files, migration
+from barmill.jobs import bar_tables, compaction, from_bars, from_files, migration
 from barmill.jobs.target import Target
 from barmill.session import build_session
 from barmill.settings import load_settings
+from barmill.sources.partitioned import distinct_values
 from barmill.sources.source_folder import SourceFolder
 from barmill.streaming import daily, event_time, first_sightings, latest_prices, notices
 from barmill.streaming.job import StreamJob, parquet_stream
@@ -71,14 +73,17 @@ def main(argv: Sequence[str] | None = None) -> int:
             if getattr(args, "date", None):
                 args.settings = replace(args.settings, report_date=args.date)
         result = args.command(SparkSession.getActiveSession() or build_session(), args)
-    except (BarmillError, AnalysisException) as error:
+    except (BarmillError, AnalysisException, StreamingQueryException) as error:
         print(f"barmill: {error}", file=sys.stderr)
         return 1
     if args.save:
         result.write.parquet(args.save)
         result = result.sparkSession.read.parquet(args.save)
     if args.show:
-        result.orderBy(*map(schemas.quoted, result.columns)).show(args.show, truncate=40)
+        # A stream's result is its whole stored table, which is not worth sorting for a glance.
+        if "every" not in args:
+            result = result.orderBy(*map(schemas.quoted, result.columns))
+        result.show(args.show, truncate=40)
     return 0
 
 
@@ -158,6 +163,12 @@ def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
     return _source(spark, args).audit(args.prefix)
 
 
+@_command("profile", "--settings", "--prefix")
+def _profile(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Infer the type of every column of every source file, and show what it holds."""
+    return _source(spark, args).column_profiles(args.prefix)
+
+
 @_command("completeness", "--settings", "--prefix")
 def _completeness(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check that each workday has all of its 24 hourly source files."""
@@ -175,16 +186,31 @@ def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
 def _upsert_bars(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge new and corrected bars into a table that keeps each bar's latest version."""
     table = bar_tables.CurrentBars(spark, args.to)
-    table.merge(spark.read.parquet(args.bars))
-    return table.read()
+    bars = spark.read.parquet(args.bars)
+    table.merge(bars)
+    return table.read(distinct_values(bars, "trade_date"))
 
 
 @_command("merge-delivery", "--bars", "--delivery", "--to")
 def _merge_delivery(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fold one delivery of bars into the stored daily roll-up."""
     table = bar_tables.DailyRollupTable(spark, args.to)
-    table.merge(spark.read.parquet(args.bars), args.delivery)
-    return table.read()
+    bars = spark.read.parquet(args.bars)
+    table.merge(bars, args.delivery)
+    return table.read(distinct_values(bars, "trade_date"))
+
+
+@_command("compact", "--bars")
+def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rewrite the small files of a bar table by trade date into few, ordered by security."""
+    table = compaction.CompactedBars(spark, args.bars, dict(spark.read.parquet(args.bars).dtypes))
+    return spark.range(1).select(F.lit(table.compact()).alias("rewritten_dates"))
+
+
+@_command("stored", "--settings", "--date", "--end")
+def _stored(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read the recorded reports of a range, each with the columns that it was stored with."""
+    return _target(spark, args).read_recorded(workdays.days_between(*_span(args)))
 
 
 @_command("serve", "--settings", "--bars", "--date", "--end")
@@ -240,8 +266,8 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
 def _stream_files(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep the daily roll-up current as CSV files land in the source folder."""
     source = _source(spark, args)
-    lines = source.line_stream(args.batch_files)
-    return _run_stream(daily.SourceRollupStream(source, args.to), args, lines)
+    job = daily.SourceRollupStream(source, args.to, args.batch_files)
+    return _run_stream(job, args, source.listing_stream())
 
 
 @_command("stream-alerts", "--bars", "--opens", *_STREAM_ARGUMENTS)

@@ -25,6 +25,11 @@ def test_the_example_file_shows_the_defaults():
     assert example == defaults
 
 
+def test_all_columns_can_be_selected(tmp_path):
+    path = settings_file(tmp_path, f"report_date = {MONDAY}", 'source.columns.selected = "all"')
+    assert load_settings(path).source.columns.selected == "all"
+
+
 def test_the_date_can_be_text_in_a_given_layout(tmp_path):
     path = settings_file(tmp_path, 'report_date = "13.09.2021"', 'date_format = "%d.%m.%Y"')
     assert load_settings(path).report_date == MONDAY
@@ -37,6 +42,8 @@ def test_the_date_can_be_text_in_a_given_layout(tmp_path):
         ('target.prefix = "/"', SettingsError),
         ('target.columns.pct = "Date"', SettingsError),
         ("source.stricct = false", SettingsError),
+        ('source.columns.selected = "Mnemonic"', SettingsError),
+        ('target.encoding = "morse"', SettingsError),
         ("not toml", SettingsError),
     ],
 )
@@ -87,6 +94,7 @@ def test_a_tour_of_every_command(spark, tmp_path, capsys):
         f"migrate {settings} --to ~/migrated": "OLD",
         f"manifest {settings}": "2021-09-10_bars_09.csv",
         f"audit {settings}": "ok",
+        f"profile {settings}": "bigint",
         f"completeness {settings}": "00,01,02",
         f"ingest {settings} --end {MONDAY} --to ~/ingested": "missing ISIN",
         f"close-to-close {settings} --end {MONDAY}": "FILED",
@@ -98,6 +106,8 @@ def test_a_tour_of_every_command(spark, tmp_path, capsys):
         f"restate {settings} {bars}": "added",
         f"rebuild-ledger {settings}": "2021-09-01",
         f"upsert-bars {bars} --to ~/current": "TABLED",
+        "compact --bars ~/current": "rewritten_dates",
+        f"stored {settings} --end {MONDAY}": "TABLED",
         f"merge-delivery {bars} --delivery first --to ~/rollup": "TABLED",
         "query top_movers --data ~": "gainer",
         "query report_json_export --data ~ --output ~/exported": "TABLED",
