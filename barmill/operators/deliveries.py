@@ -1,13 +1,15 @@
 """How the source files were delivered: which are missing, which repeat others, what came late."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.functions import keys
 from barmill.functions.calendar import previous_workday, workdays_between
 from barmill.functions.parsing import header_fields
+from barmill.operators.records import lacking, parse_lines, places
 from barmill.operators.skew import join_groups, with_group_aggregates
 from barmill.schemas import CORE_BAR, FEED_HEADERS
+from barmill.session import materialize
 
 
 def file_record_counts(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -83,28 +85,40 @@ def layout_drift(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def resent_files(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """The dated files that repeat records of an earlier file, which a report then counts twice.
+def resent_files(files: DataFrame, lines: DataFrame, min_share: float = 0.5) -> DataFrame:
+    """The dated files that mostly repeat bars of earlier files, which a report then counts twice.
 
-    One row per such file and ``original_key``, the first file to hold those records. ``share`` is
-    their part of the file's ``records``: near 1 the file is a plain resend.
+    Bars are complete records, and are equal if their nine parsed values are, in whatever layout.
+    A file is listed if at least ``min_share`` of its ``records`` are repeats, with one row for each
+    ``original_key``: the first file to hold the ``repeated_records``, which make up its ``share``.
     """
-    dated = files.where(
-        F.isnotnull("header_line") & keys.source_key_date(F.col("object_key")).isNotNull()
+    names = {name: FEED_HEADERS[name] for name in CORE_BAR}
+    headed = (
+        file_record_counts(files, lines)
+        .withColumn("header_names", header_fields(F.col("header_line")))
+        .where(keys.source_key_date(F.col("object_key")).isNotNull())
+        .where(F.size(lacking(names)) == 0)
+        .select("object_key", "last_modified", "records", places(names).alias("places"))
     )
-    landed = file_record_counts(dated, lines).select("object_key", "last_modified", "records")
-    texts = (
-        join_groups(lines.where(F.trim("line_text") != ""), landed, ["object_key"], size="records")
-        .groupBy("line_text", *landed.columns)
+    texts = lines.select("object_key", F.col("line_text").alias("line"))
+    bars = materialize(
+        parse_lines(join_groups(texts, headed, ["object_key"], size="records"), names)
+        .dropna(subset=list(names))
+        .groupBy(*names, "object_key", "last_modified")
         .count()
     )
     first_holder = (F.min, F.struct("last_modified", "object_key"))
+    all_repeats = F.sum("repeated_records").over(Window.partitionBy("object_key"))
     return (
-        with_group_aggregates(texts, ["line_text"], "object_key", original=first_holder)
+        with_group_aggregates(bars, list(names), "object_key", original=first_holder)
         .withColumn("original_key", F.col("original.object_key"))
         .where(F.col("original_key") != F.col("object_key"))
-        .groupBy("object_key", "original_key", "records")
+        .groupBy("object_key", "original_key")
         .agg(F.sum("count").alias("repeated_records"))
+        .join(bars.groupBy("object_key").agg(F.sum("count").alias("records")), "object_key")
+        .withColumn("is_resend", all_repeats >= min_share * F.col("records"))
+        .where("is_resend")
+        .select("object_key", "original_key", "records", "repeated_records")
         .withColumn("share", F.col("repeated_records") / F.col("records"))
     )
 

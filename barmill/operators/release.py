@@ -4,48 +4,76 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.functions.calendar import is_workday, previous_workday, workdays_between
+from barmill.functions.clock import is_valid_time
 from barmill.operators.bars import missing_columns
 from barmill.operators.reports import previous_workday_open
-from barmill.operators.rollup import daily_ohlcv, daily_volumes
+from barmill.operators.rollup import daily_ohlcv
+from barmill.schemas import CORE_BAR
 from barmill.session import materialize
 
-LOOKBACK_WORKDAYS = 10
-TOLERANCE = 0.2
+OPENING_HOUR, CLOSING_HOUR = 7, 16
 
+# If an hour came twice, half of its bars are copies; ordinary resends make up about a hundredth.
+DOUBLED_SHARE = 0.4
 
-def release_checks(
-    bars: DataFrame, lookback: int = LOOKBACK_WORKDAYS, tolerance: float = TOLERANCE
-) -> DataFrame:
-    """Each workday's securities and complete bars, beside their medians on the workdays before.
 
-    ``status`` is the first that applies of ``no_bars`` (a holiday, or nothing was delivered),
-    ``few_securities``, ``few_bars`` (files may be missing), ``many_bars`` (files may have come
-    twice) and ``ok``. A count may differ from its median by the share ``tolerance``. Workdays
-    without bars do not enter the medians.
+def release_checks(bars: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Whether each workday in the span of the bars was delivered whole and only once.
+
+    Each trading hour that the ``holidays`` leave open is judged by itself, so a day that is merely
+    busy or quiet passes. ``missing_hours`` have no bars, in ``incomplete_hours`` most bars are
+    incomplete, and in ``doubled_hours`` at least ``DOUBLED_SHARE`` of the complete bars, and two,
+    are copies. ``status`` is ``closed``, ``no_bars``, the first of those lists with an hour, or
+    ``ok``.
     """
-    days = (
-        daily_volumes(bars.where(is_workday(F.col("trade_date"))))
-        .groupBy("date")
-        .agg(F.count("*").alias("securities"), F.sum("bar_count").alias("bars"))
+    day, time, hour = F.col("trade_date"), F.col("bar_time"), F.col("hour")
+    hours = materialize(
+        bars.where(is_workday(day))
+        .groupBy(*CORE_BAR)
+        .count()
+        .withColumn("complete", F.when(missing_columns().isNull(), F.col("count")))
+        .groupBy(day.alias("date"), F.when(is_valid_time(time), time.substr(1, 2)).alias("hour"))
+        .agg(
+            F.sum("count").alias("delivered"),
+            F.zeroifnull(F.sum("complete")).alias("bars"),
+            F.zeroifnull(F.sum(F.col("complete") - 1)).alias("copies"),
+        )
+    )
+    is_doubled = F.col("copies") >= F.greatest(DOUBLED_SHARE * F.col("bars"), F.lit(2))
+    days = hours.groupBy("date").agg(
+        F.sum("bars").alias("bars"),
+        F.sum("copies").alias("copies"),
+        F.collect_list(hour).alias("present"),
+        F.collect_list(F.when(2 * F.col("bars") < F.col("delivered"), hour)).alias("incomplete"),
+        F.collect_list(F.when(is_doubled, hour)).alias("doubled"),
+    )
+    closures = holidays.groupBy(F.col("holiday_date").alias("date")).agg(
+        F.min(F.zeroifnull("closed_from")).alias("closed_from")
+    )
+    trading = F.filter(
+        F.lit([f"{number:02}" for number in range(OPENING_HOUR, CLOSING_HOUR)]),
+        lambda text: text.cast("int") < F.coalesce("closed_from", F.lit(CLOSING_HOUR)),
     )
-    days = materialize(days)
-    calendar = days.select(F.explode(workdays_between(F.min("date"), F.max("date"))).alias("date"))
-    # One row per date, which the calendar keeps small enough for one task.
-    before = Window.orderBy("date").rowsBetween(-lookback, -1)
-    usual = {
-        f"usual_{name}": F.percentile(name, 0.5).over(before) for name in ("securities", "bars")
+    faults = {
+        "missing_hours": F.array_except(trading, F.coalesce("present", F.array())),
+        "incomplete_hours": F.array_intersect(trading, "incomplete"),
+        "doubled_hours": F.array_intersect(trading, "doubled"),
     }
-    status = (
-        F.when(F.col("bars") == 0, "no_bars")
-        .when(F.col("securities") < F.col("usual_securities") * (1 - tolerance), "few_securities")
-        .when(F.col("bars") < F.col("usual_bars") * (1 - tolerance), "few_bars")
-        .when(F.col("bars") > F.col("usual_bars") * (1 + tolerance), "many_bars")
-        .otherwise("ok")
+    status = F.coalesce(
+        F.when(F.col("trading_hours") == 0, "closed").when(F.col("bars") == 0, "no_bars"),
+        *(F.when(F.col(name) != "", name) for name in faults),
+        F.lit("ok"),
     )
     return (
-        calendar.join(days, "date", "left")
-        .withColumns(usual)
-        .fillna(0, subset=["securities", "bars"])
+        hours.select(F.explode(workdays_between(F.min("date"), F.max("date"))).alias("date"))
+        .join(days, "date", "left")
+        .join(closures, "date", "left")
+        .select(
+            "date",
+            F.size(trading).alias("trading_hours"),
+            *(F.zeroifnull(name).alias(name) for name in ("bars", "copies")),
+            *(F.concat_ws(",", found).alias(name) for name, found in faults.items()),
+        )
         .withColumn("status", status)
     )
 

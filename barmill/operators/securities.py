@@ -1,14 +1,18 @@
 """Master data derived from the bars: what each security was called, and under which identifiers."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barmill.functions.isin import is_valid_isin, tidy_isin
 from barmill.operators.graph import with_component
 from barmill.operators.reports import report_from_rollups
-from barmill.operators.rollup import daily_ohlcv
+from barmill.operators.rollup import partial_rollups
 from barmill.operators.skew import with_group_aggregates
 from barmill.session import materialize
 
+# A new identifier of the same security opens within these multiples of the old one's last price.
+_HANDOVER_RATIOS = (0.5, 2.0)
+
 
 def security_history(bars: DataFrame) -> DataFrame:
     """The versions of each security's ticker and name, valid from a date up to the next version.
@@ -63,12 +67,60 @@ def security_lineage(bars: DataFrame) -> DataFrame:
     ).select("isin", "lineage_id", "lineage_size", F.col("current.isin").alias("current_isin"))
 
 
-def lineage_report(bars: DataFrame, lineage: DataFrame) -> DataFrame:
-    """The daily report with all of a lineage's bars under its ``current_isin``.
+def lineage_report(bars: DataFrame) -> DataFrame:
+    """The daily report with each security's bars under its current identifier.
 
     The change then carries on across a new identifier, and bars under a mistyped one rejoin their
-    day. ``lineage`` has one row per ``isin``, like ``security_lineage``; others keep their own.
+    day. A shared ticker alone joins nothing, so securities that trade side by side stay apart.
+    """
+    parts = materialize(partial_rollups(bars, ["isin", "mnemonic", "trade_date"]))
+    parts = materialize(_renamed(parts, _mistyped(parts), ["isin", "mnemonic"]))
+    return report_from_rollups(_renamed(parts, _successors(parts), ["isin"]))
+
+
+def _renamed(parts: DataFrame, names: DataFrame, keys: list[str]) -> DataFrame:
+    joined = parts.join(materialize(names), keys, "left")
+    return joined.withColumn("isin", F.coalesce("new_isin", "isin")).drop("new_isin")
+
+
+def _mistyped(parts: DataFrame) -> DataFrame:
+    """The valid identifier for each that differs from it only in case, padding or check digit."""
+    stem = F.substring(tidy_isin(F.col("isin")), 1, 11).alias("stem")
+    holders = parts.select("isin", "mnemonic").distinct().select("*", stem)
+    # A stem has just one valid check digit.
+    valid = holders.where(is_valid_isin(F.col("isin"))).withColumnRenamed("isin", "new_isin")
+    return holders.join(valid, ["stem", "mnemonic"]).drop("stem")
+
+
+def _successors(parts: DataFrame) -> DataFrame:
+    """The last identifier of each chain in which one takes a ticker over from the one before.
+
+    It must be the next to start under the ticker after the other's last day, near its last price.
     """
-    days = daily_ohlcv(bars).join(lineage.select("isin", "current_isin"), "isin", "left")
-    renamed = days.withColumn("isin", F.coalesce("current_isin", "isin"))
-    return report_from_rollups(renamed.withColumnRenamed("date", "trade_date"))
+
+    def event(time: str, price: str, starts: bool) -> Column:
+        return F.struct(
+            "trade_date",
+            F.col(time).alias("time"),
+            F.col(price).alias("price"),
+            "mnemonic",
+            F.lit(starts).alias("starts"),
+        )
+
+    spans = parts.groupBy("isin").agg(
+        F.min(event("first_time", "opening_price", True)).alias("first"),
+        F.max(event("last_time", "closing_price", False)).alias("last"),
+    )
+    ticker = Window.partitionBy("mnemonic").orderBy("trade_date", F.desc("starts"), "isin")
+    ratio = F.try_divide("price", "before.price")
+    links = (
+        spans.select("isin", F.inline(F.array("first", "last")))
+        .where(F.col("mnemonic") != "")
+        .withColumn("before", F.lag(F.struct("isin", "price", "starts")).over(ticker))
+        .where(F.col("starts") & ~F.col("before.starts") & ratio.between(*_HANDOVER_RATIOS))
+        .select("isin", F.col("before.isin").alias("predecessor"))
+    )
+    chains = with_component(spans, "isin", links, "chain")
+    newest = (F.max, F.struct("last.trade_date", "isin"))
+    chains = with_group_aggregates(chains, ["chain"], "isin", newest=newest)
+    return chains.select("isin", F.col("newest.isin").alias("new_isin"))

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barmill.jobs.target import Target
 from barmill.operators import bookkeeping, deliveries
-from barmill.plans.definitions import COMPLETE_BARS_SQL, previous_workday_sql
+from barmill.plans.definitions import (
+    COMPLETE_BARS_SQL,
+    CORE_COLUMNS_SQL,
+    RECORDS_SQL,
+    previous_workday_sql,
+)
 from barmill.schemas import CORE_BAR, FEED_HEADERS
 from barmill.session import scratch_folder
 from barmill.settings import TargetSettings
@@ -136,14 +141,14 @@ def resent_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.resent_files(files, lines)
 
 
-RESENT_SOURCE_FILES_SQL = r"""
+RESENT_SOURCE_FILES_SQL = f"""
 WITH held AS (
     SELECT object_key, count(*) OVER (PARTITION BY object_key) AS records,
-        first_value(object_key) OVER (PARTITION BY line_text ORDER BY last_modified, object_key)
-            AS original_key
-    FROM source_lines JOIN source_files USING (object_key)
-    WHERE header_line IS NOT NULL AND trim(line_text, ' ') <> ''
-        AND try_cast(regexp_extract(object_key, '^\d{4}-\d\d-\d\d') AS DATE) IS NOT NULL
+        first_value(object_key) OVER (
+            PARTITION BY {CORE_COLUMNS_SQL} ORDER BY last_modified, object_key) AS original_key
+    FROM {RECORDS_SQL} JOIN source_files USING (object_key)
+    WHERE complete AND file_date IS NOT NULL
 )
 SELECT object_key, original_key, records, count(*) AS repeated_records, count(*) / records AS share
-FROM held WHERE original_key <> object_key GROUP BY object_key, original_key, records"""
+FROM held WHERE original_key <> object_key GROUP BY object_key, original_key, records
+QUALIFY 2 * sum(count(*)) OVER (PARTITION BY object_key) >= records"""

@@ -3,34 +3,51 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barmill.operators import release
-from barmill.plans.definitions import COMPLETE_BARS_SQL, previous_workday_sql
+from barmill.plans.definitions import (
+    CORE_COLUMNS_SQL,
+    IS_COMPLETE_SQL,
+    IS_VALID_TIME_SQL,
+    previous_workday_sql,
+)
 from barmill.plans.reports import DAILY_REPORT_SQL
-from barmill.sources.tables import minute_bars
+from barmill.sources.tables import incoming_bars, market_holidays, minute_bars
 
 
 def release_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each workday has about as many securities and bars as those before it."""
-    return release.release_checks(minute_bars(spark, data_dir))
+    """Whether each workday, past or awaiting release, has every trading hour whole and once."""
+    bars = minute_bars(spark, data_dir).union(incoming_bars(spark, data_dir))
+    return release.release_checks(bars, market_holidays(spark, data_dir))
 
 
 RELEASE_CHECKS_SQL = f"""
-WITH days AS (
-    SELECT trade_date AS date, count(DISTINCT isin) AS isins, count(*) AS n
-    FROM {COMPLETE_BARS_SQL} WHERE isodow(trade_date) <= 5 GROUP BY trade_date
+WITH hours AS (
+    SELECT trade_date AS date, if({IS_VALID_TIME_SQL}, bar_time[:2], NULL) AS hour,
+        count(*) AS delivered, count(*) FILTER ({IS_COMPLETE_SQL}) AS n,
+        n - count(DISTINCT ({CORE_COLUMNS_SQL})) FILTER ({IS_COMPLETE_SQL}) AS again
+    FROM (FROM minute_bars UNION ALL FROM incoming_bars) WHERE isodow(trade_date) <= 5 GROUP BY 1, 2
 ), span AS (
-    SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date FROM days
-), counted AS (
-    SELECT date, coalesce(isins, 0) AS securities, coalesce(n, 0) AS bars,
-        median(isins) OVER earlier AS usual_securities, median(n) OVER earlier AS usual_bars
-    FROM span LEFT JOIN days USING (date) WHERE isodow(date) <= 5
-    WINDOW earlier AS (
-        ORDER BY date ROWS BETWEEN {release.LOOKBACK_WORKDAYS} PRECEDING AND 1 PRECEDING)
+    SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date FROM hours
+), trading AS (
+    SELECT date, printf('%02d', number) AS hour
+    FROM span, range({release.OPENING_HOUR}, {release.CLOSING_HOUR}) clock(number)
+    WHERE NOT EXISTS (
+        FROM market_holidays WHERE holiday_date = date AND coalesce(closed_from, 0) <= number)
+), judged AS (
+    SELECT date, count(hour)::INT AS trading_hours,
+        (SELECT coalesce(sum(n), 0)::BIGINT FROM hours h WHERE h.date = span.date) AS bars,
+        (SELECT coalesce(sum(again), 0)::BIGINT FROM hours h WHERE h.date = span.date) AS copies,
+        coalesce(string_agg(hour ORDER BY hour) FILTER (n IS NULL), '') AS missing_hours,
+        coalesce(string_agg(hour ORDER BY hour) FILTER (2 * n < delivered), '') AS incomplete_hours,
+        coalesce(string_agg(hour ORDER BY hour)
+            FILTER (again >= greatest({release.DOUBLED_SHARE}::DOUBLE * n, 2)), '') AS doubled_hours
+    FROM span LEFT JOIN trading USING (date) LEFT JOIN hours USING (date, hour)
+    WHERE isodow(date) <= 5 GROUP BY date
 )
-SELECT *, CASE WHEN bars = 0 THEN 'no_bars'
-    WHEN securities < usual_securities * {1 - release.TOLERANCE} THEN 'few_securities'
-    WHEN bars < usual_bars * {1 - release.TOLERANCE} THEN 'few_bars'
-    WHEN bars > usual_bars * {1 + release.TOLERANCE} THEN 'many_bars' ELSE 'ok' END AS status
-FROM counted"""
+SELECT *, CASE WHEN trading_hours = 0 THEN 'closed' WHEN bars = 0 THEN 'no_bars'
+    WHEN missing_hours <> '' THEN 'missing_hours'
+    WHEN incomplete_hours <> '' THEN 'incomplete_hours'
+    WHEN doubled_hours <> '' THEN 'doubled_hours' ELSE 'ok' END AS status
+FROM judged"""
 
 
 def missing_pct_reasons(spark: SparkSession, data_dir: str) -> DataFrame:

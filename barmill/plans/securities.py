@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barmill.operators import securities, splits
-from barmill.plans.definitions import COMPLETE_BARS_SQL, daily_report_sql
 from barmill.sources.tables import minute_bars
 
 
@@ -52,13 +51,7 @@ FROM reach JOIN members USING (kin) GROUP BY isin"""
 
 def lineage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily report with each security's history joined up under its current identifier."""
-    bars = minute_bars(spark, data_dir)
-    return securities.lineage_report(bars, securities.security_lineage(bars))
-
-
-LINEAGE_REPORT_SQL = daily_report_sql(f"""(
-    SELECT * REPLACE (current_isin AS isin)
-    FROM {COMPLETE_BARS_SQL} JOIN ({SECURITY_LINEAGE_SQL}) USING (isin))""")
+    return securities.lineage_report(minute_bars(spark, data_dir))
 
 
 def split_adjusted_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ from tests.builders import HEADER, arrow_table, at, bar, line
 
 SCHEMAS = {
     "minute_bars": schemas.MINUTE_BARS,
+    "incoming_bars": schemas.MINUTE_BARS,
+    "market_holidays": schemas.MARKET_HOLIDAYS,
     "report_requests": schemas.REPORT_REQUESTS,
     "run_ledger": {"report_date": "date", "processing_time": "timestamp_ntz"},
     "stored_objects": schemas.OBJECT_LISTING,
@@ -52,6 +54,10 @@ def build(seed: int = 1) -> dict[str, list]:
         "stored_objects": _objects(rng),
         "source_files": files,
         "source_lines": lines,
+        "incoming_bars": _bars(rng)[::9] * 2,
+        "market_holidays": [
+            (HOLIDAY, None, None), (DAYS[0], "a", 12), (DAYS[0], "b", 8), (DAYS[5], "", 0)
+        ],
     }
 
 
