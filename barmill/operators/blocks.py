@@ -1,11 +1,16 @@
 """Comparing many series with each other, without a row for each pair.
 
-The series are hashed into blocks of bounded size, and every two blocks meet in one task. That task
+The series are cut into blocks of bounded size, and two blocks meet in one task. That task
 multiplies them as matrices, one small tile at a time, and returns only what the question needs.
+
+A correlation is the cosine of the angle between two series. ``SimilarBlocks`` are cut around
+centres and know their widest angle from them, so the triangle inequality tells which series cannot
+come near enough to which blocks. Those never travel there, and nothing is missed.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +20,15 @@ from pyspark.sql import functions as F
 
 from barmill.operators.series import as_matrix
 from barmill.schemas import Schema, arrow_schema, ddl
+from barmill.session import materialize
 
-# A series is shuffled once for every block, so blocks are as large as a task can easily hold.
+# A series is shuffled once for every block it faces, so blocks are as large as a task easily holds.
 BLOCK_BYTES = 32 * 2**20
 
+_SAMPLE_PER_CENTRE = 32
+# The angle of a rounded cosine near 1 is off by up to this much.
+_ANGLE_TOLERANCE = 1e-5
+
 
 def measure(series: DataFrame, block_size: int | None) -> tuple[int, int]:
     """The number of series, and how many make a block: as given, or as fit ``BLOCK_BYTES``."""
@@ -26,21 +36,76 @@ def measure(series: DataFrame, block_size: int | None) -> tuple[int, int]:
     return total, block_size or BLOCK_BYTES // (8 * (days or 1))
 
 
-def block_count(series: DataFrame, block_size: int | None) -> Column:
-    """Enough blocks to respect the size, and to give every core a few pairs of them."""
-    total, block_size = measure(series, block_size)
-    cores = series.sparkSession.sparkContext.defaultParallelism
-    return F.lit(max(math.ceil(total / block_size), math.isqrt(8 * cores)))
+class SimilarBlocks:
+    """The series in blocks around the centres of their clusters; a large cluster fills several."""
+
+    def __init__(self, series: DataFrame, block_size: int | None) -> None:
+        total, block_size = measure(series, block_size)
+        cores = series.sparkSession.sparkContext.defaultParallelism
+        # Enough blocks to respect the size, and to give every core a few pairs of them.
+        centres = _centres(series, max(math.ceil(total / block_size), math.isqrt(8 * cores)))
+
+        @F.arrow_udf("cluster bigint, angle double")
+        def nearest(vectors: pa.Array) -> pa.Array:
+            angles = _angles(as_matrix(vectors) @ centres.T)
+            return pa.StructArray.from_arrays(
+                [angles.argmin(1), angles.min(1)], ["cluster", "angle"]
+            )
+
+        placed = materialize(series.withColumn("nearest", nearest("vector")))
+        sizes = dict(placed.groupBy("nearest.cluster").count().collect())
+        counts = [math.ceil(sizes.get(cluster, 0) / block_size) for cluster in range(len(centres))]
+        cluster = F.col("nearest.cluster").cast("int")
+        first, count = (F.lit(part)[cluster] for part in ([0, *accumulate(counts)], [*counts, 1]))
+        placed = placed.withColumn("block", first + F.pmod(F.xxhash64("isin"), count))
+        self._series = placed.drop("nearest")
+        self._centres = np.repeat(centres, counts, axis=0)
+        self._radii = self._per_block(placed.groupBy("block").agg(F.max("nearest.angle")), 0.0)
+
+    def measure_each(self, measure_block: Callable[[pa.Table], float]) -> np.ndarray:
+        """One number for each block, from its series; 1 for an empty block."""
+
+        def run(members: pa.Table) -> pa.Table:
+            value = measure_block(members.combine_chunks())
+            return pa.table({"block": members["block"][:1], "value": [value]})
+
+        values = self._series.groupBy("block").applyInArrow(run, "block bigint, value double")
+        return self._per_block(values, 1.0)
+
+    def facing(self, floors: np.ndarray | float) -> DataFrame:
+        """Each series with every block that it is ``facing``, its own included.
+
+        ``floors`` is the lowest correlation that matters to the series of each block, or of all.
+        """
+        centres, radii = self._centres, self._radii
+        reach = _angles(np.broadcast_to(floors, len(radii)))
+
+        @F.arrow_udf("array<bigint>")
+        def within_reach(vectors: pa.Array, blocks: pa.Array) -> pa.Array:
+            gaps = _angles(as_matrix(vectors) @ centres.T) - radii - _ANGLE_TOLERANCE
+            near = gaps <= np.maximum(reach[blocks.to_numpy(), None], reach)
+            return pa.ListArray.from_arrays(np.append(0, near.sum(1).cumsum()), np.nonzero(near)[1])
+
+        return self._series.withColumn("facing", F.explode_outer(within_reach("vector", "block")))
+
+    def _per_block(self, values: DataFrame, default: float) -> np.ndarray:
+        found = dict(values.collect())
+        return np.array([found.get(block, default) for block in range(len(self._centres))])
+
+
+def facing_all(series: DataFrame, blocks: Column) -> DataFrame:
+    """The series hashed into so many blocks, each ``facing`` all of them."""
+    placed = series.withColumn("block", F.pmod(F.xxhash64("isin"), blocks))
+    return placed.withColumn("facing", F.explode(F.sequence(F.lit(0), blocks - 1)))
 
 
 def map_block_pairs(
-    series: DataFrame,
-    blocks: Column,
+    facing: DataFrame,
     compute: Callable[[pa.Table, pa.Table], Iterator[pa.Table]],
     schema: Schema,
     within: Sequence[str] = (),
 ) -> DataFrame:
-    """Cut the series, or each group ``within`` them, into blocks and compute on every two.
+    """Compute on the series of every two blocks that face each other ``within`` a group.
 
     A block comes in ``isin`` order. It also meets itself, as the very same object on both sides.
     """
@@ -53,9 +118,7 @@ def map_block_pairs(
                 yield from found.cast(arrow_schema(schema)).to_batches()
 
     return (
-        series.withColumn("block", F.pmod(F.xxhash64("isin"), blocks))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumns(
+        facing.withColumns(
             {"low_block": F.least("block", "facing"), "high_block": F.greatest("block", "facing")}
         )
         .groupBy(*within, "low_block", "high_block")
@@ -68,3 +131,24 @@ def correlate(rows: pa.Table, columns: pa.Table) -> np.ndarray:
     products = as_matrix(rows["vector"]) @ as_matrix(columns["vector"]).T
     # The last digits depend on a series' place in the matrix, and must not break ties.
     return np.round(products, 12, out=products)
+
+
+def _angles(cosines: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(cosines, -1, 1))
+
+
+def _centres(series: DataFrame, count: int) -> np.ndarray:
+    """Spherical k-means on a sample, from far-apart starts. Centres affect only the speed."""
+    sample = series.orderBy(F.xxhash64("isin")).limit(_SAMPLE_PER_CENTRE * count).toArrow()
+    if not sample.num_rows:
+        return np.zeros((1, 1))
+    points = as_matrix(sample["vector"])
+    chosen, nearness = [], np.full(len(points), -np.inf)
+    for _ in range(count):
+        chosen.append(nearness.argmin())
+        nearness = np.maximum(nearness, points @ points[chosen[-1]])
+    centres = points[chosen]
+    for _ in range(5):
+        np.add.at(centres, (points @ centres.T).argmax(axis=1), 3 * points)
+        centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+    return centres

@@ -1,8 +1,9 @@
 """Which securities move together, from the vectors of ``series.change_series``.
 
-The exact searches have to multiply every two blocks of series (see ``blocks``), so their arithmetic
-grows with the square of the securities, though their rows do not. ``correlated_pairs`` first hashes
-similar series into the same buckets, and multiplies only within a bucket.
+The exact searches multiply only the blocks of series that can hold a result (see ``blocks``). If
+the series form no clusters that is all of them, and the arithmetic grows with the square of the
+securities, though the rows do not. ``correlated_pairs`` first hashes similar series into the same
+buckets, and multiplies only within a bucket.
 """
 
 import math
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barmill.operators.blocks import block_count, correlate, map_block_pairs, measure
+from barmill.operators.blocks import SimilarBlocks, correlate, facing_all, map_block_pairs, measure
 from barmill.operators.graph import with_component
 from barmill.operators.series import as_lists, as_matrix
 from barmill.operators.skew import join_groups, with_group_aggregates
@@ -32,10 +33,13 @@ def correlated_peers(series: DataFrame, count: int = 5, block_size: int | None =
         if low is not high:
             yield _best_peers(high, low, count)
 
+    # No series needs a peer that is worse than the last of those which its own block gives it.
+    blocks = SimilarBlocks(series, block_size)
+    floors = blocks.measure_each(lambda block: _worst_peer(block, count))
     best_first = Window.partitionBy("isin").orderBy(F.desc("correlation"), "peer_isin")
     schema = {"isin": "string", "peer_isin": "string", "correlation": "double"}
     return (
-        map_block_pairs(series, block_count(series, block_size), best_in_blocks, schema)
+        map_block_pairs(blocks.facing(floors), best_in_blocks, schema)
         .withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= count)
         .select("isin", "position", "peer_isin", "correlation")
@@ -58,8 +62,8 @@ def comovement_groups(
                 yield _spanning_forest(left, right, np.triu(linked, 1) if left is right else linked)
 
     schema = {"isin": "string", "anchor": "string", "links": "bigint"}
-    forest = map_block_pairs(series, block_count(series, block_size), links_in_blocks, schema)
-    forest = materialize(forest)
+    facing = SimilarBlocks(series, block_size).facing(threshold)
+    forest = materialize(map_block_pairs(facing, links_in_blocks, schema))
     link_counts = (
         series.select("isin", F.lit(0).alias("links"))
         .unionByName(forest.select("isin", "links"))
@@ -106,10 +110,10 @@ def correlated_pairs(
     hashed = series.withColumn("buckets", buckets("vector"))
     placed = hashed.select("*", F.posexplode("buckets").alias(*bucket))
     sizes = placed.groupBy(*bucket).count().where(F.col("count") > 1)
+    # Most pairs of a crowded bucket are results, so its blocks are kept small.
+    blocks = F.ceil(F.col("count") / min(block_size, 4 * TILE_SIZE))
     return map_block_pairs(
-        join_groups(placed, sizes, bucket, size="count"),
-        # Most pairs of a crowded bucket are results, so its blocks are kept small.
-        F.ceil(F.col("count") / min(block_size, 4 * TILE_SIZE)),
+        facing_all(join_groups(placed, sizes, bucket, size="count"), blocks),
         pairs_in_blocks,
         {"one": "string", "other": "string", "correlation": "double"},
         within=bucket,
@@ -139,6 +143,13 @@ def _best_peers(own: pa.Table, other: pa.Table, count: int) -> pa.Table:
     return pa.table({**names, "correlation": values[found]})
 
 
+def _worst_peer(block: pa.Table, count: int) -> float:
+    """The lowest correlation among the best peers within a block; -1 if it has too few."""
+    if block.num_rows <= count:
+        return -1.0
+    return _best_peers(block, block, count)["correlation"].to_numpy().min()
+
+
 def _tiles(low: pa.Table, high: pa.Table) -> Iterator[tuple[pa.Table, pa.Table]]:
     """Pairs of slices that cover two blocks. Of a block with itself, the upper triangle."""
     lefts, rights = (

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from barmill.operators import correlation
+from barmill.operators.blocks import SimilarBlocks
 from barmill.operators.series import as_lists, market_factor_loadings
 from barmill.plans import correlation as plans
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
@@ -47,6 +48,22 @@ def test_peers(market, block_size, tile_size):
     assert_same_rows(correlation.correlated_peers(series, block_size=block_size), expected)
 
 
+def test_clustered_series_skip_most_pairs_of_blocks_and_lose_no_peer(spark):
+    rng = np.random.default_rng(8)
+    values = np.repeat(rng.standard_normal((20, 40)), 30, axis=0)
+    values += 0.2 * rng.standard_normal((600, 40))
+    vectors = values / np.linalg.norm(values, axis=1, keepdims=True)
+    names = [f"S{number:03}" for number in range(600)]
+    series = spark.createDataFrame(pa.table({"isin": names, "vector": as_lists(vectors)}))
+    blocks = SimilarBlocks(series, block_size=30)
+    for floors in (0.9, blocks.measure_each(lambda block: correlation._worst_peer(block, 5))):
+        assert blocks.facing(floors).select("block", "facing").distinct().count() <= 20 * 20 / 10
+    best = np.argsort(-vectors @ vectors.T)[:, 1:6]
+    expected = [(name, names[peer]) for name, peers in zip(names, best) for peer in peers]
+    found = correlation.correlated_peers(series, block_size=30)
+    assert_same_rows(found.select("isin", "peer_isin"), expected)
+
+
 def test_fewer_series_than_peers(market):
     assert correlation.correlated_peers(market[0].limit(3)).count() == 6
     assert correlation.correlated_peers(market[0].limit(1)).count() == 0
