@@ -1,18 +1,19 @@
 """Filling in the type of securities that the feed leaves untyped.
 
 A security's name usually says what it is. Where it does not, its currency and the way it trades
-help. All of these become words for a naive Bayes classifier.
+help. All of these become words for a naive Bayes classifier, whose counts stay in a table.
 """
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.functions.clock import is_valid_time, second_of_day
 from barmill.session import materialize
 
+_SMOOTHING = 0.1
+
 
 def security_features(bars: DataFrame) -> DataFrame:
     """Per security: its most frequent type as ``known_type``, and ``words`` that describe it."""
@@ -52,19 +53,31 @@ def impute_types(bars: DataFrame, held_out: Column | None = None) -> DataFrame:
     features = materialize(security_features(bars))
     wanted = F.isnull("known_type") | (F.lit(False) if held_out is None else held_out)
     training, unknown = features.where(~wanted), features.where(wanted)
-    if training.isEmpty():
-        return unknown.drop("words").withColumn("predicted_type", F.lit(None).cast("string"))
-    model = Pipeline(
-        stages=[
-            StringIndexer(inputCol="known_type", outputCol="label"),
-            CountVectorizer(inputCol="words", outputCol="features", binary=True),
-            NaiveBayes(smoothing=0.1),
-        ]
-    ).fit(training)
-    names = IndexToString(
-        inputCol="prediction", outputCol="predicted_type", labels=model.stages[0].labels
+    counts = materialize(
+        training.select("known_type", F.explode("words").alias("word"))
+        .groupBy("word", "known_type")
+        .count()
+        .groupBy("word")
+        .agg(F.map_from_entries(F.collect_list(F.struct("known_type", "count"))).alias("by_type"))
+    )
+    vocabulary = counts.count()
+    types = sorted(
+        training.groupBy("known_type").agg(F.count("*"), F.sum(F.size("words"))).collect()
+    )
+
+    def cost(name: str, securities: int, words: int) -> Column:
+        count = F.zeroifnull(F.col("by_type")[name]) + _SMOOTHING
+        known = F.when(F.isnotnull("by_type"), F.log(count / (words + _SMOOTHING * vocabulary)))
+        total = F.round(-F.zeroifnull(F.sum(known)) - math.log(securities), 9)
+        return F.struct(total.alias("cost"), F.lit(name).alias("name"))
+
+    best = F.array_min(F.array(*(cost(*kind) for kind in types)))["name"] if types else F.lit(None)
+    return (
+        unknown.withColumn("word", F.explode("words"))
+        .join(counts, "word", "left")
+        .groupBy("isin", "known_type")
+        .agg(best.cast("string").alias("predicted_type"))
     )
-    return names.transform(model.transform(unknown)).select("isin", "known_type", "predicted_type")
 
 
 def _most_frequent(labels: DataFrame, column: str) -> DataFrame:

@@ -51,15 +51,18 @@ def unusual_day_scores(bars: DataFrame, review_score: float = 6.0) -> DataFrame:
     """Every security-day with its four deviations, its ``score`` and the measure most to blame.
 
     An ordinary day scores about 2. A measure that a day lacks counts as ordinary.
+    ``market_baselines`` names the measures that were set against the market for want of a history.
     """
     measures = materialize(day_measures(bars))
     market = measures.agg(*(F.percentile_approx(name, _QUARTILES) for name in MEASURES)).first()
     names = [f"{name}_z" for name in MEASURES]
+    against_market = (F.when(~_has_history(name), name) for name in MEASURES)
     deviations = materialize(
         measures.select(
             "isin",
             "date",
             *(_deviation(*pair).alias(name) for name, pair in zip(names, zip(MEASURES, market))),
+            F.concat_ws(",", *against_market).alias("market_baselines"),
         )
     )
     weights = np.linalg.inv(_correlations(deviations, names))
@@ -75,12 +78,13 @@ def unusual_day_scores(bars: DataFrame, review_score: float = 6.0) -> DataFrame:
     )
 
 
+def _has_history(measure: str) -> Column:
+    return F.count(measure).over(Window.partitionBy("isin")) >= MIN_HISTORY
+
+
 def _deviation(measure: str, market_quartiles: list[float] | None) -> Column:
-    security = Window.partitionBy("isin")
-    quartiles = F.when(
-        F.count(measure).over(security) >= MIN_HISTORY,
-        F.percentile(measure, _QUARTILES).over(security),
-    ).otherwise(F.lit(market_quartiles))
+    own = F.percentile(measure, _QUARTILES).over(Window.partitionBy("isin"))
+    quartiles = F.when(_has_history(measure), own).otherwise(F.lit(market_quartiles))
     spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_SPREAD, F.lit(_MIN_DEVIATION))
     return F.zeroifnull((F.col(measure) - quartiles[1]) / spread)
 

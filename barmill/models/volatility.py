@@ -20,6 +20,7 @@ from barmill.operators.risk import MIN_DAYS, usable_changes
 
 VOLATILITY_MODEL = {
     "isin": "string",
+    "status": "string",
     "days": "bigint",
     "last_date": "date",
     "mean_pct": "double",
@@ -42,7 +43,11 @@ _REFINEMENTS = 6
 
 
 def volatility_models(report: DataFrame, tail: float = 0.05) -> DataFrame:
-    """One fitted model per security with enough usable workday changes that are not all equal.
+    """One model for each security of the report.
+
+    Its ``status`` is ``fitted`` if it has enough usable workday changes that are not all equal.
+    Otherwise it is ``pooled``: the typical parameters, no drift, and a variance for which the
+    market's stands in for the days that it is short of. That is null if nothing ever changed.
 
     ``next_volatility`` and ``next_value_at_risk`` are in percent, for the day after ``last_date``;
     a loss is negative. ``likelihood_gain`` is the best log-likelihood found, less that of a
@@ -67,6 +72,7 @@ def volatility_models(report: DataFrame, tail: float = 0.05) -> DataFrame:
         alpha, beta, gain, next_ratio = _search(squares / variance[:, None])
         next_volatility = np.sqrt(variance * next_ratio)
         return models.assign(
+            status="fitted",
             omega=variance * (1 - alpha - beta),
             alpha=alpha,
             beta=beta,
@@ -76,9 +82,35 @@ def volatility_models(report: DataFrame, tail: float = 0.05) -> DataFrame:
             next_value_at_risk=models["mean_pct"] + quantile * next_volatility,
         )
 
+    report = materialize(report.select("isin", "date", "pct"))
     # A weekend's change overlaps with Monday's, as both start from Friday.
     changes = usable_changes(report).where(is_workday(F.col("date")))
-    return map_histories(changes, fit, VOLATILITY_MODEL)
+    fitted = materialize(map_histories(changes, fit, VOLATILITY_MODEL))
+    others = report.select("isin").distinct().join(fitted, "isin", "left_anti")
+    return fitted.unionByName(_pooled_models(others, changes, quantile), allowMissingColumns=True)
+
+
+def _pooled_models(securities: DataFrame, changes: DataFrame, quantile: float) -> DataFrame:
+    square, days = F.col("pct") ** 2, F.count("pct")
+    market = F.lit(changes.agg(F.avg(square)).first()[0]).cast("double")
+    borrowed = F.greatest(MIN_DAYS - days, F.lit(1))
+    variance = (F.zeroifnull(F.sum(square)) + borrowed * market) / (days + borrowed)
+    return (
+        securities.join(changes, "isin", "left")
+        .groupBy("isin")
+        .agg(
+            F.lit("pooled").alias("status"),
+            days.alias("days"),
+            F.max("date").alias("last_date"),
+            F.lit(0.0).alias("mean_pct"),
+            (variance * (1 - _PERSISTENCE_PRIOR.mean)).alias("omega"),
+            F.lit(_ALPHA_PRIOR.mean).alias("alpha"),
+            F.lit(_PERSISTENCE_PRIOR.mean - _ALPHA_PRIOR.mean).alias("beta"),
+            F.sqrt(variance).alias("long_run_volatility"),
+            F.sqrt(variance).alias("next_volatility"),
+            (quantile * F.sqrt(variance)).alias("next_value_at_risk"),
+        )
+    )
 
 
 def _search(squares: np.ndarray) -> tuple[np.ndarray, ...]:

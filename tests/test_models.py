@@ -144,7 +144,7 @@ def test_volatility_model_recovers_a_simulated_process(spark):
     rows += [("SHORT", day, rng.standard_normal()) for day in days[:19]]
     rows += [("CALM", days[-1], 900.0), ("CALM", days[-2], None)]
     report = frame(spark, rows, {"isin": "string", "date": "date", "pct": "double"})
-    calm, clustered = sorted(volatility_models(report).collect())
+    calm, clustered, flat, short = sorted(volatility_models(report).collect())
 
     assert (clustered.alpha, clustered.beta) == pytest.approx((0.12, 0.83), abs=0.04)
     assert calm.days == 900 and 0 <= calm.likelihood_gain < 3 < clustered.likelihood_gain
@@ -152,7 +152,8 @@ def test_volatility_model_recovers_a_simulated_process(spark):
     for shock in (pct - clustered.mean_pct for isin, _, pct in rows if isin == "CLUSTERED"):
         variance = clustered.omega + clustered.alpha * shock**2 + clustered.beta * variance
     assert clustered.next_volatility == pytest.approx(math.sqrt(variance))
-    assert volatility_models(report.where("isin = 'SHORT'")).isEmpty()
+    assert [row.status for row in (calm, flat, short)] == ["fitted", "pooled", "pooled"]
+    assert short.days == 19 and short.next_volatility == pytest.approx(1, abs=0.4)
 
 
 def test_volatility_forecasts_beat_a_constant_variance_on_held_out_days(spark, large_dir):
@@ -164,6 +165,7 @@ def test_volatility_forecasts_beat_a_constant_variance_on_held_out_days(spark, l
         F.collect_list(F.struct("date", "pct")).over(before).alias("history"),
     )
     models = volatility_models(trials.select("isin", F.inline("history")))
+    models = models.where("status = 'fitted'")
     days = models.join(trials.drop("history"), "isin").toPandas()
 
     def loss(volatility):
