@@ -91,7 +91,9 @@ def _with_matches(
 
 def _search(documents: DataFrame, items: "_Items", text: str) -> Column:
     shared = documents.sparkSession.sparkContext.broadcast(items)
-    search = frames.chunked_udf(lambda texts: _search_shard(texts, shared.value), _FOUND, SHARD_BYTES)
+    search = frames.chunked_udf(
+        lambda texts: _search_shard(texts, shared.value), _FOUND, SHARD_BYTES
+    )
     return search(frames.utf8(text))
 
 

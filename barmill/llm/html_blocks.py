@@ -26,8 +26,9 @@ _ZONES = {
     **{"article": _ARTICLE, "main": _MAIN, "a": _LINK, "pre": _CODE, "code": _CODE},
 }
 _INLINE = frozenset(
-    "a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark nobr "
-    "q rt ruby s samp script select small span strike strong style sub sup svg time tt u var wbr".split()
+    "a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark "
+    "nobr q rt ruby s samp script select small span strike strong style sub sup svg time tt u var "
+    "wbr".split()
 )
 _NEVER_OPEN = frozenset(
     "area base br col embed hr iframe img input link meta noscript script source style textarea "
@@ -99,7 +100,8 @@ def _blocks(tokens: Sequence[str], repetition: Sequence[int]) -> Iterator[_Block
             close(name)
         elif name not in _NEVER_OPEN and not token.endswith(("'/>", '"/>', " />", f"{name}/>")):
             enclosing = stack[-1].block
-            if is_block and (enclosing == "p" or (enclosing == name and name in _CLOSED_BY_SIBLING)):
+            is_sibling = enclosing == name and name in _CLOSED_BY_SIBLING
+            if is_block and (enclosing == "p" or is_sibling):
                 close(enclosing)
             zones = _zones_inside(name, token, stack[-1].zones)
             stack.append(_Element(name, zones, name if is_block else enclosing))
@@ -112,7 +114,8 @@ def _zones_inside(name: str, tag: str, outer: int) -> int:
         return outer & ~_FURNITURE | _MAIN
     if name in ("html", "body") or outer & _CODE:
         return outer
-    names = _FURNITURE_WORDS.intersection(_NAME_WORD.findall(" ".join(_NAMING.findall(tag.lower()))))
+    naming = " ".join(_NAMING.findall(tag.lower()))
+    names = _FURNITURE_WORDS.intersection(_NAME_WORD.findall(naming))
     if outer & _ARTICLE and names <= {"header"} and (names or name == "header"):
         return outer
     if names:
@@ -124,4 +127,6 @@ def _joined(runs: list[tuple[str, int, int]]) -> Iterator[_Block]:
     if visible := [run for run in runs if not run[0].isspace()]:
         text = " ".join("".join(run[0] for run in runs).split())
         linked = sum(len(part.strip()) for part, zones, _ in visible if zones & _LINK)
-        yield _Block(text, visible[0][1], min(run[2] for run in visible), 3 * linked > 2 * len(text))
+        yield _Block(
+            text, visible[0][1], min(run[2] for run in visible), 3 * linked > 2 * len(text)
+        )

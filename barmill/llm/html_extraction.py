@@ -51,7 +51,9 @@ def host_templates(
         streams.join(_joinable(hosts), "host")
         .select("host", shard.alias("shard"), "stream")
         .groupBy("host", "shard")
-        .applyInArrow(lambda rows: _shared_runs(rows, min_percent), "host string, run array<bigint>")
+        .applyInArrow(
+            lambda rows: _shared_runs(rows, min_percent), "host string, run array<bigint>"
+        )
         .groupBy("host")
         .agg(F.collect_set(_runs(F.col("run"))[0]).alias("proposed"))
     )
@@ -59,7 +61,9 @@ def host_templates(
     is_sitewide = (count >= _SITEWIDE_SHARE * total) & (count >= _SITEWIDE_PAGES)
     return frames.store(
         streams.join(_joinable(proposed, "proposed"), "host")
-        .select("host", F.explode(F.array_intersect(_runs(F.col("stream")), "proposed")).alias("run"))
+        .select(
+            "host", F.explode(F.array_intersect(_runs(F.col("stream")), "proposed")).alias("run")
+        )
         .groupBy("host", "run")
         .count()
         .join(hosts, "host")
@@ -78,9 +82,9 @@ def with_main_text(
     """Add ``text``: the article's blocks in page order, one to a line, given ``host_templates``.
 
     Character references are decoded and white space is collapsed; see ``html_blocks.main_text`` for
-    what counts as the article. Null or empty HTML gives the empty text, broken markup is read as far
-    as it goes, and long pages are read whole. A page of an unknown or null host is judged by its
-    markup alone. Repeated rows get the same text.
+    what counts as the article. Null or empty HTML gives the empty text, broken markup is read as
+    far as it goes, and long pages are read whole. A page of an unknown or null host is judged by
+    its markup alone. Repeated rows get the same text.
     """
     tokens, stream, template = (frames.spare_name() for _ in range(3))
     templates = templates.select("host", F.struct("common", "sitewide").alias("template"))
@@ -132,7 +136,8 @@ def _shared_runs(shard: pa.Table, min_percent: int) -> pa.Table:
     is_new = np.any([arrays.run_starts(column) for column in heads.T], axis=0)
     page = arrays.owners(arrays.offsets(lengths + 1), suffixes)
     run_pages = np.unique((np.cumsum(is_new) - 1) * len(streams) + page)
-    shared = heads[is_new][100 * np.bincount(run_pages // len(streams)) >= min_percent * len(streams)]
+    page_counts = np.bincount(run_pages // len(streams))
+    shared = heads[is_new][100 * page_counts >= min_percent * len(streams)]
     rows = np.repeat(np.arange(len(shared)), RUN_TOKENS)
     runs = arrays.lists_by_row(rows, len(shared), tokens.dictionary.take(shared.ravel() - 1))
     return pa.table({"host": pa.repeat(shard["host"][0], len(runs)), "run": runs})

@@ -105,7 +105,8 @@ def _in_groups(rows: DataFrame, vec_id: str, vector: str, group_rows: int) -> Da
     Lengths within a group differ less than twofold, so that padding to the longest is cheap.
     """
     rows = rows.select(
-        F.col(vec_id).cast("bigint").alias("id"), F.col(vector).cast("array<bigint>").alias("vector")
+        F.col(vec_id).cast("bigint").alias("id"),
+        F.col(vector).cast("array<bigint>").alias("vector"),
     )
     rows = rows.dropna().withColumn("width", F.ceil(F.log2(F.greatest(F.size("vector"), F.lit(1)))))
     group, first = F.lit(None).cast("bigint"), 0
@@ -151,7 +152,11 @@ def _search_batches(k: int, meetings: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 
 def _search_shard(
-    vec_ids: pa.Array, vectors: pa.ListArray, segments: pa.StructArray, block: pa.StructArray, k: int
+    vec_ids: pa.Array,
+    vectors: pa.ListArray,
+    segments: pa.StructArray,
+    block: pa.StructArray,
+    k: int,
 ) -> pa.RecordBatch:
     ids, matrix = vec_ids.to_numpy(), _matrix(vectors)
     query_ids, hashes, query_vectors = block.flatten()
@@ -173,7 +178,8 @@ def _possible_members(
     """Each query with the rows that are not proven to be outside its best k."""
     impacts, dimensions, postings = segments.flatten()
     impacts, dimensions = impacts.to_numpy(), dimensions.to_numpy()
-    rows, bounds = postings.flatten().to_numpy(), arrays.offsets(postings.value_lengths().to_numpy())
+    rows = postings.flatten().to_numpy()
+    bounds = arrays.offsets(postings.value_lengths().to_numpy())
     unread, weights = matrix.astype(float), np.ascontiguousarray(queries.T, float)
     lengths, query_lengths = np.linalg.norm(unread, axis=1), np.linalg.norm(weights, axis=0)
     searching, sums = np.arange(len(queries)), np.zeros(allowed.shape)
@@ -196,4 +202,6 @@ def _possible_members(
         if not goes_on.any():
             return
         searching = searching[goes_on]
-        sums, weights, allowed = (part.compress(goes_on, axis=1) for part in (sums, weights, allowed))
+        sums, weights, allowed = (
+            part.compress(goes_on, axis=1) for part in (sums, weights, allowed)
+        )

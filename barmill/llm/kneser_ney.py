@@ -87,7 +87,9 @@ class KneserNeyModels:
         The length counts the predicted characters, the text's end included, and is never zero.
         """
         table, content = self._table, frames.utf8(text)
-        from_head = frames.chunked_udf(lambda texts: table.value.score(texts), _SCORES, _CHUNK_BYTES)
+        from_head = frames.chunked_udf(
+            lambda texts: table.value.score(texts), _SCORES, _CHUNK_BYTES
+        )
         if self._tail is None:
             return rows.withColumn(name, from_head(content))
         key, rest = frames.content_key(content), frames.spare_name()
@@ -161,7 +163,9 @@ def _weights(terms: DataFrame, order: int, model_count: int, alphabet_size: int)
     probability = F.col("share") + backed_off
     levels = [terms.where("length = 1").withColumn("lower", F.lit(1 / alphabet_size))]
     for length in range(2, order + 1):
-        lower = levels[-1].select("model", F.col("gram").alias("suffix"), probability.alias("lower"))
+        lower = levels[-1].select(
+            "model", F.col("gram").alias("suffix"), probability.alias("lower")
+        )
         level = terms.where(F.col("length") == length)
         level = level.withColumn("suffix", F.substring("gram", 2, order))
         levels.append(level.join(lower, ["model", "suffix"]).drop("suffix"))
@@ -227,7 +231,7 @@ def _numbered_grams(texts: pa.Array, ngrams: Ngrams) -> tuple[np.ndarray, np.nda
 
 
 def _symbols(texts: pa.Array, ngrams: Ngrams) -> np.ndarray:
-    """The texts' folded code points, with starts before each text or word, and an end after each."""
+    """The texts' folded code points, with starts before each text or word, and their ends."""
     framed = [f" {text.decode(errors='replace')}  " for text in texts.to_pylist()]
     codes = np.frombuffer("".join(framed).encode("utf-32-le"), np.uint32)
     folded = np.full(max(codes.max() + 1, 128), ord(" "), np.uint32)

@@ -55,7 +55,9 @@ class LanguageIdentifier:
         number = F.array_position(F.lit([*languages, UNDETERMINED]), F.col("lang")) - 1
 
         counts = counts.withColumn("model", number)
-        trial = KneserNeyModels(counts.where(F.col("label").startswith("+")), len(languages), ngrams)
+        trial = KneserNeyModels(
+            counts.where(F.col("label").startswith("+")), len(languages), ngrams
+        )
         unseen = trial.score(examples.where(calibrates), "text", "scores")
         histogram = _calibration_histogram(unseen.withColumn("model", number.cast("int")))
         models = KneserNeyModels(counts, len(languages), ngrams)
@@ -109,10 +111,9 @@ def _bits_per_character(scores: Column, log_likelihood: Column) -> Column:
 
 def _log_posterior(scores: Column, log_likelihood: Column, temperature: float) -> Column:
     """A softmax over the languages. Characters are not independent, so evidence grows slowly."""
-    scale, best = temperature * F.sqrt(scores["length"]), F.array_max(scores["log_likelihoods"])
-    odds = F.aggregate(
-        scores["log_likelihoods"], F.lit(0.0), lambda total, one: total + F.exp((one - best) / scale)
-    )
+    every = scores["log_likelihoods"]
+    scale, best = temperature * F.sqrt(scores["length"]), F.array_max(every)
+    odds = F.aggregate(every, F.lit(0.0), lambda total, one: total + F.exp((one - best) / scale))
     return (log_likelihood - best) / scale - F.log(odds)
 
 

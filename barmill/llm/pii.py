@@ -112,12 +112,15 @@ def _with_spans(
     max_iterations: int,
 ) -> DataFrame:
     key = frames.content_key(frames.utf8(text))
-    mentions = frames.store(_mentions(documents.select(key.alias("key"), F.col(text).alias("text"))))
+    texts = documents.select(key.alias("key"), F.col(text).alias("text"))
+    mentions = frames.store(_mentions(texts))
     by_rule = mentions.where("by_rule").withColumn("confidence", F.lit(1.0))
     known = by_rule.select("token", "kind", "confidence")
     if seeds is not None:
         token = frames.content_key(F.col("value")).alias("token")
-        known = known.union(seeds.select(token, "kind").dropna().withColumn("confidence", F.lit(1.0)))
+        known = known.union(
+            seeds.select(token, "kind").dropna().withColumn("confidence", F.lit(1.0))
+        )
     beliefs = _bootstrap(mentions, known, min_confidence, max_iterations)
     discovered = mentions.where("is_open").drop("kind").join(beliefs, "token")
 
@@ -171,7 +174,9 @@ def _mentions(texts: DataFrame) -> DataFrame:
 
     def of_rule(kind: str) -> Column:
         pattern, passes = RULES[kind]
-        return F.filter(_matches(F.col("text"), pattern, kind), lambda match: passes(match["value"]))
+        return F.filter(
+            _matches(F.col("text"), pattern, kind), lambda match: passes(match["value"])
+        )
 
     value = F.col("value")
     refuted = value.rlike(f"^{_IP}$") | (value.rlike(f"^{_CARD}$") & _has_card_length(value))
@@ -193,7 +198,8 @@ def _mentions(texts: DataFrame) -> DataFrame:
     last_end = F.max(F.when(F.col("by_rule"), end)).over(text.orderBy(start))
     next_start = F.min(F.when(F.col("by_rule"), start)).over(text.orderBy(start.desc()))
     overlaps = F.coalesce((last_end > start) | (next_start < end), F.lit(False))
-    return mentions.withColumn("overlaps", overlaps).where("by_rule or not overlaps").drop("overlaps")
+    mentions = mentions.withColumn("overlaps", overlaps)
+    return mentions.where("by_rule or not overlaps").drop("overlaps")
 
 
 def _patterns(before: Column, after: Column) -> Column:

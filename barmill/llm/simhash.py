@@ -33,7 +33,9 @@ def with_fingerprint(documents: DataFrame, text: str = "text", shingle_words: in
     words = F.col(name)
 
     def shingle_hash(start: Column) -> Column:
-        return F.xxhash64(F.concat_ws(" ", *(F.get(words, start + i) for i in range(shingle_words))))
+        return F.xxhash64(
+            F.concat_ws(" ", *(F.get(words, start + i) for i in range(shingle_words)))
+        )
 
     lower = F.translate(frames.or_empty(text), string.ascii_uppercase, string.ascii_lowercase)
     starts = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0)))

@@ -203,7 +203,8 @@ def _repeated_windows(data: np.ndarray, fits: np.ndarray, window: int) -> np.nda
         repeated[places[real]] = np.bincount(same_window)[same_window] > 1
         lead += 1
         longer = room[slots] > lead
-        slots, same_lead = slots[longer], _number(256 * same_lead[longer] + data[places[longer] - 1])
+        slots = slots[longer]
+        same_lead = _number(256 * same_lead[longer] + data[places[longer] - 1])
     return repeated
 
 

@@ -47,7 +47,9 @@ class ToxicityScorer:
         A null text is empty. With one class only, all scores are close to that label, and without
         examples they are one half.
         """
-        examples = examples.select(F.col(toxic).cast("int").alias("toxic"), F.col(text).alias("text"))
+        examples = examples.select(
+            F.col(toxic).cast("int").alias("toxic"), F.col(text).alias("text")
+        )
         examples = frames.store(examples.where("toxic in (0, 1)").distinct())
         ngrams = Ngrams(order, within_words=True)
         counts = _model_counts(examples, ngrams)
@@ -106,7 +108,9 @@ def _model_counts(examples: DataFrame, ngrams: Ngrams) -> DataFrame:
         & (F.col("toxic_texts") >= _MARKER_TEXTS)
         & (g_term("toxic") + g_term("ordinary") >= _MARKER_G)
     )
-    by_class = (F.when(is_marker, F.ceil(scaled(k, "count"))).otherwise(pooled("count")) for k in classes)
+    by_class = (
+        F.when(is_marker, F.ceil(scaled(k, "count"))).otherwise(pooled("count")) for k in classes
+    )
     return frames.store(
         totals({name: name for name in ("count", "texts", "support")}, "gram")
         .join(F.broadcast(totals({"size": "support"})), "fold")

@@ -22,7 +22,9 @@ def brute_force(texts, items, window=13):
     for item_id, text in items:
         words = words_of(text)
         for start in range(max(len(words) - window + 1, bool(words))):
-            owners[tuple(words[start : start + window])].add("" if item_id is None else str(item_id))
+            owners[tuple(words[start : start + window])].add(
+                "" if item_id is None else str(item_id)
+            )
     lengths = set(map(len, owners))
     for words in map(words_of, texts):
         hit, ids = set(), set()

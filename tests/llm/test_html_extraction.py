@@ -61,7 +61,7 @@ def test_markup_of_single_pages(spark):
         "<header>h</header><nav>n</nav><p>a</p><aside>s</aside><form>f</form><footer>z": "a",
         '<p class="top-ad">buy<p>a<div id=comments><article>rude</article></div>': "a",
         '<div class="has-sidebar">x<article><header><h1>t</h1></header>a<button>b': "t\na",
-        "<form>x<main><p>a <a>link</a> here</p><p><a>only a link</a></p></main></form>": "a link here",
+        "<form>x<main><p>a <a>link</a> here</p><p><a>more</a></p></main></form>": "a link here",
         "<article><pre><span class=comment># c</span></pre></div></i><p>a<script>b": "# c\na",
         "<div>" * 20_000 + f"<p>{long}<a href='": long,
     }

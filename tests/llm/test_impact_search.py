@@ -12,7 +12,9 @@ VECTORS = "vec_id bigint, vector array<bigint>"
 
 
 def brute_force(rows, asking, k):
-    rows, asking = ({(i, tuple(v)) for i, v in part if None not in (i, v)} for part in (rows, asking))
+    rows, asking = (
+        {(i, tuple(v)) for i, v in part if None not in (i, v)} for part in (rows, asking)
+    )
     for query_id, query in asking:
         scored = [(-sum(a * b for a, b in zip(query, v)), i) for i, v in rows if i != query_id]
         for rank, (score, vec_id) in enumerate(sorted(scored)[:k], 1):
@@ -36,7 +38,8 @@ def test_ties_odd_lengths_and_repeated_rows_over_many_shards(spark):
 
 def test_fewer_candidates_than_k(spark):
     vectors = spark.createDataFrame([(0, [1]), (1, [-2])], VECTORS)
-    assert sorted(top_k(build_index(vectors), vectors, 5).collect()) == [(0, 1, 1, -2), (1, 1, 0, -2)]
+    found = top_k(build_index(vectors), vectors, 5)
+    assert sorted(found.collect()) == [(0, 1, 1, -2), (1, 1, 0, -2)]
 
 
 def test_the_bounds_rule_out_most_vectors_and_never_a_member():
@@ -53,7 +56,8 @@ def test_the_bounds_rule_out_most_vectors_and_never_a_member():
 def test_quantising_floors_and_refuses_unusable_vectors(spark):
     odd = [None, [0.5, None], [float("nan")], [float("-inf")], [1e30]]
     rows = spark.createDataFrame([(v,) for v in [[0.5, -0.001], [], *odd]], "v array<float>")
-    assert [row[0] for row in rows.select(quantize("v", 256)).collect()] == [[128, -1], []] + [None] * 5
+    found = [row[0] for row in rows.select(quantize("v", 256)).collect()]
+    assert found == [[128, -1], []] + [None] * 5
 
 
 def test_query_on_the_sample_vectors(spark, sample_dir):

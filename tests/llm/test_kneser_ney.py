@@ -15,7 +15,9 @@ EXAMPLES = [(0, prose(1, 80)), (0, "Kalo, KALO!"), (1, prose(2, 60, "ka zé bru
 
 def grams_of(text, within_words):
     folded = re.sub(r"[\W\d_]+", " ", f" {(text or '').lower()} ") + END
-    parts = [START * ORDER + part for part in re.findall(".*?[ \x03]" if within_words else ".+", folded)]
+    parts = [
+        START * ORDER + part for part in re.findall(".*?[ \x03]" if within_words else ".+", folded)
+    ]
     return [part[i : i + ORDER] for part in parts for i in range(1, len(part) - ORDER + 1)]
 
 
@@ -50,7 +52,11 @@ def textbook_model(model, within_words, shared_orders):
 
 @pytest.mark.parametrize(
     ("within_words", "options"),
-    [(False, {}), (True, {"pool_size": 2, "shared_orders": 2}), (True, {"max_broadcast_bytes": 2000})],
+    [
+        (False, {}),
+        (True, {"pool_size": 2, "shared_orders": 2}),
+        (True, {"max_broadcast_bytes": 2000}),
+    ],
     ids=["separate", "shared backoff", "too large to broadcast"],
 )
 def test_log_likelihoods_follow_the_recursion(spark, within_words, options):

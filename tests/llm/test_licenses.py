@@ -5,7 +5,8 @@ import textwrap
 from pyspark.sql import functions as F
 
 from barmill.llm import queries, tables
-from barmill.llm.license_texts import ALL_RIGHTS_RESERVED, MIT
+from barmill.llm.license_texts import ALL_RIGHTS_RESERVED as RESERVED
+from barmill.llm.license_texts import MIT
 from barmill.llm.licenses import known_licenses, scan_licenses
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, rows_of
 
@@ -14,10 +15,14 @@ NOTICES = {
     "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
     "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
     "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
-    "All rights reserved.": ALL_RIGHTS_RESERVED,
+    "All rights reserved.": RESERVED,
 }
 
 
+def bare(line):
+    return "".join(filter(str.isalnum, line.lower()))
+
+
 def test_style_does_not_matter_but_wording_does(spark):
     british = MIT.replace("sublicense", "sub-licence").replace("HOLDERS", "OWNERS")
     restyled = textwrap.indent(textwrap.fill(british.replace(" and ", " & ").upper(), 41), " * ")
@@ -26,12 +31,12 @@ def test_style_does_not_matter_but_wording_does(spark):
     header += "# file, You can obtain one at http://mozilla.org/MPL/2.0/.\r\n\r\nimport os"
     cases = {
         f"MIT License\n\nCopyright (c) 2031 A. Nobody\n{MIT}": (["MIT"], True),
-        f"/*\n * © Nobody Ltd. All rights reserved.\n{restyled}\n */": ([ALL_RIGHTS_RESERVED, "MIT"], True),
+        f"/*\n * © Nobody Ltd. All rights reserved.\n{restyled}\n */": ([RESERVED, "MIT"], True),
         MIT.replace("free of charge", "for a fee"): ([], False),
         header: (["MPL-2.0"], False),
         "It is not released under the MIT License.": ([], False),
         "Licenced under CC BY 4.0\n// SPDX-License-Identifier: ISC": (["CC-BY-4.0", "ISC"], False),
-        f"{prose(1, 200_000)}\nCopyright 2031 X. All rights reserved": ([ALL_RIGHTS_RESERVED], False),
+        f"{prose(1, 200_000)}\nCopyright 2031 X. All rights reserved": ([RESERVED], False),
         **dict.fromkeys(ODD_TEXTS, ([], False)),
     }
     rows = in_order(scan_licenses(documents(spark, cases), known_licenses(spark)))
@@ -39,7 +44,9 @@ def test_style_does_not_matter_but_wording_does(spark):
 
 
 def test_own_texts_repeated_rows_null_ids_and_clashing_columns(spark):
-    known = [("B", "Use freely"), ("A", "use, freely!"), ("A", "USE FREELY"), ("C", ""), (None, "x")]
+    known = [
+        ("B", "Use freely"), ("A", "use, freely!"), ("A", "USE FREELY"), ("C", ""), (None, "x")
+    ]
     rows = rows_of(spark, [(1, "Use freely."), (1, "Use freely."), (1, "x"), (None, ""), (2, "x")])
     rows = rows.withColumns({"license": F.lit("mine"), "digest": F.lit(1), "unit": F.lit(2)})
     found = scan_licenses(rows, spark.createDataFrame(known, ["license", "text"])).collect()
@@ -50,7 +57,7 @@ def test_query_on_the_sample_corpus(spark, sample_dir):
     corpus = in_order(tables.documents(spark, sample_dir))
     found = in_order(queries.license_statements(spark, sample_dir))
     for row, result in zip(corpus, found, strict=True):
-        lines = {"".join(filter(str.isalnum, line.lower())) for line in row.text.split("\n")}
-        stated = [name for line, name in NOTICES.items() if "".join(filter(str.isalnum, line.lower())) in lines]
+        lines = set(map(bare, row.text.split("\n")))
+        stated = [name for notice, name in NOTICES.items() if bare(notice) in lines]
         assert result.licenses == ",".join(sorted(stated))
     assert {row.licenses for row in found} >= set(NOTICES.values())

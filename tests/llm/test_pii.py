@@ -24,7 +24,9 @@ def passes_luhn(numbers):
 RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda v: 14 <= len(digits(v)) <= 19 and passes_luhn(digits(v))),
+    "card": (
+        r"[0-9]([ -]?[0-9])+", lambda v: 14 <= len(digits(v)) <= 19 and passes_luhn(digits(v))
+    ),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 10 <= len(digits(value)) <= 15),
 }
 
@@ -50,7 +52,9 @@ def discovered(rows):
 
 def test_rules_on_random_odd_and_long_texts(spark):
     draw = random.Random(0)
-    atoms = [*"0 1 25 256 007 . . . - + @ _ a.b é 😀 ( ) \x01 4111111111111111".split(" "), " ", "\n"]
+    atoms = [
+        *"0 1 25 256 007 . . . - + @ _ a.b é 😀 ( ) \x01 4111111111111111".split(" "), " ", "\n"
+    ]
     texts = ["".join(draw.choices(atoms, k=60)) for _ in range(400)]
     texts += [*ODD_TEXTS, "a@b.c_d@e.f", "+1 2345 6789 0123 47", "1.2.3.4.5.6.7.8 256.1.1.1"]
     texts += ["0000255.0.0.1", "7 " * 50_000, "a@b" + ".c" * 2000, "é x@y.z 10.0.0.1 " * 3000]
@@ -102,4 +106,6 @@ def test_query_on_the_sample_corpus(spark, sample_dir):
         spans = by_rule(row.text)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in RULES]
-        assert list(found) == [row.doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed]
+        assert list(found) == [
+            row.doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
+        ]
