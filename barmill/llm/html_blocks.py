@@ -4,6 +4,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import chain, groupby
 from typing import NamedTuple
 
 # A comment, an element without readable content, or a tag, each with the white space before it; or
@@ -19,11 +20,15 @@ TAG_START = r"^(\s*)<(/?[A-Za-z][^\s/>]*|[/!?])"
 # How widely a host repeats the run that a token lies in.
 UNIQUE, COMMON, SITEWIDE = range(3)
 
-_ARTICLE, _MAIN, _FURNITURE, _LINK, _CODE, _HIDDEN = (1 << bit for bit in range(6))
+# Text is too little to be the article if its rival has over this many times as much.
+_MINOR_PART = 5
+
+_ARTICLE, _MAIN, _HEADLINE, _FURNITURE, _LINK, _CODE, _HIDDEN = (1 << bit for bit in range(7))
 _ZONES = {
     **dict.fromkeys(["nav", "menu", "header", "footer", "aside", "form", "dialog"], _FURNITURE),
     **dict.fromkeys(["button", "select", "svg", "template", "object", "video", "audio"], _HIDDEN),
-    **{"article": _ARTICLE, "main": _MAIN, "a": _LINK, "pre": _CODE, "code": _CODE},
+    **{"article": _ARTICLE, "main": _MAIN, "h1": _HEADLINE, "a": _LINK},
+    **dict.fromkeys(["pre", "code"], _CODE),
 }
 _INLINE = frozenset(
     "a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark "
@@ -34,6 +39,7 @@ _NEVER_OPEN = frozenset(
     "area base br col embed hr iframe img input link meta noscript script source style textarea "
     "title track wbr".split()
 )
+_CONTAINERS = frozenset(["body", "main", "article", "section", "div"])
 _CLOSED_BY_SIBLING = frozenset(["li", "dt", "dd", "td", "th", "tr"])
 # Words in a class, id or role that name a part of a page other than its article.
 _FURNITURE_WORDS = frozenset(
@@ -44,6 +50,7 @@ _FURNITURE_WORDS = frozenset(
 )
 _TAG = re.compile(TAG_START, re.ASCII)
 _NAMING = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""")
+_INVISIBLE = re.compile(r"""display:\s*none|^(?:[^"']|"[^"]*"|'[^']*')*?\shidden[\s=/>]""")
 _NAME_WORD = re.compile(r"(?:has|with|no|tag|category)[-_][\w-]+|[a-z0-9]+")
 
 
@@ -51,6 +58,7 @@ class _Element(NamedTuple):
     name: str
     zones: int
     block: str
+    container: str
 
 
 class _Block(NamedTuple):
@@ -58,6 +66,7 @@ class _Block(NamedTuple):
     zones: int
     repetition: int
     is_links: bool
+    container: str
 
 
 def main_text(tokens: Sequence[str], repetition: Sequence[int]) -> str:
@@ -69,16 +78,42 @@ def main_text(tokens: Sequence[str], repetition: Sequence[int]) -> str:
     """
     blocks = list(_blocks(tokens, repetition))
     content = [block for block in blocks if not block.zones & _FURNITURE]
-    tolerated = COMMON
-    if not (candidates := [block for block in content or blocks if block.zones & _ARTICLE]):
-        candidates = [block for block in content if block.zones & _MAIN] or content
-        candidates, tolerated = [block for block in candidates if not block.is_links], UNIQUE
-    tolerated = max(tolerated, min((block.repetition for block in candidates), default=UNIQUE))
-    return "\n".join(block.text for block in candidates if block.repetition <= tolerated)
+    marked = [block for block in content or blocks if block.zones & _ARTICLE]
+    has_headline = any(block.zones & _HEADLINE for block in marked)
+    if marked and (has_headline or _MINOR_PART * _unique_size(marked) >= _unique_size(content)):
+        tolerated = max(COMMON, min(block.repetition for block in marked))
+        kept = [block for block in marked if block.repetition <= tolerated]
+    else:
+        inside = [block for block in content if block.zones & _MAIN] or content
+        prose = {block for block in inside if not block.is_links}
+        tolerated = min((block.repetition for block in prose), default=UNIQUE)
+        runs = groupby(blocks, lambda block: block in prose and block.repetition <= tolerated)
+        kept = _article_among([list(run) for is_unique, run in runs if is_unique])
+    return "\n".join(block.text for block in kept)
+
+
+def _unique_size(blocks: list[_Block]) -> int:
+    return sum(len(block.text) for block in blocks if block.repetition == UNIQUE)
+
+
+def _article_among(runs: list[list[_Block]]) -> Iterator[_Block]:
+    """The headline, the first sizeable run from there on, and other text in containers like its.
+
+    Teasers and reader comments are unique too, but the template sets them apart in other ones.
+    """
+    sizes = [sum(len(block.text) for block in run if not block.zones & _HEADLINE) for run in runs]
+    headed = (i for i, run in enumerate(runs) if any(block.zones & _HEADLINE for block in run))
+    start = next(headed, 0)
+    largest = max(sizes[start:], default=0)
+    body = next((runs[i] for i in range(start, len(runs)) if _MINOR_PART * sizes[i] >= largest), [])
+    containers = {block.container for block in body}
+    for block in chain.from_iterable(runs):
+        if block.zones & _HEADLINE or block.container in containers:
+            yield block
 
 
 def _blocks(tokens: Sequence[str], repetition: Sequence[int]) -> Iterator[_Block]:
-    stack, open_names = [_Element("", 0, "")], Counter()
+    stack, open_names = [_Element("", 0, "", "")], Counter()
     runs: list[tuple[str, int, int]] = []
 
     def close(name: str) -> None:
@@ -94,7 +129,7 @@ def _blocks(tokens: Sequence[str], repetition: Sequence[int]) -> Iterator[_Block
             continue
         is_block = name not in _INLINE and not zones & _HIDDEN
         if is_block and runs:
-            yield from _joined(runs)
+            yield from _joined(runs, stack[-1].container)
             runs = []
         if tag[2][0] == "/":
             close(name)
@@ -104,9 +139,10 @@ def _blocks(tokens: Sequence[str], repetition: Sequence[int]) -> Iterator[_Block
             if is_block and (enclosing == "p" or is_sibling):
                 close(enclosing)
             zones = _zones_inside(name, token, stack[-1].zones)
-            stack.append(_Element(name, zones, name if is_block else enclosing))
+            container = token.strip() if name in _CONTAINERS else stack[-1].container
+            stack.append(_Element(name, zones, name if is_block else enclosing, container))
             open_names[name] += 1
-    yield from _joined(runs)
+    yield from _joined(runs, stack[-1].container)
 
 
 def _zones_inside(name: str, tag: str, outer: int) -> int:
@@ -114,6 +150,8 @@ def _zones_inside(name: str, tag: str, outer: int) -> int:
         return outer & ~_FURNITURE | _MAIN
     if name in ("html", "body") or outer & _CODE:
         return outer
+    if _INVISIBLE.search(tag):
+        return outer | _HIDDEN
     naming = " ".join(_NAMING.findall(tag.lower()))
     names = _FURNITURE_WORDS.intersection(_NAME_WORD.findall(naming))
     if outer & _ARTICLE and names <= {"header"} and (names or name == "header"):
@@ -123,10 +161,10 @@ def _zones_inside(name: str, tag: str, outer: int) -> int:
     return outer | _ZONES.get(name, 0)
 
 
-def _joined(runs: list[tuple[str, int, int]]) -> Iterator[_Block]:
+def _joined(runs: list[tuple[str, int, int]], container: str) -> Iterator[_Block]:
     if visible := [run for run in runs if not run[0].isspace()]:
         text = " ".join("".join(run[0] for run in runs).split())
         linked = sum(len(part.strip()) for part, zones, _ in visible if zones & _LINK)
-        yield _Block(
-            text, visible[0][1], min(run[2] for run in visible), 3 * linked > 2 * len(text)
-        )
+        zones, repetition = visible[0][1], min(run[2] for run in visible)
+        is_links = 3 * linked > 2 * len(text) and not zones & _HEADLINE
+        yield _Block(text, zones, repetition, is_links, container)

@@ -42,6 +42,17 @@ def test_only_repeats_within_a_host_are_removed_whatever_its_shards(spark):
     assert extracted(spark, pages, shard_tokens=40) == expected
 
 
+def test_unmarked_teasers_and_comments_are_told_from_the_article_by_the_template(spark):
+    page = (
+        '<body><div class="k1"><div>Also today</div><p>{}</p><div>Read us</div></div>'
+        '<div class="k2"><h1>{}</h1><p>{}</p><div><p>Buy now</p></div><p>{}</p></div>'
+        '<div><h3>Have your say</h3><div class="k3"><p>{}</p></div></div></body>'
+    )
+    parts = [[prose((i, j), size) for j, size in enumerate((30, 5, 40, 9, 90))] for i in range(3)]
+    pages = [("http://a.example/", page.format(*texts)) for texts in parts]
+    assert extracted(spark, pages) == ["\n".join(texts[1:4]) for texts in parts]
+
+
 def test_inside_an_article_only_sitewide_repeats_go(spark):
     quote = "<blockquote><p>A much quoted line.</p></blockquote>"
     page = "<body><article><p>Story {}</p>{}<p>Pass it on!</p></article></body>"
@@ -63,6 +74,7 @@ def test_markup_of_single_pages(spark):
         '<div class="has-sidebar">x<article><header><h1>t</h1></header>a<button>b': "t\na",
         "<form>x<main><p>a <a>link</a> here</p><p><a>more</a></p></main></form>": "a link here",
         "<article><pre><span class=comment># c</span></pre></div></i><p>a<script>b": "# c\na",
+        '<p hidden>x</p><p style="display: none">y</p><p title="a hidden gem">a': "a",
         "<div>" * 20_000 + f"<p>{long}<a href='": long,
     }
     assert extracted(spark, [(None, page) for page in cases]) == list(cases.values())
