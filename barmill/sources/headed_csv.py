@@ -117,7 +117,7 @@ class HeadedCsv:
 
     def column_profiles(self) -> DataFrame:
         """Per file and header field: the type that its values have, their count and extremes."""
-        text, kind = F.col("text"), F.col("data_type")
+        text, is_text = F.col("text"), F.col("data_type") == "string"
         fields = F.slice(raw_fields(F.col("line")), 1, F.col("width"))
         padded = F.concat(fields, F.array_repeat(F.lit(""), F.col("width") - F.size(fields)))
         profiles = (
@@ -146,8 +146,8 @@ class HeadedCsv:
                 "column_name",
                 "data_type",
                 *(F.zeroifnull(name).alias(name) for name in ("filled", "missing")),
-                *(F.when(kind != "string", F.col(n)).alias(n) for n in ("min_number", "max_number")),
-                *(F.when(kind == "string", F.col(n)).alias(n) for n in ("min_text", "max_text")),
+                *(F.when(~is_text, F.col(n)).alias(n) for n in ("min_number", "max_number")),
+                *(F.when(is_text, F.col(n)).alias(n) for n in ("min_text", "max_text")),
             )
         )
 

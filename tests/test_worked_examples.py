@@ -67,7 +67,11 @@ def test_rsi_and_atr_start_on_the_fifteenth_day_with_a_positive_close(spark):
     # Seven gains and seven losses of 2 average 1 each. A gain of 15 then makes 28/14 and 13/14.
     assert_same_rows(
         indicators.rsi_atr(frame(spark, bars)),
-        [("A", days[15], 50.0, 2.0), ("A", days[16], 2800 / 41, 41 / 14), ("FLAT", days[14], None, 0)],
+        [
+            ("A", days[15], 50.0, 2.0),
+            ("A", days[16], 2800 / 41, 41 / 14),
+            ("FLAT", days[14], None, 0.0),
+        ],
     )
 
 
@@ -107,7 +111,8 @@ def test_a_gap_is_filled_when_the_range_just_touches_the_last_close(spark):
 def test_a_corrected_report_counts_each_bar_once_in_its_last_version(spark):
     later = at(TUESDAY, "08:00")
     bars = [bar("A", MONDAY, traded_volume=9)] * 2 + [bar("A", MONDAY, "10:00", 12.0)]
-    bars += [bar("A", MONDAY, price=p, traded_volume=v, arrived_at=later) for p, v in ((7.0, 3), (8.0, 2))]
+    for price, units in ((7.0, 3), (8.0, 2)):
+        bars.append(bar("A", MONDAY, price=price, traded_volume=units, arrived_at=later))
     report = reports.daily_report(latest_versions(frame(spark, bars)))
     assert_same_rows(report, [("A", MONDAY, 7.0, 12.0, 7.0, 12.0, 4, None)])
 
