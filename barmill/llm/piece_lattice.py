@@ -1,10 +1,13 @@
 """The lattice of all ways to spell texts in the pieces of a SentencePiece vocabulary.
 
-A text falls apart into *words* wherever no piece can reach across. Every path passes these cuts,
-so a chunk of texts needs just one small lattice for each of its distinct words.
+A text falls apart into *words* wherever no piece can reach across. Every path passes these cuts, so
+what can follow a place depends only on the rest of its word. A chunk of texts therefore needs just
+one node for each distinct ending of a word.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -14,6 +17,8 @@ import sentencepiece
 from barmill.errors import SettingsError
 from barmill.llm import arrays
 
+WORD_END = -1
+
 _SPACE_MARK = "▁"
 _DRAW_BITS = 30
 
@@ -67,7 +72,7 @@ class Vocabulary:
         spelled = {i: piece for piece, i in pieces.items()}
         spelled |= {i: bytes([byte]) for byte, i in enumerate(byte_pieces)}
         return Vocabulary(
-            pa.array([spelled.get(i, b"") for i in ids], pa.large_binary()),
+            pa.array([spelled.get(i, b"") for i in range(len(ids) + 1)], pa.large_binary()),
             log_probabilities,
             np.array(byte_pieces, np.int32),
             pd.Index([256 * states[prefix[:-1]] + prefix[-1] for prefix in prefixes]),
@@ -77,8 +82,15 @@ class Vocabulary:
         )
 
 
+class Path(NamedTuple):
+    """The edges that spell a text, and the byte of it at which each starts."""
+
+    edges: np.ndarray
+    places: np.ndarray
+
+
 class Lattice:
-    """Nodes are the bytes of distinct words; an edge is a piece that can start at a node.
+    """Nodes are the distinct endings of words; an edge is a piece that an ending starts with.
 
     A path's probability is proportional to that of its pieces to the power ``alpha``. Each edge's
     ``log_choice`` is the exact log-probability that a path through its node takes it.
@@ -88,88 +100,126 @@ class Lattice:
         data, bounds = arrays.flat_bytes(texts)
         leads = (np.diff(bounds) > 0) & vocabulary.leads_with_space
         data = np.insert(data, bounds[:-1][leads], ord(" "))
-        self.text_bounds = arrays.offsets(np.diff(bounds) + leads)
+        self._text_bounds = arrays.offsets(np.diff(bounds) + leads)
         cuts = np.ones(len(data) + 1, bool)
-        cuts[1:-1] = ~vocabulary.can_join[data[:-1], data[1:]]
-        cuts[self.text_bounds] = True
+        cuts[1:-1] = ~vocabulary.can_join.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        cuts[self._text_bounds] = True
         word_bounds = np.flatnonzero(cuts)
         words = arrays.binary_array(data, word_bounds).dictionary_encode()
-        spelling, node_bounds = arrays.flat_bytes(words.dictionary)
-        self._word_places, self._word_nodes = word_bounds[:-1], node_bounds[words.indices.to_numpy()]
+        spelling, spelling_bounds = arrays.flat_bytes(words.dictionary)
+        node_at, places, levels = _endings(spelling, spelling_bounds)
+        self._word_places = word_bounds[:-1]
+        self._word_nodes = node_at[spelling_bounds[:-1]].take(words.indices.to_numpy())
 
-        bytes_left = np.repeat(node_bounds[1:], np.diff(node_bounds)) - np.arange(len(spelling))
-        self.node, self.length, self.piece = _edges(spelling, bytes_left, vocabulary)
-        self.ends_word = self.length == bytes_left[self.node]
-        degree = np.bincount(self.node, minlength=len(spelling))
+        bytes_left = np.repeat(np.arange(1, len(levels)), np.diff(levels))
+        degree, self.length, self.piece = _edges(spelling, places, bytes_left, vocabulary)
         self._first_edge = arrays.offsets(degree)
-        weight = alpha * vocabulary.log_probabilities[self.piece]
-        self.log_choice = self._normalised(weight, bytes_left, degree)
+        following = node_at.take(np.repeat(places, degree) + self.length, mode="clip")
+        self.target = np.where(self.length == np.repeat(bytes_left, degree), WORD_END, following)
+        weight = (alpha * vocabulary.log_probabilities).take(self.piece)
+        self.log_choice = self._normalised(weight, levels, degree)
 
         # Whole numbers keep a draw's outcome independent of the other words in the chunk.
         shares = arrays.offsets((np.exp(self.log_choice) * 2**_DRAW_BITS).astype(np.int64))
-        self._draw_limit = shares[1:] - shares[self._first_edge[self.node]]
+        before_node = np.repeat(shares[self._first_edge[:-1]], degree)
+        self._draw_limit = (shares[1:] - before_node).astype(np.int32)
         self._draw_limit[self._first_edge[1:] - 1] = 2**_DRAW_BITS
 
     def edges_at(self, node: int) -> range:
         """The edges that leave a node."""
-        return range(self._first_edge[node], self._first_edge[node + 1])
+        return range(self._first_edge.item(node), self._first_edge.item(node + 1))
 
-    def random_paths(self, seeds: np.ndarray) -> np.ndarray:
-        """One path per text and seed: for each byte of the texts, the edge that starts there or -1.
+    def rivals(self, edge: int) -> list[int]:
+        """The other edges that leave an edge's node."""
+        node = int(self._first_edge.searchsorted(edge, "right")) - 1
+        return [other for other in self.edges_at(node) if other != edge]
+
+    def random_paths(self, seeds: np.ndarray) -> list[Path]:
+        """One path for each text and its seed.
 
         All words advance together. A draw depends only on the seed and the place in the text.
         """
-        taken = np.full(self.text_bounds[-1], -1, np.int32)
+        bounds = self._text_bounds
+        taken = np.full(bounds[-1], -1, np.int32)
         places, nodes = self._word_places, self._word_nodes
-        salts = arrays.scramble(seeds) - self.text_bounds[:-1].view(np.uint64)
-        salts = np.repeat(salts, np.diff(np.searchsorted(places, self.text_bounds)))
+        salts = arrays.scramble(seeds) - bounds[:-1].view(np.uint64)
+        salts = np.repeat(salts, np.diff(np.searchsorted(places, bounds)))
         while len(places):
-            draws = (arrays.scramble(salts + places.view(np.uint64)) >> 64 - _DRAW_BITS).view(np.int64)
-            edges = self._first_edge[nodes]
-            beyond = np.flatnonzero(draws >= self._draw_limit[edges])
+            noise = arrays.scramble(salts + places.view(np.uint64))
+            draws = (noise >> (64 - _DRAW_BITS)).astype(np.int32)
+            edges = self._first_edge.take(nodes)
+            beyond = np.flatnonzero(draws >= self._draw_limit.take(edges))
             while len(beyond):
                 edges[beyond] += 1
-                beyond = beyond[draws[beyond] >= self._draw_limit[edges[beyond]]]
+                beyond = beyond[draws.take(beyond) >= self._draw_limit.take(edges.take(beyond))]
             taken[places] = edges
-            inside = np.flatnonzero(~self.ends_word[edges])
-            steps = self.length[edges[inside]]
-            places, nodes, salts = places[inside] + steps, nodes[inside] + steps, salts[inside]
-        return taken
-
-    def _normalised(self, weight: np.ndarray, bytes_left: np.ndarray, degree: np.ndarray) -> np.ndarray:
+            nodes = self.target.take(edges)
+            inside = np.flatnonzero(nodes != WORD_END)
+            places = places.take(inside) + self.length.take(edges.take(inside))
+            nodes, salts = nodes.take(inside), salts.take(inside)
+        places = np.flatnonzero(taken >= 0)
+        edges, cuts = taken.take(places).astype(np.int64), pairwise(np.searchsorted(places, bounds))
+        return [Path(edges[a:b], places[a:b] - start) for (a, b), start in zip(cuts, bounds)]
+
+    def _normalised(self, weight: np.ndarray, levels: np.ndarray, degree: np.ndarray) -> np.ndarray:
         """The backward pass: each edge's part of the total weight of the paths from its node."""
         log_total, log_choice = np.zeros(len(degree) + 1), np.empty(len(weight))
-        target = np.where(self.ends_word, -1, self.node + self.length)
-        by_bytes_left = np.argsort(bytes_left, kind="stable")
-        for nodes in np.split(by_bytes_left, np.cumsum(np.bincount(bytes_left)))[1:-1]:
-            counts = degree[nodes]
-            edges, starts = arrays.ranges(self._first_edge[nodes], counts), arrays.offsets(counts)[:-1]
-            through = weight[edges] + log_total[target[edges]]
-            log_total[nodes] = np.logaddexp.reduceat(through, starts)
-            log_choice[edges] = through - np.repeat(log_total[nodes], counts)
-        # However unlikely the other edges are, only a node's sole edge may be certain.
-        return np.where(degree[self.node] > 1, np.minimum(log_choice, -1e-300), 0.0)
+        for first, stop in pairwise(levels):
+            edges = slice(self._first_edge[first], self._first_edge[stop])
+            through = weight[edges] + log_total.take(self.target[edges])
+            totals = np.logaddexp.reduceat(through, self._first_edge[first:stop] - edges.start)
+            log_total[first:stop] = totals
+            log_choice[edges] = through - np.repeat(totals, degree[first:stop])
+        return log_choice
 
 
-def _edges(spelling: np.ndarray, bytes_left: np.ndarray, vocabulary: Vocabulary) -> list[np.ndarray]:
-    """Node, length and piece of every edge, by node and then longest first.
+def _endings(spelling: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number the distinct endings of the words, shortest first.
+
+    Returns the number at each byte, a byte for each number, and where each length's numbers begin.
+    """
+    node_at, examples, levels = np.empty(len(spelling), np.int32), [bounds[:0]], [0]
+    starts, places, nodes = bounds[:-1], bounds[1:] - 1, np.zeros(len(bounds) - 1, np.int64)
+    while len(places):
+        nodes, distinct = pd.factorize(256 * nodes + spelling.take(places))
+        examples.append(np.empty(len(distinct), np.int64))
+        examples[-1][nodes], node_at[places] = places, nodes + levels[-1]
+        levels.append(levels[-1] + len(distinct))
+        longer = np.flatnonzero(places > starts)
+        starts, places, nodes = starts.take(longer), places.take(longer) - 1, nodes.take(longer)
+    return node_at, np.concatenate(examples), np.array(levels)
+
+
+def _edges(
+    spelling: np.ndarray, places: np.ndarray, bytes_left: np.ndarray, vocabulary: Vocabulary
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each node's number of edges, and their lengths and pieces, by node and then longest first.
 
     A character that is no piece of its own can be spelled in byte pieces.
     """
-    character_bytes = np.digitize(spelling, [0, 0xC0, 0xE0, 0xF0])
-    needs_bytes = np.ones(len(spelling), bool)
-    nodes, states, length, found = np.arange(len(spelling)), np.zeros(len(spelling), np.int64), 0, []
+    character_bytes = np.digitize(np.arange(256), [0, 0xC0, 0xE0, 0xF0]).take(spelling.take(places))
+    needs_bytes, degree = np.ones(len(places), bool), np.zeros(len(places), np.int64)
+    nodes, states, length, found = np.arange(len(places)), np.zeros(len(places), np.int64), 0, []
     while len(nodes):
-        steps = vocabulary.transitions.get_indexer(256 * states + spelling[nodes + length])
-        nodes, steps, length = nodes[steps >= 0], steps[steps >= 0], length + 1
-        pieces = vocabulary.piece_at[steps]
-        starts = nodes[pieces >= 0]
-        found.append((starts, np.full(len(starts), length), pieces[pieces >= 0]))
-        needs_bytes[starts[character_bytes[starts] == length]] = False
-        goes_on = bytes_left[nodes] > length
-        nodes, states = nodes[goes_on], steps[goes_on] + 1
+        next_bytes = spelling.take(places.take(nodes) + length)
+        steps = vocabulary.transitions.get_indexer(256 * states + next_bytes)
+        in_trie, length = np.flatnonzero(steps >= 0), length + 1
+        nodes, steps = nodes.take(in_trie), steps.take(in_trie)
+        pieces = vocabulary.piece_at.take(steps)
+        whole = np.flatnonzero(pieces >= 0)
+        starts = nodes.take(whole)
+        found.append((starts, length, pieces.take(whole)))
+        degree[starts] += 1
+        needs_bytes[starts] &= character_bytes.take(starts) != length
+        goes_on = np.flatnonzero(bytes_left.take(nodes) > length)
+        nodes, states = nodes.take(goes_on), steps.take(goes_on) + 1
     starts = np.flatnonzero(needs_bytes)
-    found.insert(0, (starts, np.ones_like(starts), vocabulary.byte_pieces[spelling[starts]]))
-    columns = [np.concatenate(column) for column in zip(*reversed(found))]
-    by_node = np.argsort(columns[0], kind="stable")
-    return [column[by_node] for column in columns]
+    found.insert(0, (starts, 1, vocabulary.byte_pieces[spelling[places[starts]]]))
+
+    degree += needs_bytes
+    lengths, pieces = np.empty(degree.sum(), np.int16), np.empty(degree.sum(), np.int32)
+    free = np.cumsum(degree)
+    for starts, length, piece in found:
+        slots = free[starts] = free.take(starts) - 1
+        lengths[slots], pieces[slots] = length, piece
+    return degree, lengths, pieces

@@ -11,23 +11,25 @@ import heapq
 import math
 import os
 import random
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.errors import SettingsError
 from barmill.llm import arrays, frames
-from barmill.llm.piece_lattice import Lattice, Vocabulary
+from barmill.llm.piece_lattice import WORD_END, Lattice, Path, Vocabulary
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-_CHUNK_BYTES = 2**19
+_CHUNK_BYTES = 2**20
 _SEGMENTATIONS = (
-    "array<struct<rank int, piece_ids array<int>, log_probability double, log_inclusion double>>"
+    "array<struct<rank int, piece_ids array<int>, log_probability double, log_inclusion double, "
+    "round_trip boolean>>"
 )
 
 
@@ -55,8 +57,9 @@ class PieceTokenizer:
         """Add ``segmentations``: so many distinct samples of each whole text, or all that it has.
 
         Each has its ``rank`` from 1, ``piece_ids``, ``log_probability`` and ``log_inclusion``, the
-        log-probability of being among the samples, by which an unbiased estimate divides. A larger
-        ``alpha`` favours likely pieces more; zero makes all segmentations equally likely.
+        log-probability of being among the samples, by which an unbiased estimate divides. Each is
+        also decoded, and ``round_trip`` says that this gave the text. A larger ``alpha`` favours
+        likely pieces more; zero makes all segmentations equally likely.
 
         The key, which may be null, the text and the seed decide the samples, so repeated rows and
         retried tasks get the same. A null or empty text has one segmentation, without pieces.
@@ -64,8 +67,8 @@ class PieceTokenizer:
         vocabulary = self._vocabulary
 
         def kernel(texts: pa.Array, seeds: pa.Array) -> pa.Array:
-            lattice = Lattice(texts, vocabulary.value, alpha)
-            return _sample_chunk(lattice, seeds.to_numpy().view(np.uint64), samples)
+            unsigned = seeds.to_numpy().view(np.uint64)
+            return _sample_chunk(texts, unsigned, vocabulary.value, samples, alpha)
 
         sample = frames.chunked_udf(kernel, _SEGMENTATIONS, _CHUNK_BYTES)
         row_seed = F.xxhash64(F.lit(seed), key)
@@ -77,103 +80,116 @@ class PieceTokenizer:
         Null, control and unknown ids spell nothing, and bytes that are no UTF-8 become U+FFFD.
         """
         vocabulary = self._vocabulary
-        spell = frames.chunked_udf(lambda ids: _spell(ids, vocabulary.value), "binary", _CHUNK_BYTES)
+        spell = frames.chunked_udf(
+            lambda ids: _spell(ids, vocabulary.value), "binary", _CHUNK_BYTES
+        )
         return F.make_valid_utf8(spell(piece_ids).cast("string"))
 
 
 @dataclass(order=True)
 class _Region:
-    """The paths that begin with ``path[:shared]``, and minus their highest perturbed score.
+    """A set of paths, and minus their highest perturbed score.
 
-    If ``log_tails`` is given, ``path`` is a sample that has left the region, and ``log_tails[i]`` is
-    the log-probability of its edges from the i-th on.
+    Without ``steps`` these are all paths that begin with ``path``. Otherwise ``path`` is a sample,
+    and they first differ from it at one of the steps. ``log_tails[i]`` then is the log-probability
+    of its edges from the i-th on.
     """
 
     cost: float
     path: np.ndarray = field(compare=False)
-    shared: int = field(compare=False)
+    steps: range | None = field(compare=False, default=None)
     log_tails: np.ndarray | None = field(compare=False, default=None)
 
 
-def _sample_chunk(lattice: Lattice, seeds: np.ndarray, count: int) -> pa.ListArray:
-    completions = [lattice.random_paths(seeds + number) for number in range(count)]
+def _sample_chunk(
+    texts: pa.Array, seeds: np.ndarray, vocabulary: Vocabulary, count: int, alpha: float
+) -> pa.ListArray:
+    lattice = Lattice(texts, vocabulary, alpha)
+    completions = zip(*(lattice.random_paths(seeds + number) for number in range(count)))
     found = []
-    for row, seed in enumerate(seeds.tolist()):
-        start, end = lattice.text_bounds[row : row + 2]
-        own = [taken[start:end] for taken in completions]
+    for row, (seed, own) in enumerate(zip(seeds.tolist(), completions)):
         samples, threshold = _best_paths(lattice, own, random.Random(seed))
         for rank, (path, log_probability) in enumerate(samples, 1):
             log_inclusion = _log_inclusion(log_probability - threshold)
             found.append((row, rank, path, log_probability, log_inclusion))
     rows, ranks, paths, log_probabilities, log_inclusions = zip(*found)
     bounds = arrays.offsets(list(map(len, paths))).astype(np.int32)
+    piece_ids = pa.ListArray.from_arrays(bounds, lattice.piece.take(np.concatenate(paths)))
     segmentations = arrays.struct_array(
         rank=np.array(ranks, np.int32),
-        piece_ids=pa.ListArray.from_arrays(bounds, lattice.piece[np.concatenate(paths)]),
+        piece_ids=piece_ids,
         log_probability=np.array(log_probabilities),
         log_inclusion=np.array(log_inclusions),
+        round_trip=pc.equal(_spell(piece_ids, vocabulary), texts.take(np.array(rows))),
     )
     return arrays.lists_by_row(np.array(rows), len(seeds), segmentations)
 
 
 def _best_paths(
-    lattice: Lattice, completions: list[np.ndarray], chance: random.Random
+    lattice: Lattice, completions: Sequence[Path], chance: random.Random
 ) -> tuple[list[tuple[np.ndarray, float]], float]:
     """One text's best paths with their log-probabilities, and the next best perturbed score.
 
     Which path of an untouched region holds its maximum is independent of that maximum, so it is a
     plain random path. Each sample uses up one of the ``completions`` for it.
     """
-    agenda = [_Region(_cost(0.0, -math.inf, chance), np.empty(0, np.int32), 0)]
+    agenda = [_Region(_cost(0.0, -math.inf, chance), np.empty(0, np.int64))]
     samples = []
     while agenda and len(samples) < len(completions):
         region = heapq.heappop(agenda)
-        if region.log_tails is not None:
-            for part in _split(lattice, region, chance):
-                heapq.heappush(agenda, part)
-            continue
-        path = _completed(lattice, region.path, completions[len(samples)], chance)
-        log_tails = np.append(np.cumsum(lattice.log_choice[path[::-1]])[::-1], 0.0)
-        samples.append((path, float(log_tails[0])))
-        if log_tails[region.shared] < 0:
-            cost = _cost(_log_others(log_tails, region.shared), region.cost, chance)
-            heapq.heappush(agenda, _Region(cost, path, region.shared, log_tails))
+        if region.steps:
+            parts = _split(lattice, region, chance)
+        else:
+            path = _completed(lattice, region.path, completions[len(samples)], chance)
+            log_tails = np.zeros(len(path) + 1)
+            log_tails[:-1] = lattice.log_choice.take(path)[::-1].cumsum()[::-1]
+            samples.append((path, log_tails.item(0)))
+            sample = _Region(region.cost, path, log_tails=log_tails)
+            parts = _departures(sample, range(len(region.path), len(path)), chance)
+        for part in parts:
+            heapq.heappush(agenda, part)
     return samples, -agenda[0].cost if agenda else -math.inf
 
 
 def _split(lattice: Lattice, region: _Region, chance: random.Random) -> Iterator[_Region]:
-    """The parts of a region by their next edge. One of them, by chance, holds its maximum."""
-    path, step, log_tails = region.path, region.shared, region.log_tails
-    log_prefix = log_tails[0] - log_tails[step]
-    parts = [
-        (log_prefix + lattice.log_choice[edge], np.append(path[:step], edge), None)
-        for edge in lattice.edges_at(lattice.node[path[step]])
-        if edge != path[step]
-    ]
-    if log_tails[step + 1] < 0:
-        parts.append((_log_others(log_tails, step + 1), path, log_tails))
-    heir = min(parts, key=lambda part: _cost(part[0], -math.inf, chance))
-    for part in parts:
-        cost = region.cost if part is heir else _cost(part[0], region.cost, chance)
-        yield _Region(cost, part[1], step + 1, part[2])
+    """Draw the step and edge at which a region's maximum lies, and part the region there."""
+    path, steps, log_tails = region.path, region.steps, region.log_tails
+    low, high = log_tails.item(steps.start), log_tails.item(steps.stop)
+    drawn = low - math.log1p(chance.random() * math.expm1(low - high))
+    step = int(log_tails.searchsorted(min(drawn, math.nextafter(high, low)), "right")) - 1
+    yield from _departures(region, range(steps.start, step), chance)
+    yield from _departures(region, range(step + 1, steps.stop), chance)
+
+    log_prefix, rivals = log_tails.item(0) - log_tails.item(step), lattice.rivals(path.item(step))
+    branches = {edge: log_prefix + lattice.log_choice.item(edge) for edge in rivals}
+    heir = min(branches, key=lambda edge: _cost(branches[edge], -math.inf, chance))
+    for edge, log_probability in branches.items():
+        prefix = path[: step + 1].copy()
+        prefix[step] = edge
+        cost = region.cost if edge == heir else _cost(log_probability, region.cost, chance)
+        yield _Region(cost, prefix)
+
+
+def _departures(parent: _Region, steps: range, chance: random.Random) -> Iterator[_Region]:
+    """The paths, if any, that leave the parent's sample at these steps, below its maximum."""
+    whole, low, high = map(parent.log_tails.item, (0, steps.start, steps.stop))
+    if low < high:
+        log_probability = whole - low + math.log(-math.expm1(low - high))
+        yield _Region(
+            _cost(log_probability, parent.cost, chance), parent.path, steps, parent.log_tails
+        )
 
 
 def _completed(
-    lattice: Lattice, prefix: np.ndarray, completion: np.ndarray, chance: random.Random
+    lattice: Lattice, prefix: np.ndarray, completion: Path, chance: random.Random
 ) -> np.ndarray:
     """The prefix, random edges to the end of its last word, and the completion from there."""
     edges = prefix.tolist()
-    while edges and not lattice.ends_word[edges[-1]]:
-        choices = lattice.edges_at(lattice.node[edges[-1]] + lattice.length[edges[-1]])
-        edges += chance.choices(choices, np.exp(lattice.log_choice[choices]))
-    prefix = np.array(edges, np.int32)
-    rest = completion[lattice.length[prefix].sum() :]
-    return np.concatenate([prefix, rest[rest >= 0]])
-
-
-def _log_others(log_tails: np.ndarray, shared: int) -> float:
-    """The log-probability of all other paths that share so many first edges with a sample."""
-    return log_tails[0] - log_tails[shared] + math.log(-math.expm1(log_tails[shared]))
+    while edges and (node := lattice.target.item(edges[-1])) != WORD_END:
+        choices = lattice.edges_at(node)
+        edges += chance.choices(choices, [math.exp(lattice.log_choice.item(i)) for i in choices])
+    rest = completion.edges[completion.places.searchsorted(sum(map(lattice.length.item, edges))) :]
+    return np.concatenate([edges, rest]) if edges else rest
 
 
 def _cost(log_probability: float, lowest: float, chance: random.Random) -> float:
@@ -189,7 +205,8 @@ def _log_inclusion(margin: float) -> float:
 
 def _spell(id_lists: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
     ids = id_lists.flatten().fill_null(-1).to_numpy()
-    known = pa.array(ids, mask=(ids < 0) | (ids >= len(vocabulary.spellings)))
+    # Negative numbers turn into large ones, and all of those into the last, empty spelling.
+    known = np.minimum(ids.astype(np.uint64), len(vocabulary.spellings) - 1)
     data, piece_bounds = arrays.flat_bytes(vocabulary.spellings.take(known))
     bounds = piece_bounds[arrays.offsets(id_lists.value_lengths().fill_null(0).to_numpy())]
     lead = b" " * vocabulary.leads_with_space

@@ -23,15 +23,9 @@ TOXIC_FROM_SCORE = 0.3
 
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document up to three distinct segmentations, each with whether it decodes to the text."""
-    tokenizer = PieceTokenizer(spark)
-    sampled = tokenizer.with_sampled_segmentations(tables.documents(spark, data_dir))
-    digest = F.sha2(frames.or_empty("text"), 256).alias("text_sha256")
-    return sampled.select("doc_id", digest, F.inline_outer("segmentations")).select(
-        *("doc_id", "rank", "piece_ids"),
-        F.size("piece_ids").cast("bigint").alias("n_pieces"),
-        *("log_probability", "log_inclusion"),
-        (F.sha2(tokenizer.decode("piece_ids"), 256) == F.col("text_sha256")).alias("round_trip"),
-    )
+    sampled = PieceTokenizer(spark).with_sampled_segmentations(tables.documents(spark, data_dir))
+    samples = sampled.select("doc_id", F.inline_outer("segmentations"))
+    return samples.withColumn("n_pieces", F.size("piece_ids").cast("bigint"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,12 +86,16 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page: its article as plain text, without what its host repeats around it."""
     pages = tables.pages(spark, data_dir)
     extracted = html_extraction.with_main_text(pages, html_extraction.host_templates(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars")
+    )
 
 
 def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the identifiers of the licences that it states, joined by commas."""
-    found = licenses.scan_licenses(tables.documents(spark, data_dir), licenses.known_licenses(spark))
+    found = licenses.scan_licenses(
+        tables.documents(spark, data_dir), licenses.known_licenses(spark)
+    )
     return found.select(
         "doc_id",
         F.size("licenses").cast("bigint").alias("n_licenses"),

@@ -56,8 +56,8 @@ def test_samples_are_drawn_without_replacement_and_weigh_up_to_one(spark, tokeni
     rows = tokenizer.with_sampled_segmentations(copies, samples=3, alpha=0.1).collect()
     drawn = Counter(tuple(tuple(one.piece_ids) for one in row.segmentations) for row in rows)
     expected = {
-        (a, b, c): runs * chance[a] * chance[b] * chance[c] / (1 - chance[a]) / (1 - chance[a] - chance[b])
-        for a, b, c in permutations(chance, 3)
+        (a, b, c): runs * p * q / (1 - p) * r / (1 - p - q)
+        for (a, p), (b, q), (c, r) in permutations(chance.items(), 3)
     }
     chi_square = sum((drawn[order] - count) ** 2 / count for order, count in expected.items())
     assert set(drawn) <= set(expected)
@@ -75,6 +75,7 @@ def test_odd_and_long_texts_decode_exactly(spark, tokenizer, model_file):
     rows = samples.withColumn("decoded", tokenizer.decode("piece_ids")).collect()
     for row in rows:
         assert row.decoded == (texts[row.doc_id] or "") == model.decode(row.piece_ids)
+        assert row.round_trip
         assert -math.inf < row.log_probability <= 0 and -math.inf < row.log_inclusion <= 0
     assert len({(row.doc_id, *row.piece_ids) for row in rows}) == len(rows)
     counts = Counter(row.doc_id for row in rows)

@@ -40,12 +40,13 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     benchmark.coalesce(1).write.parquet(f"{tmp_path}/benchmark.parquet")
 
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert result.columns == [*docs.columns, "segmentations", "round_trip"]
-    rows = result.withColumn("segmentations", F.size("segmentations")).collect()
+    assert result.columns == [*docs.columns, "segmentations"]
+    decodable = F.size(F.array_remove("segmentations.round_trip", False))
+    rows = result.withColumn("segmentations", decodable).collect()
     expected = clean | {70: private.replace("10.0.0.1", "<IP>")}
     assert {row.doc_id: row.text for row in rows} == expected and len(rows) == len(expected)
     assert all(row.n_chars == len(row.text) for row in rows)
-    assert {row[5:] for row in rows} == {("mine",) * 4 + (3, True)}
+    assert {row[5:] for row in rows} == {("mine",) * 4 + (3,)}
 
 
 @pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
