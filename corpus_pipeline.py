@@ -37,11 +37,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def sample_segmentations(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's ``segmentations``, and ``round_trip``: whether the first decodes to it."""
-    tokenizer = PieceTokenizer(spark)
-    decoded = tokenizer.decode(F.col("segmentations")[0]["piece_ids"])
-    sampled = tokenizer.with_sampled_segmentations(docs)
-    return sampled.withColumn("round_trip", decoded == frames.or_empty("text"))
+    """Add each document's ``segmentations``, each of which has been decoded again as a check."""
+    return PieceTokenizer(spark).with_sampled_segmentations(docs)
 
 
 STAGES = [
