@@ -90,7 +90,7 @@ def _with_matches(
 
 
 def _search(documents: DataFrame, items: "_Items", text: str) -> Column:
-    shared = documents.sparkSession.sparkContext.broadcast(items)
+    shared = frames.share(documents.sparkSession, items)
     search = frames.chunked_udf(
         lambda texts: _search_shard(texts, shared.value), _FOUND, SHARD_BYTES
     )

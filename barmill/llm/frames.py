@@ -1,10 +1,12 @@
 """DataFrame steps that the corpus operators share."""
 
+import pickle
 import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.llm import arrays
@@ -33,6 +35,16 @@ def broadcast_if_small(table: DataFrame, row_bytes: Column) -> DataFrame:
     return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table.hint("merge")
 
 
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast an object of bounded size together with its class, which executors may not have."""
+
+    class ByValue:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(model),)
+
+    return spark.sparkContext.broadcast(ByValue())
+
+
 def spare_name() -> str:
     """A name for a helper column, which no column of the caller's has."""
     return f"_{uuid.uuid4().hex}"

@@ -79,7 +79,7 @@ class KneserNeyModels:
         self._head = weights.where(is_frequent | (F.col("gram") == ""))
         self._tail = None if size <= room else weights.where(~is_frequent)
         table = _HashTable.of(self._head.toArrow(), ngrams, model_count, self.alphabet_size)
-        self._table = weights.sparkSession.sparkContext.broadcast(table)
+        self._table = frames.share(weights.sparkSession, table)
 
     def score(self, rows: DataFrame, text: str, name: str) -> DataFrame:
         """Add the struct ``name``: a text's ``length`` and its natural ``log_likelihoods``.

@@ -43,7 +43,7 @@ class PieceTokenizer:
         if model_file is None and "TOKENIZER_DIR" not in os.environ:
             raise SettingsError("give a model file, or name its folder in TOKENIZER_DIR")
         model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
-        self._vocabulary = spark.sparkContext.broadcast(Vocabulary.load(model_file))
+        self._vocabulary = frames.share(spark, Vocabulary.load(model_file))
 
     def with_sampled_segmentations(
         self,
