@@ -41,8 +41,8 @@ class LanguageIdentifier:
     ) -> "LanguageIdentifier":
         """Learn from every example that has a language and a letter; repeated rows count again.
 
-        A language rejects at most about ``false_rejection_rate`` of its own unseen texts, and no
-        text that its model predicts better than guessing evenly among the known characters.
+        A language rejects at most about ``false_rejection_rate`` of its own unseen texts, and less
+        if it has too few examples to measure that rate.
         """
         examples = examples.select(F.col(lang).alias("lang"), F.col(text).alias("text"))
         examples = examples.where(F.isnotnull("lang") & _has_letter("text"))
@@ -63,7 +63,7 @@ class LanguageIdentifier:
         models = KneserNeyModels(counts, len(languages), ngrams)
         guessing = math.log2(models.alphabet_size)
         thresholds = [
-            max(guessing, _upper_quantile(histogram[histogram.model == i], false_rejection_rate))
+            _threshold(histogram[histogram.model == i], false_rejection_rate, guessing)
             for i in range(len(languages))
         ]
         losses = histogram.filter(like="loss").sum().to_numpy()
@@ -130,7 +130,12 @@ def _calibration_histogram(unseen: DataFrame) -> pd.DataFrame:
     return counted.toArrow().to_pandas()
 
 
-def _upper_quantile(histogram: pd.DataFrame, rate: float) -> float:
-    """The fewest bits that at most ``rate`` of the texts exceed; zero without texts."""
-    falling = histogram.sort_values("bits", ascending=False)
-    return max(falling.bits[falling.texts.cumsum() > rate * falling.texts.sum()], default=0.0)
+def _threshold(histogram: pd.DataFrame, rate: float, guessing: float) -> float:
+    """The fewest bits that at most ``rate`` of the texts exceed.
+
+    The fewer texts lie beyond, the less sure that is, and the further it is moved up towards the
+    bits of ``guessing`` evenly among all known characters.
+    """
+    falling, beyond = histogram.sort_values("bits", ascending=False), rate * histogram.texts.sum()
+    quantile = max(falling.bits[falling.texts.cumsum() > beyond], default=0.0)
+    return float(quantile + max(guessing - quantile, 0) / (1 + beyond))
