@@ -123,7 +123,7 @@ def _blocks(tokens: Sequence[str], repetition: Sequence[int]) -> Iterator[_Block
 
     for token, repeated in zip(tokens, repetition):
         tag, zones = _TAG.match(token), stack[-1].zones
-        if (text := tag[1] if tag else html.unescape(token)) and not zones & _HIDDEN:
+        if (text := tag[1] if tag else _decoded(token)) and not zones & _HIDDEN:
             runs.append((text, zones, repeated))
         if not tag or not (name := tag[2].lower().strip("/!?")):
             continue
@@ -145,6 +145,11 @@ def _blocks(tokens: Sequence[str], repetition: Sequence[int]) -> Iterator[_Block
     yield from _joined(runs, stack[-1].container)
 
 
+def _decoded(text: str) -> str:
+    """Resolve character references. A number too long to parse stands for no character."""
+    return html.unescape(re.sub(r"&#[0-9]{100,};?", "\ufffd", text)) if "&" in text else text
+
+
 def _zones_inside(name: str, tag: str, outer: int) -> int:
     if name == "main":
         return outer & ~_FURNITURE | _MAIN

@@ -24,7 +24,7 @@ _CARD = r"[0-9](?:[ -]?[0-9])++"
 _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 # Six or more digits in groups, or a token of six or more characters with a digit, @ or underscore.
 _IDENTIFIER = (
-    r"(?<![\p{L}\w@.+-])(?:[(+]?[0-9](?:[ ()./-]{0,2}+[0-9]){5,}+(?![\p{L}@_])"
+    r"(?<![\p{L}\w@.+-])(?:[(+]?[0-9](?:[ ()./-]{0,2}+[0-9]){5,}+[\p{L}\w@]*+"
     r"|(?=[\p{L}.+-]*+[0-9@_])[\p{L}\w@][\p{L}\w@.+-]{4,}[\p{L}\w])"
 )
 

@@ -66,6 +66,7 @@ def test_markup_of_single_pages(spark):
     cases = {
         None: "",
         "": "",
+        f"&#{'9' * 5000};": "\ufffd",
         "just  text, 1 < 2": "just text, 1 < 2",
         "<p>a&amp;b &#233;&nbsp;\n <i>c</i> <b>d</b>e<br>f<!-- <p>no -->g": "a&b é c de\nfg",
         '<title>t</title><script>x="</p>"</script><STYLE>p{}</STYLE><p title="a>b">c': "c",

@@ -57,7 +57,8 @@ def test_rules_on_random_odd_and_long_texts(spark):
     ]
     texts = ["".join(draw.choices(atoms, k=60)) for _ in range(400)]
     texts += [*ODD_TEXTS, "a@b.c_d@e.f", "+1 2345 6789 0123 47", "1.2.3.4.5.6.7.8 256.1.1.1"]
-    texts += ["0000255.0.0.1", "7 " * 50_000, "a@b" + ".c" * 2000, "é x@y.z 10.0.0.1 " * 3000]
+    texts += ["0000255.0.0.1", "7 " * 50_000 + "7x", "a@b" + ".c" * 2000]
+    texts += ["é x@y.z 10.0.0.1 " * 3000]
     rows = in_order(pii.with_personal_data(documents(spark, texts)))
     found = [[span[:3] for span in row.pii_spans if span.by_rule] for row in rows]
     assert found == list(map(by_rule, texts))
