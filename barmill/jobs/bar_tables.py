@@ -12,7 +12,8 @@ from barmill.operators.bars import BAR_IDENTITY, complete_bars, latest_versions,
 from barmill.operators.rollup import daily_ohlcv, merge_rollups, partial_rollups
 from barmill.operators.skew import split_by_keys
 from barmill.schemas import CORE_BAR, DAILY_ROLLUP, DELIVERED_BAR
-from barmill.session import materialize, scratch_folder
+from barmill.session import materialize, shared_folder
+from barmill.sources.filesystem import StagingFolder
 from barmill.sources.partitioned import CHANGED, PartitionedTable
 from barmill.sources.quarantine import ScreenedTable
 from barmill.sources.source_folder import SourceFolder
@@ -95,12 +96,13 @@ class DailyRollupTable:
         parts = partial_rollups(
             bars.withColumns({"date": F.col("trade_date"), "delivery": delivery_id}), _DELIVERED_DAY
         )
-        path = scratch_folder(bars.sparkSession, "deliveries")
+        staging = StagingFolder(bars.sparkSession, shared_folder(bars.sparkSession), "deliveries")
         schema = DAILY_ROLLUP | {"delivery": "string"}
-        waiting = PartitionedTable(bars.sparkSession, path, schema, "delivery")
+        waiting = PartitionedTable(bars.sparkSession, staging.path, schema, "delivery")
         waiting.replace(merge_rollups(parts, _DELIVERED_DAY))
         for name in sorted(waiting.partition_names(), key=unquote):
             self._merge_days(waiting.read([name]).drop("delivery"), unquote(name))
+        staging.discard()
 
     def was_merged(self, delivery_id: str) -> bool:
         """Whether a delivery has been folded in."""

@@ -137,10 +137,10 @@ class ReportStore:
         folders = {}
         for key, entry in sorted(self._root.entries(self._prefix).items(), reverse=True):
             column, _, value = entry.base_name.rpartition("=")
-            with suppress(ValueError):
-                day = date.fromisoformat(value)
-                if column == self._names["date"] and (days is None or day in days):
-                    folders[day] = key
+            if column == self._names["date"] and not entry.is_file:
+                with suppress(ValueError):
+                    folders[date.fromisoformat(value)] = key
+        folders = {day: key for day, key in folders.items() if days is None or day in days}
         with ThreadPoolExecutor(_LOOKUP_THREADS) as pool:
             samples = pool.map(self._first_data_file, folders.values())
         places = {day: (key, one) for (day, key), one in zip(folders.items(), samples) if one}

@@ -68,12 +68,17 @@ class Folder:
         return Folder(files, top.rstrip("/") + path.rstrip("/"))
 
     def entries(self, below: str = "", recursive: bool = False) -> dict[str, fs.FileInfo]:
-        """The files and folders in a subfolder, by key; none if it does not exist."""
+        """The files and folders in a subfolder, by key; none if it does not exist.
+
+        The checksum that Hadoop keeps beside a file on a local disk belongs to that file.
+        """
         base = f"{self.path}/{below}".rstrip("/")
         selector = fs.FileSelector(base, allow_not_found=True, recursive=recursive)
-        return {
-            info.path[len(self.path) + 1 :]: info for info in self.files.get_file_info(selector)
-        }
+        found = self.files.get_file_info(selector)
+        beside = (info.path.rpartition("/") for info in found if self.files.type_name == "local")
+        checksums = {f"{parent}/.{name}.crc" for parent, _, name in beside}
+        start = len(self.path) + 1
+        return {info.path[start:]: info for info in found if info.path not in checksums}
 
     def open(self, key: str) -> pa.NativeFile:
         """The bytes of a file."""

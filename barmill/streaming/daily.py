@@ -22,7 +22,7 @@ class SourceRollupStream(StreamJob):
     Its input is ``SourceFolder.listing_stream()``. The files that are new in a listing, or the
     oldest ``max_files`` of them at a time, are stored as a numbered delivery and then merged under
     that number, so each counts once. It reads tolerantly: a bad file must not block the files
-    behind it. One that cannot be read is left for the next listing.
+    behind it. One that is still empty or cannot be read is left for the next listing.
     """
 
     def __init__(self, source: SourceFolder, folder: str, max_files: int | None = None) -> None:
@@ -44,7 +44,7 @@ class SourceRollupStream(StreamJob):
         if last and not self._table.was_merged(f"files-{last}"):
             self._merge(last)
         landed = self._source.open(listing.join(self._files.read(), "object_key", "left_anti"))
-        new = landed.files.where(F.isnull("error"))
+        new = landed.files.where(F.isnotnull("header_names"))
         while not new.isEmpty():
             oldest = new.orderBy("last_modified", "object_key")
             delivery, last = oldest.limit(self._max_files) if self._max_files else new, last + 1

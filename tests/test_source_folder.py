@@ -128,6 +128,7 @@ def test_keys_with_underscores_dots_and_colons_are_like_any_other(spark, root):
     dated, others = [f"{MONDAY}/{name}" for name in names], ["_notes.csv", "export 08:00.txt"]
     for key in dated + others:
         write_file(root, key, HEADER, line("A", MONDAY))
+    write_file(root, f"{MONDAY}/.a.csv.crc", "crc")
     folder = SourceFolder(spark, SourceSettings(str(root)))
     for rows in (folder.bars([MONDAY]), folder.manifest()):
         assert sorted(row.object_key for row in rows.collect()) == sorted(dated)
