@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from barmill.llm import arrays, frames
 from barmill.llm.suffix_arrays import SEPARATOR, sort_by_doubling
 
-SHARD_BYTES = 4 * 2**20
+SHARD_BYTES = 5 * 2**20
 BENCHMARK_BLOCK_BYTES = 16 * 2**20
 
 # Each byte in lower case, or zero if it is no part of a word.

@@ -13,6 +13,7 @@ from barmill.llm import arrays
 from barmill.operators.skew import MAX_BROADCAST_BYTES
 from barmill.session import materialize_as_table, sql_defaults
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _COMPACT_WRITES = {
     "spark.sql.parquet.compression.codec": "zstd",
     # Once a table is written, the shuffles that led to it are never read again.
@@ -85,6 +86,16 @@ def content_key(content: Column) -> Column:
     return F.unhex(F.substring(F.sha2(content, 256), 1, 32))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on send a few megabytes to Python at a time, unless the session has its own limit.
+
+    A batch is held several times outside the heap, so Spark's default of 64 MB costs each core
+    hundreds. The setting is read when a plan runs, and so cannot be put back beforehand.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def chunked_udf(
     kernel: Callable[..., pa.Array], return_type: str, chunk_size: int
 ) -> Callable[..., Column]:
@@ -100,4 +111,5 @@ def chunked_udf(
             for chunk in arrays.chunks(columns[0], chunk_size):
                 yield kernel(*(column[chunk] for column in columns))
 
+    use_small_batches(SparkSession.active())
     return F.arrow_udf(in_chunks, return_type)

@@ -190,6 +190,7 @@ def _weights(terms: DataFrame, order: int, model_count: int, alphabet_size: int)
 def _chunk_counts(texts: DataFrame, ngrams: Ngrams) -> DataFrame:
     texts = texts.select("label", frames.utf8("text").alias("text"))
     schema = {"label": texts.dtypes[0][1], "gram": "string"} | dict.fromkeys(_AMOUNTS, "bigint")
+    frames.use_small_batches(texts.sparkSession)
     return texts.mapInArrow(partial(_count_batches, ngrams), ddl(schema))
 
 
