@@ -127,6 +127,7 @@ class _Items:
     ids: pa.Array
     vocabulary: pa.Array
     symbols: np.ndarray
+    suffixes: np.ndarray
     bounds: np.ndarray
     window_at: np.ndarray
 
@@ -135,10 +136,12 @@ class _Items:
         items = items.sort_by([("item_id", "ascending"), ("text", "ascending")])
         words, counts = _split_words(items["text"].combine_chunks())
         vocabulary = words.unique()
+        symbols = _number_words(words, counts, vocabulary)
         return _Items(
             items["item_id"].combine_chunks(),
             vocabulary,
-            _number_words(words, counts, vocabulary),
+            symbols,
+            sort_by_doubling(symbols),
             arrays.offsets(counts + 1),
             np.repeat(np.minimum(counts, window), counts + 1),
         )
@@ -169,7 +172,7 @@ def _search_shard(texts: pa.Array, items: _Items) -> pa.StructArray:
 
     longest, source = np.zeros((2, len(symbols)), np.int64)
     row_items = [np.empty((0, 2), np.int64)]
-    for depth, tests, low, high in _matching_intervals(symbols, suffixes, items.symbols):
+    for depth, tests, low, high in _matching_intervals(symbols, suffixes, items):
         if (whole := items.window_at[tests] == depth).any():
             item = arrays.owners(items.bounds, tests[whole])
             first, last, item = np.unique([low[whole], high[whole], item], axis=1)
@@ -198,9 +201,12 @@ def _search_shard(texts: pa.Array, items: _Items) -> pa.StructArray:
 
 
 def _matching_intervals(
-    symbols: np.ndarray, suffixes: np.ndarray, test_symbols: np.ndarray
+    symbols: np.ndarray, suffixes: np.ndarray, items: _Items
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For 1, 2, ... words: the test suffixes that match so far, and where in the suffix array."""
+    """For 1, 2, ... words: the test suffixes that match so far, and where in the suffix array.
+
+    The test suffixes are sorted too, so those that begin alike are neighbours and share a search.
+    """
 
     def bisect(low: np.ndarray, high: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         low, high = low.copy(), high.copy()
@@ -210,12 +216,14 @@ def _matching_intervals(
             low[unsettled[below]], high[unsettled[~below]] = middle[below] + 1, middle[~below]
         return low
 
-    tests = np.flatnonzero(test_symbols)
+    tests = items.suffixes
     low, high, depth = np.zeros_like(tests), np.full_like(tests, len(suffixes)), 0
     while len(tests):
-        wanted = test_symbols[tests + depth].astype(np.int64)
-        low = bisect(low, high, wanted)
-        high = bisect(low, high, wanted + 1)
+        wanted = items.symbols[tests + depth].astype(np.int64)
+        leads = arrays.run_starts(low) | arrays.run_starts(wanted)
+        first = bisect(low[leads], high[leads], wanted[leads])
+        last, leader = bisect(first, high[leads], wanted[leads] + 1), np.cumsum(leads) - 1
+        low, high = first[leader], last[leader]
         matched = (low < high) & (wanted != SEPARATOR)
         tests, low, high, depth = tests[matched], low[matched], high[matched], depth + 1
         yield depth, tests, low, high
