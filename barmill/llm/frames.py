@@ -110,6 +110,8 @@ def chunked_udf(
             columns = batch if isinstance(batch, tuple) else (batch,)
             for chunk in arrays.chunks(columns[0], chunk_size):
                 yield kernel(*(column[chunk] for column in columns))
+            # Workers live on between tasks, and Arrow would keep what they once needed.
+            pa.default_memory_pool().release_unused()
 
     use_small_batches(SparkSession.active())
     return F.arrow_udf(in_chunks, return_type)
