@@ -7,11 +7,12 @@ therefore keep their own counts only of the n-grams that clearly mark toxic text
 counts of all others, and all backoff counts, so that a rare expression speaks for neither.
 
 The evidence becomes a probability by logistic calibration. A model rates its own examples too well
-for that, so texts fall into folds by their hash, and each is rated by a pair of models that was
-trained on the other folds. Every example so both trains and calibrates.
+for that, so they fall into folds by their hash, and each is rated by a trial pair of models that was
+trained on the other folds. The corpus is then scored by one pair that has learned from them all.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -32,7 +33,7 @@ _BINS_PER_UNIT = 200
 
 @dataclass(frozen=True)
 class ToxicityScorer:
-    """An ordinary and a toxic model per fold, and the log-odds as a line over their evidence."""
+    """An ordinary and a toxic model, and the log-odds as a line over their evidence."""
 
     models: KneserNeyModels
     intercept: float
@@ -52,12 +53,14 @@ class ToxicityScorer:
         )
         examples = frames.store(examples.where("toxic in (0, 1)").distinct())
         ngrams = Ngrams(order, within_words=True)
-        counts = _model_counts(examples, ngrams)
-        models = KneserNeyModels(counts, 2 * FOLDS, ngrams, pool_size=2, shared_orders=order - 1)
+        counts, model = _model_counts(examples, ngrams), F.col("model")
+        in_pairs = partial(KneserNeyModels, ngrams=ngrams, pool_size=2, shared_orders=order - 1)
+        trial = in_pairs(counts.where(model < 2 * FOLDS), 2 * FOLDS)
+        models = in_pairs(counts.where(model >= 2 * FOLDS).withColumn("model", model % 2), 2)
 
-        evidence = _evidence(_log_ratio(F.col("scores"), "text"))
+        evidence = _evidence(_log_ratio(F.col("scores"), _fold("text")))
         histogram = (
-            models.score(examples, "text", "scores")
+            trial.score(examples, "text", "scores")
             .groupBy(F.rint(evidence * _BINS_PER_UNIT) / _BINS_PER_UNIT)
             .agg(F.count("*"), F.sum("toxic"))
         )
@@ -71,14 +74,17 @@ class ToxicityScorer:
         empty one, which is rated like any other.
         """
         name = frames.spare_name()
-        ratio = _log_ratio(F.col(name), text)
+        ratio = _log_ratio(F.col(name))
         score = 1 / (1 + F.exp(-self.intercept - self.slope * _evidence(ratio)))
         rows = self.models.score(documents, text, name)
         return rows.withColumns({"log_ratio": ratio, "score": score}).drop(name)
 
 
 def _model_counts(examples: DataFrame, ngrams: Ngrams) -> DataFrame:
-    """The n-gram counts of the models ``2 * fold + toxic``, each from the texts of other folds."""
+    """The n-gram counts of the models ``2 * fold + toxic``, each from the texts of other folds.
+
+    No text is in the fold numbered ``FOLDS``, so its two models learn from all.
+    """
     classes, label = ("ordinary", "toxic"), F.col("label")
 
     def totals(amounts: dict[str, str], *keys: str) -> DataFrame:
@@ -87,7 +93,7 @@ def _model_counts(examples: DataFrame, ngrams: Ngrams) -> DataFrame:
             for name, amount in amounts.items()
             for number, kind in enumerate(classes)
         )
-        others = F.array(*((F.floor(label / 2) + step) % FOLDS for step in range(1, FOLDS)))
+        others = F.array_remove(F.lit([*range(FOLDS + 1)]), F.shiftright(label, 1))
         return counts.withColumn("fold", F.explode(others)).groupBy("fold", *keys).agg(*sums)
 
     def pooled(amount: str) -> Column:
@@ -124,8 +130,8 @@ def _fold(text: str) -> Column:
     return F.pmod(F.xxhash64(frames.or_empty(text)), F.lit(FOLDS)).cast("int")
 
 
-def _log_ratio(scores: Column, text: str) -> Column:
-    ordinary, toxic = (scores["log_likelihoods"][2 * _fold(text) + label] for label in (0, 1))
+def _log_ratio(scores: Column, pair: Column | int = 0) -> Column:
+    ordinary, toxic = (scores["log_likelihoods"][2 * pair + label] for label in (0, 1))
     return (toxic - ordinary) / scores["length"]
 
 
