@@ -118,6 +118,48 @@ _LICENSES = {
     "Zlib": ("zlib", _ZLIB),
 }
 
+# What ``licenses.license_digests`` gives for the long licences in Debian's ``common-licenses``.
+# Make them anew whenever the canonical form changes.
+LONG_LICENSE_DIGESTS = {
+    "Apache-2.0": [
+        "465c0b1710f277ed651a3b35aacd3e49cb686e679f396dd77faef754769697c8",
+        "108472c690cd6c30d0f89b9d8902ac6eae5a43c1cf01710dc5389b04dada733a",
+        "0828cb31b87462656bc37a62b079fb7d5dd4b21049f02202c528bc5ac5c882b6",
+    ],
+    "Artistic-1.0-Perl": ["e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c"],
+    "CC0-1.0": ["982e930b05041091f8768f9064644a6f44c73c335d341fef43dacb909b81004a"],
+    "GFDL-1.2": ["a52ade75e42029c853f718f5ffdc321c3101f428e723035dd126c8c1248ca8f9"],
+    "GFDL-1.3": ["45858bdb704677188cab58efff17aad91bb01b805d8084b20f2dadf451fa4103"],
+    "GPL-1.0": [
+        "415e1cbe182c8e01d8eef529a7989e725e12684f9996e71989919c2c294624d8",
+        "a55397f8727ae7acc389584246534d95bed1ac7c8d39baeafa4eccdb4c20637b",
+        "04f488441b2c0a35f6545e2574f88e423ab9275e759fbfebe002fa4f0a55cf49",
+    ],
+    "GPL-2.0": [
+        "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae",
+        "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017",
+        "fb96b86006f6d79efd8f38a911265e2de1ea25b1493cb02fdd9439f51f3c58ce",
+    ],
+    "GPL-3.0": [
+        "b689a527ff3330ae8fefb6c4db95a9e7c8268acb7d9938fae86558fb2dfd560e",
+        "7fcd902aa0da0d6989674f01ac9882fb3e8c4fe407ed1a8282b525465b261903",
+        "f180150656555c7298c0b4d6353e372231e2ef93255a9ee8c45bc0b42e64d93a",
+    ],
+    "LGPL-2.0": [
+        "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4",
+        "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674",
+        "feb3c60773e0226adb30cc608bf465e4ac145a5a100bccf45efde6aedd90ea48",
+    ],
+    "LGPL-2.1": [
+        "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce",
+        "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9",
+        "0ec5ba3eab68c067edf446da812751954f31ff047b880d2916dc422818f47123",
+    ],
+    "LGPL-3.0": ["a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98"],
+    "MPL-1.1": ["4f5b1f698b043ceeef2571345293dbfb84bd53d5d3ce0401781310653bc7d08c"],
+    "MPL-2.0": ["86def89f6c27e0d338c450dcb879a9cb010f8115eadfcaf3b374f338af6f9723"],
+}
+
 # The notices that long licences ask for at the top of each file.
 _HEADERS = {
     "Apache-2.0": _APACHE_HEADER,

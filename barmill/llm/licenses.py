@@ -8,12 +8,14 @@ other content. A mere mention inside a sentence is no match, and nor is a reword
 Everything here is a Spark SQL function, and no text is shuffled.
 """
 
-import pyarrow as pa
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.llm import frames
-from barmill.llm.license_texts import known_texts
+from barmill.llm.license_texts import LONG_LICENSE_DIGESTS, known_texts
 
 # Spellings that mean the same in a licence, each with the one that stands for it.
 EQUIVALENT_SPELLINGS = {
@@ -41,12 +43,38 @@ _INDENT = r"(?m)^[^\p{L}\p{N}\n(©]*+"
 # A reservation of rights at the end of a copyright line is a statement of its own, and stays.
 _COPYRIGHT = r"(?:copyright\h*+(?:\(c\)|[©<\[{]|[0-9]{4})|©|\(c\)\h*+[0-9]{4}).*?(?=all rights|$)"
 _LIST_NUMBER = r"\(?(?:[0-9]{1,2}|[a-z])[.)]\h"
+_END_OF_TERMS = "endoftermsandconditions"
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """``license`` and ``text`` of common licences and notices. Union it with texts of your own."""
-    identifiers, texts = zip(*known_texts())
-    return spark.createDataFrame(pa.table({"license": identifiers, "text": texts}))
+    """``license`` and ``digest`` of common licences and notices. Union it with your own."""
+    long = ((name, digest) for name, digests in LONG_LICENSE_DIGESTS.items() for digest in digests)
+    short = license_digests(_table(spark, known_texts(), "text"))
+    return short.union(_table(spark, long, "digest"))
+
+
+def read_license_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """``license`` and ``text`` of each file in a folder. ``MIT`` and ``MIT.txt`` both name MIT."""
+    name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
+    files = spark.read.text(folder, wholetext=True)
+    return files.select(name.alias("license"), F.col("value").alias("text"))
+
+
+def license_digests(texts: DataFrame) -> DataFrame:
+    """``license`` and ``digest`` of the canonical forms of rows of ``license`` and ``text``.
+
+    Copies often leave out the advice that follows "End of terms and conditions", or that line too,
+    so such a text has three digests. Rows without a licence or without a word have none.
+    """
+    form = F.col("form")
+    terms = F.substring_index(form, _END_OF_TERMS, 1)
+    closed = F.left(form, F.length(terms) + len(_END_OF_TERMS))
+    return (
+        texts.select("license", _unbroken(_canonical_lines(F.col("text"))).alias("form"))
+        .withColumn("form", F.explode(F.array_distinct(F.array(form, closed, terms))))
+        .where("license is not null and form != ''")
+        .select("license", F.sha2("form", 256).alias("digest"))
+    )
 
 
 def scan_licenses(
@@ -54,17 +82,12 @@ def scan_licenses(
 ) -> DataFrame:
     """Per ``doc_id``: the sorted ``licenses`` that it states, and ``is_license_text``.
 
-    The latter says whether an entire text is one of the ``known`` ones. A text known under several
-    identifiers gives them all. Null and empty texts match nothing, on either side, and long texts
-    are read whole. Rows that share an id, or have none, are reported together in one row. Other
-    columns are ignored, and no documents give no rows.
+    The latter says whether an entire text has one of the ``known`` digests. A text known under
+    several identifiers gives them all. Null and empty texts match nothing, and long texts are read
+    whole. Rows that share an id, or have none, are reported together in one row. Other columns are
+    ignored, and no documents give no rows.
     """
-    digests = frames.store(
-        known.select("license", _unbroken(_canonical_lines(F.col("text"))).alias("form"))
-        .where("license is not null and form != ''")
-        .select("license", F.sha2("form", 256).alias("digest"))
-        .distinct()
-    )
+    digests = frames.store(known.select("license", "digest").dropna().distinct())
     digests = frames.broadcast_if_small(digests, F.octet_length("license") + 96)
     units = frames.let(_canonical_lines(frames.or_empty(text)), _units)
     is_whole, is_known = F.col("unit") == 0, F.isnotnull("license")
@@ -81,6 +104,12 @@ def scan_licenses(
     )
 
 
+def _table(spark: SparkSession, rows: Iterable[tuple[str, str]], column: str) -> DataFrame:
+    pairs = F.from_json(F.lit(json.dumps(list(rows))), "array<array<string>>")
+    table = spark.range(0, 1, 1, 1).select(F.explode(pairs).alias("pair"))
+    return table.selectExpr("pair[0] AS license", f"pair[1] AS {column}")
+
+
 def _canonical_lines(text: Column) -> Column:
     """The canonical form, with the line breaks still in it."""
     text = F.replace(F.lower(text), F.lit("\r\n"), F.lit("\n"))

@@ -1,15 +1,18 @@
 """Licence scans on restyled, altered and merely mentioned licences. All holders are made up."""
 
 import textwrap
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from barmill.llm import queries, tables
 from barmill.llm.license_texts import ALL_RIGHTS_RESERVED as RESERVED
 from barmill.llm.license_texts import MIT
-from barmill.llm.licenses import known_licenses, scan_licenses
+from barmill.llm.licenses import known_licenses, license_digests, read_license_texts, scan_licenses
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, rows_of
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 NOTICES = {
     "Released under the MIT License.": "MIT",
     "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
@@ -49,10 +52,35 @@ def test_own_texts_repeated_rows_null_ids_and_clashing_columns(spark):
     ]
     rows = rows_of(spark, [(1, "Use freely."), (1, "Use freely."), (1, "x"), (None, ""), (2, "x")])
     rows = rows.withColumns({"license": F.lit("mine"), "digest": F.lit(1), "unit": F.lit(2)})
-    found = scan_licenses(rows, spark.createDataFrame(known, ["license", "text"])).collect()
+    digests = license_digests(spark.createDataFrame(known, ["license", "text"]))
+    found = scan_licenses(rows, digests).collect()
     assert {row.doc_id: row.licenses for row in found} == {1: ["A", "B"], None: [], 2: []}
 
 
+def test_a_folder_of_licences_whose_appendix_may_be_left_out(spark, tmp_path):
+    terms, end, advice = "1. Share alike.\n", "END OF TERMS AND CONDITIONS\n", "How to apply them."
+    (tmp_path / "Long-1.0.txt").write_text(terms + end + advice)
+    (tmp_path / "Short").write_text("Use freely.")
+    known = license_digests(read_license_texts(spark, str(tmp_path)))
+    texts = [terms + end + advice, terms + end, terms, "use freely", end + advice]
+    rows = in_order(scan_licenses(documents(spark, texts), known))
+    assert [row.licenses for row in rows] == [["Long-1.0"]] * 3 + [["Short"], []]
+    assert [row.is_license_text for row in rows] == [True] * 4 + [False]
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="the system keeps no licence texts")
+def test_long_licences_are_known_by_their_digests(spark):
+    files = {"Apache-2.0": "Apache-2.0", "GPL-3.0": "GPL-3", "MPL-2.0": "MPL-2.0"}
+    texts = [(SYSTEM_LICENSES / name).read_text() for name in files.values()]
+    texts += [textwrap.indent(text.replace("icense", "icence").upper(), "// ") for text in texts]
+    texts.append(texts[0].replace("[yyyy] [name of copyright owner]", "2031 A. Nobody"))
+    texts.append(texts[0].partition("APPENDIX:")[0])
+    texts.append(texts[0].replace("royalty-free", "royalty-bearing"))
+    rows = in_order(scan_licenses(documents(spark, texts), known_licenses(spark)))
+    assert [row.is_license_text for row in rows] == [True] * 8 + [False]
+    assert all(name in row.licenses for name, row in zip([*files] * 2, rows))
+
+
 def test_query_on_the_sample_corpus(spark, sample_dir):
     corpus = in_order(tables.documents(spark, sample_dir))
     found = in_order(queries.license_statements(spark, sample_dir))
