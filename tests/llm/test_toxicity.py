@@ -50,4 +50,4 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):
     rows = found.join(tables.labels(spark, sample_dir), "doc_id").where("held_out").collect()
     caught = sum(row.predicted and row.toxic for row in rows)
     assert caught >= 0.85 * sum(row.predicted for row in rows)
-    assert caught >= 0.4 * sum(row.toxic for row in rows) > 0
+    assert caught >= 0.75 * sum(row.toxic for row in rows) > 0
