@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from barmill.operators.risk import MIN_DAYS, usable_changes
 from barmill.session import materialize
 
+_EIGEN_TOLERANCE = 1e-11
+
 
 def change_series(report: DataFrame) -> DataFrame:
     """``isin`` and ``vector`` of each security with enough usable changes, unless it is constant.
@@ -44,35 +46,17 @@ def change_series(report: DataFrame) -> DataFrame:
     )
 
 
-def market_factor_loadings(series: DataFrame) -> DataFrame:
+def market_factor_loadings(series: DataFrame, directions: int = 128) -> DataFrame:
     """Each series' loading on the first principal component of their correlation matrix.
 
-    With the series as the rows of Z, that matrix is Z Z', securities by securities. It is never
-    formed: Z' Z, dates by dates, has the same largest eigenvalue and is a sum over the series.
-    A loading is the dot product of a series with its leading eigenvector.
+    With the series as the rows of Z, that matrix is Z Z', securities by securities. Z' Z, dates by
+    dates, has the same largest eigenvalue, and a loading is the dot product of a series with its
+    leading eigenvector. Neither matrix is formed: each pass over the series multiplies Z' Z by a
+    fixed number of ``directions``, so memory grows only in step with the length of the history.
     """
-
-    def partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matrices = (as_matrix(batch["vector"]) for batch in batches if batch.num_rows)
-        # The last row is the sum of the series, which settles the sign.
-        moments = sum(np.vstack([z.T @ z, z.sum(axis=0)]) for z in matrices)
-        if np.ndim(moments):
-            yield pa.record_batch({"row": np.arange(len(moments)), "entries": as_lists(moments)})
-
-    cells = (
-        series.mapInArrow(partial_moments, "row bigint, entries array<double>")
-        .select("row", F.posexplode("entries").alias("column", "value"))
-        .groupBy("row", "column")
-        .agg(F.sum("value").alias("value"))
-        .toArrow()
-        .sort_by([("row", "ascending"), ("column", "ascending")])
-    )
-    factor, explained = np.zeros(1), 0.0
-    if cells.num_rows:
-        moments = cells["value"].to_numpy().reshape(-1, cells["column"][-1].as_py() + 1)
-        eigenvalues, eigenvectors = np.linalg.eigh(moments[:-1])
-        factor = eigenvectors[:, -1] * np.copysign(1.0, moments[-1] @ eigenvectors[:, -1])
-        explained = float(eigenvalues[-1] / eigenvalues.sum())
+    total, days = series.agg(F.count("*"), F.max(F.size("vector"))).first()
+    eigenvalue, factor = _leading_eigenpair(series, days, directions) if total else (0, np.zeros(1))
+    explained = eigenvalue / max(total, 1)
 
     @F.arrow_udf("double")
     def loading(vectors: pa.Array) -> pa.Array:
@@ -94,3 +78,34 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     """The inverse of ``as_matrix``."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def _leading_eigenpair(series: DataFrame, days: int, width: int) -> tuple[float, np.ndarray]:
+    """Of Z' Z, by block Lanczos steps that restart from the best directions found so far."""
+    basis = images = np.empty((days, 0))
+    residuals = np.random.default_rng(0).standard_normal((days, width))
+    while True:
+        fresh = np.linalg.qr(np.hstack([basis, residuals])).Q[:, basis.shape[1] :]
+        products, series_sum = _gram_products(series, fresh)
+        basis, images = np.hstack([basis, fresh]), np.hstack([images, products])
+        values, mixes = np.linalg.eigh(basis.T @ images)
+        best = np.argsort(-values)[: 3 * width]
+        values, basis, images = values[best], basis @ mixes[:, best], images @ mixes[:, best]
+        residuals = (images - basis * values)[:, :width]
+        if np.linalg.norm(residuals[:, 0]) <= _EIGEN_TOLERANCE * values[0]:
+            return float(values[0]), basis[:, 0] * np.copysign(1.0, series_sum @ basis[:, 0])
+
+
+def _gram_products(series: DataFrame, directions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Z' Z times the directions, and the sum of the series, which settles the factor's sign."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matrices = (as_matrix(batch["vector"]) for batch in batches if batch.num_rows)
+        sums = sum(np.column_stack([z.T @ (z @ directions), z.sum(axis=0)]) for z in matrices)
+        if np.ndim(sums):
+            yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
+
+    cells = series.mapInArrow(partial_sums, "cell bigint, value double").groupBy("cell")
+    sums = cells.agg(F.sum("value").alias("value")).toArrow().sort_by("cell")["value"]
+    matrix = sums.to_numpy().reshape(len(directions), -1)
+    return matrix[:, :-1], matrix[:, -1]

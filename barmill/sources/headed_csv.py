@@ -177,11 +177,9 @@ def _inspect(
     for batch in listing:
         files = []
         for file in batch.to_pylist():
+            key, size = file["object_key"], file["size_bytes"]
             try:
-                header = _header(folder, file["object_key"], encoding) if file[
-                    "size_bytes"
-                ] else None
-                files.append(file | {"header": header})
+                files.append(file | {"header": _header(folder, key, encoding) if size else None})
             except FileNotFoundError:
                 continue
             except (OSError, UnicodeError) as error:

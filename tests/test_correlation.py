@@ -99,11 +99,12 @@ def test_hashing_finds_every_pair_of_a_small_market(spark, request, folder):
     assert_matches_sql(pairs, plans.ALL_CORRELATED_PAIRS_SQL, data_dir)
 
 
-def test_factor_loadings_from_many_partitions(market):
+@pytest.mark.parametrize("directions", [2, 16, 128])
+def test_factor_loadings_from_many_partitions(market, directions):
     series, names, matrix = market
     loadings, share = loadings_of(matrix)
     expected = [(name, loading, share) for name, loading in zip(names, loadings)]
-    assert_same_rows(market_factor_loadings(series.repartition(7)), expected)
+    assert_same_rows(market_factor_loadings(series.repartition(7), directions), expected)
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
