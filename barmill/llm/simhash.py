@@ -64,8 +64,9 @@ def near_duplicate_components(
     """
     texts = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     prints = frames.store(with_fingerprint(texts, shingle_words=shingle_words).drop("text"))
-    firsts = _first_of_component(prints, F.col("doc_id"), radius)
-    return frames.with_lookup(prints, F.col("fingerprint"), frames.store(firsts), "component_id")
+    nodes, components = _components(prints, F.col("doc_id"), radius)
+    firsts = frames.store(nodes.join(components, "root").select("fingerprint", "first"))
+    return frames.with_lookup(prints, F.col("fingerprint"), firsts, "component_id")
 
 
 def drop_near_duplicates(
@@ -78,17 +79,22 @@ def drop_near_duplicates(
     """Exactly one row, unchanged, of each of the ``near_duplicate_components``.
 
     It is the one with the smallest id. Null ids come last, and rows with equal ids are told apart
-    by a digest of all their values, so of identical rows one stays.
+    by a digest of all their values, so of identical rows one stays. Texts are shuffled at most
+    once: if there are identical rows, or if the digests of those that go are too many to broadcast.
     """
     row_key = frames.content_key(F.to_json(F.struct("*")))
     precedence = F.struct(F.isnull(doc_id), F.col(doc_id).alias("id"), row_key.alias("row_key"))
     texts = documents.select(precedence.alias("precedence"), F.col(text).alias("text"))
     prints = frames.store(with_fingerprint(texts, shingle_words=shingle_words).drop("text"))
     name = frames.spare_name()
-    firsts = _first_of_component(prints, F.col("precedence"), radius)
-    kept = firsts.select(F.col("first.row_key").alias(name))
-    distinct_rows = documents.withColumn(name, row_key).dropDuplicates([name])
-    return distinct_rows.join(kept, name, "left_semi").drop(name)
+    _, components = _components(prints, F.col("precedence"), radius)
+    kept = components.select(F.col("first.row_key").alias(name))
+    copies = frames.store(prints.groupBy(F.col("precedence.row_key").alias(name)).count())
+    dropped = frames.store(copies.select(name).join(kept, name, "left_anti"))
+    rows = documents.withColumn(name, row_key)
+    if not copies.where("count > 1").isEmpty():
+        rows = rows.dropDuplicates([name])
+    return rows.join(frames.broadcast_if_small(dropped, F.lit(96)), name, "left_anti").drop(name)
 
 
 def covering_masks(free_bits: int, radius: int) -> list[int]:
@@ -121,12 +127,12 @@ def hamming_links(prints: DataFrame, radius: int, max_bucket: int = MAX_BUCKET)
     return reduce(DataFrame.union, links)
 
 
-def _first_of_component(prints: DataFrame, order: Column, radius: int) -> DataFrame:
-    """Per distinct fingerprint, ``first``: the smallest value of ``order`` in its component."""
+def _components(prints: DataFrame, order: Column, radius: int) -> tuple[DataFrame, DataFrame]:
+    """Each distinct ``fingerprint`` with its ``root``, and each root's ``first`` in that order."""
     nodes = frames.store(prints.groupBy("fingerprint").agg(F.min(order).alias("first")))
     nodes = frames.store(with_component(nodes, "fingerprint", hamming_links(nodes, radius), "root"))
     firsts = frames.store(nodes.groupBy("root").agg(F.min("first").alias("first")))
-    return nodes.drop("first").join(firsts, "root").select("fingerprint", "first")
+    return nodes.drop("first"), firsts
 
 
 def _in_finer_buckets(entries: DataFrame, masks: list[int], radius: int) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from barmill.llm import queries, simhash, tables
+from barmill.llm import frames, queries, simhash, tables
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, rows_of
 
 WORD = 2**64 - 1
@@ -71,6 +71,15 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark):
     assert kept == sorted(((*row, "x", "y") for row in expected), key=str)
 
 
+@pytest.mark.parametrize(("limit", "join"), [(2**20, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+def test_the_same_rows_stay_whether_or_not_texts_are_shuffled(spark, monkeypatch, limit, join):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", limit)
+    texts = [prose(number % 3 and number, 40) for number in range(30)]
+    kept = simhash.drop_near_duplicates(documents(spark, texts))
+    assert [row.doc_id for row in in_order(kept)] == [0, *(n for n in range(30) if n % 3)]
+    assert join in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_query_on_the_sample_corpus(spark, sample_dir):
     corpus = in_order(tables.documents(spark, sample_dir))
     prints = [fingerprint(row.text) for row in corpus]
