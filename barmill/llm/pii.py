@@ -131,7 +131,9 @@ def _with_spans(
         .groupBy("key")
         .agg(F.sort_array(F.collect_list(in_order))["span"].alias("spans"))
     )
-    return frames.with_lookup(documents, key, frames.store(spans), name)
+    row_bytes = F.octet_length(F.to_json("spans")) + 128
+    spans = frames.broadcast_if_small(frames.store(spans), row_bytes)
+    return frames.with_lookup(documents, key, spans, name)
 
 
 def _bootstrap(

@@ -7,9 +7,10 @@ import hashlib
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from barmill.llm import pii, queries, tables
+from barmill.llm import frames, pii, queries, tables
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, rows_of
 
 
@@ -85,7 +86,9 @@ def test_given_seeds_teach_a_kind_of_their_own(spark):
     assert discovered(found) == {("customer", number) for number in numbers}
 
 
-def test_redaction_keeps_rows_columns_and_all_other_characters(spark):
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 0])
+def test_redaction_keeps_rows_columns_and_all_other_characters(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
     cases = {
         "😀 a@b.example\ufeffé 10.0.0.1": "😀 <EMAIL>\ufeffé <IP>",
         "+1 2345 6789 0123 47 and 1.2.3.4@x.example!": "<PHONE> and <EMAIL>!",
