@@ -57,7 +57,8 @@ def with_repeats_removed(
     name = frames.spare_name()
     spans = F.coalesce(name, F.array().cast(_SPANS))
     kept = frames.let(content, lambda data: _bytes_outside(data, spans))
-    rows = frames.with_lookup(documents, key, frames.store(repeats), name)
+    repeats = frames.broadcast_if_small(frames.store(repeats), 32 * F.size("spans") + 128)
+    rows = frames.with_lookup(documents, key, repeats, name)
     return rows.withColumns({"removed_spans": spans, "kept_bytes": kept}).drop(name)
 
 
