@@ -7,8 +7,8 @@ therefore keep their own counts only of the n-grams that clearly mark toxic text
 counts of all others, and all backoff counts, so that a rare expression speaks for neither.
 
 The evidence becomes a probability by logistic calibration. A model rates its own examples too well
-for that, so they fall into folds by their hash, and each is rated by a trial pair of models that was
-trained on the other folds. The corpus is then scored by one pair that has learned from them all.
+for that, so they fall into folds by their hash, and each is rated by a trial pair of models trained
+on the other folds. The corpus is then scored by one pair that has learned from them all.
 """
 
 from dataclasses import dataclass
