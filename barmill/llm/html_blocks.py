@@ -3,7 +3,7 @@
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from itertools import chain, groupby
 from typing import NamedTuple
 
@@ -17,8 +17,9 @@ TOKEN = (
 )
 TAG_START = r"^(\s*)<(/?[A-Za-z][^\s/>]*|[/!?])"
 
-# How widely a host repeats the run that a token lies in.
-UNIQUE, COMMON, SITEWIDE = range(3)
+# How widely a host repeats the run that a token lies in: on so many pages, or on nearly all.
+UNIQUE, SITEWIDE = 1, 2**31 - 1
+_NOT_SITEWIDE = SITEWIDE - 1
 
 # Text is too little to be the article if its rival has over this many times as much.
 _MINOR_PART = 5
@@ -79,21 +80,42 @@ def main_text(tokens: Sequence[str], repetition: Sequence[int]) -> str:
     blocks = list(_blocks(tokens, repetition))
     content = [block for block in blocks if not block.zones & _FURNITURE]
     marked = [block for block in content or blocks if block.zones & _ARTICLE]
-    has_headline = any(block.zones & _HEADLINE for block in marked)
-    if marked and (has_headline or _MINOR_PART * _unique_size(marked) >= _unique_size(content)):
-        tolerated = max(COMMON, min(block.repetition for block in marked))
+    if marked and _is_article(marked, content):
+        tolerated = max(_NOT_SITEWIDE, min(block.repetition for block in marked))
         kept = [block for block in marked if block.repetition <= tolerated]
     else:
         inside = [block for block in content if block.zones & _MAIN] or content
         prose = {block for block in inside if not block.is_links}
-        tolerated = min((block.repetition for block in prose), default=UNIQUE)
+        tolerated = _article_repetition(prose)
         runs = groupby(blocks, lambda block: block in prose and block.repetition <= tolerated)
         kept = _article_among([list(run) for is_unique, run in runs if is_unique])
     return "\n".join(block.text for block in kept)
 
 
-def _unique_size(blocks: list[_Block]) -> int:
-    return sum(len(block.text) for block in blocks if block.repetition == UNIQUE)
+def _size(blocks: Collection[_Block], tolerated: int = UNIQUE) -> int:
+    return sum(len(block.text) for block in blocks if block.repetition <= tolerated)
+
+
+def _is_article(marked: list[_Block], content: list[_Block]) -> bool:
+    """Whether the blocks have the headline, much of the unique text, or far more text than that."""
+    return (
+        any(block.zones & _HEADLINE for block in marked)
+        or _MINOR_PART * _size(marked) >= _size(content)
+        or _size(marked, _NOT_SITEWIDE) > _MINOR_PART * _size(content)
+    )
+
+
+def _article_repetition(prose: Collection[_Block]) -> int:
+    """On how many pages the article itself stands, so that a reprint is not taken for a template.
+
+    That is as many as have its least repeated text or, if that is only a line such as a date, as
+    many as have its headline.
+    """
+    body = [block for block in prose if not block.zones & _HEADLINE]
+    least = min((block.repetition for block in body), default=SITEWIDE)
+    headline = min((block.repetition for block in prose if block.zones & _HEADLINE), default=least)
+    is_reprint = headline < SITEWIDE and _size(body, headline) > _MINOR_PART * _size(body, least)
+    return headline if is_reprint or least == SITEWIDE else least
 
 
 def _article_among(runs: list[list[_Block]]) -> Iterator[_Block]:

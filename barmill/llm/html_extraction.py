@@ -2,11 +2,12 @@
 
 A page is a stream of tokens: tags, which count by their name, and the texts between them. The
 streams of a host's distinct pages are concatenated, and their suffix array brings together the
-*runs* of ``RUN_TOKENS`` tokens that many pages share. Longer repeats are chains of such runs.
+*runs* of ``RUN_TOKENS`` tokens that pages share. Longer repeats are chains of such runs.
 
-A large host is split into shards. A run on some share of its pages is on that share in at least one
-shard, so the shards' suffix arrays miss none, and what they propose is then counted on all pages.
-The result so does not depend on the shards. Only token hashes are shuffled for it.
+A large host is split into shards. Each counts all its runs, and the counts are dealt out by host
+and run, so equal runs meet however rare they are, in at most one row per shard however common. The
+sums go back to the shards, which mark the covered texts of each page. The result so does not depend
+on the shards. Only hashes and counts are shuffled for it.
 """
 
 import numpy as np
@@ -24,55 +25,49 @@ SHARD_TOKENS = 2**18
 # A run is site-wide if at least this share of a host's distinct pages has it, and this many.
 _SITEWIDE_SHARE, _SITEWIDE_PAGES = 0.8, 8
 _CHUNK_TOKENS = 2**14
+_RUN_COUNTS = "host string, shard bigint, run bigint, count bigint"
+_TEMPLATES = "page binary, positions array<int>, repetition array<int>"
 
 
 def host_templates(
-    pages: DataFrame,
-    url: str = "url",
-    html: str = "html",
-    min_percent: int = 20,
-    shard_tokens: int = SHARD_TOKENS,
+    pages: DataFrame, url: str = "url", html: str = "html", shard_tokens: int = SHARD_TOKENS
 ) -> DataFrame:
-    """Per ``host`` that repeats itself: hashes of its ``common`` and of its ``sitewide`` runs.
+    """Per distinct ``page`` with repeated texts: their ``positions`` and their ``repetition``.
 
-    A run is common on two or more distinct pages that make up at least ``min_percent`` of the
-    host's. Pages with the same tokens count once, and those without a host not at all.
+    A run is repeated if two or more distinct pages of a host have it, whatever the host's size.
+    Pages with the same tokens count once, and those without a host not at all.
     """
     hosted = pages.select(_host(url).alias("host"), _tokens(html).alias("tokens"))
     streams = hosted.where("host != ''").select("host", _hashes(F.col("tokens")).alias("stream"))
     streams = frames.store(streams.distinct())
+    shards = F.floor(F.sum(F.size("stream")) / shard_tokens) + 1
     hosts = frames.store(
         streams.groupBy("host")
-        .agg(F.count("*").alias("pages"), F.sum(F.size("stream")).alias("tokens"))
+        .agg(F.count("*").alias("pages"), shards.alias("shards"))
         .where("pages > 1")
     )
-    shard = F.pmod(F.xxhash64("stream"), F.floor(F.col("tokens") / shard_tokens) + 1)
-    proposed = frames.store(
-        streams.join(_joinable(hosts), "host")
-        .select("host", shard.alias("shard"), "stream")
-        .groupBy("host", "shard")
-        .applyInArrow(
-            lambda rows: _shared_runs(rows, min_percent), "host string, run array<bigint>"
-        )
-        .groupBy("host")
-        .agg(F.collect_set(_runs(F.col("run"))[0]).alias("proposed"))
+    hosts = frames.broadcast_if_small(hosts, F.octet_length("host") + 64)
+    shard = F.pmod(F.xxhash64("stream"), F.col("shards"))
+    sharded = streams.join(hosts, "host").withColumn("shard", shard)
+    repeated = frames.store(
+        sharded.groupBy("host", "shard")
+        .applyInArrow(_run_counts, _RUN_COUNTS)
+        .groupBy("host", "run")
+        .agg(F.sum("count").alias("count"), F.collect_list("shard").alias("found_in"))
+        .where("count > 1")
     )
-    count, total = F.col("count"), F.col("pages")
-    is_sitewide = (count >= _SITEWIDE_SHARE * total) & (count >= _SITEWIDE_PAGES)
+    count = F.col("count")
+    is_sitewide = (count >= _SITEWIDE_SHARE * F.col("pages")) & (count >= _SITEWIDE_PAGES)
+    repetition = F.when(is_sitewide, html_blocks.SITEWIDE).otherwise(count)
+    repeated = repeated.join(hosts, "host").select(
+        "host", F.explode("found_in").alias("shard"), "run", repetition.alias("repetition")
+    )
+    page = _page_key(F.col("host"), F.col("stream"))
     return frames.store(
-        streams.join(_joinable(proposed, "proposed"), "host")
-        .select(
-            "host", F.explode(F.array_intersect(_runs(F.col("stream")), "proposed")).alias("run")
-        )
-        .groupBy("host", "run")
-        .count()
-        .join(hosts, "host")
-        .where((count > 1) & (100 * count >= min_percent * total))
-        .groupBy("host")
-        .agg(
-            F.collect_list("run").alias("common"),
-            F.collect_list(F.when(is_sitewide, F.col("run"))).alias("sitewide"),
-        )
+        sharded.select("host", "shard", "stream", page.alias("page"))
+        .groupBy("host", "shard")
+        .cogroup(repeated.groupBy("host", "shard"))
+        .applyInArrow(_covered_texts, _TEMPLATES)
     )
 
 
@@ -83,17 +78,18 @@ def with_main_text(
 
     Character references are decoded and white space is collapsed; see ``html_blocks.main_text`` for
     what counts as the article. Null or empty HTML gives the empty text, broken markup is read as
-    far as it goes, and long pages are read whole. A page of an unknown or null host is judged by
-    its markup alone. Repeated rows get the same text.
+    far as it goes, and long pages are read whole. A page without a host, or one that the templates
+    were not made from, is judged by its markup alone. Repeated rows get the same text.
     """
-    tokens, stream, template = (frames.spare_name() for _ in range(3))
-    templates = templates.select("host", F.struct("common", "sitewide").alias("template"))
-    templates = _joinable(templates, "template.common", "template.sitewide")
-    rows = frames.with_lookup(pages, _host(url), templates, template)
-    rows = rows.withColumn(tokens, _tokens(html)).withColumn(stream, _hashes(F.col(tokens)))
+    tokens, template = frames.spare_name(), frames.spare_name()
+    templates = templates.select("page", F.struct("positions", "repetition").alias("template"))
+    templates = frames.broadcast_if_small(templates, 8 * F.size("template.positions") + 128)
+    rows = pages.withColumn(tokens, _tokens(html))
+    page = _page_key(_host(url), _hashes(F.col(tokens)))
+    rows = frames.with_lookup(rows, page, templates, template)
     extract = frames.chunked_udf(_main_texts, "string", _CHUNK_TOKENS)
-    text = extract(tokens, _runs(F.col(stream)), f"{template}.common", f"{template}.sitewide")
-    return rows.withColumn("text", text).drop(tokens, stream, template)
+    text = extract(tokens, f"{template}.positions", f"{template}.repetition")
+    return rows.withColumn("text", text).drop(tokens, template)
 
 
 def _host(url: str) -> Column:
@@ -105,51 +101,81 @@ def _tokens(html: str) -> Column:
 
 
 def _hashes(tokens: Column) -> Column:
+    """A hash of each token: odd for a text and even for a tag."""
+
     def identity(token: Column) -> Column:
         name = F.lower(F.regexp_extract(token, html_blocks.TAG_START, 2))
-        return F.when(name == "", F.xxhash64(token)).otherwise(F.xxhash64(F.lit("<"), name))
+        as_text, as_tag = F.xxhash64(token).bitwiseOR(1), F.xxhash64(name).bitwiseAND(-2)
+        return F.when(name == "", as_text).otherwise(as_tag)
 
     return F.transform(tokens, identity)
 
 
-def _runs(stream: Column) -> Column:
-    """A hash of the run that starts at each token. The last few are cut short and match none."""
-    return F.transform(
-        stream, lambda _, i: F.xxhash64(*(F.get(stream, i + step) for step in range(RUN_TOKENS)))
-    )
+def _page_key(host: Column, stream: Column) -> Column:
+    return frames.content_key(F.concat_ws("/", host, stream.cast("array<string>")))
 
 
-def _joinable(by_host: DataFrame, *hash_lists: str) -> DataFrame:
-    row_bytes = sum((8 * F.size(name) for name in hash_lists), F.octet_length("host") + 64)
-    return frames.broadcast_if_small(by_host, row_bytes)
+def _flat_tokens(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The streams of a shard laid end to end, and their lengths."""
+    streams = shard["stream"].combine_chunks()
+    return streams.flatten().to_numpy(), streams.value_lengths().to_numpy()
 
 
-def _shared_runs(shard: pa.Table, min_percent: int) -> pa.Table:
-    """The runs on at least ``min_percent`` of a shard's pages."""
-    streams = shard["stream"].combine_chunks()
-    tokens, lengths = streams.flatten().dictionary_encode(), streams.value_lengths().to_numpy()
-    symbols = np.insert(tokens.indices.to_numpy() + 1, np.cumsum(lengths), SEPARATOR)
+def _run_hashes(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    hashes = np.zeros(len(starts), np.uint64)
+    for step in range(RUN_TOKENS):
+        hashes = arrays.scramble(hashes + tokens[starts + step].view(np.uint64))
+    return hashes.view(np.int64)
+
+
+def _run_counts(shard: pa.Table) -> pa.Table:
+    """On how many of a shard's pages each run is. A host's only shard leaves out unique runs."""
+    tokens, lengths = _flat_tokens(shard)
+    ranks = np.unique(tokens, return_inverse=True)[1]
+    symbols = np.insert(ranks + 1, np.cumsum(lengths), SEPARATOR)
     suffixes = sort_by_doubling(symbols)
     heads = sliding_window_view(np.pad(symbols, (0, RUN_TOKENS)), RUN_TOKENS)[suffixes]
     suffixes, heads = suffixes[heads.all(1)], heads[heads.all(1)]
 
     is_new = np.any([arrays.run_starts(column) for column in heads.T], axis=0)
     page = arrays.owners(arrays.offsets(lengths + 1), suffixes)
-    run_pages = np.unique((np.cumsum(is_new) - 1) * len(streams) + page)
-    page_counts = np.bincount(run_pages // len(streams))
-    shared = heads[is_new][100 * page_counts >= min_percent * len(streams)]
-    rows = np.repeat(np.arange(len(shared)), RUN_TOKENS)
-    runs = arrays.lists_by_row(rows, len(shared), tokens.dictionary.take(shared.ravel() - 1))
-    return pa.table({"host": pa.repeat(shard["host"][0], len(runs)), "run": runs})
-
-
-def _main_texts(tokens: pa.Array, runs: pa.Array, common: pa.Array, sitewide: pa.Array) -> pa.Array:
+    run_pages = np.unique((np.cumsum(is_new) - 1) * len(shard) + page)
+    counts = np.bincount(run_pages // len(shard))
+    may_repeat = (counts > 1) | (shard["shards"][0].as_py() > 1)
+    runs = _run_hashes(tokens, (suffixes - page)[is_new][may_repeat])
+    keys = {name: pa.repeat(shard[name][0], len(runs)) for name in ("host", "shard")}
+    return pa.table(keys | {"run": runs, "count": counts[may_repeat]})
+
+
+def _covered_texts(shard: pa.Table, repeated: pa.Table) -> pa.Table:
+    """The texts of each page that lie in repeated runs. The most repeated run counts."""
+    tokens, lengths = _flat_tokens(shard)
+    bounds, repeated = arrays.offsets(lengths), repeated.sort_by("run")
+    starts = arrays.ranges(bounds[:-1], np.maximum(lengths - RUN_TOKENS + 1, 0))
+    runs, known = _run_hashes(tokens, starts), repeated["run"].to_numpy()
+    is_known = np.isin(runs, known)
+    levels = repeated["repetition"].to_numpy()[np.searchsorted(known, runs[is_known])]
+    repetition = np.zeros(len(tokens), np.int32)
+    for step in range(RUN_TOKENS):
+        inside = starts[is_known] + step
+        repetition[inside] = np.maximum(repetition[inside], levels)
+
+    covered = np.flatnonzero((repetition > 0) & (tokens % 2 == 1))
+    page = arrays.owners(bounds, covered)
+    positions = (covered - bounds[page]).astype(np.int32)
+    columns = {
+        "page": shard["page"],
+        "positions": arrays.lists_by_row(page, len(shard), positions),
+        "repetition": arrays.lists_by_row(page, len(shard), repetition[covered]),
+    }
+    return pa.table(columns).take(np.unique(page))
+
+
+def _main_texts(tokens: pa.Array, positions: pa.Array, levels: pa.Array) -> pa.Array:
     texts = []
-    for page, page_runs, *template in zip(tokens.to_pylist(), runs, common, sitewide):
+    for page, covered, level in zip(tokens.to_pylist(), positions.to_pylist(), levels.to_pylist()):
         repetition = np.full(len(page), html_blocks.UNIQUE)
-        for level, repeated in zip((html_blocks.COMMON, html_blocks.SITEWIDE), template):
-            if repeated.is_valid:
-                starts = np.flatnonzero(np.isin(page_runs.values, repeated.values))
-                repetition[starts[:, None] + np.arange(RUN_TOKENS)] = level
+        if covered:
+            repetition[covered] = level
         texts.append(html_blocks.main_text(page, repetition.tolist()))
     return pa.array(texts, pa.string())

@@ -42,6 +42,27 @@ def test_only_repeats_within_a_host_are_removed_whatever_its_shards(spark):
     assert extracted(spark, pages, shard_tokens=40) == expected
 
 
+def test_rotating_templates_of_a_large_host_go_even_if_only_two_pages_share_one(spark):
+    page = "<body><div><p>{}</p><p>{}</p><p>{story}</p><p>{}</p></div></body>"
+    templates = [[prose(("template", i, part), 12) for part in range(3)] for i in range(61)]
+    used = templates[:60] * 5 + templates[60:] * 2
+    stories = [prose(i, 30) for i in range(len(used))]
+    pages = [("http://a.example/", page.format(*t, story=s)) for t, s in zip(used, stories)]
+    pages += [("http://b.example/", short) for short in ("", "<p>a")]
+    assert extracted(spark, pages) == [*stories, "", "a"]
+    assert extracted(spark, pages, shard_tokens=40) == [*stories, "", "a"]
+
+
+def test_reprints_with_another_date_or_headline_keep_their_text(spark):
+    articles = [(f"Title {i}", f"Day {i}", prose(i, 40)) for i in range(30)]
+    articles += [("Title 0", "Day 99", articles[0][2]), ("New title", *articles[1][1:])]
+    bodies = ["<h1>{}</h1><p>{}</p><p>{}</p>".format(*parts) for parts in articles]
+    copied = prose("copied", 40)
+    bodies += [f"<p>Seen {i} times</p><article><p>{copied}</p></article>" for i in range(2)]
+    pages = [("http://a.example/", plain_page(i, body)) for i, body in enumerate(bodies)]
+    assert extracted(spark, pages) == [*map("\n".join, articles), copied, copied]
+
+
 def test_unmarked_teasers_and_comments_are_told_from_the_article_by_the_template(spark):
     page = (
         '<body><div class="k1"><div>Also today</div><p>{}</p><div>Read us</div></div>'
