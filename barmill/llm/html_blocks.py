@@ -1,9 +1,11 @@
 """One page's tokens as blocks of text, and the choice of those that are its main text."""
 
 import html
+import math
 import re
 from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import chain, groupby
 from typing import NamedTuple
 
@@ -55,11 +57,25 @@ _INVISIBLE = re.compile(r"""display:\s*none|^(?:[^"']|"[^"]*"|'[^']*')*?\shidden
 _NAME_WORD = re.compile(r"(?:has|with|no|tag|category)[-_][\w-]+|[a-z0-9]+")
 
 
+@dataclass(eq=False)
+class _Container:
+    """An element that groups blocks, with the places of the tokens that open and close it."""
+
+    name: str
+    tag: str
+    parent: "_Container | None"
+    start: int
+    end: float = math.inf
+
+    def holds(self, place: int) -> bool:
+        return self.start < place <= self.end
+
+
 class _Element(NamedTuple):
     name: str
     zones: int
     block: str
-    container: str
+    container: _Container
 
 
 class _Block(NamedTuple):
@@ -67,7 +83,8 @@ class _Block(NamedTuple):
     zones: int
     repetition: int
     is_links: bool
-    container: str
+    container: _Container
+    place: int
 
 
 def main_text(tokens: Sequence[str], repetition: Sequence[int]) -> str:
@@ -88,7 +105,7 @@ def main_text(tokens: Sequence[str], repetition: Sequence[int]) -> str:
         prose = {block for block in inside if not block.is_links}
         tolerated = _article_repetition(prose)
         runs = groupby(blocks, lambda block: block in prose and block.repetition <= tolerated)
-        kept = _article_among([list(run) for is_unique, run in runs if is_unique])
+        kept = _article_among([list(run) for is_unique, run in runs if is_unique], prose)
     return "\n".join(block.text for block in kept)
 
 
@@ -118,32 +135,58 @@ def _article_repetition(prose: Collection[_Block]) -> int:
     return headline if is_reprint or least == SITEWIDE else least
 
 
-def _article_among(runs: list[list[_Block]]) -> Iterator[_Block]:
-    """The headline, the first sizeable run from there on, and other text in containers like its.
+def _article_among(runs: list[list[_Block]], prose: Collection[_Block]) -> Iterator[_Block]:
+    """The runs' blocks under ``main``, in the article's element, and in containers like its body's.
 
-    Teasers and reader comments are unique too, but the template sets them apart in other ones.
+    That element encloses the headline and the first sizeable run from there on. Teasers and reader
+    comments are unique too, but the template sets them apart in other ones.
     """
+    if not runs:
+        return
     sizes = [sum(len(block.text) for block in run if not block.zones & _HEADLINE) for run in runs]
     headed = (i for i, run in enumerate(runs) if any(block.zones & _HEADLINE for block in run))
     start = next(headed, 0)
     largest = max(sizes[start:], default=0)
-    body = next((runs[i] for i in range(start, len(runs)) if _MINOR_PART * sizes[i] >= largest), [])
-    containers = {block.container for block in body}
+    body = next(runs[i] for i in range(start, len(runs)) if _MINOR_PART * sizes[i] >= largest)
+    first = next((block for block in runs[start] if block.zones & _HEADLINE), body[0])
+    element = body[-1].container
+    while not element.holds(first.place):
+        element = element.parent
+    end = _continued_to(element, set(chain.from_iterable(runs)), prose)
+    # A section is only a part of something, so all of its parent belongs to the article.
+    while element.name == "section":
+        element, end = element.parent, element.parent.end
+    tags = {block.container.tag for block in body}
     for block in chain.from_iterable(runs):
-        if block.zones & _HEADLINE or block.container in containers:
+        is_inside = element.start < block.place <= end
+        if block.zones & (_HEADLINE | _MAIN) or is_inside or block.container.tag in tags:
             yield block
 
 
+def _continued_to(element: _Container, unique: set[_Block], prose: Collection[_Block]) -> float:
+    """Where an article ends: it goes on in its element's siblings until template text comes."""
+    end = element.end
+    for block in sorted(prose, key=lambda block: block.place):
+        if block.place > end:
+            if block not in unique or not element.parent.holds(block.place):
+                break
+            end = block.place
+    return end
+
+
 def _blocks(tokens: Sequence[str], repetition: Sequence[int]) -> Iterator[_Block]:
-    stack, open_names = [_Element("", 0, "", "")], Counter()
+    stack, open_names = [_Element("", 0, "", _Container("", "", None, -1))], Counter()
     runs: list[tuple[str, int, int]] = []
 
-    def close(name: str) -> None:
+    def close(name: str, place: int) -> None:
         wanted = open_names[name] - 1
         while open_names[name] > wanted >= 0:
-            open_names[stack.pop().name] -= 1
+            closed = stack.pop()
+            open_names[closed.name] -= 1
+            if closed.name in _CONTAINERS:
+                closed.container.end = place
 
-    for token, repeated in zip(tokens, repetition):
+    for place, (token, repeated) in enumerate(zip(tokens, repetition)):
         tag, zones = _TAG.match(token), stack[-1].zones
         if (text := tag[1] if tag else _decoded(token)) and not zones & _HIDDEN:
             runs.append((text, zones, repeated))
@@ -151,20 +194,22 @@ def _blocks(tokens: Sequence[str], repetition: Sequence[int]) -> Iterator[_Block
             continue
         is_block = name not in _INLINE and not zones & _HIDDEN
         if is_block and runs:
-            yield from _joined(runs, stack[-1].container)
+            yield from _joined(runs, stack[-1].container, place)
             runs = []
         if tag[2][0] == "/":
-            close(name)
+            close(name, place)
         elif name not in _NEVER_OPEN and not token.endswith(("'/>", '"/>', " />", f"{name}/>")):
             enclosing = stack[-1].block
             is_sibling = enclosing == name and name in _CLOSED_BY_SIBLING
             if is_block and (enclosing == "p" or is_sibling):
-                close(enclosing)
+                close(enclosing, place)
             zones = _zones_inside(name, token, stack[-1].zones)
-            container = token.strip() if name in _CONTAINERS else stack[-1].container
+            container = stack[-1].container
+            if name in _CONTAINERS:
+                container = _Container(name, token.strip(), container, place)
             stack.append(_Element(name, zones, name if is_block else enclosing, container))
             open_names[name] += 1
-    yield from _joined(runs, stack[-1].container)
+    yield from _joined(runs, stack[-1].container, len(tokens))
 
 
 def _decoded(text: str) -> str:
@@ -188,10 +233,12 @@ def _zones_inside(name: str, tag: str, outer: int) -> int:
     return outer | _ZONES.get(name, 0)
 
 
-def _joined(runs: list[tuple[str, int, int]], container: str) -> Iterator[_Block]:
+def _joined(
+    runs: list[tuple[str, int, int]], container: _Container, place: int
+) -> Iterator[_Block]:
     if visible := [run for run in runs if not run[0].isspace()]:
         text = " ".join("".join(run[0] for run in runs).split())
         linked = sum(len(part.strip()) for part, zones, _ in visible if zones & _LINK)
         zones, repetition = visible[0][1], min(run[2] for run in visible)
         is_links = 3 * linked > 2 * len(text) and not zones & _HEADLINE
-        yield _Block(text, zones, repetition, is_links, container)
+        yield _Block(text, zones, repetition, is_links, container, place)

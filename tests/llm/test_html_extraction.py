@@ -74,6 +74,20 @@ def test_unmarked_teasers_and_comments_are_told_from_the_article_by_the_template
     assert extracted(spark, pages) == ["\n".join(texts[1:4]) for texts in parts]
 
 
+def test_an_article_goes_on_after_adverts_and_links(spark):
+    texts = ["Title", prose(1, 20), prose(2, 90), prose(3, 5)]
+    parts = (
+        "<{tag} id=a><h1>{}</h1><p>{}</p></{tag}><div class=ad>Buy</div>"
+        "<{tag} id=b><p>{}</p></{tag}><div><a href=/>More</a></div><{tag} id=c><p>{}</p></{tag}>"
+    )
+    pages = [
+        (None, f"<{outer}>{parts.format(*texts, tag=tag)}</{outer}><nav>Up</nav><div>Teaser</div>")
+        for outer in ("main", "div")
+        for tag in ("section", "div")
+    ]
+    assert extracted(spark, pages) == ["\n".join(texts)] * 4
+
+
 def test_inside_an_article_only_sitewide_repeats_go(spark):
     quote = "<blockquote><p>A much quoted line.</p></blockquote>"
     page = "<body><article><p>Story {}</p>{}<p>Pass it on!</p></article></body>"
