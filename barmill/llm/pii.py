@@ -11,6 +11,7 @@ tokens, and is keyed by digests of texts, so copies of a document add no evidenc
 """
 
 from collections.abc import Callable
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,13 +40,14 @@ def with_personal_data(
     text: str = "text",
     seeds: DataFrame | None = None,
     min_confidence: float = 0.65,
-    max_iterations: int = 5,
+    max_iterations: int | None = None,
 ) -> DataFrame:
     """Add ``pii_spans``: ``kind``, ``start``, ``end``, ``confidence`` and ``by_rule`` of each find.
 
     Spans count code points from zero, end exclusively, and are ordered by start and then as in
     ``RULES``. Those of different rules may overlap; a discovered one overlaps none. ``seeds`` may
-    add known identifiers of any ``kind`` by their ``value``, such as customer numbers.
+    add known identifiers of any ``kind`` by their ``value``, such as customer numbers. Discovery
+    goes on until no new token is found, unless ``max_iterations`` asks for only so many steps.
 
     Null and empty texts have no spans, and long texts are searched whole. Ids play no part, and
     repeated rows get the same spans. A tie between kinds goes to the last by name.
@@ -60,7 +62,7 @@ def redact(
     text: str = "text",
     seeds: DataFrame | None = None,
     min_confidence: float = 0.65,
-    max_iterations: int = 5,
+    max_iterations: int | None = None,
 ) -> DataFrame:
     """Replace what ``with_personal_data`` finds by its kind, such as ``<EMAIL>``; keep all rows.
 
@@ -109,7 +111,7 @@ def _with_spans(
     name: str,
     seeds: DataFrame | None,
     min_confidence: float,
-    max_iterations: int,
+    max_iterations: int | None,
 ) -> DataFrame:
     key = frames.content_key(frames.utf8(text))
     texts = documents.select(key.alias("key"), F.col(text).alias("text"))
@@ -137,7 +139,7 @@ def _with_spans(
 
 
 def _bootstrap(
-    mentions: DataFrame, seeds: DataFrame, min_confidence: float, max_iterations: int
+    mentions: DataFrame, seeds: DataFrame, min_confidence: float, max_iterations: int | None
 ) -> DataFrame:
     """The ``kind`` and ``confidence`` of each seed and of each ``token`` that patterns lead to."""
 
@@ -154,7 +156,8 @@ def _bootstrap(
     beliefs = strongest(seeds)
     # Decimal sums do not depend on the order of the rows.
     votes = F.sum(F.col("confidence").cast("decimal(7, 6)")).cast("double")
-    for _ in range(max_iterations):
+    # Each pass but the last adds one or more of the finitely many tokens, so this ends.
+    for _ in islice(count(), max_iterations):
         trusted = frames.store(
             edges.join(beliefs, "token")
             .groupBy("pattern", "kind")

@@ -78,6 +78,20 @@ def test_contexts_of_seeds_find_unseen_identifiers_in_two_steps(spark):
     assert discovered(pii.with_personal_data(table)) == first | {("phone", "555/777.01")}
 
 
+def test_an_identifier_six_steps_from_the_seeds_is_redacted(spark):
+    known = [f"KD-{7000 + i}" for i in range(7)]
+    chain = [f"KD-{8000 + i}" for i in range(6)]
+    # Six seeds are too few to trust a context: it also needs a find of the step before.
+    texts = [
+        f"{word} {number}"
+        for word, earlier, new in zip("abcdef", [known[6], *chain], chain)
+        for number in (*known[:6], earlier, new)
+    ]
+    seeds = spark.createDataFrame([("customer", number) for number in known], ["kind", "value"])
+    redacted = in_order(pii.redact(documents(spark, texts), seeds=seeds))
+    assert [row.text for row in redacted] == [f"{text[0]} <CUSTOMER>" for text in texts]
+
+
 def test_given_seeds_teach_a_kind_of_their_own(spark):
     numbers = [f"KD-{7000 + i}" for i in range(10)]
     seeds = [("customer", number) for number in numbers[:9]] + [(None, "x"), ("y", None)]
