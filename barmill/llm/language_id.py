@@ -20,15 +20,26 @@ UNDETERMINED = "und"
 # One example in so many calibrates, chosen by its text, so that copies stay on one side.
 _CALIBRATION_PARTS = 8
 _TEMPERATURES = [2.0**power for power in range(-2, 7)]
+# A threshold lies at least this part of the way from a language's own texts to even guessing.
+_LEAST_MARGIN = 0.5
+# Up to this length it lies the whole way. The excess falls like the standard error of a mean.
+_SHORT_CHARACTERS = 32
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """Models of the ``languages``, and the cross-entropy above which each one rejects a text."""
+    """Models of the ``languages``, and the cross-entropies at which they reject a text.
+
+    Each language's threshold lies between one of the ``quantiles``, which few of its own texts
+    exceed, and the bits of ``guessing`` evenly among all known characters. It is the higher the
+    shorter the text is, and the greater the ``doubts`` about that quantile are.
+    """
 
     languages: list[str]
     models: KneserNeyModels
-    thresholds: list[float]
+    quantiles: list[float]
+    doubts: list[float]
+    guessing: float
     temperature: float
 
     @staticmethod
@@ -41,8 +52,8 @@ class LanguageIdentifier:
     ) -> "LanguageIdentifier":
         """Learn from every example that has a language and a letter; repeated rows count again.
 
-        A language rejects at most about ``false_rejection_rate`` of its own unseen texts, and less
-        if it has too few examples to measure that rate.
+        A language rejects at most about ``false_rejection_rate`` of its own unseen texts, and only
+        those that are nearer to even guessing than to its other texts, however many there are.
         """
         examples = examples.select(F.col(lang).alias("lang"), F.col(text).alias("text"))
         examples = examples.where(F.isnotnull("lang") & _has_letter("text"))
@@ -61,13 +72,13 @@ class LanguageIdentifier:
         unseen = trial.score(examples.where(calibrates), "text", "scores")
         histogram = _calibration_histogram(unseen.withColumn("model", number.cast("int")))
         models = KneserNeyModels(counts, len(languages), ngrams)
-        guessing = math.log2(models.alphabet_size)
-        thresholds = [
-            _threshold(histogram[histogram.model == i], false_rejection_rate, guessing)
-            for i in range(len(languages))
-        ]
-        losses = histogram.filter(like="loss").sum().to_numpy()
-        return LanguageIdentifier(languages, models, thresholds, _TEMPERATURES[losses.argmin()])
+        guessing, rate = math.log2(models.alphabet_size), false_rejection_rate
+        own = [histogram[histogram.model == i] for i in range(len(languages))]
+        quantiles = [_quantile(part, rate) for part in own]
+        # The fewer texts lie beyond a quantile, the less sure it is.
+        doubts = [float(1 / (1 + rate * part.texts.sum())) for part in own]
+        temperature = _TEMPERATURES[histogram.filter(like="loss").sum().to_numpy().argmin()]
+        return LanguageIdentifier(languages, models, quantiles, doubts, guessing, temperature)
 
     def with_language(self, documents: DataFrame, text: str = "text") -> DataFrame:
         """Add ``lang_pred``, its probability ``score``, its ``cross_entropy`` and ``rejected``.
@@ -90,7 +101,7 @@ class LanguageIdentifier:
         best = F.when(_has_letter(text), F.array_max(scores["log_likelihoods"]))
         number = F.array_position(scores["log_likelihoods"], best).cast("int") - 1
         language = F.get(F.lit(self.languages).cast("array<string>"), number)
-        threshold = F.get(F.lit(self.thresholds).cast("array<double>"), number)
+        threshold = self._threshold(number, scores["length"])
         bits = _bits_per_character(scores, best)
         score = F.when(best.isNotNull(), F.exp(_log_posterior(scores, best, self.temperature)))
         return F.struct(
@@ -100,6 +111,15 @@ class LanguageIdentifier:
             F.coalesce(bits > threshold, F.lit(True)).alias("rejected"),
         )
 
+    def _threshold(self, number: Column, length: Column) -> Column:
+        quantile, doubt = (
+            F.get(F.lit(values).cast("array<double>"), number)
+            for values in (self.quantiles, self.doubts)
+        )
+        noise = F.sqrt(F.least(_SHORT_CHARACTERS / length, F.lit(1.0)))
+        margin = F.greatest(doubt, _LEAST_MARGIN + (1 - _LEAST_MARGIN) * noise)
+        return quantile + margin * F.greatest(self.guessing - quantile, F.lit(0.0))
+
 
 def _has_letter(text: str) -> Column:
     return frames.or_empty(text).rlike(r"\p{L}")
@@ -130,12 +150,7 @@ def _calibration_histogram(unseen: DataFrame) -> pd.DataFrame:
     return counted.toArrow().to_pandas()
 
 
-def _threshold(histogram: pd.DataFrame, rate: float, guessing: float) -> float:
-    """The fewest bits that at most ``rate`` of the texts exceed.
-
-    The fewer texts lie beyond, the less sure that is, and the further it is moved up towards the
-    bits of ``guessing`` evenly among all known characters.
-    """
+def _quantile(histogram: pd.DataFrame, rate: float) -> float:
+    """The fewest bits that at most ``rate`` of the texts exceed."""
     falling, beyond = histogram.sort_values("bits", ascending=False), rate * histogram.texts.sum()
-    quantile = max(falling.bits[falling.texts.cumsum() > beyond], default=0.0)
-    return float(quantile + max(guessing - quantile, 0) / (1 + beyond))
+    return float(max(falling.bits[falling.texts.cumsum() > beyond], default=0.0))

@@ -35,6 +35,16 @@ def test_unknown_languages_and_texts_without_letters_are_rejected(spark, identif
     assert {row.lang_pred for row in rows[3:]} <= set(identifier.languages)
 
 
+def test_a_large_corpus_keeps_its_own_texts_and_short_ones(spark):
+    texts = [prose(i, 12, SYLLABLES["aa"]) for i in range(8000)]
+    examples = documents(spark, texts[:4000]).withColumn("lang", F.explode(F.lit(["aa"] * 100)))
+    short = [prose(i, 1, SYLLABLES["aa"]) for i in range(100)]
+    foreign = "the quick brown fox jumps"
+    rows = documents(spark, [*texts[4000:], *short, foreign])
+    rejected = LanguageIdentifier.train(examples).with_language(rows).where("rejected")
+    assert [row.text for row in rejected.collect()] == [foreign]
+
+
 def test_dropping_keeps_repeated_rows_and_clashing_columns(spark, identifier):
     text = prose("new", 30, SYLLABLES["bb"])
     rows = rows_of(spark, [(1, text), (1, text), (None, text), (2, "xxxq jjjw"), (3, None)])
