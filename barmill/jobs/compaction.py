@@ -1,10 +1,10 @@
 """Rewriting the many small files of a bar table into few, in the order of their securities."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barmill.errors import CompactionError
-from barmill.operators.skew import with_running_totals
+from barmill.operators.skew import join_groups, tasks_for, with_running_totals
 from barmill.schemas import MINUTE_BARS, Schema
 from barmill.session import materialize
 from barmill.sources.partitioned import NULL_PARTITION, PartitionedTable, distinct_values
@@ -53,25 +53,62 @@ class CompactedBars(PartitionedTable):
             if sorted(staged.groupBy("folder").count().collect()) != sorted(expected):
                 raise CompactionError(f"the row counts of {self.path} changed while it was read")
 
-        # Ranks come from ranges of even size, so a security with most of a date's rows is split.
-        located = self._located(folders).withColumn("rows", F.lit(1))
-        ranked = with_running_totals(located, ["folder"], ["isin", "file", "row"], ["rows"])
-        part = F.floor((F.col("rows_so_far") - 1) / self._rows_per_file).alias("part")
-        self.rewrite(ranked.select(*self.schema, "folder", part), check=check_counts)
+        self.rewrite(self._in_parts(folders), check=check_counts)
         return len(folders)
 
     def read_with_file_numbers(self) -> DataFrame:
         """All rows, each with the place of its file among those of its date, from 1."""
-        numbers = self._files().select("file", "file_number")
-        return self._located().join(numbers, "file").select(*self.schema, "file_number")
+        numbers = self._files().select("file", "file_number", "rows")
+        numbered = join_groups(self._located(), numbers, ["file"], size="rows")
+        return numbered.select(*self.schema, "file_number")
 
     @property
     def _rows_per_file(self) -> int:
         return 2 * self._min_file_rows
 
+    def _in_parts(self, folders: set[str]) -> DataFrame:
+        """The dates' rows, each with the ``part`` that its rank by ``isin`` in its date falls in.
+
+        The securities' row counts give at most two spans of ``isin`` per part, which the rows look
+        up where they lie. Only those of a security that crosses a cut are ranked one by one.
+        """
+
+        def part_after(row_count: Column) -> Column:
+            return F.floor(row_count / self._rows_per_file)
+
+        located, isin = self._located(folders), F.struct("isin")
+        before, last_row = F.col("before"), F.col("rows_so_far") - 1
+        counts = located.groupBy("folder", "isin").agg(F.count("*").alias("rows"))
+        spans = materialize(
+            with_running_totals(counts, ["folder"], ["isin"], ["rows"])
+            .withColumn("before", F.col("rows_so_far") - F.col("rows"))
+            .groupBy(
+                "folder",
+                part_after(before).alias("part"),
+                (part_after(last_row) > part_after(before)).alias("crosses"),
+            )
+            .agg(
+                F.min(isin).alias("first"), F.max(isin).alias("last"), F.min(before).alias("before")
+            )
+        )
+
+        def rows_within(some: DataFrame) -> DataFrame:
+            inside = isin.between(F.col("first"), F.col("last"))
+            return located.join(F.broadcast(some), "folder").where(inside)
+
+        columns = [*self.schema, "folder", "part"]
+        whole = rows_within(spans.where("NOT crosses")).select(columns)
+        if spans.where("crosses").isEmpty():
+            return whole
+        # Ranks come from ranges of even size, so a security with most of a date's rows is split.
+        crossing = rows_within(spans.where("crosses")).withColumn("rows", F.lit(1))
+        ranked = with_running_totals(crossing, ["folder", "part"], ["file", "row"], ["rows"])
+        return whole.union(ranked.withColumn("part", part_after(before + last_row)).select(columns))
+
     def _publish(self, staged: DataFrame) -> None:
         """Write one file per part. All but a date's last are full, so a task cuts between them."""
-        in_order = staged.repartition("folder", "part").sortWithinPartitions(
+        tasks = tasks_for(self.spark, staged.count())
+        in_order = staged.repartitionByRange(tasks, "folder", "part").sortWithinPartitions(
             "trade_date", "part", "isin"
         )
         writer = in_order.select(*self.schema).write.partitionBy("trade_date")
@@ -88,9 +125,13 @@ class CompactedBars(PartitionedTable):
         in_order = Window.partitionBy("folder").orderBy("first", "last", "file")
         # Inside a struct a null sorts first instead of being passed over.
         isin = F.struct("isin")
+        extremes = F.min(isin).alias("first"), F.max(isin).alias("last")
+        # Extremes of text take a sort, so each file is first reduced to its securities.
         return materialize(
             self._located()
+            .groupBy("folder", "file", "isin")
+            .count()
             .groupBy("folder", "file")
-            .agg(F.count("*").alias("rows"), F.min(isin).alias("first"), F.max(isin).alias("last"))
+            .agg(F.sum("count").alias("rows"), *extremes)
             .withColumn("file_number", F.row_number().over(in_order))
         )

@@ -68,3 +68,23 @@ def test_old_files_stay_if_the_counts_differ(table, tmp_path, monkeypatch):
     with pytest.raises(CompactionError):
         table.compact()
     assert snapshot(tmp_path) == before
+
+
+def test_only_the_rows_of_a_security_at_a_cut_are_ranked(spark, tmp_path, monkeypatch):
+    for _ in range(2):
+        bars = [bar(isin, MONDAY) for isin in [None, *"ABCDEFGHI"] * 10]
+        frame(spark, bars).coalesce(1).write.parquet(str(tmp_path), "append", "trade_date")
+    sizes, ranked = [], compaction.with_running_totals
+
+    def counted(rows, *args):
+        sizes.append(rows.count())
+        return ranked(rows, *args)
+
+    monkeypatch.setattr(compaction, "with_running_totals", counted)
+    table = CompactedBars(spark, str(tmp_path), min_file_rows=55)
+    assert table.compact() == 1
+    assert max(sizes) == 20
+    first, second = ([None, *"ABCD"], 1), ("FGHI", 2)
+    whole = [(isin, number, 20) for isins, number in (first, second) for isin in isins]
+    counts = table.read_with_file_numbers().groupBy("isin", "file_number").count()
+    assert_same_rows(counts, [*whole, ("E", 1, 10), ("E", 2, 10)])
