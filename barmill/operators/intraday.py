@@ -11,25 +11,29 @@ from datetime import time
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barmill.functions.clock import epoch_second_of, floor_to, moment
+from barmill.functions.clock import SECONDS_PER_DAY, epoch_second_of, floor_to, moment
 from barmill.operators.bars import timed_bars
 from barmill.operators.rollup import chain_rollups, intraday_rollups
+from barmill.operators.skew import tasks_for
 from barmill.schemas import OHLCV, SECURITY_DAY
 
 
 def resample(bars: DataFrame, widths: Sequence[int] = (5, 15, 60)) -> DataFrame:
     """Roll-ups over buckets of each width in minutes, counted from midnight.
 
-    The bars are read once, into the finest buckets; the wider ones are merged from those.
+    The bars are counted and then shuffled once, by security and by the shortest span that all
+    widths divide, over as many tasks as their number needs. There they go into the finest buckets;
+    the wider ones are merged from those.
     """
     finest = floor_to(F.col("second"), math.gcd(*widths) * 60).alias("start")
+    span = floor_to(F.col("second"), min(math.lcm(*widths) * 60, SECONDS_PER_DAY))
     bucket = floor_to(F.col("start"), F.col("width_minutes") * 60).alias("bucket")
-    parts = (
-        intraday_rollups(timed_bars(bars), [*SECURITY_DAY, finest])
-        .repartition(*SECURITY_DAY)
-        .withColumn("width_minutes", F.explode(F.lit(sorted(set(widths)))))
+    keys, tasks = [*SECURITY_DAY, "span"], tasks_for(bars.sparkSession, bars.count())
+    spread = timed_bars(bars).withColumn("span", span).repartition(tasks, *keys)
+    parts = intraday_rollups(spread, [*keys, finest]).withColumn(
+        "width_minutes", F.explode(F.lit(sorted(set(widths))))
     )
-    return chain_rollups(parts, [*SECURITY_DAY, "width_minutes", bucket], "start").select(
+    return chain_rollups(parts, [*keys, "width_minutes", bucket], "start").select(
         "isin",
         "width_minutes",
         moment(F.col("trade_date"), F.col("bucket")).alias("bucket_start"),
