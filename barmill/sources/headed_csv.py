@@ -32,6 +32,8 @@ INSPECTED_FILES = {
 }
 
 MAX_RANGE_BYTES = 32 * 2**20
+# Extremes of text take a sort of a task's fields, which as rows are over ten times their lines.
+MAX_PROFILED_RANGE_BYTES = 2 * 2**20
 
 _MIN_RANGE_BYTES = 2**16
 _RANGES_PER_TASK = 4
@@ -121,7 +123,7 @@ class HeadedCsv:
         fields = F.slice(raw_fields(F.col("line")), 1, F.col("width"))
         padded = F.concat(fields, F.array_repeat(F.lit(""), F.col("width") - F.size(fields)))
         profiles = (
-            self._lines(F.size("header_names").alias("width"))
+            self._lines(F.size("header_names").alias("width"), max_range=MAX_PROFILED_RANGE_BYTES)
             .select("object_key", F.posexplode(padded).alias("place", "text"))
             .withColumn("text", unless_missing(unquoted(text)))
             .groupBy("object_key", "place")
@@ -151,12 +153,12 @@ class HeadedCsv:
             )
         )
 
-    def _lines(self, *carried: Column | str) -> DataFrame:
+    def _lines(self, *carried: Column | str, max_range: int = MAX_RANGE_BYTES) -> DataFrame:
         """Each ``line`` below a header that is not blank, with its key and columns of its file."""
         files, size = self.files.where(F.isnotnull("header_names")), F.col("size_bytes")
         total = files.agg(F.zeroifnull(F.sum(size + _OPEN_COST_BYTES))).first()[0]
         even = total // (_RANGES_PER_TASK * files.sparkSession.sparkContext.defaultParallelism)
-        step = min(max(even + 1, _MIN_RANGE_BYTES), MAX_RANGE_BYTES)
+        step = min(max(even + 1, _MIN_RANGE_BYTES), max_range, MAX_RANGE_BYTES)
         is_plain = F.least(*(~F.col("object_key").endswith(ending) for ending in COMPRESSIONS))
         length = F.when(is_plain & F.lit(can_split(self.encoding)), step).otherwise(size)
         starts = F.explode(F.sequence(F.lit(0).cast("bigint"), size - 1, length)).alias("start")

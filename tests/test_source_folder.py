@@ -11,6 +11,7 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pytest
 from pyarrow import fs
+from pyspark.sql import functions as F
 
 from barmill.errors import SettingsError, SourceFormatError
 from barmill.jobs.from_files import run_daily_report
@@ -184,6 +185,22 @@ def test_types_follow_from_the_values_of_each_file(folder, root):
     assert_same_rows(typed, [(1.0, 7, str(MONDAY)), (25.0, -2, None)])
 
 
+def test_a_larger_file_is_profiled_by_more_tasks(folder, root, monkeypatch):
+    write_file(root, "a.csv", "number", *(f"{number:09}" for number in range(10_000)))
+    sizes, lines_of = [], headed_csv.HeadedCsv._lines
+
+    def counted(*args, **options):
+        lines = lines_of(*args, **options)
+        sizes.extend(size for _, size in lines.groupBy(F.spark_partition_id()).count().collect())
+        return lines
+
+    monkeypatch.setattr(headed_csv, "MAX_PROFILED_RANGE_BYTES", 1000, raising=False)
+    monkeypatch.setattr(headed_csv.HeadedCsv, "_lines", counted)
+    profile = ("a.csv", 1, "number", "bigint", 10_000, 0, 0.0, 9999.0, None, None)
+    assert_same_rows(folder.column_profiles(), [profile])
+    assert max(sizes) <= 1500
+
+
 @pytest.mark.parametrize("encoding", ["latin-1", "utf-8-sig", "UTF-16LE", "UTF-16BE"])
 def test_other_encodings_and_windows_line_ends(spark, root, encoding):
     lines = (f"{HEADER}\r", line("Ärø", MONDAY, volume=7) + "\r")
