@@ -9,7 +9,7 @@ from barmill.errors import StreamOrderError
 from barmill.functions.calendar import on_dates, previous_workday
 from barmill.functions.prices import pct_change
 from barmill.operators.bars import complete_bars
-from barmill.operators.skew import join_groups
+from barmill.operators.skew import join_groups, tasks_for
 from barmill.schemas import CORE_BAR, DELIVERED_BAR, SECURITY_DAY
 from barmill.session import materialize
 from barmill.sources.partitioned import distinct_values
@@ -52,10 +52,27 @@ class DistinctBarStream(StreamJob):
         return bars.select(*CORE_BAR, F.least("arrived_at", "earlier").alias("arrived_at"))
 
     def _store(self, bars: DataFrame, batch: int) -> None:
-        firsts = materialize(bars.groupBy(*CORE_BAR).agg(F.min("arrived_at").alias("arrived_at")))
-        seen = self._log.seen_before(firsts, batch)
-        self._earlier.append(_ahead_of(firsts, seen, list(CORE_BAR), ["arrived_at"]), batch)
-        self._log.append(firsts, batch, unless_in=seen)
+        """Shuffle the batch once, with the stored bars that it may repeat, into ranges to write."""
+        arrival = F.min("arrived_at").alias("arrived_at")
+        count, earliest = bars.agg(F.count("*"), arrival.cast("string")).first()
+        seen = self._log.seen_before(bars, batch).drop("batch")
+
+        overtaken = seen.where(F.col("arrived_at") > F.lit(earliest).cast("timestamp_ntz"))
+        if not overtaken.isEmpty():
+            firsts = bars.groupBy(*CORE_BAR).agg(arrival)
+            ahead = _ahead_of(firsts, overtaken, list(CORE_BAR), ["arrived_at"])
+            self._earlier.append(ahead, batch)
+
+        tasks = tasks_for(self.spark, count + seen.count())
+        unseen = (
+            bars.withColumn("stored", F.lit(False))
+            .unionByName(seen.withColumn("stored", F.lit(True)))
+            .repartitionByRange(tasks, "trade_date", "isin", "bar_time", "traded_volume")
+            .groupBy(*CORE_BAR)
+            .agg(arrival, F.bool_or("stored").alias("stored"))
+            .where("NOT stored")
+        )
+        self._log.append_in_place(unseen, batch)
 
 
 class MoveAlertStream(StreamJob):

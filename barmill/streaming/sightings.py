@@ -5,11 +5,13 @@ batch is checked against the stored output instead, on just the dates that it to
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barmill.operators.skew import split_by_keys
+from barmill.functions.calendar import on_dates
+from barmill.operators import skew
 from barmill.schemas import Schema
 from barmill.session import materialize
 from barmill.sources.partitioned import PartitionedTable
@@ -31,13 +33,29 @@ class SightingLog:
         """What earlier batches stored under the rows' keys, and possibly more.
 
         The stored side is cut down where it is read, so a late row does not pull its whole date
-        into a shuffle.
+        into a shuffle. That goes for the dates with the fewest new rows, as long as their keys fit
+        a broadcast; the other dates are taken whole.
         """
         first = F.col(self._keys[0])
-        days, low, high = rows.agg(F.collect_set(self._day), F.min(first), F.max(first)).first()
-        days = self._table.partition_names().intersection(map(str, days))
-        stored = self._table.read(days).where((F.col("batch") < batch) & first.between(low, high))
-        return materialize(split_by_keys(stored, rows, self._keys)[0]) if days else stored
+        sizes, low, high = (
+            rows.groupBy(self._day)
+            .agg(F.count("*").alias("rows"), F.min(first).alias("low"), F.max(first).alias("high"))
+            .agg(F.collect_list(F.struct("rows", self._day)), F.min("low"), F.max("high"))
+            .first()
+        )
+
+        def stored_on(days: set) -> DataFrame:
+            return self._table.read(days).where((F.col("batch") < batch) & first.between(low, high))
+
+        names = self._table.partition_names()
+        sizes = {day: size for size, day in sorted(s for s in sizes if str(s[1]) in names)}
+        totals = zip(sizes, accumulate(sizes.values()))
+        sparse = {day for day, total in totals if total <= skew.max_broadcast_keys()}
+        whole = stored_on(sizes.keys() - sparse)
+        if not sparse:
+            return whole
+        few = rows.where(on_dates(self._day, sparse))
+        return materialize(skew.split_by_keys(stored_on(sparse), few, self._keys)[0]).union(whole)
 
     def append(self, rows: DataFrame, batch: int, unless_in: DataFrame | None = None) -> None:
         """Store a batch's rows, except those whose key is among the given other rows."""
@@ -45,6 +63,11 @@ class SightingLog:
             rows = rows.join(unless_in, self._keys, "left_anti")
         self._table.replace(rows.withColumn("batch", F.lit(batch)), sort_by=self._keys[0])
 
+    def append_in_place(self, rows: DataFrame, batch: int) -> None:
+        """Store a batch's rows without a shuffle. They should lie in even ranges of their date."""
+        numbered = rows.withColumn("batch", F.lit(batch))
+        self._table.replace(numbered, sort_by=self._keys[0], rebalance=False)
+
     def read(self, days: set | None = None) -> DataFrame:
         """The rows of some dates, or of all."""
         return self._table.read(days).drop("batch")

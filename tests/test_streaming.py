@@ -184,6 +184,24 @@ def test_a_late_bar_meets_only_its_own_copy_among_those_stored(spark, folder):
     assert [row.isin for row in log.seen_before(late, batch=1).collect()] == ["S1"]
 
 
+def test_a_late_bar_in_a_large_batch_does_not_pull_in_its_date(spark, folder, monkeypatch):
+    monkeypatch.setattr("barmill.operators.skew.MAX_BROADCAST_BYTES", 320)
+    log = SightingLog(spark, str(folder), MINUTE_BARS, "trade_date", CORE_BAR)
+    friday, monday = ([bar(f"S{number}", day) for number in range(50)] for day in (FRIDAY, MONDAY))
+    log.append(frame(spark, friday + monday[:5]), batch=0)
+    seen = log.seen_before(frame(spark, [friday[1], *monday]), batch=1)
+    expected = [(row["isin"], row["trade_date"]) for row in [friday[1], *monday[:5]]]
+    assert_same_rows(seen.select("isin", "trade_date"), expected)
+
+
+def test_a_later_batch_can_bring_the_first_arrival(spark, folder, feed):
+    early, late = (bar("A", MONDAY, arrived_at=at(MONDAY, time)) for time in ("10:00", "11:00"))
+    other = bar("B", MONDAY)
+    bars = feed(DistinctBarStream(spark, str(folder)), [late, other], [late, early, other])
+    expected = [("A", early["arrived_at"]), ("B", other["arrived_at"])]
+    assert_same_rows(bars.select("isin", "arrived_at"), expected)
+
+
 def test_a_batch_writes_only_the_prices_that_it_changes(spark, folder, feed, monkeypatch):
     monkeypatch.setattr(latest_prices, "BATCHES_PER_FOLD", 2)
     job = LatestPriceStream(spark, str(folder))
