@@ -92,7 +92,22 @@ def test_query_on_the_sample_corpus(spark, data_root):
     corpus = in_order(tables.documents(spark, data_dir))
     expected = [
         (row.doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        + (bool(spans), kept.decode(errors="replace"))
         for row, (spans, kept) in zip(corpus, brute_force([row.text for row in corpus], 400))
         for size in [len(row.text.encode())]
     ]
     assert list(map(tuple, in_order(queries.repeated_substrings(spark, data_dir)))) == expected
+
+
+def test_query_shows_which_texts_were_cut_and_what_is_left(spark, tmp_path):
+    passage, short, clean = prose(1, 200)[:400], prose(2, 200)[:399], f"{prose(3, 200)} 漢字"
+    # The first two texts also share the first byte of their last character.
+    texts = [f"A{passage}é", f"B{passage}è", passage, short, short, clean, "", None]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = in_order(queries.repeated_substrings(spark, str(tmp_path)))
+    assert [(row.n_removed, row.has_repeats, row.text) for row in rows] == [
+        (401, True, "A\ufffd"),
+        (401, True, "B\ufffd"),
+        (400, True, ""),
+        *((0, False, text or "") for text in texts[3:]),
+    ]
